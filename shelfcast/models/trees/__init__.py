@@ -1,0 +1 @@
+"""Tree ensembles grown from histograms that Spark sums over blocks of rows."""

@@ -1,0 +1,156 @@
+"""Training rows as cached blocks of one-byte bins, and sums over those blocks.
+
+Growing an ensemble takes hundreds of scans of the same rows. The blocks are therefore an RDD of
+NumPy arrays: a scan then needs no query planning and no conversion of rows.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.features.design import TREE_FEATURES, tree_columns
+from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.models.trees.tree import LAST_BIN
+from shelfcast.session import ship_package
+from shelfcast.settings import BLOCK_ROWS
+
+Edges = list[np.ndarray]
+
+# Partial sums that one task adds up; more blocks than this are added in several stages.
+_FAN_IN = 32
+# Candidate thresholds are chosen among the values rounded to this many binary digits.
+_EDGE_DIGITS = 10
+
+
+class Block(NamedTuple):
+    """Some fitting rows of one scope, in row_id order."""
+
+    scope: int
+    number: int
+    bins: np.ndarray
+    target: np.ndarray
+    row_hash: np.ndarray
+
+
+def fit_edges(rows: DataFrame, scopes: Iterable[int], max_bins: int) -> dict[int, Edges]:
+    """Thresholds that cut each feature into at most ``max_bins`` about equally filled bins.
+
+    They come from exact counts of rounded values. Unlike a sketch or a sample, those don't
+    depend on how the rows are divided, so the same rows always give the same trees.
+    """
+    if not 2 <= max_bins <= LAST_BIN:
+        raise ValueError(f"a feature needs 2 to {LAST_BIN} bins")
+    unit = f"pow(2, greatest(floor(log2(abs(value))), -20) - {_EDGE_DIGITS})"
+    ascending = Window.partitionBy("scope", "feature").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    thresholds = (
+        rows.select("scope", F.posexplode(F.array(*TREE_FEATURES)).alias("feature", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("scope", "feature", F.expr(f"rint(value / {unit}) * {unit}").alias("value"))
+        .agg(F.count("*").alias("n"))
+        .withColumns(
+            {
+                "edge": (F.col("value") + F.lead("value").over(ascending)) / 2,
+                "upto": F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
+                "per_bin": F.sum("n").over(whole) / max_bins,
+                "few_values": F.count("*").over(whole) <= max_bins,
+            }
+        )
+        .where("edge IS NOT NULL")
+        .where("few_values OR floor(upto / per_bin) > floor((upto - n) / per_bin)")
+        .groupBy("scope", "feature")
+        .agg(F.sort_array(F.collect_list("edge")))
+    )
+    found = {(scope, feature): edges for scope, feature, edges in thresholds.collect()}
+    features = range(len(TREE_FEATURES))
+    return {scope: [np.array(found.get((scope, f), [])) for f in features] for scope in scopes}
+
+
+def to_bins(batch: pa.RecordBatch, edges: Edges) -> np.ndarray:
+    columns = (batch[name].to_numpy(zero_copy_only=False) for name in TREE_FEATURES)
+    return np.array([*map(np.searchsorted, edges, columns)], dtype=np.uint8)
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], edges: dict[int, Edges], base: dict[int, float]
+) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        scope, number = batch["scope"][0].as_py(), batch["block"][0].as_py()
+        target, row_hash = batch["y"].to_numpy(), batch["row_hash"].to_numpy()
+        parts.append((to_bins(batch, edges[scope]), target - base[scope], row_hash.view(np.uint32)))
+    if parts:
+        block = Block(scope, number, *map(np.hstack, zip(*parts, strict=True)))
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """One block per partition. A block's ``target`` is the label less its scope's ``base``."""
+
+    blocks: RDD
+    blocks_per_scope: int
+    edges: dict[int, Edges]
+    base: dict[int, float]
+
+    def n_bins(self, scope: int, features: Iterable[int] = range(len(TREE_FEATURES))) -> dict[int, int]:
+        return {feature: len(self.edges[scope][feature]) + 1 for feature in features}
+
+    def sum_by_key(
+        self,
+        block_sums: Callable[[Block], Iterable[tuple[Hashable, np.ndarray]]],
+        finish: Callable[[Any, np.ndarray], Any],
+    ) -> dict:
+        """Add up the blocks' arrays key by key on the cluster, and return what ``finish`` makes
+        of each total. No task adds more than a few arrays of a key, and none is collected."""
+        sums = self.blocks.flatMap(
+            lambda block: (((key, block.number), part) for key, part in block_sums(block))
+        )
+        parts = self.blocks_per_scope
+        while parts > 1:
+            parts = math.ceil(parts / _FAN_IN)
+            tasks = max(parts * len(self.edges), self.blocks.context.defaultParallelism)
+            regrouped = sums.map(lambda pair: ((pair[0][0], pair[0][1] // _FAN_IN), pair[1]))
+            sums = regrouped.reduceByKey(np.add, tasks)
+        return sums.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collectAsMap()
+
+
+@contextmanager
+def binned_rows(training: TrainingSet, max_bins: int) -> Iterator[BinnedRows]:
+    """Bin the fitting rows of every scope and keep them cached for the length of the block.
+
+    Rows go to blocks by the hash of their id, so blocks are even whatever the items' skew.
+    """
+    spark, scopes, preprocessor = training.spark, training.scopes, training.preprocessor
+    ship_package(spark)
+    rows = training.fitting_rows.select("scope", "row_id", "y", *tree_columns())
+    edges = fit_edges(rows, scopes, max_bins)
+    base = {scope: float(np.float32(preprocessor.mean_label(scope))) for scope in scopes}
+    per_scope = math.ceil(max(map(preprocessor.n_fitting_rows, scopes)) / BLOCK_ROWS.of(spark))
+
+    scope_index = F.array_position(F.lit(list(scopes)), F.col("scope")) - 1
+    blocks = (
+        rows.withColumns({"block": F.pmod(F.xxhash64("row_id"), per_scope), "row_hash": F.hash("row_id")})
+        .repartitionById(len(scopes) * per_scope, (scope_index * per_scope + F.col("block")).cast("int"))
+        .sortWithinPartitions("row_id")
+        .mapInArrow(partial(_pack, edges=edges, base=base), "block binary")
+        .rdd.map(lambda row: pickle.loads(row.block))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        blocks.count()
+        yield BinnedRows(blocks, per_scope, edges, base)
+    finally:
+        blocks.unpersist()

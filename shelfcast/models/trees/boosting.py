@@ -1,0 +1,171 @@
+"""Gradient-boosted trees for squared error.
+
+Growing one tree after another would take a scan per level of every tree. Here the trees
+overlap: each scan starts a new tree, grows all unfinished ones by a level, and settles the
+oldest. A growing tree picks its splits on what the trees before it leave unexplained so far.
+Settling uses the final residuals of all earlier trees: leaf values and gains are computed anew
+from them, and splits that no longer gain enough are dropped. The ensemble thus costs about one
+scan per tree, and all scopes share those scans.
+"""
+
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark import StorageLevel
+
+from shelfcast.features.design import TREE_FEATURES
+from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.models.trees.blocks import BinnedRows, Block, binned_rows
+from shelfcast.models.trees.ensemble import Ensemble, TreeModel
+from shelfcast.models.trees.histograms import TreeShape, grow_level, histogram
+from shelfcast.models.trees.tree import Tree
+from shelfcast.settings import SEED
+from shelfcast.workspace import shared_folder
+
+# Settled trees that a scan re-applies before they are folded into the cached residuals.
+_TREES_PER_REFRESH = 16
+# Refreshes between checkpoints, and so the most that a lost executor makes Spark redo.
+_REFRESHES_PER_CHECKPOINT = 4
+
+
+class _Residuals:
+    """The blocks with what the settled trees leave unexplained as their target."""
+
+    def __init__(self, training: TrainingSet, rows: BinnedRows, rate: float):
+        context = training.spark.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(training.spark))
+        self.rows, self.rate, self.refreshes = rows, rate, 0
+        self.pending: dict[int, list[Tree]] = {scope: [] for scope in training.scopes}
+
+    def refresh_if_due(self) -> None:
+        pending, rate = self.pending, self.rate
+        if max(map(len, pending.values())) < _TREES_PER_REFRESH:
+            return
+        blocks = self.rows.blocks.map(
+            lambda block: block._replace(target=_residual(block, pending, rate))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        if (self.refreshes + 1) % _REFRESHES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        blocks.count()
+        self.close()
+        self.rows, self.refreshes = replace(self.rows, blocks=blocks), self.refreshes + 1
+        self.pending = {scope: [] for scope in pending}
+
+    def close(self) -> None:
+        if self.refreshes:
+            self.rows.blocks.unpersist()
+
+
+def _residual(block: Block, pending: dict[int, list[Tree]], rate: float) -> np.ndarray:
+    residual = block.target.copy()
+    for tree in pending[block.scope]:
+        residual -= rate * tree.predict(block.bins)
+    return residual
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
+
+    ``leaf_l1`` and ``leaf_l2`` shrink leaf values. ``overlap`` is the number of trees that may
+    be unfinished at a time; 1 gives classic boosting, at several times the scans.
+    """
+
+    n_trees: int
+    learning_rate: float
+    shape: TreeShape
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    leaf_l1: float = 0.0
+    leaf_l2: float = 0.0
+    overlap: int = 12
+    max_bins: int = 255
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        with binned_rows(training, self.max_bins) as rows:
+            return TreeModel(training.preprocessor, self.grow(training, rows))
+
+    def grow(self, training: TrainingSet, rows: BinnedRows) -> dict[int, Ensemble]:
+        settled: dict[int, list[Tree]] = {scope: [] for scope in training.scopes}
+        growing: dict[int, dict[int, Tree]] = {scope: {} for scope in training.scopes}
+        with closing(_Residuals(training, rows, self.learning_rate)) as residuals:
+            while any(len(trees) < self.n_trees for trees in settled.values()):
+                for scope, queue in growing.items():
+                    started = len(settled[scope]) + len(queue)
+                    if len(queue) < self.overlap and started < self.n_trees:
+                        queue[started] = Tree.root()
+                for (scope, number, final), tree in self._scan(residuals, growing).items():
+                    if final:
+                        del growing[scope][number]
+                        settled[scope].append(tree)
+                        residuals.pending[scope].append(tree)
+                    else:
+                        growing[scope][number] = tree
+                residuals.refresh_if_due()
+        return {
+            scope: Ensemble(rows.edges[scope], rows.base[scope], self.learning_rate, trees)
+            for scope, trees in settled.items()
+        }
+
+    def _scan(
+        self, residuals: _Residuals, growing: dict[int, dict[int, Tree]]
+    ) -> dict[tuple[int, int, bool], Tree]:
+        """Advance the unfinished trees; a key is scope, tree number and whether it is settled."""
+        pending = residuals.pending
+        all_bins = {scope: residuals.rows.n_bins(scope) for scope in growing}
+
+        def n_bins(scope: int, number: int) -> dict[int, int]:
+            return {feature: all_bins[scope][feature] for feature in self.features_of(number)}
+
+        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int, bool], np.ndarray]]:
+            residual = _residual(block, pending, self.learning_rate)
+            for age, (number, tree) in enumerate(growing[block.scope].items()):
+                leaves = tree.leaf_of(block.bins)
+                sampled = self.rows_of(number, block.row_hash)
+                if tree.n_open:
+                    used = np.flatnonzero(sampled & (leaves >= tree.first_open))
+                    bins = n_bins(block.scope, number)
+                    sums = histogram(tree, block.bins, bins, used, leaves[used], [residual[used]])
+                    yield (block.scope, number, False), sums
+                elif age == 0:
+                    amounts = (sampled, sampled * residual)
+                    sums = [np.bincount(leaves, amount, len(tree.nodes)) for amount in amounts]
+                    yield (block.scope, number, True), np.array(sums)
+                residual -= self.learning_rate * tree.value_at(leaves)
+
+        def finish(key: tuple[int, int, bool], sums: np.ndarray) -> Tree:
+            scope, number, final = key
+            tree = growing[scope][number]
+            if final:
+                return self._settle(tree, sums)
+            return grow_level(tree, sums, n_bins(scope, number), self.shape)
+
+        return residuals.rows.sum_by_key(block_sums, finish)
+
+    def features_of(self, number: int) -> list[int]:
+        n_used = max(1, round(self.feature_share * len(TREE_FEATURES)))
+        shuffled = np.random.default_rng([self.seed, number, 1]).permutation(len(TREE_FEATURES))
+        return sorted(shuffled[:n_used].tolist())
+
+    def rows_of(self, number: int, row_hash: np.ndarray) -> np.ndarray:
+        """Which rows a tree sees. It follows from the row ids, so every scan finds the same."""
+        factor, offset = np.random.default_rng([self.seed, number, 2]).integers(2**32, size=2, dtype=np.uint32)
+        return row_hash * (factor | 1) + offset <= np.uint32(self.row_share * (2**32 - 1))
+
+    def _settle(self, tree: Tree, sums: np.ndarray) -> Tree:
+        """Value the nodes from each leaf's row count and residual sum, and prune by true gain."""
+        nodes = tree.nodes.copy()
+        parents = np.flatnonzero(tree.is_split)
+        left = nodes["left"][parents]
+        for parent, child in zip(parents[::-1], left[::-1], strict=True):
+            sums[:, parent] = sums[:, child] + sums[:, child + 1]
+        count, total = sums[0].clip(1), sums[1]
+        explained = total * total / count
+        nodes["gain"][parents] = explained[left] + explained[left + 1] - explained[parents]
+        shrunk = np.sign(total) * (np.abs(total) - self.leaf_l1).clip(0)
+        nodes["value"] = shrunk / (count + self.leaf_l2)
+        return replace(tree, nodes=nodes).pruned(min_gain=self.shape.min_gain)

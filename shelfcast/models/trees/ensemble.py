@@ -1,0 +1,92 @@
+"""Fitted tree ensembles: scoring, feature gains and storage."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.features.design import TREE_FEATURES, tree_columns
+from shelfcast.features.preprocessor import Preprocessor
+from shelfcast.functions.folds import FULL
+from shelfcast.models.base import Model
+from shelfcast.models.trees.blocks import Edges, to_bins
+from shelfcast.models.trees.tree import NODE, Tree
+from shelfcast.session import ship_package
+from shelfcast.sources.schemas import HELD_OUT
+from shelfcast.workspace import write_table
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Predicts ``base`` plus ``rate`` times the sum of its trees."""
+
+    edges: Edges
+    base: float
+    rate: float
+    trees: list[Tree]
+
+    def predict(self, batch: pa.RecordBatch) -> np.ndarray:
+        bins = to_bins(batch, self.edges)
+        return self.base + self.rate * sum(tree.predict(bins) for tree in self.trees)
+
+
+@dataclass(frozen=True)
+class TreeModel(Model):
+    kind = "trees"
+
+    ensembles: dict[int, Ensemble]
+
+    def predict(self, prepared: DataFrame) -> DataFrame:
+        spark = prepared.sparkSession
+        ship_package(spark)
+        # The size of an ensemble is bounded by its settings: 12 bytes per node.
+        shared = {scope: spark.sparkContext.broadcast(e) for scope, e in self.ensembles.items()}
+
+        def predict_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scopes = batch["scope"].to_numpy()
+                for scope in np.unique(scopes).tolist():
+                    rows = batch.filter(scopes == scope)
+                    predictions = pa.array(shared[scope].value.predict(rows))
+                    yield rows.select(["row_id", "fold", "y"]).append_column("prediction", predictions)
+
+        inputs = prepared.select("scope", "row_id", "fold", "y", *tree_columns())
+        return inputs.mapInArrow(predict_batches, HELD_OUT)
+
+    def gains(self) -> dict[str, float]:
+        """By feature, the drop in summed squared error over all its splits in the full fit."""
+        nodes = np.concatenate([tree.nodes for tree in self.ensembles[FULL].trees])
+        totals = np.bincount(nodes["feature"], nodes["gain"], len(TREE_FEATURES))
+        return dict(zip(TREE_FEATURES, totals.tolist(), strict=True))
+
+    def store_parameters(self, spark: SparkSession, folder: str) -> dict:
+        ensemble = self.ensembles[FULL]
+        trees = ensemble.trees
+        columns = {"tree": range(len(trees)), "depth": [tree.depth for tree in trees]}
+        for name in NODE.names:
+            stored_as = np.float32 if NODE[name].kind == "f" else np.int32
+            columns[name] = [tree.nodes[name].astype(stored_as) for tree in trees]
+        write_table(spark.createDataFrame(pa.table(columns)), f"{folder}/trees")
+        edges = [thresholds.tolist() for thresholds in ensemble.edges]
+        return {
+            "base": ensemble.base,
+            "rate": ensemble.rate,
+            "edges": dict(zip(TREE_FEATURES, edges, strict=True)),
+        }
+
+    @classmethod
+    def restore(
+        cls, spark: SparkSession, folder: str, preprocessor: Preprocessor, parameters: dict
+    ) -> TreeModel:
+        stored = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("tree")
+        trees = []
+        for index, depth in enumerate(stored["depth"].to_pylist()):
+            fields = [stored[name][index].values.to_numpy() for name in NODE.names]
+            trees.append(Tree(np.asarray(np.rec.fromarrays(fields, NODE)).view(NODE), depth))
+        edges = [np.array(parameters["edges"][name]) for name in TREE_FEATURES]
+        ensemble = Ensemble(edges, parameters["base"], parameters["rate"], trees)
+        return cls(preprocessor, {FULL: ensemble})

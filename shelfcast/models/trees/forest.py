@@ -1,0 +1,93 @@
+"""Random forests. One scan of the blocks grows many trees, of all scopes, by one level."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+
+import numpy as np
+
+from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.models.trees.blocks import BinnedRows, Block, binned_rows
+from shelfcast.models.trees.ensemble import Ensemble, TreeModel
+from shelfcast.models.trees.histograms import TreeShape, grow_level, histogram
+from shelfcast.models.trees.tree import Tree
+from shelfcast.settings import SEED
+from shelfcast.workspace import together
+
+# Trees per scope that share a scan; it bounds the histograms that one task hands on.
+_TREES_PER_SCAN = 32
+
+
+def resample_counts(block: Block, block_sizes: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """How often each row of a block is drawn into one full-size resample of the whole scope.
+
+    Every block derives the same division of the draws among blocks, then places its own share.
+    """
+    n_rows = block_sizes.sum()
+    draws = np.random.default_rng(seed).multinomial(n_rows, block_sizes / n_rows)[block.number]
+    size = len(block.target)
+    drawn = np.random.default_rng([*seed, 1 + block.number]).integers(size, size=draws)
+    return np.bincount(drawn, minlength=size)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The mean of squared-error trees, each on its own resample and with all features."""
+
+    n_trees: int
+    shape: TreeShape
+    max_bins: int = 64
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        with binned_rows(training, self.max_bins) as rows:
+            return TreeModel(training.preprocessor, self.grow(training, rows))
+
+    def grow(self, training: TrainingSet, rows: BinnedRows) -> dict[int, Ensemble]:
+        sizes = {scope: np.zeros(rows.blocks_per_scope, int) for scope in training.scopes}
+        described = rows.blocks.map(lambda block: (block.scope, block.number, len(block.target)))
+        for scope, number, size in described.collect():
+            sizes[scope][number] = size
+
+        groups = batched(range(self.n_trees), _TREES_PER_SCAN)
+        trees = {}
+        for grown in together(training.spark, *[partial(self._grow_some, rows, sizes, g) for g in groups]):
+            trees |= grown
+        return {
+            scope: Ensemble(
+                rows.edges[scope],
+                rows.base[scope],
+                1 / self.n_trees,
+                [trees[scope, number] for number in range(self.n_trees)],
+            )
+            for scope in training.scopes
+        }
+
+    def _grow_some(
+        self, rows: BinnedRows, block_sizes: dict[int, np.ndarray], numbers: Sequence[int]
+    ) -> dict[tuple[int, int], Tree]:
+        trees = {(scope, number): Tree.root() for scope in block_sizes for number in numbers}
+        while growing := {key: tree for key, tree in trees.items() if tree.n_open}:
+            trees |= self._next_level(rows, block_sizes, growing)
+        return trees
+
+    def _next_level(
+        self, rows: BinnedRows, block_sizes: dict[int, np.ndarray], trees: dict[tuple[int, int], Tree]
+    ) -> dict[tuple[int, int], Tree]:
+        n_bins = {scope: rows.n_bins(scope) for scope in block_sizes}
+
+        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+            for (scope, number), tree in trees.items():
+                if scope == block.scope:
+                    counts = resample_counts(block, block_sizes[scope], [self.seed, number])
+                    leaves = tree.leaf_of(block.bins)
+                    used = np.flatnonzero((counts > 0) & (leaves >= tree.first_open))
+                    weight = counts[used].astype(float)
+                    amounts = [weight, weight * block.target[used]]
+                    sums = histogram(tree, block.bins, n_bins[scope], used, leaves[used], amounts)
+                    yield (scope, number), sums
+
+        return rows.sum_by_key(
+            block_sums, lambda key, sums: grow_level(trees[key], sums, n_bins[key[0]], self.shape)
+        )

@@ -1,0 +1,86 @@
+"""The two halves of growing a tree by one level: sums per block, and splits from their total.
+
+A histogram has one cell per feature and bin, for each open leaf. Its first layer counts rows,
+its last one sums their targets, and the last but one sums their weights, if they have any.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from shelfcast.models.trees.tree import MAX_DEPTH, Tree
+
+# A smaller drop in squared error is rounding noise.
+_NO_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """When growth stops. ``min_gain`` is the least drop in summed squared error of a split."""
+
+    min_leaf_rows: int
+    max_depth: int = MAX_DEPTH
+    max_leaves: int | None = None
+    min_gain: float = 0.0
+
+    def __post_init__(self):
+        if not 1 <= self.max_depth <= MAX_DEPTH or self.min_leaf_rows < 1:
+            raise ValueError(f"a tree needs a depth of 1 to {MAX_DEPTH} and a row in every leaf")
+
+
+def histogram(
+    tree: Tree,
+    bins: np.ndarray,
+    n_bins: dict[int, int],
+    rows: np.ndarray,
+    leaves: np.ndarray,
+    amounts: list[np.ndarray],
+) -> np.ndarray:
+    """Count ``rows``, which lie in the open ``leaves``, and sum each of their ``amounts``.
+
+    ``n_bins`` gives the number of bins of each feature that the tree may use.
+    """
+    layers = [None, *amounts]
+    sums = np.empty((len(layers), tree.n_open, sum(n_bins.values())))
+    start, open_leaf = 0, leaves - tree.first_open
+    for feature, size in n_bins.items():
+        cell = open_leaf * size + bins[feature].take(rows)
+        for layer, amount in zip(sums, layers, strict=True):
+            layer[:, start : start + size] = np.bincount(cell, amount, tree.n_open * size).reshape(-1, size)
+        start += size
+    return sums
+
+
+def grow_level(tree: Tree, sums: np.ndarray, n_bins: dict[int, int], shape: TreeShape) -> Tree:
+    """Give each open leaf the split that lowers its squared error most, if the shape allows it."""
+    sizes = np.array(list(n_bins.values()))
+    starts = np.cumsum(sizes) - sizes
+    # Every feature's bins add up to the leaf's totals. Taking those off where a feature starts
+    # lets one running sum serve all features.
+    whole = sums[:, :, : sizes[0]].sum(axis=2, keepdims=True)
+    sums[:, :, starts[1:]] -= whole
+    left = np.cumsum(sums, axis=2, out=sums)
+
+    allowed = (left[0] >= shape.min_leaf_rows) & (left[0] <= whole[0] - shape.min_leaf_rows)
+    surplus = left[-1] - left[-2] * (whole[-1] / whole[-2].clip(1))
+    balance = (left[-2] * (whole[-2] - left[-2])).clip(1)
+    # In single precision, splits that part the rows alike tie exactly and the first one wins.
+    gains = (surplus * surplus / balance).astype(np.float32) * allowed
+
+    best = gains.argmax(axis=1)
+    gain = gains[np.arange(tree.n_open), best] * whole[-2, :, 0]
+    chosen = np.flatnonzero(gain >= max(shape.min_gain, _NO_GAIN))
+    best = best[chosen]
+    below = left[:, chosen, best]
+    above = whole[:, chosen, 0] - below
+    feature = np.searchsorted(starts, best, side="right") - 1
+    grown = tree.split(
+        at=tree.first_open + chosen,
+        feature=np.array(list(n_bins))[feature],
+        cut=best - starts[feature],
+        gain=gain[chosen],
+        means=np.column_stack([below[-1] / below[-2], above[-1] / above[-2]]),
+    )
+    if shape.max_leaves:
+        grown = grown.pruned(shape.max_leaves)
+    return grown if grown.depth < shape.max_depth else grown.closed()

@@ -1,0 +1,96 @@
+"""A regression tree over binned features, held in a few arrays so that it travels cheaply."""
+
+from __future__ import annotations
+
+import heapq
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+# A node sends a row to ``left``, or to ``left + 1`` if the row's bin is above ``cut``. A leaf
+# is its own left child and has a cut that no bin exceeds, so rows that reach it stay there.
+NODE = np.dtype([("feature", "u1"), ("cut", "u1"), ("left", "u2"), ("value", "f4"), ("gain", "f4")])
+LAST_BIN = 255
+MAX_DEPTH = 15
+
+# Up to this size it is quicker to test all rows at every split than to look up each row's split.
+_FEW_NODES = 160
+
+
+def _leaves(values: np.ndarray, first: int) -> np.ndarray:
+    nodes = np.zeros(len(values), NODE)
+    nodes["cut"], nodes["left"], nodes["value"] = LAST_BIN, first + np.arange(len(values)), values
+    return nodes
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Parents come before their children. The last ``n_open`` leaves may still be split."""
+
+    nodes: np.ndarray
+    depth: int
+    n_open: int = 0
+
+    @classmethod
+    def root(cls) -> Tree:
+        return cls(_leaves(np.zeros(1), 0), depth=0, n_open=1)
+
+    @property
+    def first_open(self) -> int:
+        return len(self.nodes) - self.n_open
+
+    @property
+    def is_split(self) -> np.ndarray:
+        return self.nodes["cut"] != LAST_BIN
+
+    def leaf_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row; ``bins`` has one line per feature and one column per row."""
+        n_rows = bins.shape[1]
+        if len(self.nodes) <= _FEW_NODES:
+            at = np.zeros(n_rows, np.uint8)
+            for node, (feature, cut, left, _, _) in enumerate(self.nodes.tolist()):
+                if cut != LAST_BIN:
+                    at += (at == node) * ((bins[feature] > cut) + np.uint8(left - node))
+            return at.astype(np.intp)
+        line_start = self.nodes["feature"].astype(np.intp) * n_rows
+        cut, left = self.nodes["cut"].copy(), self.nodes["left"].astype(np.intp)
+        at, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
+        for _ in range(self.depth):
+            at = left.take(at) + (bins.take(line_start.take(at) + rows) > cut.take(at))
+        return at
+
+    def value_at(self, leaves: np.ndarray) -> np.ndarray:
+        return self.nodes["value"].astype(float).take(leaves)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        return self.value_at(self.leaf_of(bins))
+
+    def split(
+        self, at: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, means: np.ndarray
+    ) -> Tree:
+        """Split the leaves ``at``. Their children, valued at ``means``, are the new open leaves."""
+        nodes = np.concatenate([self.nodes, _leaves(means.ravel(), len(self.nodes))])
+        nodes["feature"][at], nodes["cut"][at], nodes["gain"][at] = feature, cut, gain
+        nodes["left"][at] = len(self.nodes) + 2 * np.arange(len(at))
+        return Tree(nodes, self.depth + 1, n_open=means.size)
+
+    def closed(self) -> Tree:
+        return replace(self, n_open=0)
+
+    def pruned(self, max_leaves: int | None = None, min_gain: float = 0.0) -> Tree:
+        """Keep the splits that growth from the root, best gain first, would have made."""
+        gain, left = self.nodes["gain"].tolist(), self.nodes["left"].tolist()
+        eligible = self.is_split & (self.nodes["gain"] >= min_gain)
+        kept, offers = [], [(0.0, 0)] if eligible[0] else []
+        while offers and len(kept) + 1 != max_leaves:
+            kept.append(heapq.heappop(offers)[1])
+            for child in (left[kept[-1]], left[kept[-1]] + 1):
+                if eligible[child]:
+                    heapq.heappush(offers, (-gain[child], child))
+
+        nodes = _leaves(self.nodes["value"], 0)
+        nodes[kept] = self.nodes[kept]
+        alive = np.zeros(len(nodes), bool)
+        alive[0] = alive[nodes["left"][kept]] = alive[nodes["left"][kept] + 1] = True
+        nodes["left"] = (np.cumsum(alive) - 1)[nodes["left"]]
+        return Tree(nodes[alive], self.depth, int(alive[self.first_open :].sum()))
