@@ -140,6 +140,9 @@ class TrainingSet:
         prepared = preprocessor.prepare(labelled, each_scope(scopes))
         return cls(preprocessor, materialize(prepared), scopes)
 
+    def only(self, scopes: Scopes) -> TrainingSet:
+        return TrainingSet(self.preprocessor, self.rows.where(F.col("scope").isin(*scopes)), scopes)
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession

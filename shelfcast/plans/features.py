@@ -120,10 +120,11 @@ def impute_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill price, log price and outlet age, each with its own exact labelled median."""
     rows = read_pool(spark, data_dir)
     joined = fit_quartiles(rows.where(is_labelled()), MEDIAN_FILLED).join_to(rows)
+    was_filled = [(F.isnull(c) & median_of(c).isNotNull()).cast("int") for c in MEDIAN_FILLED]
     return joined.select(
         *ROW_KEY,
         *[F.coalesce(name, median_of(name)).alias(name) for name in MEDIAN_FILLED],
-        sum(F.isnull(name).cast("int") for name in MEDIAN_FILLED).alias("n_filled"),
+        sum(was_filled).alias("n_filled"),
     )
 
 

@@ -58,3 +58,5 @@ GRAM_WIDTH = Limit("spark.shelfcast.gramWidth", 1024)
 BLOCK_ROWS = Limit("spark.shelfcast.blockRows", 4_000_000)
 # Largest running table that a stream rewrites after every batch; a larger one gets increments.
 REWRITE_BYTES = Limit("spark.shelfcast.rewriteBytes", 256 * 2**20)
+# Most files in one batch of a stream.
+FILES_PER_BATCH = Limit("spark.shelfcast.filesPerBatch", 1000)

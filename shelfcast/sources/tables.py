@@ -13,11 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def require_columns(present: Iterable[str], needed: Iterable[str], source: str) -> None:
-    found = {name.lower() for name in present}
-    missing = [name for name in needed if name not in found]
-    if missing:
-        raise ValueError(f"missing columns in {source}: {', '.join(missing)}")
+def require_columns(spark: SparkSession, path: str, needed: Iterable[str]) -> None:
+    """Look for columns in a file's footer; Spark would fill an absent one with nulls, silently."""
+    stored = files.parquet_columns(spark, path)
+    if stored is not None:
+        missing = [name for name in needed if name not in map(str.lower, stored)]
+        if missing:
+            raise ValueError(f"missing columns in {path}: {', '.join(missing)}")
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -34,15 +36,9 @@ def require_labels(rows: DataFrame) -> DataFrame:
 def read_parquet(
     spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Read the declared columns of a table; those that are ``optional`` may be absent.
-
-    The others are looked for in a file's footer, because Spark would fill an absent column
-    with nulls without a word.
-    """
+    """Read the declared columns of a table; those that are ``optional`` may be absent."""
     rows = spark.read.schema(declared).parquet(path)
-    stored = files.parquet_columns(spark, path)
-    if stored is not None:
-        require_columns(stored, [name for name in declared.names if name not in optional], path)
+    require_columns(spark, path, [name for name in declared.names if name not in optional])
     return nan_as_null(rows)
 
 
