@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.levels import list_levels
-from shelfcast.features.preprocessor import Preprocessor
+from shelfcast.features.levels import POSITIONS, level_codes, list_levels
+from shelfcast.features.preprocessor import Preprocessor, encoded_columns
 from shelfcast.features.rows import CATEGORICAL, NUMERIC, TARGET_KEYS
-from shelfcast.features.target_encoding import encodings
 from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, at_scope, slots
 from shelfcast.functions.literals import constant
 from shelfcast.functions.shrinkage import AUTO, Smoothing
@@ -24,7 +23,6 @@ from shelfcast.workspace import small_table
 ENCODED = tuple(f"{key}_enc" for key in TARGET_KEYS)
 DENSE = NUMERIC + ENCODED
 TREE_FEATURES = NUMERIC + CATEGORICAL + ENCODED
-INDICATOR_COLUMNS = tuple(f"{column}_position" for column in CATEGORICAL)
 
 _FEATURE_NAMES = schema(position=INT, feature=TEXT)
 
@@ -34,39 +32,39 @@ _NOISE = 1e-12
 
 @dataclass(frozen=True)
 class Scaler:
-    """Mean and population standard deviation of some columns, by slot."""
+    """By slot, the mean and the population standard deviation of each of some columns."""
 
-    means: dict[str, list[float]]
-    deviations: dict[str, list[float]]
+    columns: tuple[str, ...]
+    moments: list[list[list[float]] | None]
 
     @classmethod
     def fit(
-        cls, fitting_rows: DataFrame, columns: dict[str, Column], scopes: Scopes = FULL_FIT
+        cls, fitting_rows: DataFrame, columns: tuple[str, ...], scopes: Scopes = FULL_FIT
     ) -> Scaler:
-        moments = [F.expr(f"array(avg({name}), stddev_pop({name})) AS {name}") for name in columns]
-        by_scope = fitting_rows.withColumns(columns).groupBy("scope").agg(*moments)
-        found = {row.scope: row for row in by_scope.collect()}
-        means, deviations = {}, {}
-        for name in columns:
-            pairs = [found[scope][name] if scope in found else (None, None) for scope in slots(scopes)]
-            means[name] = [mean or 0.0 for mean, _ in pairs]
-            deviations[name] = [
-                spread if spread and spread > _NOISE * max(1.0, abs(mean)) else 1.0
-                for mean, spread in pairs
-            ]
-        return cls(means, deviations)
-
-    def apply(self, columns: dict[str, Column]) -> dict[str, Column]:
-        """Standardise each column for the row's scope; a constant one is only centred."""
-        return {
-            name: (value - at_scope(constant(self.means[name], "array<double>")))
-            / at_scope(constant(self.deviations[name], "array<double>"))
-            for name, value in columns.items()
+        def moments(name: str) -> str:
+            varies = f"stddev_pop({name}) > {_NOISE} * greatest(1, abs(avg({name})))"
+            return f"array(coalesce(avg({name}), 0), IF({varies}, stddev_pop({name}), 1))"
+
+        by_column = F.expr(f"array({', '.join(map(moments, columns))})")
+        found = dict(fitting_rows.groupBy("scope").agg(by_column).collect())
+        return cls(columns, [found.get(scope) for scope in slots(scopes)])
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Standardise for each row's scope. A constant column is only centred; null becomes 0."""
+        scaled = {
+            name: F.expr(f"coalesce(({name} - moments[{at}][0]) / moments[{at}][1], 0)")
+            for at, name in enumerate(self.columns)
         }
+        moments = at_scope(constant(self.moments, "array<array<array<double>>>"))
+        return rows.withColumn("moments", moments).withColumns(scaled).drop("moments")
 
 
-def numeric_columns() -> dict[str, Column]:
-    return {name: F.col(name) for name in NUMERIC}
+def _encoded(prepared: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Name the target encodings of one smoothing ``ENCODED``."""
+    stored = encoded_columns(smoothing)
+    if not set(stored) <= set(prepared.columns):
+        raise ValueError(f"the rows were not prepared with the target smoothing {smoothing}")
+    return prepared.withColumnsRenamed(dict(zip(stored, ENCODED, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -81,20 +79,16 @@ class LinearDesign:
         cls, fitting_rows: DataFrame, smoothing: Smoothing, scopes: Scopes = FULL_FIT
     ) -> LinearDesign:
         """The encodings' scale is learned from their cross-fitted values."""
-        columns = numeric_columns() | encodings(smoothing)
-        return cls(smoothing, Scaler.fit(fitting_rows, columns, scopes))
+        return cls(smoothing, Scaler.fit(_encoded(fitting_rows, smoothing), DENSE, scopes))
 
     def apply(self, prepared: DataFrame) -> DataFrame:
-        """Standardise the ``DENSE`` columns. An encoding without any evidence becomes 0."""
-        scaled = self.scaler.apply(numeric_columns() | encodings(self.smoothing))
-        return prepared.withColumns(
-            scaled | {name: F.coalesce(scaled[name], F.lit(0.0)) for name in ENCODED}
-        )
+        """Give prepared rows their standardised ``DENSE`` columns."""
+        return self.scaler.apply(_encoded(prepared, self.smoothing))
 
 
 def hot_positions(offset: int = 0) -> Column:
     """The ascending positions of the indicators that are set in a row."""
-    positions = [f"coalesce({name} + {offset}, -1)" for name in INDICATOR_COLUMNS]
+    positions = [f"coalesce({name} + {offset}, -1)" for name in POSITIONS]
     return F.expr(f"array_remove(array({', '.join(positions)}), -1)")
 
 
@@ -122,11 +116,10 @@ def linear_feature_names(spark: SparkSession, preprocessor: Preprocessor) -> Dat
     return small_table(spark, dense, _FEATURE_NAMES).unionByName(indicators)
 
 
-def tree_columns() -> list[Column]:
-    """The twenty inputs of the tree models, in the order of ``TREE_FEATURES``."""
-    codes = {column: F.col(f"{column}_code").cast("double") for column in CATEGORICAL}
-    columns = numeric_columns() | codes | encodings(AUTO)
-    return [columns[name].alias(name) for name in TREE_FEATURES]
+def with_tree_features(prepared: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Add ``features``: the twenty inputs of the tree models, in the order of ``TREE_FEATURES``."""
+    features = F.array(*NUMERIC, *level_codes(preprocessor.levels), *ENCODED)
+    return _encoded(prepared, AUTO).withColumn("features", features)
 
 
 def tree_feature_names(spark: SparkSession) -> DataFrame:

@@ -20,6 +20,8 @@ from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ranking import totals_before
 from shelfcast.operators.reshape import stacked
 
+POSITIONS = tuple(f"{column}_position" for column in CATEGORICAL)
+
 # A level's key is this mark for its column followed by its text, so that keys sort in the order
 # of the numbering and all columns can share one broadcast of the table.
 _COLUMN_MARKS = {column: str(index) for index, column in enumerate(CATEGORICAL)}
@@ -81,23 +83,35 @@ def _summarize_columns(counts: DataFrame, present: dict[str, Column], scopes: Sc
     )
 
 
-def locate_levels(engineered: DataFrame, levels: Statistics) -> DataFrame:
-    """Add ``<column>_position`` and ``<column>_code`` for each column, and ``n_levels``.
+def _with_level_keys(engineered: DataFrame, levels: Statistics) -> DataFrame:
+    """Add each column's ``<column>_key``. A null counts as the column's most frequent level."""
+    keys = {
+        f"{column}_key": F.expr(f"concat('{mark}', coalesce({column}, level_modes[{index}]))")
+        for index, (column, mark) in enumerate(_COLUMN_MARKS.items())
+    }
+    modes = levels.overall_column("level_modes")
+    return engineered.withColumn("level_modes", modes).withColumns(keys).drop("level_modes")
 
-    A null counts as the column's most frequent level. A level that the scope never saw has no
-    position and the code -1.
-    """
-    overall = levels.overall_columns()
-    keys, lookups, located = {}, [], {"n_levels": overall["n_levels"]}
-    for index, (column, mark) in enumerate(_COLUMN_MARKS.items()):
-        key, position = f"{column}_key", f"{column}_position"
-        keys[key] = F.concat(F.lit(mark), F.coalesce(column, overall["level_modes"][index]))
-        own_levels = levels.tables["levels"].narrowed(F.col("key").startswith(mark))
-        lookups.append(own_levels.renamed({"key": key, "position": position}))
-        located[position] = at_scope(position)
-        code = located[position] - overall["level_starts"][index]
-        located[f"{column}_code"] = F.coalesce(code, F.lit(-1))
-    return attach(engineered.withColumns(keys), lookups).withColumns(located)
+
+def locate_levels(engineered: DataFrame, levels: Statistics) -> DataFrame:
+    """Add each column's ``<column>_position``; null for a level that the scope never saw."""
+    lookups = [
+        levels.tables["levels"]
+        .narrowed(F.col("key").startswith(mark))
+        .renamed({"key": f"{column}_key", "position": f"{column}_position"})
+        for column, mark in _COLUMN_MARKS.items()
+    ]
+    located = attach(_with_level_keys(engineered, levels), lookups)
+    return located.withColumns({name: at_scope(name) for name in POSITIONS})
+
+
+def level_codes(levels: Statistics) -> list[Column]:
+    """The ordinal code of each located column, under the column's name; -1 without a position."""
+    starts = levels.overall_column("level_starts")
+    return [
+        F.coalesce(F.col(POSITIONS[index]) - starts[index], F.lit(-1)).alias(column)
+        for index, column in enumerate(CATEGORICAL)
+    ]
 
 
 def list_levels(levels: Statistics) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features import state
-from shelfcast.features.levels import fit_levels, locate_levels
+from shelfcast.features.levels import POSITIONS, fit_levels, locate_levels
 from shelfcast.features.rows import (
-    CATEGORICAL,
     NUMERIC,
+    ROW_KEY,
     TARGET_KEYS,
     as_labelled,
     as_unlabelled,
@@ -22,7 +23,12 @@ from shelfcast.features.rows import (
 )
 from shelfcast.features.statistics import Statistics
 from shelfcast.features.summaries import fit_quartiles, median_of
-from shelfcast.features.target_encoding import choose_evidence, fit_evidence
+from shelfcast.features.target_encoding import (
+    encoding,
+    fit_evidence,
+    label_totals,
+    with_own_evidence,
+)
 from shelfcast.functions.folds import (
     FULL_FIT,
     Scopes,
@@ -31,6 +37,7 @@ from shelfcast.functions.folds import (
     is_held_out,
     slot_of,
 )
+from shelfcast.functions.shrinkage import Smoothing
 from shelfcast.operators.layout import compile_separately, use_all_cores
 from shelfcast.workspace import materialize, together
 
@@ -39,6 +46,11 @@ from shelfcast.workspace import materialize, together
 MEDIAN_FILLED = ("x6", "log_x6", "outlet_years")
 
 
+def encoded_columns(smoothing: Smoothing) -> list[str]:
+    """The columns of prepared rows that hold the target encodings under one smoothing."""
+    return [f"{key}_enc_{smoothing}".replace(".", "_") for key in TARGET_KEYS]
+
+
 def fill_numeric(engineered: DataFrame) -> DataFrame:
     """Replace the remaining numeric nulls by the joined medians, or by 0 where there is none."""
     medians = {name: [median_of(name)] for name in MEDIAN_FILLED}
@@ -76,32 +88,30 @@ class Preprocessor:
         # The evidence is the widest table; joined last, it rides through no other shuffle.
         return cls(means_and_counts | bins_and_fills | evidence, levels)
 
-    def prepare(self, rows: DataFrame, scope: Column | None = None) -> DataFrame:
+    def prepare(
+        self, rows: DataFrame, smoothings: Iterable[Smoothing], scope: Column | None = None
+    ) -> DataFrame:
         """Reduce pooled, derived rows to the numbers from which either design matrix follows."""
-        engineered = fill_numeric(state.engineer(self.statistics.join_to(rows, scope)))
-        located = locate_levels(compile_separately(choose_evidence(engineered)), self.levels)
-        return compile_separately(located).select(
-            "split",
-            "row_id",
-            "fold",
-            "scope",
-            "y",
-            *NUMERIC,
-            *[f"{column}_{form}" for form in ("position", "code") for column in CATEGORICAL],
-            *[f"{name}_evidence" for name in (*TARGET_KEYS, "overall")],
-        )
-
-    def prepare_unlabelled(self, test: DataFrame) -> DataFrame:
-        return self.prepare(derive(as_unlabelled(use_all_cores(test))))
-
-    def _all_labels(self, scope: int) -> dict:
-        return self.statistics.overall["overall_sets"].values[slot_of(scope)][0]
+        encoded = {
+            name: encoding(key, smoothing)
+            for smoothing in smoothings
+            for key, name in zip(TARGET_KEYS, encoded_columns(smoothing), strict=True)
+        }
+        joined = with_own_evidence(self.statistics.join_to(rows, scope))
+        engineered = fill_numeric(state.engineer(joined)).withColumns(encoded)
+        located = locate_levels(compile_separately(engineered), self.levels)
+        columns = (*ROW_KEY, "fold", "scope", "y", *NUMERIC, *POSITIONS, *encoded)
+        return compile_separately(located.select(*columns))
+
+    def prepare_unlabelled(self, test: DataFrame, smoothing: Smoothing) -> DataFrame:
+        return self.prepare(derive(as_unlabelled(use_all_cores(test))), [smoothing])
 
     def n_fitting_rows(self, scope: int) -> int:
-        return self._all_labels(scope)["n"]
+        return label_totals(self.statistics, scope)[0]
 
     def mean_label(self, scope: int) -> float:
-        return self._all_labels(scope)["total"] / self.n_fitting_rows(scope)
+        n, total = label_totals(self.statistics, scope)
+        return total / n
 
     def n_levels(self, scope: int) -> int:
         return self.levels.overall["n_levels"].values[slot_of(scope)]
@@ -130,15 +140,22 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, train: DataFrame, pool_with: DataFrame | None = None, scopes: Scopes = FULL_FIT
+        cls,
+        train: DataFrame,
+        pool_with: DataFrame | None,
+        smoothings: Iterable[Smoothing],
+        scopes: Scopes = FULL_FIT,
     ) -> TrainingSet:
-        """``pool_with`` are unlabelled rows that enter the pooled statistics only."""
+        """Prepare the labelled rows with each target smoothing that a model will ask for.
+
+        ``pool_with`` are unlabelled rows, which enter the pooled statistics only.
+        """
         preprocessor = Preprocessor.fit(derive(pool(train, pool_with)), scopes)
         if not all(preprocessor.n_fitting_rows(scope) for scope in scopes):
             raise ValueError("too few labelled rows: a fit would have none to learn from")
         labelled = derive(as_labelled(use_all_cores(train)))
-        prepared = preprocessor.prepare(labelled, each_scope(scopes))
-        return cls(preprocessor, materialize(prepared), scopes)
+        prepared = preprocessor.prepare(labelled, smoothings, each_scope(scopes))
+        return cls(preprocessor, materialize(prepared.drop("split")), scopes)
 
     def only(self, scopes: Scopes) -> TrainingSet:
         return TrainingSet(self.preprocessor, self.rows.where(F.col("scope").isin(*scopes)), scopes)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.folds import FULL, at_scope
 from shelfcast.functions.literals import constant
+from shelfcast.operators.layout import compile_separately
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.sources import files
 from shelfcast.workspace import together, write_table
@@ -51,12 +52,10 @@ class Statistics:
     def __or__(self, other: Statistics) -> Statistics:
         return Statistics(self.tables | other.tables, self.overall | other.overall)
 
-    def overall_columns(self) -> dict[str, Column]:
-        """Each overall value as seen from the row's ``scope``."""
-        return {
-            name: at_scope(constant(values, f"array<{data_type}>"))
-            for name, (values, data_type) in self.overall.items()
-        }
+    def overall_column(self, name: str) -> Column:
+        """An overall value as seen from the row's ``scope``."""
+        values, data_type = self.overall[name]
+        return at_scope(constant(values, f"array<{data_type}>"))
 
     def join_to(self, rows: DataFrame, scope: Column | None = None) -> DataFrame:
         """Add ``scope`` and every statistic, as a plain column, as fitted for that scope.
@@ -66,9 +65,9 @@ class Statistics:
         """
         keyed = {name: at_scope(name) for table in self.tables.values() for name in table.values}
         return (
-            attach(rows, self.tables.values())
+            compile_separately(attach(rows, self.tables.values()))
             .withColumn("scope", F.lit(FULL) if scope is None else scope)
-            .withColumns(keyed | self.overall_columns())
+            .withColumns(keyed | {name: self.overall_column(name) for name in self.overall})
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

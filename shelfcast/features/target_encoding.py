@@ -16,25 +16,24 @@ from pyspark.sql import functions as F
 from shelfcast.features.rows import TARGET_KEYS
 from shelfcast.features.statistics import Overall, Statistics, fit_together
 from shelfcast.functions.folds import (
+    FULL,
     FULL_FIT,
     Scopes,
     each_scope,
     inner_fold_of,
     is_fitting_row,
+    slot_of,
     slots,
 )
 from shelfcast.functions.literals import constant
-from shelfcast.functions.shrinkage import (
-    EVIDENCE_FIELDS,
-    EVIDENCE_TYPE,
-    Smoothing,
-    evidence_sums,
-    mean_of,
-    shrunk_mean,
-)
+from shelfcast.functions.shrinkage import Evidence, Smoothing, evidence_sums, shrunk_mean
 from shelfcast.operators.lookup import Lookup
 from shelfcast.settings import N_FOLDS
 
+OVERALL = "overall"
+
+_NO_INNER_FOLD = -1
+
 
 def fit_evidence(
     labelled: DataFrame,
@@ -44,13 +43,13 @@ def fit_evidence(
 ) -> Statistics:
     """Sum up the labels by level of each key, null being a level of its own, and overall.
 
-    A statistic ``<key>_sets`` lists, for each scope, the plain evidence and then that without
-    each inner fold. Without ``crossfit`` only the plain evidence is there.
+    For each scope, the statistic ``<key>_sums`` has the three sums of the plain evidence, then
+    those without inner fold 0, and so on. Without ``crossfit`` it has only the plain ones.
     """
     inner = inner_fold_of("row_id") if crossfit else F.lit(0)
     fold = F.col("fold") if len(slots(scopes)) > 1 else F.lit(0)
     rows = labelled.select(*keys, "y", fold.alias("fold"), inner.alias("inner_fold"))
-    left_out = [-1, *range(N_FOLDS)] if crossfit else [-1]
+    left_out = [_NO_INNER_FOLD, *range(N_FOLDS if crossfit else 0)]
     return fit_together(
         labelled.sparkSession,
         *[partial(_fit_levels, rows, key, scopes, left_out) for key in keys],
@@ -59,45 +58,67 @@ def fit_evidence(
 
 
 def _fit_levels(rows: DataFrame, key: str, scopes: Scopes, left_out: list[int]) -> Statistics:
-    def evidence(inner_fold: int) -> str:
-        kept = f"fold != scope AND inner_fold != {inner_fold}"
-        sums = [f"sum({name}) FILTER (WHERE {kept}) AS {name}" for name in EVIDENCE_FIELDS]
-        return f"struct({', '.join(sums)})"
-
+    sums = [
+        f"sum(IF(inner_fold != {inner_fold}, {amount}, 0D))"
+        for inner_fold in left_out
+        for amount in Evidence._fields
+    ]
+    by_scope = [f"any_value(IF(scope = {scope}, sums, NULL), true)" for scope in slots(scopes)]
     table = (
         rows.groupBy(key, "fold", "inner_fold")
         .agg(*evidence_sums())
         .repartition(key)
-        .withColumn("scope", each_scope(slots(scopes)))
+        .withColumn("scope", each_scope(scopes))
+        .where("fold != scope")
         .groupBy(key, "scope")
-        .agg(F.expr(f"array({', '.join(map(evidence, left_out))})").alias("sets"))
+        .agg(F.expr(f"array({', '.join(sums)})").alias("sums"))
         .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(scope, sets))).sets").alias(f"{key}_sets"))
+        .agg(F.expr(f"array({', '.join(by_scope)})").alias(f"{key}_sums"))
     )
     return Statistics({f"{key}_evidence": Lookup.of(table, key)})
 
 
 def _fit_overall(rows: DataFrame, scopes: Scopes, left_out: list[int]) -> Statistics:
     cells = sorted(rows.groupBy("fold", "inner_fold").agg(*evidence_sums()).collect())
+    sums = [
+        [
+            sum(cell[amount] for cell in cells if cell.fold != scope and cell.inner_fold != inner)
+            for inner in left_out
+            for amount in Evidence._fields
+        ]
+        for scope in slots(scopes)
+    ]
+    return Statistics(overall={f"{OVERALL}_sums": Overall(sums, "array<double>")})
 
-    def evidence(scope: int, inner_fold: int) -> dict:
-        kept = [cell for cell in cells if cell.fold != scope and cell.inner_fold != inner_fold]
-        return {name: sum(cell[name] for cell in kept) for name in EVIDENCE_FIELDS}
 
-    sets = [[evidence(scope, inner_fold) for inner_fold in left_out] for scope in slots(scopes)]
-    return Statistics(overall={"overall_sets": Overall(sets, f"array<{EVIDENCE_TYPE}>")})
+def label_totals(evidence: Statistics, scope: int) -> tuple[int, float]:
+    """The number and the sum of the labels that a scope learns from."""
+    n, total, *_ = evidence.overall[f"{OVERALL}_sums"].values[slot_of(scope)]
+    return n, total
 
 
-def choose_evidence(joined: DataFrame, keys: Sequence[str] = TARGET_KEYS) -> DataFrame:
-    """Add ``<key>_evidence`` and ``overall_evidence``: the labels that each row may learn from."""
-    index = F.when(is_fitting_row(), inner_fold_of("row_id") + 1).otherwise(0)
-    return joined.withColumns(
-        {f"{name}_evidence": F.get(f"{name}_sets", index) for name in (*keys, "overall")}
-    )
+def plain_evidence(key: str) -> Evidence:
+    """All labels of the row's scope and level, from the sums that were joined to the row."""
+    return Evidence.in_array(F.col(f"{key}_sums"))
+
+
+def with_own_evidence(joined: DataFrame, keys: Sequence[str] = TARGET_KEYS) -> DataFrame:
+    """Pick, from the joined sums, those that each row may learn from."""
+    set_number = F.when(is_fitting_row(), inner_fold_of("row_id") + 1).otherwise(0)
+    picked = {
+        f"{key}_{amount}": F.expr(f"{key}_sums[first_sum + {at}]")
+        for key in (*keys, OVERALL)
+        for at, amount in enumerate(Evidence._fields)
+    }
+    return joined.withColumn("first_sum", set_number * len(Evidence._fields)).withColumns(picked)
+
+
+def own_evidence(key: str) -> Evidence:
+    return Evidence(*[F.col(f"{key}_{amount}") for amount in Evidence._fields])
 
 
 def encoding(key: str, smoothing: Smoothing) -> Column:
-    return shrunk_mean(F.col(f"{key}_evidence"), F.col("overall_evidence"), smoothing)
+    return shrunk_mean(own_evidence(key), own_evidence(OVERALL), smoothing)
 
 
 def encodings(smoothing: Smoothing) -> dict[str, Column]:
@@ -106,15 +127,18 @@ def encodings(smoothing: Smoothing) -> dict[str, Column]:
 
 def list_encodings(evidence: Statistics, smoothing: Smoothing) -> DataFrame:
     """The plain encoding of every level, from all labelled rows, beside the overall mean."""
-    overall = constant(evidence.overall["overall_sets"].values[0][0], EVIDENCE_TYPE)
-    listed = [
-        lookup.table.select(
+    full = slot_of(FULL)
+    sums = evidence.overall[f"{OVERALL}_sums"].values[full]
+    overall = Evidence.in_array(constant(sums, "array<double>"))
+
+    def listed(key: str, table: DataFrame) -> DataFrame:
+        level = Evidence.in_array(F.col(f"{key}_sums")[full])
+        return table.select(
             F.lit(key).alias("encoded_key"),
             F.col(key).alias("level"),
-            shrunk_mean(F.col(f"{key}_sets")[0][0], overall, smoothing).alias("encoding"),
-            mean_of(overall).alias("overall_mean"),
+            shrunk_mean(level, overall, smoothing).alias("encoding"),
+            overall.mean.alias("overall_mean"),
         )
-        for lookup in evidence.tables.values()
-        for key in lookup.keys
-    ]
-    return reduce(DataFrame.unionByName, listed)
+
+    tables = [listed(*lookup.keys, lookup.table) for lookup in evidence.tables.values()]
+    return reduce(DataFrame.union, tables)

@@ -1,10 +1,8 @@
-"""Pull a level's mean target toward the overall mean when little evidence stands behind it.
+"""Pull a level's mean target toward the overall mean when little evidence stands behind it."""
 
-*Evidence* is a struct of ``n``, ``total`` and ``squares``: the count, sum and sum of squares of
-some labels. It adds up across partitions, folds and stream batches.
-"""
+from __future__ import annotations
 
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,35 +10,42 @@ from pyspark.sql import functions as F
 AUTO = "auto"
 Smoothing = float | Literal["auto"]
 
-EVIDENCE_FIELDS = ("n", "total", "squares")
-EVIDENCE_TYPE = "struct<n:bigint,total:double,squares:double>"
 
+class Evidence(NamedTuple):
+    """Count, sum and sum of squares of some labels. They add up over tasks, folds and batches."""
 
-def evidence_sums() -> list[Column]:
-    """The aggregates that make up the evidence of a group."""
-    y = F.col("y")
-    return [F.count(y).alias("n"), F.sum(y).alias("total"), F.sum(y * y).alias("squares")]
+    n: Column
+    total: Column
+    squares: Column
+
+    @classmethod
+    def in_array(cls, sums: Column) -> Evidence:
+        return cls(sums[0], sums[1], sums[2])
 
+    @property
+    def mean(self) -> Column:
+        return F.try_divide(self.total, self.n)
 
-def mean_of(evidence: Column) -> Column:
-    return F.try_divide(evidence["total"], evidence["n"])
+    @property
+    def variance(self) -> Column:
+        return F.greatest(F.try_divide(self.squares, self.n) - self.mean**2, F.lit(0.0))
 
 
-def variance_of(evidence: Column) -> Column:
-    mean = mean_of(evidence)
-    return F.greatest(F.try_divide(evidence["squares"], evidence["n"]) - mean * mean, F.lit(0.0))
+def evidence_sums() -> list[Column]:
+    """The aggregates that make up the evidence of a group."""
+    return [F.expr("count(y) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares")]
 
 
-def shrunk_mean(level: Column, overall: Column, smoothing: Smoothing) -> Column:
+def shrunk_mean(level: Evidence, overall: Evidence, smoothing: Smoothing) -> Column:
     """Encode a level from its evidence; without any, it gets the overall mean.
 
     A number adds that many rows at the overall mean to every level. ``AUTO`` is the
     empirical-Bayes choice: the noisier a level is compared with all labels, the more it shrinks.
     """
     if smoothing == AUTO:
-        signal = level["n"] * variance_of(overall)
-        trust = F.try_divide(signal, signal + variance_of(level))
+        strength = F.try_divide(level.variance, overall.variance)
     else:
-        trust = F.try_divide(level["n"], level["n"] + float(smoothing))
-    prior = mean_of(overall)
-    return prior + F.coalesce(trust * (mean_of(level) - prior), F.lit(0.0))
+        strength = F.lit(float(smoothing))
+    prior = overall.mean
+    pull = F.try_divide(level.total - level.n * prior, level.n + strength)
+    return prior + F.coalesce(pull, F.lit(0.0))

@@ -7,6 +7,7 @@ from typing import ClassVar, Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
+from shelfcast.functions.shrinkage import Smoothing
 from shelfcast.sources import files
 from shelfcast.workspace import together
 
@@ -20,6 +21,11 @@ class Model(ABC):
     kind: ClassVar[str]
     preprocessor: Preprocessor
 
+    @property
+    @abstractmethod
+    def smoothing(self) -> Smoothing:
+        """The target smoothing with which its rows must be prepared."""
+
     @abstractmethod
     def predict(self, prepared: DataFrame) -> DataFrame:
         """``row_id``, ``fold``, ``y`` and ``prediction``, each row by the fit of its ``scope``."""
@@ -37,7 +43,8 @@ class Model(ABC):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Predict raw unlabelled rows with the fit on all labelled rows."""
-        return self.predict(self.preprocessor.prepare_unlabelled(rows)).select("row_id", "prediction")
+        prepared = self.preprocessor.prepare_unlabelled(rows, self.smoothing)
+        return self.predict(prepared).select("row_id", "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store all that scoring needs. The manifest is void until everything else is written."""
@@ -53,4 +60,6 @@ class Model(ABC):
 class Learner(Protocol):
     """The settings of a model, able to fit it."""
 
+    smoothing: Smoothing
+
     def fit(self, training: TrainingSet) -> Model: ...

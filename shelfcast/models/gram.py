@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import DENSE, INDICATOR_COLUMNS
+from shelfcast.features.design import DENSE
+from shelfcast.features.levels import POSITIONS
+from shelfcast.models.arrays import as_matrix
 from shelfcast.session import ship_package
 
 _SOLVER_STEPS = 100_000
 _SOLVER_TOLERANCE = 1e-10
-_COLUMN_PAIRS = np.triu_indices(len(INDICATOR_COLUMNS))
+_COLUMN_PAIRS = np.triu_indices(len(POSITIONS))
 
 
 class Reweighting(NamedTuple):
@@ -40,11 +42,11 @@ def gram_matrices(
 ) -> dict[int, Moments]:
     """One scan for all the scopes in ``n_levels``. Each task hands on only its non-zero sums."""
     ship_package(design.sparkSession)
-    positions = [f"coalesce({name}, -1) AS {name}" for name in INDICATOR_COLUMNS]
+    values = [*DENSE, "1", "y", *[f"coalesce({name}, -1)" for name in POSITIONS]]
     task = partial(_task_sums, n_levels=n_levels, reweighting=reweighting or {})
     sums = (
         design.where(F.col("scope").isin(*n_levels))
-        .selectExpr("scope", "y", *DENSE, *positions)
+        .selectExpr("scope", f"array({', '.join(values)}) AS values")
         .mapInArrow(task, "scope int, cell int, total double")
         .groupBy("scope", "cell")
         .agg(F.sum("total"))
@@ -66,15 +68,11 @@ def _task_sums(
 ) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
-        scopes = batch["scope"].to_numpy()
-        columns = [batch[name].to_numpy() for name in DENSE]
-        dense = np.array([*columns, np.ones(len(batch)), batch["y"].to_numpy()])
-        hot = np.array([batch[name].to_numpy() for name in INDICATOR_COLUMNS], dtype=np.intp)
+        scopes, values = batch["scope"].to_numpy(), as_matrix(batch["values"])
         for scope in np.unique(scopes).tolist():
-            rows = np.flatnonzero(scopes == scope)
-            sums[scope] = sums.get(scope, 0) + _batch_sums(
-                dense.take(rows, 1), hot.take(rows, 1), n_levels[scope], reweighting.get(scope)
-            )
+            dense, hot = np.split(values[scopes == scope].T.copy(), [-len(POSITIONS)])
+            part = _batch_sums(dense, hot.astype(np.intp), n_levels[scope], reweighting.get(scope))
+            sums[scope] = sums.get(scope, 0) + part
     for scope, flat in sums.items():
         cells = np.flatnonzero(flat).astype(np.int32)
         yield pa.record_batch({"scope": np.full_like(cells, scope), "cell": cells, "total": flat[cells]})

@@ -18,13 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import (
-    DENSE,
-    INDICATOR_COLUMNS,
-    LinearDesign,
-    Scaler,
-    linear_feature_names,
-)
+from shelfcast.features.design import DENSE, LinearDesign, Scaler, linear_feature_names
+from shelfcast.features.levels import POSITIONS, level_codes
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import CATEGORICAL, NUMERIC
 from shelfcast.functions.folds import FULL, at_scope, slot_of, slots
@@ -33,6 +28,7 @@ from shelfcast.functions.metrics import mae, residual
 from shelfcast.functions.shrinkage import Smoothing
 from shelfcast.models.base import Model
 from shelfcast.models.gram import Reweighting, gram_matrices, half_squared_error, solve_lasso
+from shelfcast.operators.layout import compile_separately
 from shelfcast.settings import GRAM_WIDTH, LINEAR_SMOOTHING
 
 _log = logging.getLogger(__name__)
@@ -61,9 +57,10 @@ def _with_prediction(design: DataFrame, coefficients: dict[int, np.ndarray]) ->
         for scope in slots(list(coefficients))
     ]
     terms = [f"{name} * w[{at}]" for at, name in enumerate(DENSE)]
-    terms += [f"coalesce(w[{name} + {len(DENSE)}], 0)" for name in INDICATOR_COLUMNS]
+    terms += [f"coalesce(w[{name} + {len(DENSE)}], 0)" for name in POSITIONS]
     return (
-        design.withColumn("w", at_scope(constant(by_slot, "array<array<double>>")))
+        compile_separately(design)
+        .withColumn("w", at_scope(constant(by_slot, "array<array<double>>")))
         .withColumn("prediction", F.expr(" + ".join([*terms, "element_at(w, -1)"])))
         .drop("w")
     )
@@ -76,6 +73,10 @@ class LinearModel(Model):
     design: LinearDesign
     fits: dict[int, Fit]
 
+    @property
+    def smoothing(self) -> Smoothing:
+        return self.design.smoothing
+
     def predict(self, prepared: DataFrame) -> DataFrame:
         coefficients = {scope: fit.coefficients for scope, fit in self.fits.items()}
         predicted = _with_prediction(self.design.apply(prepared), coefficients)
@@ -93,11 +94,9 @@ class LinearModel(Model):
         return named.union(intercept).withColumn("objective", F.lit(objective))
 
     def store_parameters(self, spark: SparkSession, folder: str) -> dict:
-        scaler = self.design.scaler
         return {
             "smoothing": self.design.smoothing,
-            "means": {name: values[:1] for name, values in scaler.means.items()},
-            "deviations": {name: values[:1] for name, values in scaler.deviations.items()},
+            "moments": self.design.scaler.moments[slot_of(FULL)],
             "coefficients": self.fits[FULL].coefficients.tolist(),
             "objective": self.fits[FULL].objective,
         }
@@ -106,7 +105,7 @@ class LinearModel(Model):
     def restore(
         cls, spark: SparkSession, folder: str, preprocessor: Preprocessor, parameters: dict
     ) -> LinearModel:
-        scaler = Scaler(parameters["means"], parameters["deviations"])
+        scaler = Scaler(DENSE, [parameters["moments"]])
         fit = Fit(np.array(parameters["coefficients"]), parameters["objective"])
         return cls(preprocessor, LinearDesign(parameters["smoothing"], scaler), {FULL: fit})
 
@@ -153,15 +152,13 @@ class _WideSolver:
 
     @staticmethod
     def _with_vectors(design: DataFrame, training: TrainingSet, scope: int) -> DataFrame:
-        preprocessor = training.preprocessor
-        starts = preprocessor.levels.overall["level_starts"].values[slot_of(scope)]
-        sizes = np.diff([*starts, preprocessor.n_levels(scope)])
+        levels = training.preprocessor.levels
+        starts = levels.overall["level_starts"].values[slot_of(scope)]
+        sizes = np.diff([*starts, training.preprocessor.n_levels(scope)])
         columns = [column for column, size in zip(CATEGORICAL, sizes, strict=True) if size]
         indicators = [f"{column}_indicators" for column in columns]
-        encoder = OneHotEncoder(
-            inputCols=[f"{column}_code" for column in columns], outputCols=indicators, dropLast=False
-        )
-        rows = design.where(F.col("scope") == scope)
+        rows = design.where(F.col("scope") == scope).select("*", *level_codes(levels))
+        encoder = OneHotEncoder(inputCols=columns, outputCols=indicators, dropLast=False)
         assembler = VectorAssembler(inputCols=[*DENSE, *indicators], outputCol="features")
         return assembler.transform(encoder.fit(rows).transform(rows))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.features.rows import pool
-from shelfcast.functions.folds import VALIDATION_AND_FULL_FIT
+from shelfcast.functions.folds import FULL_FIT, VALIDATION_AND_FULL_FIT, Scopes
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.models.base import Learner, Model
 from shelfcast.sources.leaderboard import (
@@ -37,6 +37,14 @@ OUTCOMES = schema(
 _MODELS_AT_ONCE = 3
 
 
+def fit_one(
+    learner: Learner, train: DataFrame, pool_with: DataFrame | None, scopes: Scopes = FULL_FIT
+) -> tuple[Model, TrainingSet]:
+    """Preprocess for a single model and fit it."""
+    training = TrainingSet.build(train, pool_with, [learner.smoothing], scopes)
+    return learner.fit(training), training
+
+
 def train_and_store(
     train: DataFrame,
     pool_with: DataFrame | None,
@@ -68,7 +76,8 @@ def train_and_store(
     if remaining:
         with scratch(spark):
             started = time.perf_counter()
-            training = TrainingSet.build(train, pool_with, VALIDATION_AND_FULL_FIT)
+            smoothings = {learners[name].smoothing for name in remaining}
+            training = TrainingSet.build(train, pool_with, smoothings, VALIDATION_AND_FULL_FIT)
             steps = [partial(finish, name, training, time.perf_counter() - started) for name in remaining]
             outcomes |= zip(remaining, together(spark, *steps, at_once=_MODELS_AT_ONCE), strict=True)
     rows = [[outcomes[name][column] for column in OUTCOMES.names] for name in learners]

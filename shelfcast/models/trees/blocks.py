@@ -7,6 +7,7 @@ NumPy arrays: a scan then needs no query planning and no conversion of rows.
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
@@ -20,8 +21,10 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import TREE_FEATURES, tree_columns
+from shelfcast.features.design import TREE_FEATURES, with_tree_features
 from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.models.arrays import as_matrix
+from shelfcast.models.trees.histograms import MOST_BLOCK_ROWS
 from shelfcast.models.trees.tree import LAST_BIN
 from shelfcast.session import ship_package
 from shelfcast.settings import BLOCK_ROWS
@@ -56,7 +59,7 @@ def fit_edges(rows: DataFrame, scopes: Iterable[int], max_bins: int) -> dict[int
     ascending = Window.partitionBy("scope", "feature").orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     thresholds = (
-        rows.select("scope", F.posexplode(F.array(*TREE_FEATURES)).alias("feature", "value"))
+        rows.select("scope", F.posexplode("features").alias("feature", "value"))
         .where("value IS NOT NULL")
         .groupBy("scope", "feature", F.expr(f"rint(value / {unit}) * {unit}").alias("value"))
         .agg(F.count("*").alias("n"))
@@ -79,7 +82,7 @@ def fit_edges(rows: DataFrame, scopes: Iterable[int], max_bins: int) -> dict[int
 
 
 def to_bins(batch: pa.RecordBatch, edges: Edges) -> np.ndarray:
-    columns = (batch[name].to_numpy(zero_copy_only=False) for name in TREE_FEATURES)
+    columns = as_matrix(batch["features"]).T
     return np.array([*map(np.searchsorted, edges, columns)], dtype=np.uint8)
 
 
@@ -110,11 +113,13 @@ class BinnedRows:
 
     def sum_by_key(
         self,
-        block_sums: Callable[[Block], Iterable[tuple[Hashable, np.ndarray]]],
-        finish: Callable[[Any, np.ndarray], Any],
+        block_sums: Callable[[Block], Iterable[tuple[Hashable, Any]]],
+        finish: Callable[[Any, Any], Any],
     ) -> dict:
-        """Add up the blocks' arrays key by key on the cluster, and return what ``finish`` makes
-        of each total. No task adds more than a few arrays of a key, and none is collected."""
+        """Add up the blocks' sums by key, and return what ``finish`` makes of each total.
+
+        The totals stay on the cluster, and no task adds more than a few sums of one key.
+        """
         sums = self.blocks.flatMap(
             lambda block: (((key, block.number), part) for key, part in block_sums(block))
         )
@@ -123,7 +128,7 @@ class BinnedRows:
             parts = math.ceil(parts / _FAN_IN)
             tasks = max(parts * len(self.edges), self.blocks.context.defaultParallelism)
             regrouped = sums.map(lambda pair: ((pair[0][0], pair[0][1] // _FAN_IN), pair[1]))
-            sums = regrouped.reduceByKey(np.add, tasks)
+            sums = regrouped.reduceByKey(operator.add, tasks)
         return sums.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collectAsMap()
 
 
@@ -135,10 +140,12 @@ def binned_rows(training: TrainingSet, max_bins: int) -> Iterator[BinnedRows]:
     """
     spark, scopes, preprocessor = training.spark, training.scopes, training.preprocessor
     ship_package(spark)
-    rows = training.fitting_rows.select("scope", "row_id", "y", *tree_columns())
+    rows = with_tree_features(training.fitting_rows, preprocessor)
+    rows = rows.select("scope", "row_id", "y", "features")
     edges = fit_edges(rows, scopes, max_bins)
     base = {scope: float(np.float32(preprocessor.mean_label(scope))) for scope in scopes}
-    per_scope = math.ceil(max(map(preprocessor.n_fitting_rows, scopes)) / BLOCK_ROWS.of(spark))
+    block_rows = min(BLOCK_ROWS.of(spark), MOST_BLOCK_ROWS // 2)
+    per_scope = math.ceil(max(map(preprocessor.n_fitting_rows, scopes)) / block_rows)
 
     scope_index = F.array_position(F.lit(list(scopes)), F.col("scope")) - 1
     blocks = (

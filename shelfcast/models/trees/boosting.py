@@ -1,77 +1,55 @@
 """Gradient-boosted trees for squared error.
 
 Growing one tree after another would take a scan per level of every tree. Here the trees
-overlap: each scan starts a new tree, grows all unfinished ones by a level, and settles the
-oldest. A growing tree picks its splits on what the trees before it leave unexplained so far.
-Settling uses the final residuals of all earlier trees: leaf values and gains are computed anew
-from them, and splits that no longer gain enough are dropped. The ensemble thus costs about one
-scan per tree, and all scopes share those scans.
+overlap: each scan starts new trees, grows all unfinished ones by a level, and settles the oldest.
+A growing tree picks its splits on what the trees before it leave unexplained so far. Settling
+uses the final residuals of all earlier trees: leaf values and gains are computed anew from them,
+and splits that no longer gain enough are dropped. An ensemble thus takes at most about one scan
+per tree, and all scopes share those scans.
 """
 
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark import StorageLevel
 
 from shelfcast.features.design import TREE_FEATURES
 from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.functions.shrinkage import AUTO
 from shelfcast.models.trees.blocks import BinnedRows, Block, binned_rows
 from shelfcast.models.trees.ensemble import Ensemble, TreeModel
-from shelfcast.models.trees.histograms import TreeShape, grow_level, histogram
+from shelfcast.models.trees.histograms import Histogram, TreeShape, grow_level, histogram
 from shelfcast.models.trees.tree import Tree
 from shelfcast.settings import SEED
 from shelfcast.workspace import shared_folder
 
-# Settled trees that a scan re-applies before they are folded into the cached residuals.
-_TREES_PER_REFRESH = 16
+# A scope's unfinished trees by their number, oldest first.
+Queue = dict[int, Tree]
+
+# Trees that start together can't react to each other, so their learning rates must add up to
+# no more than this.
+_RATE_PER_SCAN = 0.1
+_MOST_TREES_PER_SCAN = 8
+_SCANS_IN_FLIGHT = 12
+# Nodes of the trees that settle together; their table of shared rows is this size squared.
+_MOST_SETTLING_NODES = 300
+# Scans that re-apply the newly settled trees before those are folded into the cached residuals.
+_SCANS_PER_REFRESH = 12
 # Refreshes between checkpoints, and so the most that a lost executor makes Spark redo.
 _REFRESHES_PER_CHECKPOINT = 4
-
-
-class _Residuals:
-    """The blocks with what the settled trees leave unexplained as their target."""
-
-    def __init__(self, training: TrainingSet, rows: BinnedRows, rate: float):
-        context = training.spark.sparkContext
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(shared_folder(training.spark))
-        self.rows, self.rate, self.refreshes = rows, rate, 0
-        self.pending: dict[int, list[Tree]] = {scope: [] for scope in training.scopes}
-
-    def refresh_if_due(self) -> None:
-        pending, rate = self.pending, self.rate
-        if max(map(len, pending.values())) < _TREES_PER_REFRESH:
-            return
-        blocks = self.rows.blocks.map(
-            lambda block: block._replace(target=_residual(block, pending, rate))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        if (self.refreshes + 1) % _REFRESHES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-        blocks.count()
-        self.close()
-        self.rows, self.refreshes = replace(self.rows, blocks=blocks), self.refreshes + 1
-        self.pending = {scope: [] for scope in pending}
-
-    def close(self) -> None:
-        if self.refreshes:
-            self.rows.blocks.unpersist()
-
-
-def _residual(block: Block, pending: dict[int, list[Tree]], rate: float) -> np.ndarray:
-    residual = block.target.copy()
-    for tree in pending[block.scope]:
-        residual -= rate * tree.predict(block.bins)
-    return residual
+_SETTLING = -1
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
 
-    ``leaf_l1`` and ``leaf_l2`` shrink leaf values. ``overlap`` is the number of trees that may
-    be unfinished at a time; 1 gives classic boosting, at several times the scans.
+    ``leaf_l1`` and ``leaf_l2`` shrink the leaf values. Without ``overlap`` a tree starts only
+    when the one before it is settled, which takes many times the scans.
     """
 
     n_trees: int
@@ -81,91 +59,183 @@ class Boosting:
     feature_share: float = 1.0
     leaf_l1: float = 0.0
     leaf_l2: float = 0.0
-    overlap: int = 12
+    overlap: bool = True
     max_bins: int = 255
     seed: int = SEED
 
+    smoothing = AUTO
+
     def fit(self, training: TrainingSet) -> TreeModel:
         with binned_rows(training, self.max_bins) as rows:
             return TreeModel(training.preprocessor, self.grow(training, rows))
 
     def grow(self, training: TrainingSet, rows: BinnedRows) -> dict[int, Ensemble]:
         settled: dict[int, list[Tree]] = {scope: [] for scope in training.scopes}
-        growing: dict[int, dict[int, Tree]] = {scope: {} for scope in training.scopes}
+        queues: dict[int, Queue] = {scope: {} for scope in training.scopes}
         with closing(_Residuals(training, rows, self.learning_rate)) as residuals:
             while any(len(trees) < self.n_trees for trees in settled.values()):
-                for scope, queue in growing.items():
-                    started = len(settled[scope]) + len(queue)
-                    if len(queue) < self.overlap and started < self.n_trees:
-                        queue[started] = Tree.root()
-                for (scope, number, final), tree in self._scan(residuals, growing).items():
-                    if final:
-                        del growing[scope][number]
-                        settled[scope].append(tree)
-                        residuals.pending[scope].append(tree)
-                    else:
-                        growing[scope][number] = tree
-                residuals.refresh_if_due()
+                for scope, queue in queues.items():
+                    self._start_trees(queue, started=len(settled[scope]) + len(queue))
+                for (scope, number), trees in self._scan(residuals, queues).items():
+                    queues[scope] |= trees
+                    if number == _SETTLING:
+                        finished = [queues[scope].pop(done) for done in trees]
+                        settled[scope] += finished
+                        residuals.pending[scope] += finished
+                residuals.end_scan()
         return {
             scope: Ensemble(rows.edges[scope], rows.base[scope], self.learning_rate, trees)
             for scope, trees in settled.items()
         }
 
-    def _scan(
-        self, residuals: _Residuals, growing: dict[int, dict[int, Tree]]
-    ) -> dict[tuple[int, int, bool], Tree]:
-        """Advance the unfinished trees; a key is scope, tree number and whether it is settled."""
+    def features_of(self, number: int) -> list[int]:
+        n_used = max(1, round(self.feature_share * len(TREE_FEATURES)))
+        return sorted(_draws(self.seed, number)[0][:n_used])
+
+    def rows_of(self, number: int, row_hash: np.ndarray) -> np.ndarray:
+        """Which rows a tree sees. It follows from the row ids, so every scan finds the same."""
+        _, factor, offset = _draws(self.seed, number)
+        return row_hash * factor + offset <= int(self.row_share * (2**32 - 1))
+
+    def _start_trees(self, queue: Queue, started: int) -> None:
+        per_scan = int(np.clip(_RATE_PER_SCAN / self.learning_rate, 1, _MOST_TREES_PER_SCAN))
+        room = (per_scan * _SCANS_IN_FLIGHT if self.overlap else 1) - len(queue)
+        for number in range(started, min(started + min(per_scan, room), self.n_trees)):
+            queue[number] = Tree.root()
+
+    def _scan(self, residuals: "_Residuals", queues: dict[int, Queue]) -> dict[tuple, Queue]:
+        """The trees that one scan grew or settled, by scope and tree number or ``_SETTLING``."""
         pending = residuals.pending
-        all_bins = {scope: residuals.rows.n_bins(scope) for scope in growing}
+        all_bins = {scope: residuals.rows.n_bins(scope) for scope in queues}
 
         def n_bins(scope: int, number: int) -> dict[int, int]:
             return {feature: all_bins[scope][feature] for feature in self.features_of(number)}
 
-        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int, bool], np.ndarray]]:
-            residual = _residual(block, pending, self.learning_rate)
-            for age, (number, tree) in enumerate(growing[block.scope].items()):
+        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int], Histogram | np.ndarray]]:
+            scope, residual = block.scope, _residual(block, pending, self.learning_rate)
+            if settling := _ready_to_settle(queues[scope]):
+                yield (scope, _SETTLING), self._leaf_sums(settling, block, residual)
+            for number, tree in queues[scope].items():
                 leaves = tree.leaf_of(block.bins)
-                sampled = self.rows_of(number, block.row_hash)
                 if tree.n_open:
+                    sampled = self.rows_of(number, block.row_hash)
                     used = np.flatnonzero(sampled & (leaves >= tree.first_open))
-                    bins = n_bins(block.scope, number)
-                    sums = histogram(tree, block.bins, bins, used, leaves[used], [residual[used]])
-                    yield (block.scope, number, False), sums
-                elif age == 0:
-                    amounts = (sampled, sampled * residual)
-                    sums = [np.bincount(leaves, amount, len(tree.nodes)) for amount in amounts]
-                    yield (block.scope, number, True), np.array(sums)
+                    chosen = n_bins(scope, number), used, leaves[used], residual[used]
+                    yield (scope, number), histogram(tree, block.bins, *chosen)
                 residual -= self.learning_rate * tree.value_at(leaves)
 
-        def finish(key: tuple[int, int, bool], sums: np.ndarray) -> Tree:
-            scope, number, final = key
-            tree = growing[scope][number]
-            if final:
-                return self._settle(tree, sums)
-            return grow_level(tree, sums, n_bins(scope, number), self.shape)
+        def finish(key: tuple[int, int], sums: Histogram | np.ndarray) -> Queue:
+            scope, number = key
+            if number == _SETTLING:
+                return self._settle(_ready_to_settle(queues[scope]), sums)
+            return {number: grow_level(queues[scope][number], sums, n_bins(*key), self.shape)}
 
         return residuals.rows.sum_by_key(block_sums, finish)
 
-    def features_of(self, number: int) -> list[int]:
-        n_used = max(1, round(self.feature_share * len(TREE_FEATURES)))
-        shuffled = np.random.default_rng([self.seed, number, 1]).permutation(len(TREE_FEATURES))
-        return sorted(shuffled[:n_used].tolist())
-
-    def rows_of(self, number: int, row_hash: np.ndarray) -> np.ndarray:
-        """Which rows a tree sees. It follows from the row ids, so every scan finds the same."""
-        factor, offset = np.random.default_rng([self.seed, number, 2]).integers(2**32, size=2, dtype=np.uint32)
-        return row_hash * (factor | 1) + offset <= np.uint32(self.row_share * (2**32 - 1))
-
-    def _settle(self, tree: Tree, sums: np.ndarray) -> Tree:
-        """Value the nodes from each leaf's row count and residual sum, and prune by true gain."""
-        nodes = tree.nodes.copy()
+    def _leaf_sums(self, trees: Queue, block: Block, residual: np.ndarray) -> np.ndarray:
+        """A column per node of the trees. Over the node's sampled rows it has their count, their
+        residual, and then how many of them lie in each node of the trees before it."""
+        spans = _node_spans(trees)
+        leaves = [tree.leaf_of(block.bins) for tree in trees.values()]
+        sums = np.zeros((2 + spans[-1].start, spans[-1].stop))
+        for index, (number, span) in enumerate(zip(trees, spans, strict=True)):
+            sampled, size = self.rows_of(number, block.row_hash).astype(float), span.stop - span.start
+            sums[0, span] = np.bincount(leaves[index], sampled, size)
+            sums[1, span] = np.bincount(leaves[index], sampled * residual, size)
+            for earlier, their_leaves in zip(spans[:index], leaves):
+                shared = sums[2:][earlier, span]
+                shared.flat = np.bincount(their_leaves * size + leaves[index], sampled, shared.size)
+        return sums
+
+    def _settle(self, trees: Queue, sums: np.ndarray) -> Queue:
+        """Settle in order, taking each tree's step off the residual sums of those after it."""
+        counts, totals, shared = sums[0], sums[1].copy(), sums[2:]
+        settled = {}
+        for (number, tree), span in zip(trees.items(), _node_spans(trees), strict=True):
+            settled[number], outputs = self._settle_tree(tree, counts[span], totals[span])
+            if span.stop <= len(shared):
+                totals -= self.learning_rate * outputs @ shared[span]
+        return settled
+
+    def _settle_tree(
+        self, tree: Tree, counts: np.ndarray, totals: np.ndarray
+    ) -> tuple[Tree, np.ndarray]:
+        """The tree with true values and gains, pruned; and its output for each former node."""
+        nodes, sums = tree.nodes.copy(), np.array([counts, totals])
         parents = np.flatnonzero(tree.is_split)
-        left = nodes["left"][parents]
+        left = nodes["left"][parents].astype(int)
         for parent, child in zip(parents[::-1], left[::-1], strict=True):
             sums[:, parent] = sums[:, child] + sums[:, child + 1]
-        count, total = sums[0].clip(1), sums[1]
+        count, total = np.maximum(sums[0], 1), sums[1]
         explained = total * total / count
         nodes["gain"][parents] = explained[left] + explained[left + 1] - explained[parents]
-        shrunk = np.sign(total) * (np.abs(total) - self.leaf_l1).clip(0)
-        nodes["value"] = shrunk / (count + self.leaf_l2)
-        return replace(tree, nodes=nodes).pruned(min_gain=self.shape.min_gain)
+        nodes["value"] = (total - total.clip(-self.leaf_l1, self.leaf_l1)) / (count + self.leaf_l2)
+
+        ends_at = np.arange(len(nodes))
+        for parent, child in zip(parents, left, strict=True):
+            if ends_at[parent] != parent or nodes["gain"][parent] < self.shape.min_gain:
+                ends_at[child : child + 2] = ends_at[parent]
+        pruned = replace(tree, nodes=nodes).pruned(min_gain=self.shape.min_gain)
+        return pruned, nodes["value"][ends_at].astype(float)
+
+
+@lru_cache(maxsize=1024)
+def _draws(seed: int, number: int) -> tuple[list[int], int, int]:
+    """A tree's random choices: an order of the features, and the two numbers of its row hash."""
+    generator = np.random.default_rng([seed, number])
+    factor, offset = generator.integers(2**32, size=2).tolist()
+    return generator.permutation(len(TREE_FEATURES)).tolist(), factor | 1, offset
+
+
+def _ready_to_settle(queue: Queue) -> Queue:
+    """The fully grown trees at the head of the queue, as many as fit one table."""
+    ready, n_nodes = {}, 0
+    for number, tree in queue.items():
+        n_nodes += len(tree.nodes)
+        if tree.n_open or (ready and n_nodes > _MOST_SETTLING_NODES):
+            break
+        ready[number] = tree
+    return ready
+
+
+def _node_spans(trees: Queue) -> list[slice]:
+    bounds = accumulate((len(tree.nodes) for tree in trees.values()), initial=0)
+    return [slice(*span) for span in pairwise(bounds)]
+
+
+def _residual(block: Block, pending: dict[int, list[Tree]], rate: float) -> np.ndarray:
+    residual = block.target.copy()
+    for tree in pending[block.scope]:
+        residual -= rate * tree.predict(block.bins)
+    return residual
+
+
+class _Residuals:
+    """The cached blocks, and the settled trees that are not yet taken off their targets."""
+
+    def __init__(self, training: TrainingSet, rows: BinnedRows, rate: float):
+        context = training.spark.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(training.spark))
+        self.rows, self.rate, self.scans, self.refreshes = rows, rate, 0, 0
+        self.pending: dict[int, list[Tree]] = {scope: [] for scope in training.scopes}
+
+    def end_scan(self) -> None:
+        self.scans += 1
+        if self.scans % _SCANS_PER_REFRESH:
+            return
+        pending, rate = self.pending, self.rate
+        blocks = self.rows.blocks.map(
+            lambda block: block._replace(target=_residual(block, pending, rate))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        if (self.refreshes + 1) % _REFRESHES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        blocks.count()
+        self.close()
+        self.rows, self.refreshes = replace(self.rows, blocks=blocks), self.refreshes + 1
+        self.pending = {scope: [] for scope in pending}
+
+    def close(self) -> None:
+        """Release the blocks, unless they are still the caller's own."""
+        if self.refreshes:
+            self.rows.blocks.unpersist()

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.features.design import TREE_FEATURES, tree_columns
+from shelfcast.features.design import TREE_FEATURES, with_tree_features
 from shelfcast.features.preprocessor import Preprocessor
 from shelfcast.functions.folds import FULL
+from shelfcast.functions.shrinkage import AUTO
 from shelfcast.models.base import Model
 from shelfcast.models.trees.blocks import Edges, to_bins
 from shelfcast.models.trees.tree import NODE, Tree
@@ -37,6 +38,7 @@ class Ensemble:
 @dataclass(frozen=True)
 class TreeModel(Model):
     kind = "trees"
+    smoothing = AUTO
 
     ensembles: dict[int, Ensemble]
 
@@ -54,7 +56,8 @@ class TreeModel(Model):
                     predictions = pa.array(shared[scope].value.predict(rows))
                     yield rows.select(["row_id", "fold", "y"]).append_column("prediction", predictions)
 
-        inputs = prepared.select("scope", "row_id", "fold", "y", *tree_columns())
+        inputs = with_tree_features(prepared, self.preprocessor)
+        inputs = inputs.select("scope", "row_id", "fold", "y", "features")
         return inputs.mapInArrow(predict_batches, HELD_OUT)
 
     def gains(self) -> dict[str, float]:

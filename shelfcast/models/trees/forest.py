@@ -8,9 +8,10 @@ from itertools import batched
 import numpy as np
 
 from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.functions.shrinkage import AUTO
 from shelfcast.models.trees.blocks import BinnedRows, Block, binned_rows
 from shelfcast.models.trees.ensemble import Ensemble, TreeModel
-from shelfcast.models.trees.histograms import TreeShape, grow_level, histogram
+from shelfcast.models.trees.histograms import Histogram, TreeShape, grow_level, histogram
 from shelfcast.models.trees.tree import Tree
 from shelfcast.settings import SEED
 from shelfcast.workspace import together
@@ -27,7 +28,7 @@ def resample_counts(block: Block, block_sizes: np.ndarray, seed: Sequence[int])
     n_rows = block_sizes.sum()
     draws = np.random.default_rng(seed).multinomial(n_rows, block_sizes / n_rows)[block.number]
     size = len(block.target)
-    drawn = np.random.default_rng([*seed, 1 + block.number]).integers(size, size=draws)
+    drawn = np.random.default_rng([*seed, 1 + block.number]).integers(size, size=draws, dtype=np.uint32)
     return np.bincount(drawn, minlength=size)
 
 
@@ -40,6 +41,8 @@ class Forest:
     max_bins: int = 64
     seed: int = SEED
 
+    smoothing = AUTO
+
     def fit(self, training: TrainingSet) -> TreeModel:
         with binned_rows(training, self.max_bins) as rows:
             return TreeModel(training.preprocessor, self.grow(training, rows))
@@ -77,16 +80,14 @@ class Forest:
     ) -> dict[tuple[int, int], Tree]:
         n_bins = {scope: rows.n_bins(scope) for scope in block_sizes}
 
-        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
             for (scope, number), tree in trees.items():
                 if scope == block.scope:
                     counts = resample_counts(block, block_sizes[scope], [self.seed, number])
                     leaves = tree.leaf_of(block.bins)
                     used = np.flatnonzero((counts > 0) & (leaves >= tree.first_open))
-                    weight = counts[used].astype(float)
-                    amounts = [weight, weight * block.target[used]]
-                    sums = histogram(tree, block.bins, n_bins[scope], used, leaves[used], amounts)
-                    yield (scope, number), sums
+                    chosen = used, leaves[used], block.target[used], counts[used]
+                    yield (scope, number), histogram(tree, block.bins, n_bins[scope], *chosen)
 
         return rows.sum_by_key(
             block_sums, lambda key, sums: grow_level(trees[key], sums, n_bins[key[0]], self.shape)

@@ -1,8 +1,6 @@
-"""The two halves of growing a tree by one level: sums per block, and splits from their total.
+"""The two halves of growing a tree by one level: sums per block, and splits from their total."""
 
-A histogram has one cell per feature and bin, for each open leaf. Its first layer counts rows,
-its last one sums their targets, and the last but one sums their weights, if they have any.
-"""
+from __future__ import annotations
 
 from dataclasses import dataclass
 
@@ -12,6 +10,8 @@ from shelfcast.models.trees.tree import MAX_DEPTH, Tree
 
 # A smaller drop in squared error is rounding noise.
 _NO_GAIN = 1e-12
+# A block has fewer rows than this, so a cell's row count and weight fit one double side by side.
+MOST_BLOCK_ROWS = 2**26
 
 
 @dataclass(frozen=True)
@@ -28,59 +28,89 @@ class TreeShape:
             raise ValueError(f"a tree needs a depth of 1 to {MAX_DEPTH} and a row in every leaf")
 
 
+@dataclass(frozen=True)
+class Histogram:
+    """The non-empty cells, numbered by feature, then open leaf, then bin.
+
+    ``sums`` has three lines: each cell's rows, their weight, and their weighted target.
+    """
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def __add__(self, other: Histogram) -> Histogram:
+        cells = np.concatenate([self.cells, other.cells])
+        dense = np.array([np.bincount(cells, line) for line in np.hstack([self.sums, other.sums])])
+        filled = np.flatnonzero(dense[0] > 0)
+        return Histogram(filled, dense[:, filled])
+
+
 def histogram(
     tree: Tree,
     bins: np.ndarray,
     n_bins: dict[int, int],
     rows: np.ndarray,
     leaves: np.ndarray,
-    amounts: list[np.ndarray],
-) -> np.ndarray:
-    """Count ``rows``, which lie in the open ``leaves``, and sum each of their ``amounts``.
+    target: np.ndarray,
+    weight: np.ndarray | int = 1,
+) -> Histogram:
+    """Sum up the given ``rows`` of a block, which lie in the open ``leaves``.
 
-    ``n_bins`` gives the number of bins of each feature that the tree may use.
+    ``n_bins`` has the number of bins of each feature that the tree may use. The three amounts
+    of a row travel as one complex number, so that a feature takes one sweep and not three.
     """
-    layers = [None, *amounts]
-    sums = np.empty((len(layers), tree.n_open, sum(n_bins.values())))
-    start, open_leaf = 0, leaves - tree.first_open
+    amounts = weight * target + 1j * (weight + MOST_BLOCK_ROWS)
+    dense = np.zeros(tree.n_open * sum(n_bins.values()), complex)
+    leaf_starts = {size: (leaves - tree.first_open) * size for size in set(n_bins.values())}
+    start = 0
     for feature, size in n_bins.items():
-        cell = open_leaf * size + bins[feature].take(rows)
-        for layer, amount in zip(sums, layers, strict=True):
-            layer[:, start : start + size] = np.bincount(cell, amount, tree.n_open * size).reshape(-1, size)
-        start += size
-    return sums
+        np.add.at(dense[start:], leaf_starts[size] + bins[feature].take(rows, mode="wrap"), amounts)
+        start += tree.n_open * size
+    cells = np.flatnonzero(dense.imag > 0)
+    filled = dense.take(cells, mode="wrap")
+    count = np.floor(filled.imag / MOST_BLOCK_ROWS)
+    return Histogram(cells, np.array([count, filled.imag - count * MOST_BLOCK_ROWS, filled.real]))
 
 
-def grow_level(tree: Tree, sums: np.ndarray, n_bins: dict[int, int], shape: TreeShape) -> Tree:
+def grow_level(tree: Tree, summed: Histogram, n_bins: dict[int, int], shape: TreeShape) -> Tree:
     """Give each open leaf the split that lowers its squared error most, if the shape allows it."""
-    sizes = np.array(list(n_bins.values()))
-    starts = np.cumsum(sizes) - sizes
-    # Every feature's bins add up to the leaf's totals. Taking those off where a feature starts
-    # lets one running sum serve all features.
-    whole = sums[:, :, : sizes[0]].sum(axis=2, keepdims=True)
-    sums[:, :, starts[1:]] -= whole
-    left = np.cumsum(sums, axis=2, out=sums)
-
-    allowed = (left[0] >= shape.min_leaf_rows) & (left[0] <= whole[0] - shape.min_leaf_rows)
-    surplus = left[-1] - left[-2] * (whole[-1] / whole[-2].clip(1))
-    balance = (left[-2] * (whole[-2] - left[-2])).clip(1)
-    # In single precision, splits that part the rows alike tie exactly and the first one wins.
-    gains = (surplus * surplus / balance).astype(np.float32) * allowed
-
-    best = gains.argmax(axis=1)
-    gain = gains[np.arange(tree.n_open), best] * whole[-2, :, 0]
-    chosen = np.flatnonzero(gain >= max(shape.min_gain, _NO_GAIN))
-    best = best[chosen]
-    below = left[:, chosen, best]
-    above = whole[:, chosen, 0] - below
-    feature = np.searchsorted(starts, best, side="right") - 1
+    # A run is the cells of one feature in one leaf. The first feature's runs give the leaf totals.
+    run_sizes = np.repeat(list(n_bins.values()), tree.n_open)
+    run_origins = np.cumsum(run_sizes) - run_sizes
+    starts = np.searchsorted(summed.cells, run_origins)
+    lengths = np.diff(starts, append=len(summed.cells))
+    first_runs = summed.sums[:, : lengths[: tree.n_open].sum()]
+    whole = np.add.reduceat(first_runs, starts[: tree.n_open], axis=1)
+    whole[2] /= whole[1]
+    by_run = np.tile(whole, len(n_bins))
+    leaf_rows, leaf_weight, leaf_mean = np.repeat(by_run, lengths, axis=1)
+
+    # Targets are taken relative to the leaf's mean, and a run's totals come off where the next
+    # one starts. One running sum then gives what lies at or below every cell.
+    steps = summed.sums.copy()
+    steps[2] -= steps[1] * leaf_mean
+    steps[:2, starts[1:]] -= by_run[:2, :-1]
+    rows, weight, surplus = np.cumsum(steps, axis=1, out=steps)
+    allowed = (rows >= shape.min_leaf_rows) & (leaf_rows - rows >= shape.min_leaf_rows)
+    balance = np.maximum(weight * (leaf_weight - weight), 1)
+    # In single precision, splits that part the rows alike tie exactly, and the first one wins.
+    gains = (surplus * surplus * leaf_weight / balance).astype(np.float32) * allowed
+
+    run_best = np.maximum.reduceat(gains, starts)
+    by_feature = run_best.reshape(len(n_bins), tree.n_open)
+    leaf = np.flatnonzero(by_feature.max(axis=0) >= max(shape.min_gain, _NO_GAIN))
+    feature = by_feature.argmax(axis=0)[leaf]
+    run = feature * tree.n_open + leaf
+    best_of_runs = np.flatnonzero(gains == np.repeat(run_best, lengths))
+    best = best_of_runs[np.searchsorted(best_of_runs, starts[run])]
+    sides = np.array([weight[best], weight[best] - leaf_weight[best]])
     grown = tree.split(
-        at=tree.first_open + chosen,
+        at=tree.first_open + leaf,
         feature=np.array(list(n_bins))[feature],
-        cut=best - starts[feature],
-        gain=gain[chosen],
-        means=np.column_stack([below[-1] / below[-2], above[-1] / above[-2]]),
+        cut=(summed.cells[best] + summed.cells[best + 1] - 1) // 2 - run_origins[run],
+        gain=gains[best],
+        means=(leaf_mean[best] + surplus[best] / sides).T,
     )
-    if shape.max_leaves:
+    if shape.max_leaves and grown.n_leaves > shape.max_leaves:
         grown = grown.pruned(shape.max_leaves)
     return grown if grown.depth < shape.max_depth else grown.closed()

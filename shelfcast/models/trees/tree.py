@@ -13,8 +13,9 @@ NODE = np.dtype([("feature", "u1"), ("cut", "u1"), ("left", "u2"), ("value", "f4
 LAST_BIN = 255
 MAX_DEPTH = 15
 
-# Up to this size it is quicker to test all rows at every split than to look up each row's split.
-_FEW_NODES = 160
+# Near the root it is quicker to test all rows at every split than to look up each row's split.
+_TOP_LEVELS = 6
+_TOP_NODES = 2**_TOP_LEVELS - 1
 
 
 def _leaves(values: np.ndarray, first: int) -> np.ndarray:
@@ -25,7 +26,7 @@ def _leaves(values: np.ndarray, first: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tree:
-    """Parents come before their children. The last ``n_open`` leaves may still be split."""
+    """Nodes are in order of their level. The last ``n_open`` leaves may still be split."""
 
     nodes: np.ndarray
     depth: int
@@ -39,6 +40,10 @@ class Tree:
     def first_open(self) -> int:
         return len(self.nodes) - self.n_open
 
+    @property
+    def n_leaves(self) -> int:
+        return (len(self.nodes) + 1) // 2
+
     @property
     def is_split(self) -> np.ndarray:
         return self.nodes["cut"] != LAST_BIN
@@ -46,21 +51,23 @@ class Tree:
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row; ``bins`` has one line per feature and one column per row."""
         n_rows = bins.shape[1]
-        if len(self.nodes) <= _FEW_NODES:
-            at = np.zeros(n_rows, np.uint8)
-            for node, (feature, cut, left, _, _) in enumerate(self.nodes.tolist()):
-                if cut != LAST_BIN:
-                    at += (at == node) * ((bins[feature] > cut) + np.uint8(left - node))
-            return at.astype(np.intp)
-        line_start = self.nodes["feature"].astype(np.intp) * n_rows
-        cut, left = self.nodes["cut"].copy(), self.nodes["left"].astype(np.intp)
-        at, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
-        for _ in range(self.depth):
-            at = left.take(at) + (bins.take(line_start.take(at) + rows) > cut.take(at))
+        at = np.zeros(n_rows, np.uint8)
+        for node, (feature, cut, left, _, _) in enumerate(self.nodes[:_TOP_NODES].tolist()):
+            if cut != LAST_BIN:
+                jump = (bins[feature] > cut).view(np.uint8) + (left - node)
+                at += (at == node).view(np.uint8) * jump
+        at = at.astype(np.intp)
+        if len(self.nodes) > _TOP_NODES:
+            line_start = self.nodes["feature"].astype(np.intp) * n_rows
+            cut, left = self.nodes["cut"].copy(), self.nodes["left"].astype(np.intp)
+            rows = np.arange(n_rows)
+            for _ in range(self.depth - _TOP_LEVELS):
+                row_bins = bins.take(line_start.take(at, mode="wrap") + rows, mode="wrap")
+                at = left.take(at, mode="wrap") + (row_bins > cut.take(at, mode="wrap"))
         return at
 
     def value_at(self, leaves: np.ndarray) -> np.ndarray:
-        return self.nodes["value"].astype(float).take(leaves)
+        return self.nodes["value"].astype(float).take(leaves, mode="wrap")
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.value_at(self.leaf_of(bins))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features import design, state
-from shelfcast.features.levels import fit_levels, list_levels, locate_levels
+from shelfcast.features.levels import fit_levels, level_codes, list_levels, locate_levels
 from shelfcast.features.preprocessor import MEDIAN_FILLED, Preprocessor, fill_numeric
 from shelfcast.features.rows import (
     CATEGORICAL,
@@ -17,13 +17,13 @@ from shelfcast.features.rows import (
     read_labelled_pool,
     read_pool,
 )
-from shelfcast.features.statistics import fit_together
+from shelfcast.features.statistics import Statistics, fit_together
 from shelfcast.features.summaries import fit_quartiles
 from shelfcast.features.target_encoding import (
-    choose_evidence,
     encodings,
     fit_evidence,
     list_encodings,
+    with_own_evidence,
 )
 from shelfcast.functions.folds import (
     FULL,
@@ -52,19 +52,19 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     engineered = statistics.join_to(rows).withColumns(state.numeric_features())
     filled = materialize(fill_numeric(engineered).select(*ROW_KEY, "scope", *NUMERIC))
-    scaler = design.Scaler.fit(filled.where(is_labelled()), design.numeric_columns())
-    return filled.withColumns(scaler.apply(design.numeric_columns())).drop("scope")
+    return design.Scaler.fit(filled.where(is_labelled()), NUMERIC).apply(filled).drop("scope")
 
 
 def _located_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None, number: str
-) -> DataFrame:
+) -> tuple[DataFrame, Statistics]:
     rows = read_pool(spark, data_dir)
     statistics = state.fit_categorical_state(rows)
     levels = fit_levels(rows.where(is_labelled()), statistics)
     path = f"{output_folder(spark, output_dir)}/level_{number}s"
     write_table(list_levels(levels).select("column", "level", number), path)
-    return locate_levels(statistics.join_to(rows).withColumns(state.categorical_features()), levels)
+    categories = statistics.join_to(rows).withColumns(state.categorical_features())
+    return locate_levels(categories, levels), levels
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,9 +72,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A level that the labelled rows don't have sets no indicator.
     """
-    return _located_levels(spark, data_dir, output_dir, "position").select(
-        *ROW_KEY, F.col("n_levels").alias("width"), design.hot_positions().alias("hot_positions")
-    )
+    located, levels = _located_levels(spark, data_dir, output_dir, "position")
+    width = levels.overall_column("n_levels").alias("width")
+    return located.select(*ROW_KEY, width, design.hot_positions().alias("hot_positions"))
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,8 +82,8 @@ def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A level that the labelled rows don't have gets -1.
     """
-    codes = [F.col(f"{column}_code").alias(column) for column in CATEGORICAL]
-    return _located_levels(spark, data_dir, output_dir, "code").select(*ROW_KEY, *codes)
+    located, levels = _located_levels(spark, data_dir, output_dir, "code")
+    return located.select(*ROW_KEY, *level_codes(levels))
 
 
 def _encode_test_rows(
@@ -93,7 +93,7 @@ def _encode_test_rows(
     evidence = fit_evidence(rows.where(is_labelled()), crossfit=False)
     path = f"{output_folder(spark, output_dir)}/target_encoding_{smoothing}"
     write_table(list_encodings(evidence, smoothing), path)
-    joined = choose_evidence(evidence.join_to(rows.where(~is_labelled())))
+    joined = with_own_evidence(evidence.join_to(rows.where(~is_labelled())))
     return joined.withColumns(encodings(smoothing)).select("row_id", *design.ENCODED)
 
 
@@ -114,14 +114,14 @@ def target_encode_auto(
     return _encode_test_rows(spark, data_dir, output_dir, AUTO)
 
 
-def encode_labelled(labelled: DataFrame, smoothing: Smoothing, scopes: Scopes) -> DataFrame:
+def _encode_labelled(labelled: DataFrame, smoothing: Smoothing, scopes: Scopes) -> DataFrame:
     """Repeat labelled rows per scope, with encodings that never rest on their own label."""
     joined = fit_evidence(labelled, scopes).join_to(labelled, each_scope(scopes))
-    return choose_evidence(joined).withColumns(encodings(smoothing))
+    return with_own_evidence(joined).withColumns(encodings(smoothing))
 
 
 def _crossfit(spark: SparkSession, data_dir: str, smoothing: Smoothing) -> DataFrame:
-    encoded = encode_labelled(read_labelled_pool(spark, data_dir), smoothing, FULL_FIT)
+    encoded = _encode_labelled(read_labelled_pool(spark, data_dir), smoothing, FULL_FIT)
     return encoded.select("row_id", inner_fold_of("row_id").alias("inner_fold"), *design.ENCODED)
 
 
@@ -140,7 +140,7 @@ def nested_crossfit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No fit uses a label of its held-out fold; its other rows are cross-fitted among themselves.
     """
-    encoded = encode_labelled(read_labelled_pool(spark, data_dir), LINEAR_SMOOTHING, VALIDATION)
+    encoded = _encode_labelled(read_labelled_pool(spark, data_dir), LINEAR_SMOOTHING, VALIDATION)
     return encoded.select(
         "row_id",
         F.col("scope").alias("outer_fold"),
@@ -157,7 +157,7 @@ def linear_design_matrix(
     preprocessor = Preprocessor.fit(rows)
     names = design.linear_feature_names(spark, preprocessor)
     write_table(names, f"{output_folder(spark, output_dir)}/linear_feature_names")
-    prepared = materialize(preprocessor.prepare(rows))
+    prepared = materialize(preprocessor.prepare(rows, [LINEAR_SMOOTHING]))
     scaled = design.LinearDesign.fit(prepared.where(is_labelled()), LINEAR_SMOOTHING).apply(prepared)
     return scaled.select(*ROW_KEY, *design.sparse_vector(preprocessor.n_levels(FULL)))
 
@@ -167,7 +167,8 @@ def tree_design_matrix(
 ) -> DataFrame:
     """The twenty unscaled inputs of the tree models; saves the name of each position."""
     rows = read_pool(spark, data_dir)
-    prepared = Preprocessor.fit(rows).prepare(rows)
+    preprocessor = Preprocessor.fit(rows)
     names = design.tree_feature_names(spark)
     write_table(names, f"{output_folder(spark, output_dir)}/tree_feature_names")
-    return prepared.select(*ROW_KEY, F.array(*design.tree_columns()).alias("features"))
+    prepared = preprocessor.prepare(rows, [AUTO])
+    return design.with_tree_features(prepared, preprocessor).select(*ROW_KEY, "features")

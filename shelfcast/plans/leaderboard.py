@@ -90,7 +90,7 @@ def leaderboard_replay_runs(
     return ranked(board)
 
 
-def show_leaderboard(board: DataFrame, stored_columns: list[str], folder: str) -> DataFrame:
+def _show(board: DataFrame, stored_columns: list[str], folder: str) -> DataFrame:
     """Write ``leaderboard.md`` with those of the shown columns that the board really has."""
     shown = [name for name in SHOWN_COLUMNS if name in stored_columns]
     write_markdown(board, shown, f"{folder}/leaderboard.md")
@@ -101,4 +101,10 @@ def leaderboard_view(spark: SparkSession, data_dir: str, output_dir: str | None
     """The comparison table of a report, with the best model marked; also written as Markdown."""
     board = read_table(spark, data_dir, "model_board", ("oof_rmse", "fit_seconds", "best_params"))
     stored = files.parquet_columns(spark, table_path(data_dir, "model_board")) or board.columns
-    return show_leaderboard(board, stored, output_folder(spark, output_dir))
+    return _show(board, stored, output_folder(spark, output_dir))
+
+
+def results_leaderboard_view(spark: SparkSession, results_dir: str) -> DataFrame:
+    """The same table for the leaderboard that training runs left in a results folder."""
+    board = read_leaderboard(spark, results_dir)
+    return _show(board, board.columns, results_dir)

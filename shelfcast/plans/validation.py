@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.rows import TARGET_KEYS, read_labelled_pool, read_pool
-from shelfcast.features.target_encoding import choose_evidence, encoding, fit_evidence
+from shelfcast.features.target_encoding import (
+    OVERALL,
+    encoding,
+    fit_evidence,
+    own_evidence,
+    plain_evidence,
+    with_own_evidence,
+)
 from shelfcast.functions.binning import power_of_two_floor
 from shelfcast.functions.folds import VALIDATION
 from shelfcast.functions.metrics import mae, reported, rmse
-from shelfcast.functions.shrinkage import AUTO, mean_of, shrunk_mean
+from shelfcast.functions.shrinkage import AUTO, Smoothing, shrunk_mean
 from shelfcast.operators.ranking import number_rows, with_place
 from shelfcast.settings import LINEAR_SMOOTHING, N_FOLDS, SEED
 from shelfcast.sources.tables import read_labelled
@@ -45,7 +52,7 @@ def _held_out_item_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row with the evidence that the other four folds hold about its item."""
     rows = read_labelled_pool(spark, data_dir)
     evidence = fit_evidence(rows, VALIDATION, ["x1"], crossfit=False)
-    return choose_evidence(evidence.join_to(rows, scope=F.col("fold")), ["x1"])
+    return with_own_evidence(evidence.join_to(rows, scope=F.col("fold")), ["x1"])
 
 
 def item_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +66,10 @@ def item_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fold")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("x1_evidence.n")).alias("n_unseen"),
+            F.count_if(F.isnull("x1_n")).alias("n_unseen"),
             mae(prediction).alias("mae"),
             rmse(prediction).alias("rmse"),
-            mae(mean_of(F.col("overall_evidence"))).alias("mean_only_mae"),
+            mae(own_evidence(OVERALL).mean).alias("mean_only_mae"),
         )
     )
 
@@ -92,20 +99,19 @@ def encoding_leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     A wide gap is what a model would wrongly learn to trust without cross-fitting.
     """
     rows = read_labelled_pool(spark, data_dir)
-    gaps = [
-        F.struct(
+
+    def gap(key: str, smoothing: Smoothing) -> Column:
+        in_sample = shrunk_mean(plain_evidence(key), plain_evidence(OVERALL), smoothing)
+        return F.struct(
             F.lit(key).alias("encoded_key"),
             F.lit(str(smoothing)).alias("smoothing"),
             F.count("*").alias("n_rows"),
-            mae(shrunk_mean(F.expr(f"{key}_sets[0]"), F.expr("overall_sets[0]"), smoothing)).alias(
-                "in_sample_mae"
-            ),
+            mae(in_sample).alias("in_sample_mae"),
             mae(encoding(key, smoothing)).alias("crossfit_mae"),
         )
-        for key in TARGET_KEYS
-        for smoothing in (LINEAR_SMOOTHING, AUTO)
-    ]
-    joined = choose_evidence(fit_evidence(rows).join_to(rows))
+
+    gaps = [gap(key, smoothing) for key in TARGET_KEYS for smoothing in (LINEAR_SMOOTHING, AUTO)]
+    joined = with_own_evidence(fit_evidence(rows).join_to(rows))
     return joined.agg(F.array(*gaps).alias("gaps")).select(F.inline("gaps"))
 
 

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run generates more classes than the default of 100, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelfcast.operators.layout import compile_separately
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ranking import number_rows, totals_before
 from shelfcast.sources import schemas
@@ -54,34 +55,36 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     """
     as_text = StructType([StructField(name, schemas.TEXT) for name in kind.record.names])
     shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(kind.record) - 1}}}\z"
-    raw = {name: F.col("record")[name] for name in kind.record.names}
-    present = {name: F.when(~text.isin(*MISSING_SPELLINGS), text) for name, text in raw.items()}
-    typed = {field.name: _typed(F.col(field.name), field) for field in kind.record}
-    unreadable = [
-        F.isnotnull(field.name) & typed[field.name].isNull()
-        for field in kind.record
-        if field.dataType in _NUMBER_PATTERNS
-    ]
+    numeric = [field for field in kind.record if field.dataType in _NUMBER_PATTERNS]
+    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
+    present = {
+        name: F.expr(f"IF(record.{name} IN ({missing}), NULL, record.{name})")
+        for name in kind.record.names
+    }
+    n_numbers = F.expr(" + ".join(f"int({field.name} IS NOT NULL)" for field in numeric))
     verdict = (
         F.when(F.expr("line_no = 0 OR line_text = ''"), SKIPPED)
         .when(~F.col("line_text").rlike(shape), MALFORMED)
-        .when(reduce(or_, unreadable), BAD_NUMBER)
-        .when(F.isnull("y") if "y" in typed else F.lit(False), NO_LABEL)
+        .when(n_numbers < F.col("n_given"), BAD_NUMBER)
+        .when(F.isnull("y") if "y" in present else F.lit(False), NO_LABEL)
         .otherwise(ACCEPTED)
     )
-    return (
+    fields = (
         lines.where(F.col("file_kind") == kind.name)
         .withColumn("record", F.from_csv("line_text", as_text.simpleString(), _CSV_OPTIONS))
         .withColumns(present)
-        .withColumns(typed | {"verdict": verdict})
-        .drop("record", "file_kind")
+    )
+    return (
+        compile_separately(fields)
+        .withColumns({"n_given": n_numbers} | {field.name: _number(field) for field in numeric})
+        .withColumn("verdict", verdict)
+        .drop("record", "file_kind", "n_given")
     )
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The field's value, or null if the text is no finite number of the declared type."""
-    if field.dataType not in _NUMBER_PATTERNS:
-        return text
+def _number(field: StructField) -> Column:
+    """The field's value, or null if its text is no finite number of the declared type."""
+    text = F.col(field.name)
     number = F.when(text.rlike(_NUMBER_PATTERNS[field.dataType]), text.try_cast(field.dataType))
     return F.when(F.abs(number.cast("double")) < float("inf"), number)
 
@@ -136,7 +139,7 @@ def read_delivered_files(spark: SparkSession, path: str, kind: Kind) -> DataFram
 
 def require_headers(lines: DataFrame, kind: Kind) -> None:
     """Fail unless every file's header names the declared fields in their order."""
-    header = F.lower(F.regexp_replace("line_text", '[" ﻿]', ""))
+    header = F.lower(F.regexp_replace("line_text", '[" \ufeff]', ""))
     wrong = lines.where((F.col("line_no") == 0) & (header != ",".join(kind.record.names))).take(1)
     if wrong:
         expected = ",".join(kind.record.names).upper()

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cleaning import zero_as_missing
 from shelfcast.functions.literals import constant
 from shelfcast.functions.metrics import reported, residual
-from shelfcast.functions.shrinkage import (
-    AUTO,
-    EVIDENCE_FIELDS,
-    EVIDENCE_TYPE,
-    evidence_sums,
-    mean_of,
-    shrunk_mean,
-    variance_of,
-)
+from shelfcast.functions.shrinkage import AUTO, Evidence, evidence_sums, shrunk_mean
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranking import with_place
 from shelfcast.settings import LINEAR_SMOOTHING
@@ -93,13 +85,14 @@ def stream_target_encoding(
     run_stream(labelled, folder, lambda batch, batch_id: totals.merge(sums(batch), batch_id), every)
 
     items = totals.read()
-    everything = items.agg(*[F.sum(name).alias(name) for name in EVIDENCE_FIELDS]).collect()[0]
-    item, overall = F.struct(*EVIDENCE_FIELDS), constant(everything.asDict(), EVIDENCE_TYPE)
+    everything = items.agg(*map(F.sum, Evidence._fields)).collect()[0]
+    overall = Evidence.in_array(constant(list(everything), "array<double>"))
+    item = Evidence(*map(F.col, Evidence._fields))
     return items.select(
         "x1",
         "n",
-        mean_of(item).alias("mean_y"),
-        variance_of(item).alias("var_y"),
+        item.mean.alias("mean_y"),
+        item.variance.alias("var_y"),
         shrunk_mean(item, overall, LINEAR_SMOOTHING).alias("enc_smoothed"),
         shrunk_mean(item, overall, AUTO).alias("enc_auto"),
     )

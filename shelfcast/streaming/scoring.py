@@ -9,13 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.features.rows import ENGINEERED, as_unlabelled, derive, read_pool
 from shelfcast.features.state import engineer, fit_feature_state
 from shelfcast.features.statistics import Statistics
 from shelfcast.functions.calibration import FINAL_CALIBRATION, Calibration
 from shelfcast.models.calibration import calibrate_for_submission
 from shelfcast.models.lineup import LASSO, LINEUP, load_model
+from shelfcast.models.training import fit_one
 from shelfcast.sources import files
 from shelfcast.sources.schemas import RAW_FEATURES, UNLABELLED
 from shelfcast.sources.tables import read_inputs
@@ -67,7 +67,7 @@ def _freeze_scorer(spark: SparkSession, data_dir: str, folder: str, calibration:
     centre is the mean prediction of the test rows, or of the labelled ones if there are none."""
     train, test = read_inputs(spark, data_dir)
     with scratch(spark):
-        model = LINEUP[LASSO].fit(TrainingSet.build(train, test))
+        model, _ = fit_one(LINEUP[LASSO], train, test)
         model.save(spark, f"{folder}/model")
         centre = model.score(train if test.isEmpty() else test).agg(F.avg("prediction")).collect()[0][0]
     frozen = {"centre": centre, "scale": calibration.scale, "shift": calibration.shift}

@@ -75,7 +75,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table."""
     folder = _scratch_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table")
-    return write_table(rows, path)
+    # These tables hold mostly unique keys and doubles, on which dictionaries only cost time.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:

@@ -1,5 +1,6 @@
-"""Run DuckDB SQL over a data folder and compare tables regardless of row order."""
+"""Run DuckDB SQL over a data folder, compare tables, and look at written files."""
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -42,3 +43,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             np.testing.assert_allclose(ours, theirs, tolerance, tolerance, err_msg=name)
         else:
             assert ours.to_pylist() == theirs.to_pylist(), name
+
+
+def read_csv_parts(folder) -> list[dict]:
+    """The records of a folder of CSV parts, taken in the order of the parts' names."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def files_under(folder) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

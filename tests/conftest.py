@@ -1,9 +1,14 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
+from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.functions.folds import VALIDATION_AND_FULL_FIT
 from shelfcast.session import build_session
+from shelfcast.sources.tables import read_inputs
 from tests import made_up
+from tests.session_settings import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,19 +38,14 @@ def odd_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_training(spark, odd_tables) -> TrainingSet:
+    train, test = read_inputs(spark, odd_tables)
+    return TrainingSet.build(train, test, [200, "auto"], VALIDATION_AND_FULL_FIT)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
