@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,11 @@ class Preprocessor:
     def n_levels(self, scope: int) -> int:
         return self.levels.overall["n_levels"].values[slot_of(scope)]
 
+    def level_sizes(self, scope: int) -> list[int]:
+        """The number of levels of each categorical column."""
+        starts = self.levels.overall["level_starts"].values[slot_of(scope)]
+        return [end - start for start, end in pairwise([*starts, self.n_levels(scope)])]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         together(
             spark,

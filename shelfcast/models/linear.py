@@ -13,15 +13,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import DENSE, LinearDesign, Scaler, linear_feature_names
-from shelfcast.features.levels import POSITIONS, level_codes
+from shelfcast.features.design import (
+    DENSE,
+    LinearDesign,
+    Scaler,
+    linear_feature_names,
+    with_linear_vector,
+)
+from shelfcast.features.levels import POSITIONS
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
-from shelfcast.features.rows import CATEGORICAL, NUMERIC
+from shelfcast.features.rows import NUMERIC
 from shelfcast.functions.folds import FULL, at_scope, slot_of, slots
 from shelfcast.functions.literals import constant
 from shelfcast.functions.metrics import mae, residual
@@ -146,22 +151,12 @@ class _WideSolver:
 
     def __init__(self, training: TrainingSet, design: LinearDesign):
         self.rows = {
-            scope: self._with_vectors(design.apply(training.fitting_rows), training, scope)
+            scope: with_linear_vector(
+                design.apply(training.only([scope]).fitting_rows), training.preprocessor, scope
+            )
             for scope in training.scopes
         }
 
-    @staticmethod
-    def _with_vectors(design: DataFrame, training: TrainingSet, scope: int) -> DataFrame:
-        levels = training.preprocessor.levels
-        starts = levels.overall["level_starts"].values[slot_of(scope)]
-        sizes = np.diff([*starts, training.preprocessor.n_levels(scope)])
-        columns = [column for column, size in zip(CATEGORICAL, sizes, strict=True) if size]
-        indicators = [f"{column}_indicators" for column in columns]
-        rows = design.where(F.col("scope") == scope).select("*", *level_codes(levels))
-        encoder = OneHotEncoder(inputCols=columns, outputCols=indicators, dropLast=False)
-        assembler = VectorAssembler(inputCols=[*DENSE, *indicators], outputCol="features")
-        return assembler.transform(encoder.fit(rows).transform(rows))
-
     @staticmethod
     def _solve(rows: DataFrame, penalty: float, weight: Column) -> tuple[float, np.ndarray]:
         fitted = LinearRegression(

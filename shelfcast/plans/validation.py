@@ -18,23 +18,14 @@ from shelfcast.functions.binning import power_of_two_floor
 from shelfcast.functions.folds import VALIDATION
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.functions.shrinkage import AUTO, Smoothing, shrunk_mean
-from shelfcast.operators.ranking import number_rows, with_place
-from shelfcast.settings import LINEAR_SMOOTHING, N_FOLDS, SEED
+from shelfcast.operators.fold_plans import shuffled_folds
+from shelfcast.operators.ranking import with_place
+from shelfcast.settings import LINEAR_SMOOTHING, SEED
 from shelfcast.sources.tables import read_labelled
 from shelfcast.workspace import output_folder, write_table
 
 SWEPT_SMOOTHINGS = (1, 2, 5, 10, 20, 50, 100, 200, 500)
 
-# The leading bits of the shuffling hash that cut the rows into evenly filled blocks.
-_BLOCK_BITS = 16
-
-
-def shuffled_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
-    """Deal the row ids out in turn, in the order of their seeded hash."""
-    hashed = rows.select("row_id", F.xxhash64("row_id", F.lit(seed)).alias("hash"))
-    numbered = number_rows(hashed, ["hash", "row_id"], "turn", F.shiftright("hash", 64 - _BLOCK_BITS))
-    return numbered.selectExpr("row_id", f"int(turn % {n_folds}) AS fold")
-
 
 def shuffled_fold_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED

@@ -4,8 +4,10 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from shelfcast.features.ml_stage import DesignEncoder
 from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.functions.folds import fold_of
 from shelfcast.models.linear import Lasso, MedianRegression
@@ -13,10 +15,12 @@ from shelfcast.models.lineup import load_model
 from shelfcast.models.trees.boosting import Boosting
 from shelfcast.models.trees.forest import Forest
 from shelfcast.models.trees.histograms import TreeShape
+from shelfcast.plans import fitting
+from shelfcast.plans.encoding_sql import TREE_DESIGN_MATRIX
 from shelfcast.sources.tables import read_inputs, read_unlabelled
 from shelfcast.workspace import together
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 FOLD = 2
 SMOOTHINGS = [200, "auto"]
@@ -87,3 +91,23 @@ def test_rows_without_any_feature_predict_their_constant_label(spark, tmp_path):
         np.testing.assert_allclose(model.score(test).toPandas().prediction, 7.25)
     with pytest.raises(ValueError, match="too few labelled rows"):
         TrainingSet.build(train, test, SMOOTHINGS, [0, 1])
+
+
+def test_saved_mllib_elastic_net_agrees_with_the_lasso(spark, odd_tables, models):
+    from_mllib = fitting.elastic_net_scores(spark, odd_tables).toPandas().set_index("row_id")
+    ours = models["lasso"].score(read_unlabelled(spark, odd_tables)).toPandas().set_index("row_id")
+    # Overlapping columns leave some weights open, which shows only in rows with unseen levels.
+    assert len(from_mllib) == len(ours)
+    assert (from_mllib - ours).prediction.abs().median() < 1e-3
+
+
+def test_ml_stage_cross_fits_only_the_rows_it_was_fitted_on(spark, odd_tables):
+    train, test = read_inputs(spark, odd_tables)
+    stage = DesignEncoder(pool_with=test, forTrees=True).fit(train)
+
+    def vectors(rows):
+        return stage.transform(rows).select("row_id", vector_to_array("features").alias("features"))
+
+    expected = f"SELECT row_id, features FROM ({TREE_DESIGN_MATRIX}) WHERE split = 'train'"
+    assert_same_rows(vectors(train).toArrow(), run_sql(expected, odd_tables))
+    assert_same_rows(vectors(train.select("*")).toArrow(), vectors(train.drop("y")).toArrow())
