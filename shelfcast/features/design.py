@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,22 +105,6 @@ def sparse_vector(n_levels: int) -> list[Column]:
     ]
 
 
-def with_linear_vector(design: DataFrame, preprocessor: Preprocessor, scope: int) -> DataFrame:
-    """Add the MLlib vector ``features`` to one scope's rows: ``DENSE``, then the indicators."""
-    codes = {}
-    sizes = preprocessor.level_sizes(scope)
-    for column, code, size in zip(CATEGORICAL, level_codes(preprocessor.levels), sizes, strict=True):
-        if size:
-            # An unseen level takes one extra code, which the encoder drops as the last.
-            known = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            codes[column] = F.pmod(code, size + 1).alias(column, metadata=known)
-    coded = design.select("*", *codes.values())
-    indicators = [f"{column}_indicators" for column in codes]
-    encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(coded)
-    assembler = VectorAssembler(inputCols=[*DENSE, *indicators], outputCol="features")
-    return assembler.transform(encoder.transform(coded))
-
-
 def linear_feature_names(spark: SparkSession, preprocessor: Preprocessor) -> DataFrame:
     """The ``feature`` at each ``position`` of the linear design fitted on all labelled rows."""
     after_indicators = len(NUMERIC) + preprocessor.n_levels(FULL)

@@ -17,7 +17,7 @@ from shelfcast.features.statistics import Overall, Statistics, fit_together
 from shelfcast.features.summaries import level_counts, most_frequent
 from shelfcast.functions.folds import FULL_FIT, Scopes, at_scope, each_scope, is_fitting_row, slots
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.ranking import totals_before
+from shelfcast.operators.ranking import sum_before, totals_before
 from shelfcast.operators.reshape import stacked
 
 POSITIONS = tuple(f"{column}_position" for column in CATEGORICAL)
@@ -60,9 +60,11 @@ def _count_levels(labelled: DataFrame, state: Statistics, scopes: Scopes) -> Dat
 def _number_levels(counts: Lookup, present: dict[str, Column]) -> Statistics:
     mark = F.array_position(F.lit(list(CATEGORICAL)), F.col("column")) - 1
     keyed = counts.table.select(F.concat(mark.cast("string"), "level").alias("key"), "counts")
-    one_block = F.lit(0) if counts.is_small else None
+    if counts.is_small:
+        numbered = keyed.withColumns({name: sum_before(flag, ["key"]) for name, flag in present.items()})
+    else:
+        numbered = totals_before(keyed, ["key"], present)
     positions = [F.when(flag == 1, F.col(name).cast("int")) for name, flag in present.items()]
-    numbered = totals_before(keyed, ["key"], present, one_block)
     table = numbered.select("key", F.array(*positions).alias("position"))
     return Statistics({"levels": Lookup.of(table, "key")})
 

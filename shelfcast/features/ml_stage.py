@@ -16,13 +16,8 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import (
-    DENSE,
-    LinearDesign,
-    Scaler,
-    with_linear_vector,
-    with_tree_features,
-)
+from shelfcast.features.design import DENSE, LinearDesign, Scaler, with_tree_features
+from shelfcast.features.ml_vectors import with_linear_vector
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import as_labelled, derive
 from shelfcast.functions.folds import FULL

@@ -17,14 +17,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.design import (
-    DENSE,
-    LinearDesign,
-    Scaler,
-    linear_feature_names,
-    with_linear_vector,
-)
+from shelfcast.features.design import DENSE, LinearDesign, Scaler, linear_feature_names
 from shelfcast.features.levels import POSITIONS
+from shelfcast.features.ml_vectors import with_linear_vector
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import NUMERIC
 from shelfcast.functions.folds import FULL, at_scope, slot_of, slots
@@ -38,6 +33,8 @@ from shelfcast.settings import GRAM_WIDTH, LINEAR_SMOOTHING
 
 _log = logging.getLogger(__name__)
 
+# Every task gets a copy of the weights.
+_MOST_WEIGHTS = 2_000_000
 # Share of the last step by which the next reweighting looks ahead; it halves the number of scans.
 _MOMENTUM = 0.5
 # Residuals below a share of the objective weigh alike. The share halves with each scan, from a
@@ -196,6 +193,8 @@ class _WideSolver:
 
 def _solver(training: TrainingSet, design: LinearDesign) -> _GramSolver | _WideSolver:
     width = len(DENSE) + max(map(training.preprocessor.n_levels, training.scopes))
+    if width > _MOST_WEIGHTS:
+        raise ValueError(f"{width:,} weights are too many: a categorical column holds free text")
     solver = _GramSolver if width <= GRAM_WIDTH.of(training.spark) else _WideSolver
     return solver(training, design)
 

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Mapping
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shelfcast.features.rows import pool
 from shelfcast.functions.folds import FULL_FIT, VALIDATION_AND_FULL_FIT, Scopes
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.models.base import Learner, Model
+from shelfcast.models.lineup import is_saved
 from shelfcast.sources.leaderboard import (
     MOST_MODELS,
     NO_PARAMETERS,
@@ -55,33 +57,36 @@ def train_and_store(
     """Store each model's held-out predictions and its refit on all rows; return their figures.
 
     With ``resume``, a model is kept if its record shows that it was finished on these same rows
-    with these same settings. ``fit_seconds`` covers a model's six fits and the preprocessing,
-    which is done once for all of them.
+    with these same settings. ``fit_seconds`` is the wall time of the shared preprocessing plus
+    that of the model's six fits, during which other models may be using the cluster too.
     """
-    spark = train.sparkSession
-    fingerprint = _fingerprint(train, pool_with)
-    records = {name: results.read_record(name) if resume else None for name in learners}
-    outcomes = {
-        name: record | {"reused": True}
-        for name, record in records.items()
-        if record and (record["rows"], record["settings"]) == (fingerprint, repr(learners[name]))
-    }
-    remaining = [name for name in learners if name not in outcomes]
-
-    def finish(name: str, training: TrainingSet, seconds_before: float) -> dict:
-        record = _train_one(name, learners[name], training, results, seconds_before)
-        results.write_record(name, record | {"rows": fingerprint, "settings": repr(learners[name])})
-        return record | {"reused": False}
+    spark, fingerprint = train.sparkSession, _fingerprint(train, pool_with)
+    origins = {name: f"{fingerprint} {learner!r}" for name, learner in learners.items()}
+    kept = {name for name in learners if resume and _is_finished(results, name, origins[name])}
+    remaining = {name: learner for name, learner in learners.items() if name not in kept}
 
     if remaining:
         with scratch(spark):
             started = time.perf_counter()
-            smoothings = {learners[name].smoothing for name in remaining}
+            smoothings = {learner.smoothing for learner in remaining.values()}
             training = TrainingSet.build(train, pool_with, smoothings, VALIDATION_AND_FULL_FIT)
-            steps = [partial(finish, name, training, time.perf_counter() - started) for name in remaining]
-            outcomes |= zip(remaining, together(spark, *steps, at_once=_MODELS_AT_ONCE), strict=True)
-    rows = [[outcomes[name][column] for column in OUTCOMES.names] for name in learners]
-    return small_table(spark, rows, OUTCOMES)
+            preparation = time.perf_counter() - started
+
+            def finish(name: str) -> None:
+                record = _train_one(name, remaining[name], training, results, preparation)
+                results.write_record(name, record | {"origin": origins[name]})
+
+            together(spark, *[partial(finish, name) for name in remaining], at_once=_MODELS_AT_ONCE)
+
+    records = [results.read_record(name) | {"reused": name in kept} for name in learners]
+    return small_table(spark, map(itemgetter(*OUTCOMES.names), records), OUTCOMES)
+
+
+def _is_finished(results: Results, name: str, origin: str) -> bool:
+    record = results.read_record(name)
+    if record is None or record["origin"] != origin:
+        return False
+    return results.has_held_out(name) and is_saved(results.spark, results.model_path(name))
 
 
 def _train_one(

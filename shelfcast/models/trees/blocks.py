@@ -33,6 +33,8 @@ Edges = list[np.ndarray]
 
 # Partial sums that one task adds up; more blocks than this are added in several stages.
 _FAN_IN = 32
+# A block with fewer rows is not worth a task of its own.
+_FEWEST_BLOCK_ROWS = 50_000
 # Candidate thresholds are chosen among the values rounded to this many binary digits.
 _EDGE_DIGITS = 10
 
@@ -108,8 +110,10 @@ class BinnedRows:
     edges: dict[int, Edges]
     base: dict[int, float]
 
-    def n_bins(self, scope: int, features: Iterable[int] = range(len(TREE_FEATURES))) -> dict[int, int]:
-        return {feature: len(self.edges[scope][feature]) + 1 for feature in features}
+    def n_bins(self, scope: int) -> dict[int, int]:
+        """Room for each feature's bins. It comes in few sizes, so that features share index work."""
+        needed = [len(edges) + 1 for edges in self.edges[scope]]
+        return dict(enumerate(min(size for size in (16, 64, 256) if size >= n) for n in needed))
 
     def sum_by_key(
         self,
@@ -129,28 +133,50 @@ class BinnedRows:
             tasks = max(parts * len(self.edges), self.blocks.context.defaultParallelism)
             regrouped = sums.map(lambda pair: ((pair[0][0], pair[0][1] // _FAN_IN), pair[1]))
             sums = regrouped.reduceByKey(operator.add, tasks)
-        return sums.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collectAsMap()
+        finished = sums.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1])))
+        results = finished.collectAsMap()
+        if self.blocks_per_scope > 1:
+            # Left to the garbage collector, hundreds of scans' shuffle files would fill the disks.
+            finished.cleanShuffleDependencies()
+        return results
+
+
+def _blocks_per_scope(training: TrainingSet, fill_cores: bool) -> int:
+    n_rows = max(map(training.preprocessor.n_fitting_rows, training.scopes))
+    needed = math.ceil(n_rows / min(BLOCK_ROWS.of(training.spark), MOST_BLOCK_ROWS // 2))
+    two_waves = 2 * training.spark.sparkContext.defaultParallelism // len(training.scopes)
+    return max(needed, min(two_waves, n_rows // _FEWEST_BLOCK_ROWS) if fill_cores else 1)
 
 
 @contextmanager
-def binned_rows(training: TrainingSet, max_bins: int) -> Iterator[BinnedRows]:
-    """Bin the fitting rows of every scope and keep them cached for the length of the block.
+def binned_rows(
+    training: TrainingSet, max_bins: int, fill_cores: bool = False
+) -> Iterator[BinnedRows]:
+    """Bin the fitting rows of every scope, and keep them cached until the ``with`` ends.
 
     Rows go to blocks by the hash of their id, so blocks are even whatever the items' skew.
+    Blocks are as large as allowed, which means the fewest sums to shuffle; a caller that runs
+    one scan at a time can ask for enough of them to ``fill_cores``.
     """
-    spark, scopes, preprocessor = training.spark, training.scopes, training.preprocessor
-    ship_package(spark)
+    scopes, preprocessor = training.scopes, training.preprocessor
+    ship_package(training.spark)
     rows = with_tree_features(training.fitting_rows, preprocessor)
-    rows = rows.select("scope", "row_id", "y", "features")
     edges = fit_edges(rows, scopes, max_bins)
     base = {scope: float(np.float32(preprocessor.mean_label(scope))) for scope in scopes}
-    block_rows = min(BLOCK_ROWS.of(spark), MOST_BLOCK_ROWS // 2)
-    per_scope = math.ceil(max(map(preprocessor.n_fitting_rows, scopes)) / block_rows)
-
+    per_scope = _blocks_per_scope(training, fill_cores)
+
+    placed = rows.selectExpr(
+        "scope",
+        "row_id",
+        "y",
+        "features",
+        f"pmod(xxhash64(row_id), {per_scope}) AS block",
+        "hash(row_id) AS row_hash",
+    )
     scope_index = F.array_position(F.lit(list(scopes)), F.col("scope")) - 1
+    partition = (scope_index * per_scope + F.col("block")).cast("int")
     blocks = (
-        rows.withColumns({"block": F.pmod(F.xxhash64("row_id"), per_scope), "row_hash": F.hash("row_id")})
-        .repartitionById(len(scopes) * per_scope, (scope_index * per_scope + F.col("block")).cast("int"))
+        placed.repartitionById(len(scopes) * per_scope, partition)
         .sortWithinPartitions("row_id")
         .mapInArrow(partial(_pack, edges=edges, base=base), "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))

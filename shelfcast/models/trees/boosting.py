@@ -66,7 +66,7 @@ class Boosting:
     smoothing = AUTO
 
     def fit(self, training: TrainingSet) -> TreeModel:
-        with binned_rows(training, self.max_bins) as rows:
+        with binned_rows(training, self.max_bins, fill_cores=True) as rows:
             return TreeModel(training.preprocessor, self.grow(training, rows))
 
     def grow(self, training: TrainingSet, rows: BinnedRows) -> dict[int, Ensemble]:
@@ -118,11 +118,10 @@ class Boosting:
             for number, tree in queues[scope].items():
                 leaves = tree.leaf_of(block.bins)
                 if tree.n_open:
-                    sampled = self.rows_of(number, block.row_hash)
-                    used = np.flatnonzero(sampled & (leaves >= tree.first_open))
-                    chosen = n_bins(scope, number), used, leaves[used], residual[used]
-                    yield (scope, number), histogram(tree, block.bins, *chosen)
-                residual -= self.learning_rate * tree.value_at(leaves)
+                    by_row = leaves, self.rows_of(number, block.row_hash), residual
+                    summed = histogram(tree, block.bins, n_bins(scope, number), *by_row)
+                    yield (scope, number), summed
+                residual -= tree.value_at(leaves, self.learning_rate)
 
         def finish(key: tuple[int, int], sums: Histogram | np.ndarray) -> Queue:
             scope, number = key
@@ -206,7 +205,7 @@ def _node_spans(trees: Queue) -> list[slice]:
 def _residual(block: Block, pending: dict[int, list[Tree]], rate: float) -> np.ndarray:
     residual = block.target.copy()
     for tree in pending[block.scope]:
-        residual -= rate * tree.predict(block.bins)
+        residual -= tree.value_at(tree.leaf_of(block.bins), rate)
     return residual
 
 

@@ -1,5 +1,7 @@
 """Random forests. One scan of the blocks grows many trees, of all scopes, by one level."""
 
+import math
+from collections import ChainMap
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,8 +18,10 @@ from shelfcast.models.trees.tree import Tree
 from shelfcast.settings import SEED
 from shelfcast.workspace import together
 
-# Trees per scope that share a scan; it bounds the histograms that one task hands on.
+# Trees per scope that share a scan. A deep tree's histogram is a third as large as a full block,
+# so only a few may share a scan whose histograms are shuffled.
 _TREES_PER_SCAN = 32
+_TREES_PER_SHUFFLED_SCAN = 4
 
 
 def resample_counts(block: Block, block_sizes: np.ndarray, seed: Sequence[int]) -> np.ndarray:
@@ -53,10 +57,12 @@ class Forest:
         for scope, number, size in described.collect():
             sizes[scope][number] = size
 
-        groups = batched(range(self.n_trees), _TREES_PER_SCAN)
-        trees = {}
-        for grown in together(training.spark, *[partial(self._grow_some, rows, sizes, g) for g in groups]):
-            trees |= grown
+        per_scan = _TREES_PER_SCAN if rows.blocks_per_scope == 1 else _TREES_PER_SHUFFLED_SCAN
+        groups = batched(range(self.n_trees), per_scan)
+        steps = [partial(self._grow_some, rows, sizes, numbers) for numbers in groups]
+        cores = training.spark.sparkContext.defaultParallelism
+        at_once = min(math.ceil(2 * cores / rows.blocks.getNumPartitions()), len(steps))
+        trees = ChainMap(*together(training.spark, *steps, at_once=at_once))
         return {
             scope: Ensemble(
                 rows.edges[scope],
@@ -84,10 +90,8 @@ class Forest:
             for (scope, number), tree in trees.items():
                 if scope == block.scope:
                     counts = resample_counts(block, block_sizes[scope], [self.seed, number])
-                    leaves = tree.leaf_of(block.bins)
-                    used = np.flatnonzero((counts > 0) & (leaves >= tree.first_open))
-                    chosen = used, leaves[used], block.target[used], counts[used]
-                    yield (scope, number), histogram(tree, block.bins, n_bins[scope], *chosen)
+                    by_row = tree.leaf_of(block.bins), counts > 0, block.target, counts
+                    yield (scope, number), histogram(tree, block.bins, n_bins[scope], *by_row)
 
         return rows.sum_by_key(
             block_sums, lambda key, sums: grow_level(trees[key], sums, n_bins[key[0]], self.shape)

@@ -12,6 +12,8 @@ from shelfcast.models.trees.tree import MAX_DEPTH, Tree
 _NO_GAIN = 1e-12
 # A block has fewer rows than this, so a cell's row count and weight fit one double side by side.
 MOST_BLOCK_ROWS = 2**26
+# Rows whose amounts stay in the processor's cache while all features are swept.
+_ROWS_PER_SWEEP = 16_384
 
 
 @dataclass(frozen=True)
@@ -49,23 +51,30 @@ def histogram(
     tree: Tree,
     bins: np.ndarray,
     n_bins: dict[int, int],
-    rows: np.ndarray,
     leaves: np.ndarray,
+    sampled: np.ndarray,
     target: np.ndarray,
-    weight: np.ndarray | int = 1,
+    weight: np.ndarray | None = None,
 ) -> Histogram:
-    """Sum up the given ``rows`` of a block, which lie in the open ``leaves``.
+    """Sum up those ``sampled`` rows of a block whose ``leaves`` are still open.
 
     ``n_bins`` has the number of bins of each feature that the tree may use. The three amounts
     of a row travel as one complex number, so that a feature takes one sweep and not three.
     """
-    amounts = weight * target + 1j * (weight + MOST_BLOCK_ROWS)
+    rows = np.flatnonzero(sampled & (leaves >= tree.first_open))
     dense = np.zeros(tree.n_open * sum(n_bins.values()), complex)
-    leaf_starts = {size: (leaves - tree.first_open) * size for size in set(n_bins.values())}
-    start = 0
-    for feature, size in n_bins.items():
-        np.add.at(dense[start:], leaf_starts[size] + bins[feature].take(rows, mode="wrap"), amounts)
-        start += tree.n_open * size
+    for first in range(0, len(rows), _ROWS_PER_SWEEP):
+        some = rows[first : first + _ROWS_PER_SWEEP]
+        times = 1 if weight is None else weight.take(some, mode="wrap")
+        amounts = np.empty(len(some), complex)
+        amounts.real, amounts.imag = times * target.take(some, mode="wrap"), times + MOST_BLOCK_ROWS
+        open_leaf = leaves.take(some, mode="wrap") - tree.first_open
+        leaf_starts = {size: open_leaf * size for size in set(n_bins.values())}
+        start, cell = 0, np.empty_like(open_leaf)
+        for feature, size in n_bins.items():
+            np.add(leaf_starts[size], bins[feature].take(some, mode="wrap"), out=cell)
+            np.add.at(dense[start:], cell, amounts)
+            start += tree.n_open * size
     cells = np.flatnonzero(dense.imag > 0)
     filled = dense.take(cells, mode="wrap")
     count = np.floor(filled.imag / MOST_BLOCK_ROWS)

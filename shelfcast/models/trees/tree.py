@@ -66,8 +66,8 @@ class Tree:
                 at = left.take(at, mode="wrap") + (row_bins > cut.take(at, mode="wrap"))
         return at
 
-    def value_at(self, leaves: np.ndarray) -> np.ndarray:
-        return self.nodes["value"].astype(float).take(leaves, mode="wrap")
+    def value_at(self, leaves: np.ndarray, rate: float = 1.0) -> np.ndarray:
+        return (rate * self.nodes["value"].astype(float)).take(leaves, mode="wrap")
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.value_at(self.leaf_of(bins))

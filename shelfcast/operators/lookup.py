@@ -133,4 +133,11 @@ def _salted_join(rows: DataFrame, lookup: Lookup, heavy: DataFrame, identity: st
     tasks = F.coalesce("_tasks", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(identity), tasks))
     copied = salted(lookup.table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _left_join(dealt, copied.hint("merge"), [*lookup.keys, "_salt"]).drop("_salt")
+    return _left_join(dealt, copied.hint(_join_method(lookup)), [*lookup.keys, "_salt"]).drop("_salt")
+
+
+def _join_method(lookup: Lookup) -> str:
+    """Hashing spares sorting the rows, but only while a task's share of the table is small."""
+    spark = lookup.table.sparkSession
+    share = lookup.size_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if share <= BROADCAST_BYTES.of(spark) else "merge"

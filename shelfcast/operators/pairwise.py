@@ -6,8 +6,8 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-# Pairs that share one scan; more would make a single aggregate too wide to compile well.
-_PAIRS_PER_SCAN = 64
+# A pair keeps 18 running figures, and Spark compiles an aggregate only if it has at most 100.
+_PAIRS_PER_SCAN = 5
 
 
 def compare_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

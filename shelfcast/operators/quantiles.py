@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup, attach, table_bytes
+from shelfcast.operators.ranking import sum_before
 from shelfcast.settings import SORTABLE_ROWS
 from shelfcast.workspace import materialize_measuring
 
@@ -54,8 +55,7 @@ def order_statistics(
 
 
 def _rows_below(*group: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy("lo").rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("inside").over(so_far) - F.col("inside")
+    return sum_before(F.col("inside"), ["lo"], within=group)
 
 
 def _first_cells(

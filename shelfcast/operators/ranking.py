@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.workspace import materialize
 
 
+def sum_before(amount: Column, order: Sequence[str | Column], within: Sequence[str] = ()) -> Column:
+    """The amount's sum over the earlier rows of a group that is known to fit one task."""
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(so_far) - amount
+
+
 def totals_before(
     rows: DataFrame,
     order: Sequence[str | Column],
@@ -28,16 +34,11 @@ def totals_before(
     else:
         blocks = rows.withColumn("_block", block)
 
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    across = Window.orderBy("_block").rowsBetween(*so_far)
-    within = Window.partitionBy("_block").orderBy(*order).rowsBetween(*so_far)
-    starts = (
-        blocks.groupBy("_block")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: F.sum(name).over(across) - F.col(name) for name in amounts})
-    )
+    sizes = blocks.groupBy("_block").agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
+    starts = sizes.withColumns({name: sum_before(F.col(name), ["_block"]) for name in amounts})
     totals = {
-        name: F.col(name) + F.sum(amount).over(within) - amount for name, amount in amounts.items()
+        name: F.col(name) + sum_before(amount, order, within=["_block"])
+        for name, amount in amounts.items()
     }
     return blocks.join(F.broadcast(starts), "_block").withColumns(totals).drop("_block")
 

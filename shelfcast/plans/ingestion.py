@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import deliveries
+from shelfcast.sources.schemas import LONG, TEXT, schema
 from shelfcast.sources.tables import read_table, table_path
-from shelfcast.workspace import output_folder, scratch, write_table
+from shelfcast.workspace import output_folder, scratch, small_table, write_table
 
 
 def ingest_labelled_csv(
@@ -49,18 +50,23 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.groupBy("file_id").agg(F.count("*").alias("n_lines"), *counts)
 
 
-def import_csv_files(spark: SparkSession, train_csv: str, test_csv: str, data_dir: str) -> DataFrame:
+def import_csv_files(
+    spark: SparkSession, train_csv: str, test_csv: str, data_dir: str
+) -> DataFrame:
     """Turn labelled and unlabelled CSV files into the two input tables of a data folder.
 
-    Each path may be a file, a folder or a pattern. Returns the number of rows of each table.
+    Each path may be a file, a folder or a pattern. Input tables that are already there are never
+    replaced. Returns the number of rows of each table.
     """
     sizes = []
-    for kind, path in zip(deliveries.KINDS, (train_csv, test_csv), strict=True):
-        name = f"{kind.name}_rows"
-        with scratch(spark):
-            lines = deliveries.read_delivered_files(spark, path, kind)
+    with scratch(spark):
+        paths = {deliveries.LABELLED: train_csv, deliveries.UNLABELLED: test_csv}
+        delivered = {k: deliveries.read_delivered_files(spark, path, k) for k, path in paths.items()}
+        for kind, lines in delivered.items():
             deliveries.require_headers(lines, kind)
+        for kind, lines in delivered.items():
+            name = f"{kind.name}_rows"
             records = deliveries.ingest(lines, kind, f"{data_dir}/quarantine")
-            stored = write_table(deliveries.with_positions(records), table_path(data_dir, name))
-        sizes.append(stored.select(F.lit(name).alias("table"), F.count("*").alias("n_rows")))
-    return reduce(DataFrame.union, sizes)
+            deliveries.with_positions(records).write.parquet(table_path(data_dir, name))
+            sizes.append((name, read_table(spark, data_dir, name).count()))
+    return small_table(spark, sizes, schema(table=TEXT, n_rows=LONG))

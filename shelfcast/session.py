@@ -1,20 +1,24 @@
 """Start a Spark session, and make this package available to its executors."""
 
 import io
+import os
 import threading
 import zipfile
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from shelfcast.sources import files
-from shelfcast.workspace import new_folder
+from shelfcast.workspace import is_local, new_folder
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tables are split into a few folders only, which can be written without sorting the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A training run generates more classes than the default of 100, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression dominates the planning time.
@@ -31,20 +35,29 @@ def build_session(name: str = "shelfcast", settings: dict[str, str] | None = Non
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, for the steps that use NumPy."""
+    """Let the executors import this package, for the steps that use NumPy. Once is enough."""
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_sources(archive, package_files(__package__), __package__)
-        path = f"{new_folder(spark, 'code')}/{__package__}-sources.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        if is_local(spark):
+            paths = [str(Path(__file__).parents[1]), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
+            context.addPyFile(write_archive(spark))
         _shipped_to.add(context.applicationId)
 
 
+def write_archive(spark: SparkSession) -> str:
+    """Zip this package's sources into the shared folder, and return the file's address."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, package_files(__package__), __package__)
+    path = f"{new_folder(spark, 'code')}/{__package__}-sources.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    return files.qualified(spark, path)
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

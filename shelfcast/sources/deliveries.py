@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfcast.operators.layout import compile_separately
+from shelfcast.operators.layout import compile_separately, use_all_cores
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.ranking import number_rows, totals_before
+from shelfcast.operators.ranking import number_rows, sum_before, totals_before
 from shelfcast.sources import schemas
 from shelfcast.workspace import materialize, write_table
 
@@ -70,7 +70,7 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     fields = (
-        lines.where(F.col("file_kind") == kind.name)
+        use_all_cores(lines.where(F.col("file_kind") == kind.name), "line_no")
         .withColumn("record", F.from_csv("line_text", as_text.simpleString(), _CSV_OPTIONS))
         .withColumns(present)
     )
@@ -122,7 +122,7 @@ def read_delivered_files(spark: SparkSession, path: str, kind: Kind) -> DataFram
         )
     )
     pieces = lines.groupBy("file", "piece").agg(F.count("*").alias("n"), F.min("counter").alias("first"))
-    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("piece")) - F.col("n")
+    lines_before = sum_before(F.col("n"), ["piece"], within=["file"])
     ends_file = F.col("piece") == F.max("piece").over(Window.partitionBy("file"))
     placed = totals_before(
         pieces.withColumns({"lines_before": lines_before, "ends_file": ends_file}),

@@ -63,7 +63,7 @@ def stream_pooled_counts(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals.merge(_pooled_sums(batch, from_feed=True), batch_id)
 
-    run_stream(stream_requests(spark, data_dir).select("x1", "x7", "x4"), folder, on_batch, every)
+    run_stream(stream_requests(spark, data_dir, ["x1", "x7", "x4"]), folder, on_batch, every)
     return totals.read().selectExpr(*totals.keys, "n", "n_feed", "try_divide(x4_total, x4_n) AS x4_mean")
 
 
@@ -132,7 +132,7 @@ def stream_daily_input_health(
             totals.merge(_daily_sums(batch, known_items), batch_id)
 
         watched = ("observed_at", "received_at", "x1", "x2", "x4", "x9")
-        run_stream(stream_requests(spark, data_dir).select(*watched), folder, on_batch, every)
+        run_stream(stream_requests(spark, data_dir, watched), folder, on_batch, every)
     return totals.read()
 
 

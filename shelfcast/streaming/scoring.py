@@ -41,8 +41,8 @@ def _answer_requests(
         table.append(answers(materialize(batch)), batch_id)
 
     table = AppendedTable(spark, f"{folder}/table", answers(small_table(spark, [], UNLABELLED)).schema)
-    requests = stream_requests(spark, data_dir).selectExpr("request_id AS row_id", *RAW_FEATURES)
-    run_stream(requests, folder, on_batch, every)
+    requests = stream_requests(spark, data_dir, RAW_FEATURES)
+    run_stream(requests.withColumnRenamed("request_id", "row_id"), folder, on_batch, every)
     return table.read()
 
 

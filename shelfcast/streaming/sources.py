@@ -1,8 +1,10 @@
 """Tables of a data folder as streams of arriving files, and how such a stream is run."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.settings import FILES_PER_BATCH
@@ -28,12 +30,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_as_null(reader.option("maxFileAge", "36500d").parquet(path))
 
 
-def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring feed with each request once.
+def stream_requests(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """``request_id`` and some columns of the scoring feed, with each request once.
 
     A copy may come any time later, so there is no watermark and every id is remembered.
     """
-    return stream_table(spark, data_dir, "scoring_feed").dropDuplicates(["request_id"])
+    feed = stream_table(spark, data_dir, "scoring_feed").select("request_id", *columns)
+
+    # A stream's deduplication has no step before the shuffle, so all copies of a request that
+    # floods the feed would meet in one task. Most of them are dropped here, where they are read.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["request_id"])
 
 
 def run_stream(

@@ -38,8 +38,9 @@ def test_lookup_is_broadcast_only_while_its_measured_size_allows(spark, configur
         table = spark.range(10).selectExpr("string(id) AS k", f"array(repeat('x', {text_length})) v")
         return _plan(attach(rows, [Lookup.of(table, "k")]))
 
-    assert "SortMergeJoin" not in plan(10)
-    assert "SortMergeJoin" in plan(10_000)
+    assert "Exchange hashpartitioning" not in plan(10)
+    assert "ShuffledHashJoin" in plan(10_000)
+    assert "SortMergeJoin" in plan(100_000)
 
 
 @pytest.mark.parametrize("sortable_rows", [1, 50, 10**6])

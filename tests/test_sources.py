@@ -1,8 +1,12 @@
+import subprocess
+import sys
+
 import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans import features, ingestion, leaderboard
 from shelfcast.plans.exploration import exploration_report
+from shelfcast.session import write_archive
 from shelfcast.sources import files
 from shelfcast.sources.leaderboard import leaderboard_path, read_leaderboard, write_leaderboard
 from shelfcast.sources.tables import read_labelled, read_table, read_unlabelled
@@ -124,3 +128,9 @@ def test_bounded_collect_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
         collect_bounded(spark.range(3), 2, "rows")
+
+
+def test_package_can_be_imported_from_its_archive(spark, tmp_path):
+    archive = write_archive(spark).removeprefix("file:")
+    code = f"import sys; sys.path.insert(0, {archive!r}); import shelfcast.models.trees.tree"
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, check=True)
