@@ -1,4 +1,4 @@
-"""Train, compare and calibrate sales models on Spark. Each command prints its result's first rows."""
+"""Train, compare and calibrate sales models on Spark. A command prints its first result rows."""
 
 import argparse
 from collections.abc import Callable, Sequence

@@ -61,7 +61,8 @@ def _number_levels(counts: Lookup, present: dict[str, Column]) -> Statistics:
     mark = F.array_position(F.lit(list(CATEGORICAL)), F.col("column")) - 1
     keyed = counts.table.select(F.concat(mark.cast("string"), "level").alias("key"), "counts")
     if counts.is_small:
-        numbered = keyed.withColumns({name: sum_before(flag, ["key"]) for name, flag in present.items()})
+        earlier = {name: sum_before(flag, ["key"]) for name, flag in present.items()}
+        numbered = keyed.withColumns(earlier)
     else:
         numbered = totals_before(keyed, ["key"], present)
     positions = [F.when(flag == 1, F.col(name).cast("int")) for name, flag in present.items()]

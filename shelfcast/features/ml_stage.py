@@ -29,10 +29,10 @@ class DesignEncoder(Estimator):
     """Fits on labelled rows. ``pool_with`` are unlabelled rows for the pooled statistics."""
 
     forTrees = Param(
-        Params._dummy(), "forTrees", "build the tree design, not the linear", TypeConverters.toBoolean
+        Params._dummy(), "forTrees", "the tree design, not the linear", TypeConverters.toBoolean
     )
     smoothing = Param(
-        Params._dummy(), "smoothing", "target smoothing of the linear design", TypeConverters.toFloat
+        Params._dummy(), "smoothing", "the linear design's target smoothing", TypeConverters.toFloat
     )
 
     def __init__(self, pool_with: DataFrame | None = None, **params):

@@ -82,7 +82,9 @@ def fit_quartiles(
     every_slot = range(len(slots(scopes)))
     return Statistics(
         overall={
-            f"{name}_quartiles": Overall([found.get((name, s)) for s in every_slot], "array<double>")
+            f"{name}_quartiles": Overall(
+                [found.get((name, slot)) for slot in every_slot], "array<double>"
+            )
             for name in columns
         }
     )

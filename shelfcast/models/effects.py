@@ -48,7 +48,11 @@ class Effects:
             lambda: write_table(self.items.table, f"{folder}/item_effects"),
             lambda: write_table(self.outlets.table, f"{folder}/outlet_effects"),
         )
-        scalars = {name: getattr(self, name) for name in ("intercept", "price_slope", "mean_log_price")}
+        scalars = {
+            "intercept": self.intercept,
+            "price_slope": self.price_slope,
+            "mean_log_price": self.mean_log_price,
+        }
         files.write_json(spark, f"{folder}/effects.json", scalars)
 
 
@@ -73,7 +77,9 @@ def fit_effects(labelled: DataFrame, penalty: float) -> Effects:
     )
     sums = [F.sum(name).alias(name) for name in ("n", "z", "y")]
     outlets = Lookup.of(number_rows(cells.groupBy("x7").agg(*sums), ["x7"], "outlet"), "x7")
-    outlet_sums = collect_bounded(outlets.table.select("outlet", "n", "z", "y"), _MOST_OUTLETS, "outlets")
+    outlet_sums = collect_bounded(
+        outlets.table.select("outlet", "n", "z", "y"), _MOST_OUTLETS, "outlets"
+    )
 
     # An item's terms are its rows' sums in each unknown: at most one per outlet, as just checked.
     terms = F.expr(
@@ -103,7 +109,7 @@ def fit_effects(labelled: DataFrame, penalty: float) -> Effects:
 def _load(unknowns: np.ndarray) -> Column:
     """What the unknowns add up to over an item's rows."""
     values = constant(unknowns.tolist(), "array<double>")
-    return F.aggregate("terms", F.lit(0.0), lambda total, term: total + term.amount * values[term.at])
+    return F.aggregate("terms", F.lit(0.0), lambda load, term: load + term.amount * values[term.at])
 
 
 def _solve(
@@ -127,7 +133,8 @@ def _solve(
 
     def solve_without_items(right: np.ndarray) -> np.ndarray:
         head, tail = np.split(right, [_FIRST_OUTLET])
-        head = np.linalg.solve(corner - (border / diagonal) @ border.T, head - border @ (tail / diagonal))
+        scaled = border / diagonal
+        head = np.linalg.solve(corner - scaled @ border.T, head - scaled @ tail)
         return np.append(head, (tail - head @ border) / diagonal)
 
     right = np.append([y.sum(), z_times_y], y) - absorbed(F.col("y"))

@@ -24,7 +24,7 @@ _COLUMN_PAIRS = np.triu_indices(len(POSITIONS))
 
 
 class Reweighting(NamedTuple):
-    """Weigh each row by 1 / (2 |residual|) under these coefficients, down to a smallest residual."""
+    """Weigh each row by 1 / (2 |residual|) under these coefficients; tiny residuals weigh alike."""
 
     coefficients: np.ndarray
     smallest_residual: float
@@ -75,7 +75,8 @@ def _task_sums(
             sums[scope] = sums.get(scope, 0) + part
     for scope, flat in sums.items():
         cells = np.flatnonzero(flat).astype(np.int32)
-        yield pa.record_batch({"scope": np.full_like(cells, scope), "cell": cells, "total": flat[cells]})
+        columns = {"scope": np.full_like(cells, scope), "cell": cells, "total": flat[cells]}
+        yield pa.record_batch(columns)
 
 
 def _batch_sums(

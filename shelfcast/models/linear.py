@@ -85,7 +85,7 @@ class LinearModel(Model):
         return predicted.select("row_id", "fold", "y", "prediction")
 
     def weights(self, spark: SparkSession) -> DataFrame:
-        """``feature``, ``weight`` and the attained ``objective`` of the fit on all labelled rows."""
+        """``feature``, ``weight`` and the attained ``objective`` of the fit on all rows."""
         coefficients, objective = self.fits[FULL]
         numeric, encoded, indicators = np.split(coefficients[:-1], [len(NUMERIC), len(DENSE)])
         by_position = constant([*numeric, *indicators, *encoded], "array<double>")

@@ -107,7 +107,7 @@ def _train_one(
         reported(rmse()).alias("oof_rmse"),
     )
     figures = errors.collect()[0].asDict()
-    return {"model": name, **figures, "fit_seconds": round(seconds, 1), "best_params": NO_PARAMETERS}
+    return figures | {"model": name, "fit_seconds": round(seconds, 1), "best_params": NO_PARAMETERS}
 
 
 def save_model(model: Model, results: Results, name: str) -> None:

@@ -111,7 +111,7 @@ class BinnedRows:
     base: dict[int, float]
 
     def n_bins(self, scope: int) -> dict[int, int]:
-        """Room for each feature's bins. It comes in few sizes, so that features share index work."""
+        """Room for each feature's bins. It comes in few sizes, so features can share index work."""
         needed = [len(edges) + 1 for edges in self.edges[scope]]
         return dict(enumerate(min(size for size in (16, 64, 256) if size >= n) for n in needed))
 

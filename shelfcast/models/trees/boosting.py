@@ -138,7 +138,8 @@ class Boosting:
         leaves = [tree.leaf_of(block.bins) for tree in trees.values()]
         sums = np.zeros((2 + spans[-1].start, spans[-1].stop))
         for index, (number, span) in enumerate(zip(trees, spans, strict=True)):
-            sampled, size = self.rows_of(number, block.row_hash).astype(float), span.stop - span.start
+            sampled = self.rows_of(number, block.row_hash).astype(float)
+            size = span.stop - span.start
             sums[0, span] = np.bincount(leaves[index], sampled, size)
             sums[1, span] = np.bincount(leaves[index], sampled * residual, size)
             for earlier, their_leaves in zip(spans[:index], leaves):

@@ -54,7 +54,8 @@ class TreeModel(Model):
                 for scope in np.unique(scopes).tolist():
                     rows = batch.filter(scopes == scope)
                     predictions = pa.array(shared[scope].value.predict(rows))
-                    yield rows.select(["row_id", "fold", "y"]).append_column("prediction", predictions)
+                    kept = rows.select(["row_id", "fold", "y"])
+                    yield kept.append_column("prediction", predictions)
 
         inputs = with_tree_features(prepared, self.preprocessor)
         inputs = inputs.select("scope", "row_id", "fold", "y", "features")

@@ -18,6 +18,9 @@ from shelfcast.models.trees.tree import Tree
 from shelfcast.settings import SEED
 from shelfcast.workspace import together
 
+# A tree's scope and number.
+TreeKey = tuple[int, int]
+
 # Trees per scope that share a scan. A deep tree's histogram is a third as large as a full block,
 # so only a few may share a scan whose histograms are shuffled.
 _TREES_PER_SCAN = 32
@@ -32,7 +35,8 @@ def resample_counts(block: Block, block_sizes: np.ndarray, seed: Sequence[int])
     n_rows = block_sizes.sum()
     draws = np.random.default_rng(seed).multinomial(n_rows, block_sizes / n_rows)[block.number]
     size = len(block.target)
-    drawn = np.random.default_rng([*seed, 1 + block.number]).integers(size, size=draws, dtype=np.uint32)
+    own_generator = np.random.default_rng([*seed, 1 + block.number])
+    drawn = own_generator.integers(size, size=draws, dtype=np.uint32)
     return np.bincount(drawn, minlength=size)
 
 
@@ -75,18 +79,18 @@ class Forest:
 
     def _grow_some(
         self, rows: BinnedRows, block_sizes: dict[int, np.ndarray], numbers: Sequence[int]
-    ) -> dict[tuple[int, int], Tree]:
+    ) -> dict[TreeKey, Tree]:
         trees = {(scope, number): Tree.root() for scope in block_sizes for number in numbers}
         while growing := {key: tree for key, tree in trees.items() if tree.n_open}:
             trees |= self._next_level(rows, block_sizes, growing)
         return trees
 
     def _next_level(
-        self, rows: BinnedRows, block_sizes: dict[int, np.ndarray], trees: dict[tuple[int, int], Tree]
-    ) -> dict[tuple[int, int], Tree]:
+        self, rows: BinnedRows, block_sizes: dict[int, np.ndarray], trees: dict[TreeKey, Tree]
+    ) -> dict[TreeKey, Tree]:
         n_bins = {scope: rows.n_bins(scope) for scope in block_sizes}
 
-        def block_sums(block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
+        def block_sums(block: Block) -> Iterator[tuple[TreeKey, Histogram]]:
             for (scope, number), tree in trees.items():
                 if scope == block.scope:
                     counts = resample_counts(block, block_sizes[scope], [self.seed, number])

@@ -73,7 +73,12 @@ class Tree:
         return self.value_at(self.leaf_of(bins))
 
     def split(
-        self, at: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, means: np.ndarray
+        self,
+        at: np.ndarray,
+        feature: np.ndarray,
+        cut: np.ndarray,
+        gain: np.ndarray,
+        means: np.ndarray,
     ) -> Tree:
         """Split the leaves ``at``. Their children, valued at ``means``, are the new open leaves."""
         nodes = np.concatenate([self.nodes, _leaves(means.ravel(), len(self.nodes))])

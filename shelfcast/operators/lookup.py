@@ -133,7 +133,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, heavy: DataFrame, identity: st
     tasks = F.coalesce("_tasks", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(identity), tasks))
     copied = salted(lookup.table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _left_join(dealt, copied.hint(_join_method(lookup)), [*lookup.keys, "_salt"]).drop("_salt")
+    joined = _left_join(dealt, copied.hint(_join_method(lookup)), [*lookup.keys, "_salt"])
+    return joined.drop("_salt")
 
 
 def _join_method(lookup: Lookup) -> str:

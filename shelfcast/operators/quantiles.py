@@ -46,7 +46,8 @@ def order_statistics(
     if values.count() <= SORTABLE_ROWS.of(values.sparkSession):
         found = _brackets(_first_cells(values, by, "value", ranks, sums), by)
     else:
-        brackets, settled = _store(_brackets(_first_cells(values, by, _LOG_CELL, ranks, sums), by), by)
+        cells = _first_cells(values, by, _LOG_CELL, ranks, sums)
+        brackets, settled = _store(_brackets(cells, by), by)
         while not settled:
             cells = _finer_cells(attach(values, [brackets], identity), by, sums)
             brackets, settled = _store(_brackets(cells, by), by)

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.features import design, state
 from shelfcast.features.levels import fit_levels, level_codes, list_levels, locate_levels
 from shelfcast.features.preprocessor import MEDIAN_FILLED, Preprocessor, fill_numeric
-from shelfcast.features.rows import (
-    CATEGORICAL,
-    NUMERIC,
-    ROW_KEY,
-    TARGET_KEYS,
-    is_labelled,
-    read_labelled_pool,
-    read_pool,
-)
+from shelfcast.features.rows import NUMERIC, ROW_KEY, is_labelled, read_labelled_pool, read_pool
 from shelfcast.features.statistics import Statistics, fit_together
 from shelfcast.features.summaries import fit_quartiles
 from shelfcast.features.target_encoding import (
@@ -158,7 +150,8 @@ def linear_design_matrix(
     names = design.linear_feature_names(spark, preprocessor)
     write_table(names, f"{output_folder(spark, output_dir)}/linear_feature_names")
     prepared = materialize(preprocessor.prepare(rows, [LINEAR_SMOOTHING]))
-    scaled = design.LinearDesign.fit(prepared.where(is_labelled()), LINEAR_SMOOTHING).apply(prepared)
+    linear = design.LinearDesign.fit(prepared.where(is_labelled()), LINEAR_SMOOTHING)
+    scaled = linear.apply(prepared)
     return scaled.select(*ROW_KEY, *design.sparse_vector(preprocessor.n_levels(FULL)))
 
 

@@ -183,7 +183,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = _numeric_columns()
     numbers = read_labelled(spark, data_dir).withColumns(columns)
     half = compare_columns(numbers, list(combinations_with_replacement(columns, 2)))
-    mirrored = half.withColumn("pair", F.expr("explode(array_distinct(array(array(a, b), array(b, a))))"))
+    both_orders = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+    mirrored = half.withColumn("pair", F.explode(both_orders))
     return mirrored.selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "n", "correlation")
 
 

@@ -61,7 +61,9 @@ def import_csv_files(
     sizes = []
     with scratch(spark):
         paths = {deliveries.LABELLED: train_csv, deliveries.UNLABELLED: test_csv}
-        delivered = {k: deliveries.read_delivered_files(spark, path, k) for k, path in paths.items()}
+        delivered = {
+            kind: deliveries.read_delivered_files(spark, path, kind) for kind, path in paths.items()
+        }
         for kind, lines in delivered.items():
             deliveries.require_headers(lines, kind)
         for kind, lines in delivered.items():

@@ -15,7 +15,8 @@ WITH unquoted AS (
              FOR field IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)] AS fields
   FROM csv_lines WHERE file_kind = '{kind}'),
 parsed AS (
-  SELECT *, [if(field IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'), NULL, field)
+  SELECT *, [if(field IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'),
+                NULL, field)
              FOR field IN fields] AS f
   FROM unquoted)
 SELECT file_id, line_no, f, CASE

@@ -75,7 +75,10 @@ def leaderboard_replay_runs(
     reports = read_table(spark, data_dir, "run_reports")
     last_full_run = (
         reports.groupBy("run_id")
-        .agg(F.count_distinct("model").alias("n"), F.every(F.col("model").isin(*LINEUP)).alias("known"))
+        .agg(
+            F.count_distinct("model").alias("n"),
+            F.every(F.col("model").isin(*LINEUP)).alias("known"),
+        )
         .where(f"known AND n = {len(LINEUP)}")
         .agg(F.max("run_id"))
         .collect()[0][0]
@@ -97,7 +100,9 @@ def _show(board: DataFrame, stored_columns: list[str], folder: str) -> DataFrame
     return ranked(board.select(*SHOWN_COLUMNS)).withColumn("is_best", F.col("place") == 1)
 
 
-def leaderboard_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leaderboard_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The comparison table of a report, with the best model marked; also written as Markdown."""
     board = read_table(spark, data_dir, "model_board", ("oof_rmse", "fit_seconds", "best_params"))
     stored = files.parquet_columns(spark, table_path(data_dir, "model_board")) or board.columns

@@ -71,7 +71,9 @@ def smoothing_sweep(
     """Rank strengths of item-mean shrinkage by held-out error; one pass scores them all."""
     predictions = {f"prediction_{strength}": encoding("x1", strength) for strength in smoothings}
     errors = [
-        F.struct(F.lit(strength).alias("smoothing"), mae(name).alias("mae"), rmse(name).alias("rmse"))
+        F.struct(
+            F.lit(strength).alias("smoothing"), mae(name).alias("mae"), rmse(name).alias("rmse")
+        )
         for strength, name in zip(smoothings, predictions, strict=True)
     ]
     by_strength = (

@@ -40,6 +40,7 @@ WITH cases AS (
   UNION ALL
   SELECT 'test', coalesce(n, 0)
   FROM test_rows LEFT JOIN (SELECT x1, count(*) AS n FROM train_rows GROUP BY x1) USING (x1))
-SELECT setting, if(evidence = 0, 0, 2 ** floor(log2(greatest(evidence, 1))))::BIGINT AS evidence_from,
+SELECT setting,
+       if(evidence = 0, 0, 2 ** floor(log2(greatest(evidence, 1))))::BIGINT AS evidence_from,
        count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY setting) AS row_share
 FROM cases GROUP BY setting, evidence_from"""

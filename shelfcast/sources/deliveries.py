@@ -1,8 +1,6 @@
 """Parse delivered CSV text line by line, so that every line is accepted or accounted for."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,7 +96,8 @@ def ingest(lines: DataFrame, kind: Kind, quarantine: str) -> DataFrame:
         "file_id", "line_no", "line_text AS text", "verdict AS reason"
     )
     write_table(set_aside, f"{quarantine}/{kind.name}")
-    return judged.where(F.col("verdict") == ACCEPTED).select("file_id", "line_no", *kind.record.names)
+    accepted = judged.where(F.col("verdict") == ACCEPTED)
+    return accepted.select("file_id", "line_no", *kind.record.names)
 
 
 def with_positions(records: DataFrame) -> DataFrame:
@@ -121,7 +120,9 @@ def read_delivered_files(spark: SparkSession, path: str, kind: Kind) -> DataFram
             F.col("value").alias("line_text"),
         )
     )
-    pieces = lines.groupBy("file", "piece").agg(F.count("*").alias("n"), F.min("counter").alias("first"))
+    pieces = lines.groupBy("file", "piece").agg(
+        F.count("*").alias("n"), F.min("counter").alias("first")
+    )
     lines_before = sum_before(F.col("n"), ["piece"], within=["file"])
     ends_file = F.col("piece") == F.max("piece").over(Window.partitionBy("file"))
     placed = totals_before(

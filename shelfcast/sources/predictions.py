@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.sources.tables import read_labelled, read_table, read_unlabelled
 
@@ -32,6 +31,6 @@ def write_submission(scored: DataFrame, path: str, folder_by: Sequence[str] = ()
 
     With ``folder_by`` each group gets its own folder, and only those folders are replaced.
     """
-    in_order = scored.select(*folder_by, "row_id", F.col("y").alias("Y")).orderBy(*folder_by, "row_id")
+    in_order = scored.selectExpr(*folder_by, "row_id", "y AS Y").orderBy(*folder_by, "row_id")
     writer = in_order.write.partitionBy(*folder_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path, mode="overwrite", header=True)

@@ -29,7 +29,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 def require_labels(rows: DataFrame) -> DataFrame:
     """Make the first job that reads ``y`` fail on a row without one; this costs no extra scan."""
-    complaint = F.concat(F.lit("missing label in row "), F.col("row_id").cast("string"))
+    complaint = F.lit("missing label: a labelled row has no y")
     return rows.withColumn("y", F.coalesce("y", F.raise_error(complaint)))
 
 

@@ -44,7 +44,8 @@ def _pooled_sums(rows: DataFrame, from_feed: bool) -> DataFrame:
         rows.groupBy("x1", "x7")
         .agg(*[amount.alias(name) for name, amount in amounts.items()])
         .selectExpr(
-            "stack(3, 'x1', x1, '', 'x7', x7, '', 'x1_x7', x1, x7) AS (key_kind, key1, key2)", *amounts
+            "stack(3, 'x1', x1, '', 'x7', x7, '', 'x1_x7', x1, x7) AS (key_kind, key1, key2)",
+            *amounts,
         )
         .dropna(subset=["key1", "key2"])
         .groupBy("key_kind", "key1", "key2")
@@ -55,7 +56,7 @@ def _pooled_sums(rows: DataFrame, from_feed: bool) -> DataFrame:
 def stream_pooled_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Rows and mean visibility per item, outlet and pair, over the labelled rows and all requests."""
+    """Rows and mean visibility per item, outlet and pair, over labelled rows and all requests."""
     folder = f"{output_folder(spark, output_dir)}/streams/pooled_counts"
     start = _pooled_sums(read_labelled(spark, data_dir), from_feed=False)
     totals = RunningTotals(f"{folder}/table", ["key_kind", "key1", "key2"], start)
@@ -64,7 +65,8 @@ def stream_pooled_counts(
         totals.merge(_pooled_sums(batch, from_feed=True), batch_id)
 
     run_stream(stream_requests(spark, data_dir, ["x1", "x7", "x4"]), folder, on_batch, every)
-    return totals.read().selectExpr(*totals.keys, "n", "n_feed", "try_divide(x4_total, x4_n) AS x4_mean")
+    mean = F.try_divide("x4_total", "x4_n").alias("x4_mean")
+    return totals.read().select(*totals.keys, "n", "n_feed", mean)
 
 
 def stream_target_encoding(
@@ -80,7 +82,8 @@ def stream_target_encoding(
     def sums(rows: DataFrame) -> DataFrame:
         return rows.groupBy("x1").agg(*evidence_sums())
 
-    totals = RunningTotals(f"{folder}/table", ["x1"], sums(small_table(spark, [], schemas.LABELLED)))
+    start = sums(small_table(spark, [], schemas.LABELLED))
+    totals = RunningTotals(f"{folder}/table", ["x1"], start)
     labelled = require_labels(stream_table(spark, data_dir, "train_rows")).select("x1", "y")
     run_stream(labelled, folder, lambda batch, batch_id: totals.merge(sums(batch), batch_id), every)
 
@@ -104,7 +107,8 @@ def _daily_sums(requests: DataFrame, known_items: Lookup) -> DataFrame:
     troubles = [F.expr(f"count_if({test}) AS {name}") for name, test in _TROUBLES.items()]
     by_item = requests.groupBy(day, "x1").agg(F.count("*").alias("n_requests"), *troubles)
     unseen = F.expr("IF(x1 IS NOT NULL AND known IS NULL, n_requests, 0)")
-    counts = ["n_requests", "n_late", "n_unseen_item", "n_zero_visibility", "n_no_weight", "n_no_size"]
+    counts = ["n_requests", "n_late", "n_unseen_item"]
+    counts += [name for name in _TROUBLES if name not in counts]
     known = F.broadcast(known_items.table) if known_items.is_small else known_items.table
     return (
         by_item.join(known, "x1", "left")
@@ -173,7 +177,8 @@ def stream_oof_leaderboard(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Parquet can skip the labels outside the batch's range of ids.
         first, last = batch.agg(F.min("row_id"), F.max("row_id")).collect()[0]
-        totals.merge(_error_sums(batch, labels.where(F.col("row_id").between(first, last))), batch_id)
+        in_range = labels.where(F.col("row_id").between(first, last))
+        totals.merge(_error_sums(batch, in_range), batch_id)
         fresh = _live_errors(totals.read()).withColumns(as_board_row)
         write_leaderboard(upsert(read_leaderboard(spark, folder), fresh), folder)
 

@@ -40,7 +40,8 @@ def _answer_requests(
         # A skew-safe lookup reads its rows more than once; the deduplication must run only once.
         table.append(answers(materialize(batch)), batch_id)
 
-    table = AppendedTable(spark, f"{folder}/table", answers(small_table(spark, [], UNLABELLED)).schema)
+    schema = answers(small_table(spark, [], UNLABELLED)).schema
+    table = AppendedTable(spark, f"{folder}/table", schema)
     requests = stream_requests(spark, data_dir, RAW_FEATURES)
     run_stream(requests.withColumnRenamed("request_id", "row_id"), folder, on_batch, every)
     return table.read()
@@ -62,14 +63,20 @@ def stream_engineered_features(
     return _answer_requests(spark, data_dir, folder, features, every)
 
 
-def _freeze_scorer(spark: SparkSession, data_dir: str, folder: str, calibration: Calibration) -> None:
-    """Save the lasso and its calibration. A stream has no mean of its own to centre on, so the
-    centre is the mean prediction of the test rows, or of the labelled ones if there are none."""
+def _freeze_scorer(
+    spark: SparkSession, data_dir: str, folder: str, calibration: Calibration
+) -> None:
+    """Save the lasso and its calibration.
+
+    A stream has no mean of its own to centre on, so the centre is the mean prediction of the
+    test rows, or of the labelled ones if there are none.
+    """
     train, test = read_inputs(spark, data_dir)
     with scratch(spark):
         model, _ = fit_one(LINEUP[LASSO], train, test)
         model.save(spark, f"{folder}/model")
-        centre = model.score(train if test.isEmpty() else test).agg(F.avg("prediction")).collect()[0][0]
+        typical = model.score(train if test.isEmpty() else test)
+        centre = typical.agg(F.avg("prediction")).collect()[0][0]
     frozen = {"centre": centre, "scale": calibration.scale, "shift": calibration.shift}
     files.write_json(spark, f"{folder}/calibration.json", frozen)
 
@@ -90,7 +97,8 @@ def stream_calibrated_scores(
 
     def scores(rows: DataFrame) -> DataFrame:
         centred = model.score(rows).withColumn("centre", F.lit(frozen["centre"]))
-        calibrated = calibrate_for_submission(centred, Calibration(frozen["scale"], frozen["shift"]))
+        as_frozen = Calibration(frozen["scale"], frozen["shift"])
+        calibrated = calibrate_for_submission(centred, as_frozen)
         return calibrated.selectExpr("row_id", "prediction AS base_prediction", "centre", "y")
 
     return _answer_requests(spark, data_dir, folder, scores, every)

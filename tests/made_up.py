@@ -48,9 +48,13 @@ def odd_features(draw: random.Random, with_unseen: bool) -> dict:
     return {
         "x1": item,
         "x2": None if item == "DR1" else draw.choice([None, NAN, *[draw.uniform(4, 20)] * 5]),
-        "x3": draw.choice([None, "", "Low Fat", "LF", "low fat", "LOW FAT", "Regular", "reg", " reg"]),
+        "x3": draw.choice(
+            [None, "", "Low Fat", "LF", "low fat", "LOW FAT", "Regular", "reg", " reg"]
+        ),
         "x4": 0.0 if item == "DR2" else draw.choice([None, NAN, 0.0, -0.0, *[draw.random()] * 9]),
-        "x5": draw.choice([None, "nan", "a_b", "a", "é", "é", "Ｓ", "🍬", "long " * 400, *unseen]),
+        "x5": draw.choice(
+            [None, "nan", "a_b", "a", "é", "e\u0301", "Ｓ", "🍬", "long " * 400, *unseen]
+        ),
         "x6": draw.choice(prices + [round(draw.uniform(20, 250), 2)] * 12),
         "x7": draw.choice([None, "", "ST-1", "ST-1", "ST-1", "ST-2", "ST-10", "st-1", *unseen]),
         "x8": draw.choice([None, 1985, 1999, 2009, 2013, 2020]),
@@ -84,11 +88,13 @@ def odd_unlabelled(n_rows: int = 120, seed: int = 2) -> list[dict]:
 
 def odd_lines() -> list[tuple]:
     draw = random.Random(3)
-    texts = ["FD1", " padded ", '"a,b"', '"say ""hi"""', '""""', '""', "", "NA", '"None"', " NA", "#x"]
-    texts += ["back\\", '"back\\"', '"\\"""', '" "', "tab\t", '"two\nlines"', "cr\r", "é🍬", "'", '",,"']
+    texts = ["FD1", " padded ", '"a,b"', '"say ""hi"""', '""""', '""', "", "NA", '"None"', " NA"]
+    texts += ["#x", "back\\", '"back\\"', '"\\"""', '" "', "tab\t", '"two\nlines"', "cr\r"]
+    texts += ["é🍬", "'", '",,"']
     numbers = ["1.5", " -2 ", "+.5", "3.", "1E-3", '"4"', "", "nan", "0"] * 6
     numbers += ["1e999", "1d", "0x10", "Infinity", " ", "1 2", ".", "\t1", "1\n", '"1,5"', "١"]
-    years = ["1999", " +7 ", "-2147483648", "", "00000000000012"] * 4 + ["2147483648", "1999.0", "1e3"]
+    years = ["1999", " +7 ", "-2147483648", "", "00000000000012"] * 4
+    years += ["2147483648", "1999.0", "1e3"]
     broken = ["", " ", 'a"b' + "," * 11, '"cut off,1', '"a"b' + "," * 10, "," * 30, "x" * 200_000]
     broken += ['"' + '""' * 50_000 + '",,,,,,,,,,,7', "," * 10, "," * 11]
     lines = []
@@ -105,7 +111,8 @@ def odd_lines() -> list[tuple]:
 
 def odd_requests() -> list[dict]:
     draw = random.Random(4)
-    delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=40)]
+    hour = timedelta(hours=1)
+    delays = [timedelta(0), hour, hour + timedelta(microseconds=1), timedelta(days=40)]
     requests = []
     for request_id in range(2**32, 2**32 + 90):
         observed = datetime(2024, 3, 9, 23, 59, 59, 999999) + timedelta(hours=draw.randrange(60))
@@ -122,7 +129,7 @@ def odd_predictions(rows: list[dict], seed: int) -> list[tuple]:
     noisy = [(row["row_id"], row.get("y", 7.0) + draw.gauss(0, 1.5)) for row in rows]
     return [
         *[(row_id, "whole", value) for row_id, value in noisy],
-        *[(row_id, "Whole", draw.choice([None, NAN, value / 2, 12.0])) for row_id, value in noisy[9:]],
+        *[(row_id, "Whole", draw.choice([None, NAN, p / 2, 12.0])) for row_id, p in noisy[9:]],
         *[(row_id, "flat/../it's", 7.1) for row_id, _ in noisy[:40]],
         (noisy[-1][0], "é single", 5.0),
         (noisy[0][0], "empty", NAN),
@@ -143,8 +150,9 @@ def odd_board() -> list[tuple]:
 
 def odd_reports() -> list[tuple]:
     lineup = ["lasso_te200", "quantile_mae", "rf", "gbt_leafwise", "gbt_depthwise"]
-    runs = {1: ["gone"], 2: lineup, 3: lineup, 4: [*lineup, "extra"], 5: ["RF", *lineup[:2], *lineup[3:]]}
-    reports = [(run, name, run / 10, NAN, None, "{}") for run, names in runs.items() for name in names]
+    misspelled = ["RF", *lineup[:2], *lineup[3:]]
+    runs = {1: ["gone"], 2: lineup, 3: lineup, 4: [*lineup, "extra"], 5: misspelled}
+    reports = [(run, name, run / 10, NAN, None, "{}") for run in runs for name in runs[run]]
     return [(9, "rf", None, 0.3, 2.0, None), *reports[::-1], *reports[4:9]]
 
 

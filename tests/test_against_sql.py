@@ -13,7 +13,7 @@ from tests.session_settings import changed_settings
 
 
 def _jobs_with_sql() -> dict[str, tuple]:
-    """Pair each constant of a ``*_sql`` module with the job of that name in the module beside it."""
+    """Pair each constant of a ``*_sql`` module with the job of that name beside it."""
     names = {module.name for module in pkgutil.walk_packages(shelfcast.__path__, "shelfcast.")}
     pairs = {}
     for name in sorted(names):
@@ -41,7 +41,8 @@ def outcomes(request, spark, small_tables, tmp_path_factory) -> tuple[str, dict[
     build, settings = TABLES[request.param]
     folder = tmp_path_factory.mktemp(request.param)
     data_dir = made_up.write_tables(folder, **build()) if build else small_tables
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
 
     def run(name: str):

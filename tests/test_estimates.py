@@ -55,7 +55,8 @@ def test_sketched_group_quartiles(spark, any_tables):
 
 
 def test_sketched_level_counts(spark, any_tables):
-    keys = "x1 || chr(1) || x7 AS x1_x7, coalesce(x5, 'nan') || '_' || coalesce(x11, 'nan') AS x5_x11"
+    keys = """x1 || chr(1) || x7 AS x1_x7,
+              coalesce(x5, 'nan') || '_' || coalesce(x11, 'nan') AS x5_x11"""
     pooled = run_sql(f"SELECT *, {keys} FROM {POOLED}", any_tables).to_pandas()
     found = exploration.approx_level_counts(spark, any_tables).collect()
     assert len({(row.row_set, row.key_name) for row in found}) == len(found) == 27
@@ -91,7 +92,8 @@ def test_density_curve_with_a_far_outlier(spark, tmp_path):
 
 def test_scatter_sample_is_uniform(spark, larger_tables):
     eligible = run_sql("SELECT row_id, x6, y FROM train_rows WHERE NOT isnan(x6)", larger_tables)
-    eligible, sample = eligible.to_pandas(), exploration.scatter_sample(spark, larger_tables).toPandas()
+    eligible = eligible.to_pandas()
+    sample = exploration.scatter_sample(spark, larger_tables).toPandas()
     assert sample.row_id.nunique() == len(sample.merge(eligible)) == 1000
     for column in sample:
         for threshold in eligible[column].quantile(np.linspace(0, 1, 50)):
@@ -114,7 +116,10 @@ def test_fold_plan_is_even_and_ignores_how_rows_are_stored(spark, odd_tables):
 
 def test_fold_plan_is_shuffled(spark, small_tables):
     first, second = (
-        np.array(sorted(validation.shuffled_fold_plan(spark, small_tables, seed=seed).collect()))[:, 1]
+        validation.shuffled_fold_plan(spark, small_tables, seed=seed)
+        .toArrow()
+        .sort_by("row_id")["fold"]
+        .to_numpy()
         for seed in (42, 43)
     )
     assert 0.15 <= (first[1:] == first[:-1]).mean() <= 0.25

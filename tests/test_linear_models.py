@@ -32,7 +32,8 @@ def _median_objective(design, y, weights, intercept, penalty=0.001) -> float:
 
 def _lowest_lasso_objective(design, y, penalty=0.003) -> float:
     """By coordinate descent."""
-    centred, weights, residual = design - design.mean(axis=0), np.zeros(design.shape[1]), y - y.mean()
+    centred, residual = design - design.mean(axis=0), y - y.mean()
+    weights = np.zeros(design.shape[1])
     spread = centred.var(axis=0)
     for _ in range(500):
         for at in np.flatnonzero(spread > 1e-12):
@@ -106,7 +107,8 @@ def test_effects_match_a_dense_ridge_solution(spark, configure, small_tables, tm
             {"row_id": at, "x1": f"FD{at % 3}", "x7": f"S{at % 3}", "x6": 9.0, "y": at % 3 + at % 7}
             for at in range(30_000)
         ]
-        data_dir = made_up.write_tables(tmp_path, train_rows=train, test_rows=made_up.odd_unlabelled())
+        test = made_up.odd_unlabelled()
+        data_dir = made_up.write_tables(tmp_path, train_rows=train, test_rows=test)
     elif tables == "supplied":
         data_dir = small_tables
     else:
@@ -116,7 +118,8 @@ def test_effects_match_a_dense_ridge_solution(spark, configure, small_tables, tm
     fit = (rows.split == "train").to_numpy()
     z = rows.log_x6.fillna(rows.log_x6[fit].mean()).fillna(0) * (rows.log_x6[fit].nunique() > 1)
     ids = [rows[key].map(repr).to_numpy() for key in ("x1", "x7")]
-    design = np.column_stack([np.ones(len(z)), z, *[key[:, None] == np.unique(key[fit]) for key in ids]])
+    indicators = [key[:, None] == np.unique(key[fit]) for key in ids]
+    design = np.column_stack([np.ones(len(z)), z, *indicators])
     penalty = np.diag([0, 0 if z.any() else 1] + [200] * (design.shape[1] - 2))
     solution = np.linalg.solve(design[fit].T @ design[fit] + penalty, design[fit].T @ rows.y[fit])
 

@@ -35,7 +35,8 @@ def test_lookup_is_broadcast_only_while_its_measured_size_allows(spark, configur
     rows = spark.range(10).selectExpr("id AS row_id", "string(id) AS k")
 
     def plan(text_length: int) -> str:
-        table = spark.range(10).selectExpr("string(id) AS k", f"array(repeat('x', {text_length})) v")
+        text = f"array(repeat('x', {text_length})) AS text"
+        table = spark.range(10).selectExpr("string(id) AS k", text)
         return _plan(attach(rows, [Lookup.of(table, "k")]))
 
     assert "Exchange hashpartitioning" not in plan(10)
@@ -54,14 +55,16 @@ def test_exact_quantiles_match_numpy(spark, configure, sortable_rows):
         "single": np.array([3.0]),
     }
     names = [name for name, values in groups.items() for _ in values]
-    table = {"group": names, "value": np.concatenate(list(groups.values())), "row_id": range(len(names))}
+    values = np.concatenate(list(groups.values()))
+    table = pa.table({"group": names, "value": values, "row_id": range(len(names))})
     probabilities = [0, 0.25, 0.5, 0.875, 1]
 
-    found = exact_quantiles(spark.createDataFrame(pa.table(table)), ["group"], probabilities).collect()
+    found = exact_quantiles(spark.createDataFrame(table), ["group"], probabilities).collect()
 
     assert {row.group: row.n for row in found} == {name: len(v) for name, v in groups.items()}
     for row in found:
-        np.testing.assert_allclose(row.quantiles, np.quantile(groups[row.group], probabilities), 1e-15)
+        expected = np.quantile(groups[row.group], probabilities)
+        np.testing.assert_allclose(row.quantiles, expected, rtol=1e-15)
 
 
 def test_rows_are_numbered_across_tasks(spark, configure):

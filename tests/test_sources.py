@@ -9,7 +9,7 @@ from shelfcast.plans.exploration import exploration_report
 from shelfcast.session import write_archive
 from shelfcast.sources import files
 from shelfcast.sources.leaderboard import leaderboard_path, read_leaderboard, write_leaderboard
-from shelfcast.sources.tables import read_labelled, read_table, read_unlabelled
+from shelfcast.sources.tables import read_inputs, read_labelled, read_table
 from shelfcast.workspace import collect_bounded, materialize, scratch, shared_folder, together
 from tests import made_up
 from tests.compare import assert_same_rows, read_csv_parts
@@ -51,7 +51,11 @@ def test_rerun_of_an_ingest_quarantines_each_line_once(spark, odd_tables, tmp_pa
         n_accepted = ingestion.ingest_labelled_csv(spark, odd_tables, tmp_path).count()
     set_aside = pq.read_table(tmp_path / "quarantine" / "train").to_pylist()
 
-    lines = {(f, n): text for f, n, kind, text in made_up.odd_lines() if kind == "train" and n and text}
+    lines = {
+        (file_id, line_no): text
+        for file_id, line_no, kind, text in made_up.odd_lines()
+        if kind == "train" and line_no and text
+    }
     assert n_accepted + len(set_aside) == len(lines)
     assert all(lines[row["file_id"], row["line_no"]] == row["text"] for row in set_aside)
     assert {row["reason"] for row in set_aside} == {"malformed", "bad_number", "no_label"}
@@ -63,15 +67,16 @@ def test_csv_files_keep_their_row_order_when_read_in_pieces(spark, configure, tm
     (tmp_path / "labelled").mkdir()
     for name, numbers in [("b.csv", range(400, 410)), ("a.csv", range(400))]:
         records = "".join(f'FD{n},NA,reg,0,"a,b",1,S,1999,,T,K,{n}\r\n' for n in numbers)
-        (tmp_path / "labelled" / name).write_text(f"﻿{header},Y\r\n{records}")
+        (tmp_path / "labelled" / name).write_text(f"\ufeff{header},Y\r\n{records}")
     (tmp_path / "test.csv").write_text(f"{header}\nFD0{',' * 10}\nnot a record\nFD1{',' * 10}\n")
     paths = [str(tmp_path / name) for name in ("labelled", "test.csv", "data")]
 
     sizes = ingestion.import_csv_files(spark, *paths)
 
     assert sizes.collect() == [("train_rows", 410), ("test_rows", 2)]
-    assert all(row.row_id == row.y and row.x5 == "a,b" for row in read_labelled(spark, paths[2]).collect())
-    assert sorted(read_unlabelled(spark, paths[2]).select("row_id", "x1").collect()) == [(0, "FD0"), (1, "FD1")]
+    train, test = read_inputs(spark, paths[2])
+    assert all(row.row_id == row.y and row.x5 == "a,b" for row in train.collect())
+    assert sorted(test.select("row_id", "x1").collect()) == [(0, "FD0"), (1, "FD1")]
     with pytest.raises(ValueError, match="expected the columns"):
         ingestion.import_csv_files(spark, paths[1], paths[1], paths[2])
 

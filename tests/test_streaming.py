@@ -16,6 +16,8 @@ from shelfcast.streaming.sinks import AppendedTable, RunningTotals
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 
+FEED = "scoring_feed"
+
 
 @pytest.fixture
 def run_with_a_stop(spark, configure, monkeypatch, tmp_path):
@@ -42,7 +44,8 @@ def run_with_a_stop(spark, configure, monkeypatch, tmp_path):
             folder = arriving if part < 2 else tmp_path
             pq.write_table(made_up.arrow_table(streamed, rows[part::3]), folder / f"{part}.parquet")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+        breaks_off = pytest.raises(StreamingQueryException, match="by the test")
+        with monkeypatch.context() as patch, breaks_off:
             patch.setattr(AppendedTable, "append", stopping(AppendedTable.append))
             patch.setattr(RunningTotals, "merge", stopping(RunningTotals.merge))
             job(spark, data_dir, tmp_path / "results")
@@ -55,9 +58,9 @@ def run_with_a_stop(spark, configure, monkeypatch, tmp_path):
 @pytest.mark.parametrize(
     ("job", "streamed", "sql"),
     [
-        (scoring.stream_engineered_features, "scoring_feed", scoring_sql.STREAM_ENGINEERED_FEATURES),
-        (monitoring.stream_pooled_counts, "scoring_feed", monitoring_sql.STREAM_POOLED_COUNTS),
-        (monitoring.stream_daily_input_health, "scoring_feed", monitoring_sql.STREAM_DAILY_INPUT_HEALTH),
+        (scoring.stream_engineered_features, FEED, scoring_sql.STREAM_ENGINEERED_FEATURES),
+        (monitoring.stream_pooled_counts, FEED, monitoring_sql.STREAM_POOLED_COUNTS),
+        (monitoring.stream_daily_input_health, FEED, monitoring_sql.STREAM_DAILY_INPUT_HEALTH),
         (monitoring.stream_target_encoding, "train_rows", monitoring_sql.STREAM_TARGET_ENCODING),
     ],
     ids=["features", "counts", "health", "encodings"],
@@ -76,11 +79,11 @@ def test_live_leaderboard_is_stored_after_a_stop(spark, run_with_a_stop, tmp_pat
 
 
 def test_streamed_scores_equal_batch_scores(spark, run_with_a_stop, tmp_path):
-    data_dir, result = run_with_a_stop(scoring.stream_calibrated_scores, "scoring_feed")
+    data_dir, result = run_with_a_stop(scoring.stream_calibrated_scores, FEED)
 
     model = load_model(spark, f"{tmp_path}/results/streams/calibrated_scores/model")
     centre = float(model.score(read_unlabelled(spark, data_dir)).toPandas().prediction.mean())
-    requests = read_table(spark, data_dir, "scoring_feed").distinct()
+    requests = read_table(spark, data_dir, FEED).distinct()
     expected = model.score(requests.withColumnRenamed("request_id", "row_id")).selectExpr(
         "row_id AS request_id",
         "prediction AS base_prediction",

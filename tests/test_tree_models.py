@@ -72,7 +72,8 @@ def test_forest_trees_are_the_greedy_trees_of_their_resamples(training, rows, bl
         counts = resample_counts(block, np.array([len(block.target)]), [forest.seed, number])
         expected = _fit_by_trying_every_split(block.bins, block.target, counts, forest.shape)
         assert tree.n_leaves > 40
-        np.testing.assert_allclose(tree.predict(block.bins)[counts > 0], expected[counts > 0], atol=1e-6)
+        drawn = counts > 0
+        np.testing.assert_allclose(tree.predict(block.bins)[drawn], expected[drawn], atol=1e-6)
 
 
 def test_a_resample_has_full_size_across_blocks(block):
@@ -112,7 +113,8 @@ def test_overlapping_trees_are_valued_on_the_true_residuals(training, rows, bloc
             assert value == pytest.approx(residual[inside].sum() / (inside.sum() + 0.5), abs=1e-6)
             return 1
         sides = inside & (block.bins[feature] <= cut), inside & (block.bins[feature] > cut)
-        drop = residual[inside].var() * inside.sum() - sum(residual[s].var() * s.sum() for s in sides)
+        before, *after = (residual[part].var() * part.sum() for part in (inside, *sides))
+        drop = before - sum(after)
         assert gain == pytest.approx(drop, rel=1e-5, abs=1e-9) and gain >= shape.min_gain
         assert feature in boosting.features_of(number)
         return sum(check(tree, left + at, side, depth + 1) for at, side in enumerate(sides))
