@@ -15,7 +15,7 @@ from shelfcast.features.levels import POSITIONS, level_codes, list_levels
 from shelfcast.features.preprocessor import Preprocessor, encoded_columns
 from shelfcast.features.rows import CATEGORICAL, NUMERIC, TARGET_KEYS
 from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, at_scope, slots
-from shelfcast.functions.literals import constant
+from shelfcast.functions.literals import constant, sql_array
 from shelfcast.functions.shrinkage import AUTO, Smoothing
 from shelfcast.sources.schemas import INT, TEXT, schema
 from shelfcast.workspace import small_table
@@ -43,14 +43,17 @@ class Scaler:
     ) -> Scaler:
         def moments(name: str) -> str:
             varies = f"stddev_pop({name}) > {_NOISE} * greatest(1, abs(avg({name})))"
-            return f"array(coalesce(avg({name}), 0), IF({varies}, stddev_pop({name}), 1))"
+            return f"array(avg({name}), IF({varies}, stddev_pop({name}), 1))"
 
-        by_column = F.expr(f"array({', '.join(map(moments, columns))})")
+        by_column = F.expr(sql_array(map(moments, columns)))
         found = dict(fitting_rows.groupBy("scope").agg(by_column).collect())
         return cls(columns, [found.get(scope) for scope in slots(scopes)])
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Standardise for each row's scope. A constant column is only centred; null becomes 0."""
+        """Standardise for each row's scope.
+
+        A constant column is only centred. A null, or a value without a fitted mean, becomes 0.
+        """
         scaled = {
             name: F.expr(f"coalesce(({name} - moments[{at}][0]) / moments[{at}][1], 0)")
             for at, name in enumerate(self.columns)
@@ -89,7 +92,7 @@ class LinearDesign:
 def hot_positions(offset: int = 0) -> Column:
     """The ascending positions of the indicators that are set in a row."""
     positions = [f"coalesce({name} + {offset}, -1)" for name in POSITIONS]
-    return F.expr(f"array_remove(array({', '.join(positions)}), -1)")
+    return F.expr(f"array_remove({sql_array(positions)}, -1)")
 
 
 def sparse_vector(n_levels: int) -> list[Column]:

@@ -19,6 +19,7 @@ from shelfcast.functions.folds import FULL_FIT, Scopes, at_scope, each_scope, is
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ranking import sum_before, totals_before
 from shelfcast.operators.reshape import stacked
+from shelfcast.workspace import materialize
 
 POSITIONS = tuple(f"{column}_position" for column in CATEGORICAL)
 
@@ -104,7 +105,11 @@ def locate_levels(engineered: DataFrame, levels: Statistics) -> DataFrame:
         .renamed({"key": f"{column}_key", "position": f"{column}_position"})
         for column, mark in _COLUMN_MARKS.items()
     ]
-    located = attach(_with_level_keys(engineered, levels), lookups)
+    keyed = _with_level_keys(engineered, levels)
+    if not all(lookup.is_small for lookup in lookups):
+        # A large lookup reads its rows twice, and these come out of all the other joins.
+        keyed = materialize(keyed)
+    located = attach(keyed, lookups)
     return located.withColumns({name: at_scope(name) for name in POSITIONS})
 
 

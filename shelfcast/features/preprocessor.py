@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.features import state
 from shelfcast.features.levels import POSITIONS, fit_levels, locate_levels
 from shelfcast.features.rows import (
+    CATEGORICAL,
     NUMERIC,
     ROW_KEY,
     TARGET_KEYS,
@@ -100,9 +101,9 @@ class Preprocessor:
         }
         joined = with_own_evidence(self.statistics.join_to(rows, scope))
         engineered = fill_numeric(state.engineer(joined)).withColumns(encoded)
-        located = locate_levels(compile_separately(engineered), self.levels)
-        columns = (*ROW_KEY, "fold", "scope", "y", *NUMERIC, *POSITIONS, *encoded)
-        return compile_separately(located.select(*columns))
+        numbers = (*ROW_KEY, "fold", "scope", "y", *NUMERIC, *encoded)
+        needed = compile_separately(engineered.select(*numbers, *CATEGORICAL))
+        return compile_separately(locate_levels(needed, self.levels).select(*numbers, *POSITIONS))
 
     def prepare_unlabelled(self, test: DataFrame, smoothing: Smoothing) -> DataFrame:
         return self.prepare(derive(as_unlabelled(use_all_cores(test))), [smoothing])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.features.rows import is_labelled
 from shelfcast.features.statistics import Overall, Statistics, fit_together
 from shelfcast.features.summaries import (
+    Mean,
     fit_counts,
+    fit_means,
     fit_modes,
     fit_quartiles,
     keyed,
@@ -22,7 +24,7 @@ from shelfcast.features.summaries import (
 )
 from shelfcast.functions.binning import quartile_bin
 from shelfcast.functions.cleaning import ratio_or_one
-from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, per_scope, slot_of, slots
+from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, slot_of
 from shelfcast.functions.literals import constant
 from shelfcast.operators.lookup import attach
 from shelfcast.settings import DEFAULT_OUTLET_SIZE
@@ -41,17 +43,12 @@ _LISTING = schema(
 
 def fit_item_means(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
     """Mean weight and visibility, by item and overall, and the pooled rows of each item."""
-    means = {
-        "x2_mean": per_scope(scopes, F.avg, F.when(is_labelled(), F.col("x2"))),
-        "x4_mean": per_scope(scopes, F.avg, F.when(is_labelled(), F.col("x4"))),
-        "pooled_x4_mean": per_scope(scopes, F.avg, F.col("x4")),
-    }
-    overall = rows.agg(*[mean.alias(f"global_{name}") for name, mean in means.items()])
-    return fit_together(
-        rows.sparkSession,
-        partial(keyed, rows, "items", ["x1"], **means, x1_count=row_counts(scopes)),
-        partial(Statistics.of_row, overall),
-    )
+    means = [
+        Mean("x2_mean", "global_x2_mean", "IF(fold IS NULL, NULL, x2)"),
+        Mean("x4_mean", "global_x4_mean", "IF(fold IS NULL, NULL, x4)"),
+        Mean("pooled_x4_mean", "global_pooled_x4_mean", "x4"),
+    ]
+    return fit_means(rows, "items", "x1", means, scopes)
 
 
 def fit_visibility(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
@@ -66,17 +63,9 @@ def fit_visibility(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
         .unionByName(needed.where(~lacking), allowMissingColumns=True)
         .withColumn("fallback", constant(items.overall["global_x4_mean"].values, "array<double>"))
     )
-    means = [
-        f"avg(coalesce(x4, x4_mean[{slot}], fallback[{slot}])) FILTER (WHERE fold != {scope})"
-        for slot, scope in enumerate(slots(scopes))
-    ]
-    mean = F.expr(f"array({', '.join(means)})")
-    by_outlet = {"outlet_x4_mean": mean, "x7_count": row_counts(scopes)}
-    return items | fit_together(
-        rows.sparkSession,
-        partial(keyed, completed, "outlets", ["x7"], **by_outlet),
-        partial(Statistics.of_row, completed.agg(mean.alias("global_filled_x4_mean"))),
-    )
+    filled = "IF(fold IS NULL, NULL, coalesce(x4, x4_mean[{slot}], fallback[{slot}]))"
+    mean = Mean("outlet_x4_mean", "global_filled_x4_mean", filled)
+    return items | fit_means(completed, "outlets", "x7", [mean], scopes)
 
 
 def fit_size_modes(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:

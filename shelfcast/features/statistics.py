@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -38,17 +39,6 @@ class Statistics:
     tables: dict[str, Lookup] = field(default_factory=dict)
     overall: dict[str, Overall] = field(default_factory=dict)
 
-    @classmethod
-    def of_row(cls, aggregated: DataFrame) -> Statistics:
-        """Overall values from a one-row aggregate whose columns are arrays by scope."""
-        row = aggregated.collect()[0].asDict(recursive=True)
-        return cls(
-            overall={
-                column.name: Overall(row[column.name], column.dataType.elementType.simpleString())
-                for column in aggregated.schema
-            }
-        )
-
     def __or__(self, other: Statistics) -> Statistics:
         return Statistics(self.tables | other.tables, self.overall | other.overall)
 
@@ -108,7 +98,7 @@ class Statistics:
         return cls(tables, {name: Overall(*entry) for name, entry in manifest["overall"].items()})
 
 
-def fit_together(spark: SparkSession, *fits) -> Statistics:
+def fit_together(spark: SparkSession, *fits: Callable[[], Statistics]) -> Statistics:
     """Run independent fits side by side and combine what they return."""
     combined = Statistics()
     for fitted in together(spark, *fits):

@@ -1,20 +1,22 @@
 """Counts, modes and exact quantiles of any columns, fitted for several scopes at once."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.statistics import Overall, Statistics
-from shelfcast.functions.folds import FULL_FIT, Scopes, per_scope, slots
-from shelfcast.operators.lookup import Lookup
+from shelfcast.functions.folds import FULL_FIT, Scopes, inside, slots
+from shelfcast.functions.literals import sql_array
+from shelfcast.operators.lookup import Lookup, table_bytes
 from shelfcast.operators.quantiles import QUARTILES, exact_quantiles
 from shelfcast.operators.reshape import stacked
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, materialize_measuring
 
 
 def row_counts(scopes: Scopes) -> Column:
-    return per_scope(scopes, F.count, F.lit(1))
+    return F.expr(sql_array(f"count_if({inside(scope)})" for scope in slots(scopes)))
 
 
 def keyed(rows: DataFrame, table: str, keys: Sequence[str], **aggregates: Column) -> Statistics:
@@ -30,6 +32,43 @@ def fit_counts(rows: DataFrame, keys: Sequence[str], scopes: Scopes = FULL_FIT)
     return keyed(rows, name, keys, **{name: row_counts(scopes)})
 
 
+class Mean(NamedTuple):
+    """Names of a mean by key and overall, and the SQL of its value, which may use ``{slot}``."""
+
+    by_key: str
+    overall: str
+    value: str
+
+
+def fit_means(
+    rows: DataFrame, table: str, key: str, means: Sequence[Mean], scopes: Scopes = FULL_FIT
+) -> Statistics:
+    """Means by key and over all rows, null keys included, and the rows per key: all in one scan."""
+    by_key, weights, overall = [row_counts(scopes).alias(f"{key}_count")], [], []
+    for name, _, value in means:
+        values = [
+            f"({value.format(slot=slot)}) FILTER (WHERE {inside(scope)})"
+            for slot, scope in enumerate(slots(scopes))
+        ]
+        by_key.append(F.expr(sql_array(f"avg{value}" for value in values)).alias(name))
+        weights.append(F.expr(sql_array(f"count{value}" for value in values)).alias(f"{name}_n"))
+        overall.append(
+            sql_array(
+                f"try_divide(sum({name}[{slot}] * {name}_n[{slot}]), sum({name}_n[{slot}]))"
+                for slot in range(len(values))
+            )
+        )
+    grouped = rows.groupBy(key).agg(*by_key, *weights)
+    joined = grouped.columns[: 1 + len(by_key)]
+    stored, (size_bytes, *found) = materialize_measuring(
+        grouped, table_bytes(grouped.select(joined)), *map(F.expr, overall)
+    )
+    return Statistics(
+        {table: Lookup(stored.dropna(subset=key).select(joined), (key,), size_bytes)},
+        {mean.overall: Overall(found[at], "double") for at, mean in enumerate(means)},
+    )
+
+
 def level_counts(rows: DataFrame, columns: Sequence[str], scopes: Scopes) -> DataFrame:
     """One row per ``column`` and non-null ``level``, with its ``counts`` by scope."""
     return (
@@ -46,7 +85,7 @@ def most_frequent(scopes: Scopes) -> Column:
         f"(min(struct(-counts[{slot}], level)) FILTER (WHERE counts[{slot}] > 0)).level"
         for slot in range(len(slots(scopes)))
     ]
-    return F.expr(f"array({', '.join(modes)})")
+    return F.expr(sql_array(modes))
 
 
 def fit_modes(

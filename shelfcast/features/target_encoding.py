@@ -25,7 +25,7 @@ from shelfcast.functions.folds import (
     slot_of,
     slots,
 )
-from shelfcast.functions.literals import constant
+from shelfcast.functions.literals import constant, sql_array
 from shelfcast.functions.shrinkage import Evidence, Smoothing, evidence_sums, shrunk_mean
 from shelfcast.operators.lookup import Lookup
 from shelfcast.settings import N_FOLDS
@@ -71,9 +71,9 @@ def _fit_levels(rows: DataFrame, key: str, scopes: Scopes, left_out: list[int])
         .withColumn("scope", each_scope(scopes))
         .where("fold != scope")
         .groupBy(key, "scope")
-        .agg(F.expr(f"array({', '.join(sums)})").alias("sums"))
+        .agg(F.expr(sql_array(sums)).alias("sums"))
         .groupBy(key)
-        .agg(F.expr(f"array({', '.join(by_scope)})").alias(f"{key}_sums"))
+        .agg(F.expr(sql_array(by_scope)).alias(f"{key}_sums"))
     )
     return Statistics({f"{key}_evidence": Lookup.of(table, key)})
 

@@ -7,7 +7,7 @@ shuffle. Each slot is summed from its own rows and never found by subtracting a
 total: not even rounding errors carry anything over from the held-out fold.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,11 +40,9 @@ def slot_of(scope: int) -> int:
     return scope - FULL
 
 
-def per_scope(scopes: Scopes, aggregate: Callable[[Column], Column], value: Column) -> Column:
-    """Aggregate ``value`` once per scope, each time over the rows inside that scope."""
-    return F.array(
-        *[aggregate(F.when(F.expr(f"NOT fold <=> {scope}"), value)) for scope in slots(scopes)]
-    )
+def inside(scope: int) -> str:
+    """The SQL condition for a row to lie in a scope."""
+    return "true" if scope == FULL else f"fold IS DISTINCT FROM {scope}"
 
 
 def each_scope(scopes: Scopes) -> Column:

@@ -1,6 +1,7 @@
-"""Fitted numbers as constants of a query plan."""
+"""Long constants and arrays, written so that building a plan takes few calls into Spark."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +13,7 @@ def constant(values: list | dict, data_type: str) -> Column:
     ``F.lit`` would make one call and one expression per element.
     """
     return F.from_json(F.lit(json.dumps(values)), data_type, {"mode": "FAILFAST"})
+
+
+def sql_array(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"

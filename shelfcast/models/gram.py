@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.design import DENSE
 from shelfcast.features.levels import POSITIONS
+from shelfcast.functions.literals import sql_array
 from shelfcast.models.arrays import as_matrix
 from shelfcast.session import ship_package
 
@@ -46,7 +47,7 @@ def gram_matrices(
     task = partial(_task_sums, n_levels=n_levels, reweighting=reweighting or {})
     sums = (
         design.where(F.col("scope").isin(*n_levels))
-        .selectExpr("scope", f"array({', '.join(values)}) AS values")
+        .selectExpr("scope", f"{sql_array(values)} AS values")
         .mapInArrow(task, "scope int, cell int, total double")
         .groupBy("scope", "cell")
         .agg(F.sum("total"))

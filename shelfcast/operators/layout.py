@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+_FEWEST_BYTES_PER_TASK = 128 * 2**10
+_ENOUGH_BYTES_PER_CORE = 32 * 2**20
 _MORE_THAN_ANY_STAGE = 100_000_000
 
 
 def use_all_cores(rows: DataFrame, identity: str = "row_id") -> DataFrame:
-    """Spread rows that come from fewer files than there are cores, ahead of costly row work.
+    """Spread the rows of a few small files over the cores, ahead of costly work on each row.
 
-    A table of any real size has more files than that and is not shuffled.
+    A table that is large enough to be read by all cores anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, identity) if 0 < len(rows.inputFiles()) < cores else rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > cores * _ENOUGH_BYTES_PER_CORE:
+        return rows
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    return rows.repartition(tasks, identity) if tasks > max(1, len(rows.inputFiles())) else rows
 
 
 def compile_separately(rows: DataFrame) -> DataFrame:

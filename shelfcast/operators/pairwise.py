@@ -6,6 +6,8 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.literals import sql_array
+
 # A pair keeps 18 running figures, and Spark compiles an aggregate only if it has at most 100.
 _PAIRS_PER_SCAN = 5
 
@@ -17,7 +19,7 @@ def compare_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     The correlation is null where either column is constant.
     """
     scans = [
-        rows.selectExpr(f"array({', '.join(_figures(*pair) for pair in some)}) AS figures")
+        rows.selectExpr(f"{sql_array(_figures(*pair) for pair in some)} AS figures")
         for some in batched(pairs, _PAIRS_PER_SCAN)
     ]
     return reduce(DataFrame.union, scans).selectExpr("inline(figures)")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import sql_array
 from shelfcast.operators.lookup import Lookup, attach, table_bytes
 from shelfcast.operators.ranking import sum_before
 from shelfcast.settings import SORTABLE_ROWS
@@ -67,7 +68,7 @@ def _first_cells(
         values.groupBy(*by, F.expr(cell).alias("cell"))
         .agg(*sums)
         .withColumns({"below": _rows_below(*by), "n": size})
-        .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (target, rank)")
+        .selectExpr("*", f"posexplode({sql_array(ranks)}) AS (target, rank)")
     )
 
 
@@ -124,7 +125,7 @@ def exact_quantiles(
         ranks += [f"floor({position})", f"ceil({position})"]
         quantiles.append(f"{lower} + ({upper} - {lower}) * ({position} % 1)")
     found = order_statistics(values, by, ranks, weight, identity)
-    return found.selectExpr(*by, "n", f"array({', '.join(quantiles)}) AS quantiles")
+    return found.selectExpr(*by, "n", f"{sql_array(quantiles)} AS quantiles")
 
 
 def quartile_sketch(value: Column) -> Column:

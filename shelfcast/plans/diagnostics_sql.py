@@ -41,3 +41,10 @@ ERROR_BY_SEGMENT = union_all(
     FROM {PAIRS} WHERE {value} IS NOT NULL GROUP BY model, group_value"""
     for name, value in [("x1_prefix", "left(x1, 2)"), ("x11", "x11"), ("x7", "x7")]
 )
+
+ERROR_BY_ITEM_HISTORY = f"""
+SELECT model, if(others < 1, 0, 2 ** floor(log2(greatest(others, 1))))::BIGINT AS history_from,
+       {_PROFILE}
+FROM {PAIRS}
+JOIN (SELECT row_id, count(x1) OVER (PARTITION BY x1) - 1 AS others FROM train_rows) USING (row_id)
+GROUP BY model, history_from"""

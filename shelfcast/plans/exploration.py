@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.features.rows import TEST, TRAIN, pool
 from shelfcast.functions import cleaning
 from shelfcast.functions.binning import equal_width_bin
+from shelfcast.functions.literals import sql_array
 from shelfcast.operators import distributions
 from shelfcast.operators.pairwise import compare_columns
 from shelfcast.operators.quantiles import quartile_sketch, unpack_sketch
@@ -75,7 +76,7 @@ def missing_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     by_column = (
         pool(*read_inputs(spark, data_dir))
-        .selectExpr(f"array({', '.join(shares)}) AS shares")
+        .selectExpr(f"{sql_array(shares)} AS shares")
         .selectExpr("inline(shares)")
     )
     return with_place(by_column.where("train_pct > 0 OR test_pct > 0"), "train_pct", "column_name")
@@ -161,7 +162,7 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         return (
             rows.withColumns(keys)
-            .selectExpr(f"array({', '.join(sketches)}) AS sketches")
+            .selectExpr(f"{sql_array(sketches)} AS sketches")
             .selectExpr("inline(sketches)")
             .withColumn("row_set", F.explode(F.lit([split, "pooled"])))
         )

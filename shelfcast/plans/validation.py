@@ -16,6 +16,7 @@ from shelfcast.features.target_encoding import (
 )
 from shelfcast.functions.binning import power_of_two_floor
 from shelfcast.functions.folds import VALIDATION
+from shelfcast.functions.literals import sql_array
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.functions.shrinkage import AUTO, Smoothing, shrunk_mean
 from shelfcast.operators.fold_plans import shuffled_folds
@@ -120,7 +121,7 @@ def item_evidence_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_pool(spark, data_dir)
         .groupBy("x1")
-        .agg(F.expr(f"array({', '.join(cases)})").alias("cases"))
+        .agg(F.expr(sql_array(cases)).alias("cases"))
         .selectExpr("x1", "inline(cases) AS (setting, evidence, n)")
         .where("n > 0")
         .groupBy("setting", power_of_two_floor(evidence).alias("evidence_from"))

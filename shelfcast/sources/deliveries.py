@@ -30,6 +30,9 @@ _NUMBER_PATTERNS = {
     schemas.INT: r"\A *+[+-]?[0-9]++ *+\z",
 }
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# ``from_csv`` drops a quoted NUL, and it ends a line at U+FFFF and lets the rest spill into the
+# lines that follow. While a line is parsed, both are spelled with U+FFFE, and so is U+FFFE itself.
+_RESPELLINGS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\0", "\ufffe2"))
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,12 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     Spark's CSV parser splits the fields. It forgives stray quotes and reads ``1d`` or
     ``Infinity`` as numbers, so the shape of the line and of each number is checked as well.
     """
-    as_text = StructType([StructField(name, schemas.TEXT) for name in kind.record.names])
+    as_text = ", ".join(f"{name} STRING" for name in kind.record.names)
     shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(kind.record) - 1}}}\z"
     numeric = [field for field in kind.record if field.dataType in _NUMBER_PATTERNS]
     missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
     present = {
-        name: F.expr(f"IF(record.{name} IN ({missing}), NULL, record.{name})")
+        name: F.expr(_restored(f"IF(record.{name} IN ({missing}), NULL, record.{name})"))
         for name in kind.record.names
     }
     n_numbers = F.expr(" + ".join(f"int({field.name} IS NOT NULL)" for field in numeric))
@@ -69,7 +72,7 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     )
     fields = (
         use_all_cores(lines.where(F.col("file_kind") == kind.name), "line_no")
-        .withColumn("record", F.from_csv("line_text", as_text.simpleString(), _CSV_OPTIONS))
+        .withColumn("record", F.from_csv(F.expr(_respelled("line_text")), as_text, _CSV_OPTIONS))
         .withColumns(present)
     )
     return (
@@ -80,6 +83,18 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
+def _respelled(text: str) -> str:
+    for character, spelling in _RESPELLINGS:
+        text = f"replace({text}, '{character}', '{spelling}')"
+    return text
+
+
+def _restored(text: str) -> str:
+    for character, spelling in reversed(_RESPELLINGS):
+        text = f"replace({text}, '{spelling}', '{character}')"
+    return text
+
+
 def _number(field: StructField) -> Column:
     """The field's value, or null if its text is no finite number of the declared type."""
     text = F.col(field.name)

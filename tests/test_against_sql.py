@@ -20,7 +20,7 @@ def _jobs_with_sql() -> dict[str, tuple]:
         if f"{name}_sql" in names:
             jobs, statements = map(importlib.import_module, (name, f"{name}_sql"))
             for constant, sql in vars(statements).items():
-                if constant.isupper() and callable(getattr(jobs, constant.lower(), None)):
+                if constant[0].isupper() and callable(getattr(jobs, constant.lower(), None)):
                     pairs[constant.lower()] = getattr(jobs, constant.lower()), sql
     return pairs
 

@@ -1,3 +1,4 @@
+import random
 import subprocess
 import sys
 
@@ -61,6 +62,38 @@ def test_rerun_of_an_ingest_quarantines_each_line_once(spark, odd_tables, tmp_pa
     assert {row["reason"] for row in set_aside} == {"malformed", "bad_number", "no_label"}
 
 
+def _noise(draw: random.Random, longest: int, also: str = "") -> str:
+    """Made-up text from the characters that CSV parsers treat specially."""
+    characters = '"",,\\ \t\r\n#a1\x1a\ufeff\ufffe\uffff' + also
+    return "".join(draw.choices(characters, k=draw.randrange(longest)))
+
+
+def test_any_text_in_a_field_is_read_back_unchanged(spark, tmp_path):
+    draw = random.Random(0)
+    texts = [[_noise(draw, 6, also="\0") for _ in range(3)] for _ in range(3000)]
+
+    def field(text: str) -> str:
+        plain = not {",", '"'} & set(text) and draw.random() < 0.7
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
+    lines = [
+        (1, line_no, "test", "{},1,{},2,,3,,4,,,{}".format(*map(field, three)))
+        for line_no, three in enumerate(texts, 1)
+    ]
+    data_dir = made_up.write_tables(tmp_path, csv_lines=lines)
+    records = ingestion.ingest_unlabelled_csv(spark, data_dir)
+    found = [[row.x1 or "", row.x3 or "", row.x11 or ""] for row in sorted(records.collect())]
+    assert found == texts
+
+
+def test_text_without_nul_survives_the_leaderboard_csv(spark, tmp_path):
+    draw = random.Random(1)
+    rows = [(f"{_noise(draw, 3)}{at}", 0.5, None, None, _noise(draw, 6)) for at in range(2000)]
+    board = read_table(spark, made_up.write_tables(tmp_path, model_board=rows), "model_board")
+    write_leaderboard(board, tmp_path)
+    assert sorted(read_leaderboard(spark, tmp_path).collect()) == sorted(rows)
+
+
 def test_csv_files_keep_their_row_order_when_read_in_pieces(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1})
     header = "X1,X2,X3,X4,X5,X6,X7,X8,X9,X10,X11"
