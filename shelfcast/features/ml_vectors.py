@@ -20,7 +20,7 @@ def with_linear_vector(design: DataFrame, preprocessor: Preprocessor, scope: int
             # An unseen level takes one extra code, which the encoder drops as the last.
             known = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
             codes[column] = F.pmod(code, size + 1).alias(column, metadata=known)
-    coded = compile_separately(design.select("*", *codes.values()))
+    coded = compile_separately(design).select("*", *codes.values())
     indicators = [f"{column}_indicators" for column in codes]
     encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(coded)
     assembler = VectorAssembler(inputCols=[*DENSE, *indicators], outputCol="features")

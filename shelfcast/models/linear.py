@@ -37,9 +37,11 @@ _log = logging.getLogger(__name__)
 _MOST_WEIGHTS = 2_000_000
 # Share of the last step by which the next reweighting looks ahead; it halves the number of scans.
 _MOMENTUM = 0.5
-# Residuals below a share of the objective weigh alike. The share halves with each scan, from a
-# smooth start to a bias far below the fit's tolerance.
-_FIRST_FLOOR, _LAST_FLOOR = 0.3, 1e-4
+# Residuals below a share of the objective weigh alike. The share halves with each scan. Its last
+# value biases the fit by far less than 0.05%, and a smaller one would make the solves inexact.
+_FIRST_FLOOR, _LAST_FLOOR = 0.3, 0.002
+# Scans without progress after which a fit ends even if its objective still wanders.
+_PATIENCE = 4
 
 
 class Fit(NamedTuple):
@@ -224,13 +226,13 @@ class MedianRegression:
     """Minimises mean(|residual|) / 2 + penalty * sum(|weights|), with a free intercept.
 
     It starts from the lasso and reweights: weighing a row by 1 / |residual| turns its squared
-    error into its absolute one. A scope is done once a scan moves its objective by less than
-    ``tolerance``, as a share; the objective is then within about ten times that of its minimum.
+    error into its absolute one. A scope is done once two scans in a row move its objective by
+    less than the share ``tolerance``; it is then within about ten times that of its minimum.
     """
 
     penalty: float
     smoothing: Smoothing = LINEAR_SMOOTHING
-    tolerance: float = 3e-5
+    tolerance: float = 5e-5
     max_scans: int = 200
 
     def fit(self, training: TrainingSet) -> LinearModel:
@@ -262,15 +264,18 @@ class _Descent:
         self.solved = self.ahead = lasso.coefficients
         self.best = self.last = Fit(lasso.coefficients, np.inf)
         self.typical_residual = np.sqrt(lasso.objective / 2)
-        self.done = False
+        self.idle_scans, self.done = 0, False
 
     def reweighting(self, floor: float) -> Reweighting:
         return Reweighting(self.ahead, max(floor * self.typical_residual, 1e-12))
 
     def advance(self, tried: Fit, solved: np.ndarray) -> None:
-        gain = self.last.objective - tried.objective
-        self.done = abs(gain) <= 1e-12 or 0 <= gain <= self.tolerance * tried.objective
-        momentum = _MOMENTUM if 0 < gain < np.inf else 0.0
+        margin = max(self.tolerance * tried.objective, 1e-12)
+        progress = self.best.objective - tried.objective
+        self.idle_scans = 0 if progress > margin else self.idle_scans + 1
+        self.done = self.idle_scans >= (2 if progress >= -margin else _PATIENCE)
+
+        momentum = _MOMENTUM if tried.objective < self.last.objective < np.inf else 0.0
         self.ahead = solved + momentum * (solved - self.solved)
         self.solved, self.last = solved, tried
         self.best = min(self.best, tried, key=lambda fit: fit.objective)

@@ -7,13 +7,18 @@ _ENOUGH_BYTES_PER_CORE = 32 * 2**20
 _MORE_THAN_ANY_STAGE = 100_000_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess, from file sizes. It costs no job, but it is no bound."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def use_all_cores(rows: DataFrame, identity: str = "row_id") -> DataFrame:
     """Spread the rows of a few small files over the cores, ahead of costly work on each row.
 
     A table that is large enough to be read by all cores anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     if size > cores * _ENOUGH_BYTES_PER_CORE:
         return rows
     tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)

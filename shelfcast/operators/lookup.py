@@ -8,12 +8,13 @@ they need, and the table's one row for that key is copied to each of them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from shelfcast.operators.layout import estimated_bytes
 from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
 from shelfcast.workspace import materialize_measuring
 
@@ -21,6 +22,7 @@ from shelfcast.workspace import materialize_measuring
 # and is joined unsplit, with the same result.
 _MOST_SPLIT_KEYS = 1_000_000
 _WORD_BYTES = 8
+_HASH_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,8 @@ def attach(rows: DataFrame, lookups: Iterable[Lookup], identity: str = "row_id")
         if lookup.is_small:
             joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
         else:
-            joined = _salted_join(joined, lookup, _heavy_keys(rows, lookup), identity)
+            needed = _only_needed_keys(lookup, rows)
+            joined = _salted_join(joined, needed, _heavy_keys(rows, lookup), identity)
     return joined
 
 
@@ -113,6 +116,16 @@ def _key_hash(lookup: Lookup) -> Column:
     return F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in lookup.keys])
 
 
+def _only_needed_keys(lookup: Lookup, rows: DataFrame) -> Lookup:
+    """For few rows, such as a stream's batch, filter the table where it lies before the shuffle."""
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    if estimated_bytes(rows) > limit or rows.count() * _HASH_ENTRY_BYTES > limit:
+        return lookup
+    wanted = F.broadcast(rows.select(_key_hash(lookup).alias("_hash")).distinct())
+    kept = lookup.table.join(wanted, _key_hash(lookup) == F.col("_hash"), "left_semi")
+    return replace(lookup, table=kept)
+
+
 def _heavy_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The hash of each key that is too heavy for one task, and how many tasks it needs."""
     tasks = F.ceil(F.count("*") / ROWS_PER_KEY.of(rows.sparkSession))

@@ -57,3 +57,7 @@ def read_csv_parts(folder) -> list[dict]:
 def files_under(folder) -> dict[Path, int]:
     """Every file with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -10,9 +10,6 @@ from shelfcast.sources.tables import read_inputs
 from tests import made_up
 from tests.session_settings import changed_settings
 
-# The tests' jobs are too short to repay the JVM's optimising compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +18,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -8,7 +8,7 @@ import pytest
 
 import shelfcast
 from tests import made_up
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.session_settings import changed_settings
 
 
@@ -46,7 +46,11 @@ def outcomes(request, spark, small_tables, tmp_path_factory) -> tuple[str, dict[
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
 
     def run(name: str):
-        return JOBS[name][0](spark, data_dir).toArrow()
+        result = JOBS[name][0](spark, data_dir)
+        assert "Cartesian" not in plan_of(result)
+        # Without prices the price bin is a constant, and its lookup is a loop over one row.
+        assert plan_of(result).count("NestedLoop") <= (request.param in ("bare", "empty"))
+        return result.toArrow()
 
     with changed_settings(spark, settings), ThreadPoolExecutor(6) as pool:
         return data_dir, {name: pool.submit(run, name) for name in selected}

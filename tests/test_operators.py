@@ -9,13 +9,10 @@ from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.pairwise import compare_columns
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.ranking import number_rows
+from tests.compare import plan_of
 from tests.made_up import AS_IF_HUGE
 
 
-def _plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("heavy_key", ["7", "NULL", "-1"], ids=["known", "null", "unknown"])
 def test_large_lookup_deals_out_a_heavy_key(spark, configure, heavy_key):
     configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": 16})
@@ -37,13 +34,24 @@ def test_lookup_is_broadcast_only_while_its_measured_size_allows(spark, configur
     def plan(text_length: int) -> str:
         text = f"array(repeat('x', {text_length})) AS text"
         table = spark.range(10).selectExpr("string(id) AS k", text)
-        return _plan(attach(rows, [Lookup.of(table, "k")]))
+        return plan_of(attach(rows, [Lookup.of(table, "k")]))
 
     assert "Exchange hashpartitioning" not in plan(10)
     assert "ShuffledHashJoin" in plan(10_000)
     assert "SortMergeJoin" in plan(100_000)
 
 
+def test_few_rows_filter_a_large_table_before_its_shuffle(spark, configure):
+    configure({settings.BROADCAST_BYTES.key: 10_000})
+    rows = spark.range(4).selectExpr("id AS row_id", "nullif(id * 2000, 0) AS k")
+    lookup = Lookup.of(spark.range(5000).selectExpr("nullif(id, 0) AS k", "id + 1 AS next"), "k")
+
+    joined = attach(rows, [lookup])
+
+    assert "LeftSemi" in plan_of(joined)
+    assert [row.next for row in sorted(joined.collect())] == [1, 2001, 4001, None]
+
+
 @pytest.mark.parametrize("sortable_rows", [1, 50, 10**6])
 def test_exact_quantiles_match_numpy(spark, configure, sortable_rows):
     configure({settings.SORTABLE_ROWS.key: sortable_rows})

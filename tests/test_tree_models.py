@@ -1,13 +1,14 @@
 """The tree ensembles against plain recursive and sequential computations on the same bins."""
 
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pytest
 
 from shelfcast import settings
 from shelfcast.functions.folds import FULL, FULL_FIT
-from shelfcast.models.trees.blocks import binned_rows
+from shelfcast.models.trees.blocks import BinnedRows, binned_rows
 from shelfcast.models.trees.boosting import Boosting
 from shelfcast.models.trees.forest import Forest, resample_counts
 from shelfcast.models.trees.histograms import TreeShape
@@ -153,3 +154,22 @@ def test_another_seed_gives_other_trees(training, rows, block):
         for seed in (42, 42, 43)
     )
     assert first == again != other
+
+
+def test_losing_all_cached_blocks_changes_no_tree(spark, training, monkeypatch):
+    boosting = Boosting(16, 0.2, TreeShape(8, max_depth=2), row_share=0.8, max_bins=32)
+    undisturbed = boosting.fit(training).ensembles[FULL]
+    scan, scans = BinnedRows.sum_by_key, count()
+
+    def scan_after_a_loss(rows, *steps):
+        if next(scans) == 15:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return scan(rows, *steps)
+
+    monkeypatch.setattr(BinnedRows, "sum_by_key", scan_after_a_loss)
+    disturbed = boosting.fit(training).ensembles[FULL]
+
+    assert next(scans) > 16
+    for ours, theirs in zip(disturbed.trees, undisturbed.trees, strict=True):
+        assert ours.nodes.tolist() == theirs.nodes.tolist()
