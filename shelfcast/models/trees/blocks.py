@@ -144,8 +144,8 @@ class BinnedRows:
 def _blocks_per_scope(training: TrainingSet, fill_cores: bool) -> int:
     n_rows = max(map(training.preprocessor.n_fitting_rows, training.scopes))
     needed = math.ceil(n_rows / min(BLOCK_ROWS.of(training.spark), MOST_BLOCK_ROWS // 2))
-    two_waves = 2 * training.spark.sparkContext.defaultParallelism // len(training.scopes)
-    return max(needed, min(two_waves, n_rows // _FEWEST_BLOCK_ROWS) if fill_cores else 1)
+    one_wave = training.spark.sparkContext.defaultParallelism // len(training.scopes)
+    return max(needed, min(one_wave, n_rows // _FEWEST_BLOCK_ROWS) if fill_cores else 1)
 
 
 @contextmanager
