@@ -7,8 +7,8 @@ from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.functions.folds import VALIDATION_AND_FULL_FIT
 from shelfcast.session import build_session
 from shelfcast.sources.tables import read_inputs
+from shelfcast.workspace import changed_settings
 from tests import made_up
-from tests.session_settings import changed_settings
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 import shelfcast
+from shelfcast.workspace import changed_settings
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, run_sql
-from tests.session_settings import changed_settings
 
 
 def _jobs_with_sql() -> dict[str, tuple]:
