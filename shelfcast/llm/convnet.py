@@ -60,8 +60,8 @@ class ConvNet:
         taps = _taps_in_use()
         kernels = random.normal(0, 0.1, (*taps.shape[:2], CHANNELS))
         kernels[:, :, 0] += 1 / taps.sum(axis=0).ravel()
-        # Graded biases make the filters of one width answer to ever stronger evidence.
-        biases = np.tile(-np.linspace(0.5, 3, FILTERS_PER_WIDTH), len(WIDTHS))
+        # The first filter of a width answers to any text, the others to ever stronger evidence.
+        biases = np.tile(np.linspace(0.5, -3, FILTERS_PER_WIDTH), len(WIDTHS))
         weights = np.full(len(biases), 0.1)
         intercept = np.log([base_rate / (1 - base_rate)])
         values = (np.zeros((rows, CHANNELS)), kernels * taps, biases, weights, intercept)
