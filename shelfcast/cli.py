@@ -1,15 +1,19 @@
 """Train, compare and calibrate sales models on Spark. A command prints its first result rows."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.calibration import Calibration
-from shelfcast.models.lineup import LINEUP
+from shelfcast.models.linear import SOLVERS
+from shelfcast.models.lineup import LASSO, LINEUP, MEDIAN
+from shelfcast.operators.fold_plans import SHUFFLED
 from shelfcast.plans import (
     diagnostics,
     exploration,
+    fitting,
     ingestion,
     leaderboard,
     quality,
@@ -32,9 +36,6 @@ _SHOWN_ROWS = 50
 _PLAIN_JOBS = {
     "explore": exploration.exploration_report,
     "plan-folds": validation.shuffled_fold_plan,
-    "search-lasso": search.lasso_parameter_search,
-    "search-trees": search.tree_parameter_search,
-    "submit": submission.calibrated_submission,
     "submit-deliveries": submission.submission_from_csv,
 }
 _STREAMS = {
@@ -50,7 +51,11 @@ _STREAMS = {
 def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn train.csv and test.csv into the input tables of the data folder."""
     train, test = args.train or f"{args.data}/train.csv", args.test or f"{args.data}/test.csv"
-    return ingestion.import_csv_files(spark, train, test, args.data)
+    accepted = ingestion.import_csv_files(spark, train, test, args.data)
+    rejected = spark.read.parquet(f"{args.data}/quarantine/*").select("file", "reason")
+    verdicts = accepted.selectExpr("file", "'accepted' AS verdict").union(rejected)
+    by_file = verdicts.selectExpr("substring_index(file, '/', -1) AS file", "verdict")
+    return by_file.groupBy("file", "verdict").count().orderBy("file", "verdict")
 
 
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -60,7 +65,7 @@ def _check(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate, refit and store the named models, by default all five."""
-    options = args.models, args.resume, args.fold_plan
+    options = args.models, args.resume, args.fold_plan, args.solver
     return training.train_model_lineup(spark, args.data, args.output, *options)
 
 
@@ -74,10 +79,43 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     return training.score_saved_models(spark, args.data, args.output, args.models)
 
 
+def _submit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the final submission, its note and its summary."""
+    options = args.fold_plan, args.solver
+    return submission.calibrated_submission(spark, args.data, args.output, *options)
+
+
 def _calibrate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the lasso's submission for a chosen scale and shift."""
-    calibration = Calibration(args.scale, args.shift)
-    return submission.calibration_candidate_run(spark, args.data, args.output, calibration)
+    options = Calibration(args.scale, args.shift), args.fold_plan, args.solver
+    return submission.calibration_candidate_run(spark, args.data, args.output, *options)
+
+
+def _select(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Submit the model and the setting of calibration_grid with the lowest held-out error."""
+    return submission.select_and_submit(spark, args.data, args.output, args.models, args.fold_plan)
+
+
+def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search a grid of settings for any models, and publish each winner on the leaderboard."""
+    options = args.grids, args.fold_plan
+    return search.search_and_publish_models(spark, args.data, args.output, *options)
+
+
+def _search_lasso(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score pairs of lasso penalty and target smoothing."""
+    return search.lasso_parameter_search(spark, args.data, args.output, fold_plan=args.fold_plan)
+
+
+def _search_trees(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hold the tree models' current settings against others."""
+    options = search.tree_candidates(args.draws), args.fold_plan
+    return search.tree_parameter_search(spark, args.data, args.output, *options)
+
+
+def _ablate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what each group of features is worth to the lasso."""
+    return fitting.feature_group_ablation(spark, args.data).orderBy("mae_increase")
 
 
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,20 +149,41 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def validating(name: str, run: Callable, folds: str | None = None):
+        added = command(name, run)
+        described = f"a stored plan or '{SHUFFLED}' (default: {folds or 'row_id mod 5'})"
+        added.add_argument("--fold-plan", default=folds, help=described)
+        return added
+
     importing = command("import-csv", _import_csv)
     importing.add_argument("--train", help="labelled CSV file, folder or pattern")
     importing.add_argument("--test", help="unlabelled CSV file, folder or pattern")
     command("check", _check)
 
     model_names = f"any of {', '.join(LINEUP)}"
-    train = command("train", _train)
+    train = validating("train", _train)
     train.add_argument("models", nargs="*", help=model_names)
     train.add_argument("--resume", action="store_true", help="keep the finished models")
-    train.add_argument("--fold-plan", help="stored plan to use in place of row_id mod 5")
     command("retrain", _retrain).add_argument("models", nargs="+", help=model_names)
     command("score", _score).add_argument("models", nargs="*", help=model_names)
 
-    calibrate = command("calibrate", _calibrate)
+    validating("search", _search, SHUFFLED).add_argument(
+        "--grids",
+        type=json.loads,
+        default=search.PENALTY_GRIDS,
+        help='JSON such as {"rf": {"max_depth": [8, 12]}, "lasso_te200": {}}',
+    )
+    validating("search-lasso", _search_lasso)
+    validating("search-trees", _search_trees).add_argument(
+        "--draws", type=int, default=0, help="random settings to add for each model"
+    )
+    command("ablate", _ablate)
+
+    select = validating("select", _select, SHUFFLED)
+    select.add_argument("models", nargs="*", default=[LASSO, MEDIAN], help=model_names)
+    submit, calibrate = validating("submit", _submit), validating("calibrate", _calibrate)
+    for solving in (train, submit, calibrate):
+        solving.add_argument("--solver", choices=SOLVERS, default="gram", help="for linear models")
     calibrate.add_argument("--scale", type=float, default=DEFAULT_SCALE)
     calibrate.add_argument("--shift", type=float, default=DEFAULT_SHIFT)
     diagnose = command("diagnose", _diagnose)

@@ -62,7 +62,7 @@ class Scaler:
         return rows.withColumn("moments", moments).withColumns(scaled).drop("moments")
 
 
-def _encoded(prepared: DataFrame, smoothing: Smoothing) -> DataFrame:
+def with_encodings(prepared: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Name the target encodings of one smoothing ``ENCODED``."""
     stored = encoded_columns(smoothing)
     if not set(stored) <= set(prepared.columns):
@@ -82,11 +82,11 @@ class LinearDesign:
         cls, fitting_rows: DataFrame, smoothing: Smoothing, scopes: Scopes = FULL_FIT
     ) -> LinearDesign:
         """The encodings' scale is learned from their cross-fitted values."""
-        return cls(smoothing, Scaler.fit(_encoded(fitting_rows, smoothing), DENSE, scopes))
+        return cls(smoothing, Scaler.fit(with_encodings(fitting_rows, smoothing), DENSE, scopes))
 
     def apply(self, prepared: DataFrame) -> DataFrame:
         """Give prepared rows their standardised ``DENSE`` columns."""
-        return self.scaler.apply(_encoded(prepared, self.smoothing))
+        return self.scaler.apply(with_encodings(prepared, self.smoothing))
 
 
 def hot_positions(offset: int = 0) -> Column:
@@ -122,7 +122,7 @@ def linear_feature_names(spark: SparkSession, preprocessor: Preprocessor) -> Dat
 def with_tree_features(prepared: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Add ``features``: the twenty inputs of the tree models, in the order of ``TREE_FEATURES``."""
     features = F.array(*NUMERIC, *level_codes(preprocessor.levels), *ENCODED)
-    return _encoded(prepared, AUTO).withColumn("features", features)
+    return with_encodings(prepared, AUTO).withColumn("features", features)
 
 
 def tree_feature_names(spark: SparkSession) -> DataFrame:

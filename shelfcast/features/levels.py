@@ -5,86 +5,84 @@ That number is a level's indicator position; less its column's start, it is the
 The levels stay in a table on the cluster, so a column may have any number of them.
 """
 
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.rows import CATEGORICAL
-from shelfcast.features.state import categorical_features
-from shelfcast.features.statistics import Overall, Statistics, fit_together
+from shelfcast.features.state import SIZE_BY_TYPE, categorical_features
+from shelfcast.features.statistics import Overall, Statistics
 from shelfcast.features.summaries import level_counts, most_frequent
+from shelfcast.features.tally import Tally
 from shelfcast.functions.folds import FULL_FIT, Scopes, at_scope, each_scope, is_fitting_row, slots
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.functions.literals import sql_array
+from shelfcast.operators.lookup import Lookup, attach, table_bytes
 from shelfcast.operators.ranking import sum_before, totals_before
 from shelfcast.operators.reshape import stacked
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, materialize_measuring
 
 POSITIONS = tuple(f"{column}_position" for column in CATEGORICAL)
 
+_UNFITTED = ("x1_prefix", "x3", "x5", "x7", "x10", "x11")
+# The groupings of a tally from which all levels follow.
+LEVEL_GROUPINGS = ("x1_prefix", "x3", "x5", "x7", "x10", SIZE_BY_TYPE, ("x6", "log_x6"))
+
 # A level's key is this mark for its column followed by its text, so that keys sort in the order
 # of the numbering and all columns can share one broadcast of the table.
 _COLUMN_MARKS = {column: str(index) for index, column in enumerate(CATEGORICAL)}
 
 
-def fit_levels(labelled: DataFrame, state: Statistics, scopes: Scopes = FULL_FIT) -> Statistics:
+def fit_levels(tally: Tally, state: Statistics, scopes: Scopes = FULL_FIT) -> Statistics:
     """Learn each column's levels and its most frequent one.
 
     ``state`` holds the size modes and price edges, on which two of the columns depend.
     """
-    counts = Lookup.of(_count_levels(labelled, state, scopes), "column", "level")
-    present = {
-        f"position_{slot}": F.expr(f"int(counts[{slot}] > 0)") for slot in range(len(slots(scopes)))
-    }
-    return fit_together(
-        labelled.sparkSession,
-        partial(_number_levels, counts, present),
-        partial(_summarize_columns, counts.table, present, scopes),
+    counts = tally.gathered(_count_levels(tally, state, scopes))
+    numbered = _number_levels(counts, len(slots(scopes)), tally.is_small)
+    modes = [most_frequent(scopes, among=f"column = '{name}'") for name in CATEGORICAL]
+    sizes = sql_array(
+        sql_array(f"count_if(column = '{name}' AND counts[{slot}] > 0)" for name in CATEGORICAL)
+        for slot in range(len(slots(scopes)))
+    )
+    stored, (size_bytes, modes, sizes) = materialize_measuring(
+        numbered, table_bytes(numbered.select("key", "position")), F.array(*modes), F.expr(sizes)
+    )
+    starts = [list(accumulate(in_scope, initial=0)) for in_scope in sizes]
+    return Statistics(
+        {"levels": Lookup(stored.select("key", "position"), ("key",), size_bytes)},
+        {
+            "level_modes": Overall([list(in_scope) for in_scope in zip(*modes)], "array<string>"),
+            "level_starts": Overall([in_scope[:-1] for in_scope in starts], "array<int>"),
+            "n_levels": Overall([in_scope[-1] for in_scope in starts], "int"),
+        },
     )
 
 
-def _count_levels(labelled: DataFrame, state: Statistics, scopes: Scopes) -> DataFrame:
-    fitted = categorical_features()
-    fixed = [column for column in CATEGORICAL if column not in fitted]
-    by_scope = ", ".join(f"count_if(scope = {scope})" for scope in slots(scopes))
+def _count_levels(tally: Tally, state: Statistics, scopes: Scopes) -> DataFrame:
+    by_scope = sql_array(f"sum(IF(scope = {scope}, n, 0L))" for scope in slots(scopes))
     fitted_counts = (
-        state.join_to(labelled, each_scope(scopes))
+        state.join_to(tally.by("x6", "x9"), each_scope(scopes), identity="x6")
         .where(is_fitting_row())
-        .select("scope", stacked(fitted, "column", "level"))
+        .select("scope", "n", "by_x9", stacked(categorical_features(), "column", "level"))
+        .where("by_x9 = (column = 'x9')")
         .groupBy("column", "level")
-        .agg(F.expr(f"array({by_scope})").alias("counts"))
+        .agg(F.expr(by_scope).alias("counts"))
     )
-    return level_counts(labelled, fixed, scopes).unionByName(fitted_counts)
+    return level_counts(tally, _UNFITTED, scopes).unionByName(fitted_counts)
 
 
-def _number_levels(counts: Lookup, present: dict[str, Column]) -> Statistics:
+def _number_levels(counts: DataFrame, n_slots: int, is_small: bool) -> DataFrame:
     mark = F.array_position(F.lit(list(CATEGORICAL)), F.col("column")) - 1
-    keyed = counts.table.select(F.concat(mark.cast("string"), "level").alias("key"), "counts")
-    if counts.is_small:
+    keyed = counts.withColumn("key", F.concat(mark.cast("string"), "level"))
+    present = {f"position_{slot}": F.expr(f"int(counts[{slot}] > 0)") for slot in range(n_slots)}
+    if is_small:
         earlier = {name: sum_before(flag, ["key"]) for name, flag in present.items()}
         numbered = keyed.withColumns(earlier)
     else:
         numbered = totals_before(keyed, ["key"], present)
     positions = [F.when(flag == 1, F.col(name).cast("int")) for name, flag in present.items()]
-    table = numbered.select("key", F.array(*positions).alias("position"))
-    return Statistics({"levels": Lookup.of(table, "key")})
-
-
-def _summarize_columns(counts: DataFrame, present: dict[str, Column], scopes: Scopes) -> Statistics:
-    sizes = F.array(*map(F.sum, present.values()))
-    summaries = counts.groupBy("column").agg(most_frequent(scopes), sizes).collect()
-    found = {column: (modes, sizes) for column, modes, sizes in summaries}
-    without_levels = ([None] * len(present), [0] * len(present))
-    modes, sizes = zip(*[found.get(column, without_levels) for column in CATEGORICAL])
-    starts = [list(accumulate(in_scope, initial=0)) for in_scope in zip(*sizes)]
-    return Statistics(
-        overall={
-            "level_modes": Overall([list(in_scope) for in_scope in zip(*modes)], "array<string>"),
-            "level_starts": Overall([in_scope[:-1] for in_scope in starts], "array<int>"),
-            "n_levels": Overall([in_scope[-1] for in_scope in starts], "int"),
-        }
-    )
+    return numbered.select(*keyed.columns, F.array(*positions).alias("position"))
 
 
 def _with_level_keys(engineered: DataFrame, levels: Statistics) -> DataFrame:

@@ -19,13 +19,27 @@ from pyspark.sql import functions as F
 from shelfcast.features.design import DENSE, LinearDesign, Scaler, with_tree_features
 from shelfcast.features.ml_vectors import with_linear_vector
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
-from shelfcast.features.rows import as_labelled, derive
+from shelfcast.features.rows import derive
 from shelfcast.functions.folds import FULL
 from shelfcast.functions.shrinkage import AUTO
 from shelfcast.settings import LINEAR_SMOOTHING
+from shelfcast.sources.schemas import RAW_FEATURES
 
 
-class DesignEncoder(Estimator):
+class _HasCrossFit(Params):
+    crossFit = Param(
+        Params._dummy(),
+        "crossFit",
+        "encode a row that has a label without the labels of its inner fold",
+        TypeConverters.toBoolean,
+    )
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(crossFit=True)
+
+
+class DesignEncoder(Estimator, _HasCrossFit):
     """Fits on labelled rows. ``pool_with`` are unlabelled rows for the pooled statistics."""
 
     forTrees = Param(
@@ -44,44 +58,47 @@ class DesignEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> DesignEncoderModel:
         for_trees = self.getOrDefault(self.forTrees)
         smoothing = AUTO if for_trees else self.getOrDefault(self.smoothing)
-        training = TrainingSet.build(dataset, self.pool_with, [smoothing])
+        training = TrainingSet.plan(dataset, self.pool_with, [smoothing])
         linear = None if for_trees else LinearDesign.fit(training.rows, smoothing)
-        return DesignEncoderModel(training.preprocessor, linear, (dataset, training.rows))
+        return DesignEncoderModel(training.preprocessor, linear, self.getOrDefault(self.crossFit))
 
 
-class DesignEncoderModel(Model, MLReadable, MLWritable):
-    """Turns raw rows into ``row_id``, ``y`` and the vector ``features``.
+class DesignEncoderModel(Model, _HasCrossFit, MLReadable, MLWritable):
+    """Appends the vector ``features`` to raw rows.
 
-    The very DataFrame that it was fitted on, which is what a ``Pipeline`` hands to the next
-    stage, gets cross-fitted target encodings. Any other is encoded as test rows are.
+    With ``crossFit``, every row that has a ``y`` gets cross-fitted target encodings, so training
+    rows never see their own labels, whichever DataFrame brings them. Rows without a label, and all
+    rows once ``crossFit`` is off, are encoded from all fitted labels.
     """
 
-    def __init__(
-        self,
-        preprocessor: Preprocessor,
-        linear: LinearDesign | None,
-        fitted_on: tuple[DataFrame, DataFrame] | None = None,
-    ):
+    def __init__(self, preprocessor: Preprocessor, linear: LinearDesign | None, cross_fit: bool):
         super().__init__()
-        self.preprocessor, self.linear, self._fitted_on = preprocessor, linear, fitted_on
+        self.preprocessor, self.linear = preprocessor, linear
+        self._set(crossFit=cross_fit)
 
     def _prepare(self, dataset: DataFrame) -> DataFrame:
+        cross_fit = self.getOrDefault(self.crossFit) and "y" in map(str.lower, dataset.columns)
+        rows = dataset.selectExpr(
+            "struct(*) AS given",
+            "'' AS split",
+            "row_id",
+            *RAW_FEATURES,
+            "double(NULL) AS y",
+            f"IF({'y IS NOT NULL' if cross_fit else 'false'}, 0, NULL) AS fold",
+        )
         smoothing = self.linear.smoothing if self.linear else AUTO
-        if self._fitted_on and dataset is self._fitted_on[0]:
-            return self._fitted_on[1]
-        if "y" not in dataset.columns:
-            return self.preprocessor.prepare_unlabelled(dataset, smoothing)
-        in_no_fold = as_labelled(dataset.withColumn("fold", F.lit(None).cast("int")))
-        return self.preprocessor.prepare(derive(in_no_fold), [smoothing])
+        return self.preprocessor.prepare(derive(rows), [smoothing], keep=["given"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if "features" in dataset.columns:
+            raise ValueError("the rows already have a column named features")
         prepared = self._prepare(dataset)
         if self.linear:
             vectors = with_linear_vector(self.linear.apply(prepared), self.preprocessor, FULL)
         else:
             arrays = with_tree_features(prepared, self.preprocessor)
             vectors = arrays.withColumn("features", array_to_vector(F.col("features")))
-        return vectors.select("row_id", "y", "features")
+        return vectors.select("given.*", "features")
 
     def write(self) -> MLWriter:
         return _Writer(self)
@@ -105,6 +122,7 @@ class _Writer(MLWriter):
 
 class _Reader(MLReader):
     def load(self, path: str) -> DesignEncoderModel:
-        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)["linear"]
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        saved, preprocessor = metadata["linear"], Preprocessor.load(self.sparkSession, path)
         linear = saved and LinearDesign(saved[0], Scaler(DENSE, saved[1]))
-        return DesignEncoderModel(Preprocessor.load(self.sparkSession, path), linear)
+        return DesignEncoderModel(preprocessor, linear, metadata["paramMap"]["crossFit"])

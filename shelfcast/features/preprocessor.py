@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features import state
-from shelfcast.features.levels import POSITIONS, fit_levels, locate_levels
+from shelfcast.features.levels import LEVEL_GROUPINGS, POSITIONS, fit_levels, locate_levels
 from shelfcast.features.rows import (
     CATEGORICAL,
     NUMERIC,
@@ -23,24 +24,31 @@ from shelfcast.features.rows import (
     is_labelled,
     pool,
 )
-from shelfcast.features.statistics import Statistics
+from shelfcast.features.statistics import Statistics, fit_together
 from shelfcast.features.summaries import fit_quartiles, median_of
+from shelfcast.features.tally import Tally
 from shelfcast.features.target_encoding import (
     encoding,
-    fit_evidence,
+    evidence_cells,
+    evidence_table,
     label_totals,
+    overall_evidence,
     with_own_evidence,
 )
 from shelfcast.functions.folds import (
+    FULL,
     FULL_FIT,
     Scopes,
     each_scope,
+    inner_fold_of,
     is_fitting_row,
     is_held_out,
     slot_of,
 )
 from shelfcast.functions.shrinkage import Smoothing
 from shelfcast.operators.layout import compile_separately, use_all_cores
+from shelfcast.operators.lookup import Lookup
+from shelfcast.sources import files
 from shelfcast.workspace import materialize, together
 
 # The numeric features that can be null in some rows only. Any other is null only if no labelled
@@ -63,35 +71,49 @@ def fill_numeric(engineered: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Feature state, medians, target evidence and levels. One fit serves every model."""
+    """Feature state, medians, target evidence and levels. One fit serves every model.
+
+    ``fit_id`` tells which saved copies come from the same fit.
+    """
 
     statistics: Statistics
     levels: Statistics
+    fit_id: str
 
     @classmethod
     def fit(cls, rows: DataFrame, scopes: Scopes = FULL_FIT) -> Preprocessor:
-        spark, labelled = rows.sparkSession, rows.where(is_labelled())
+        spark = rows.sparkSession
 
-        def fit_up_to_levels() -> tuple[Statistics, Statistics]:
-            quartiles, sizes = together(
+        def fit_from_tally() -> tuple[Statistics, Statistics]:
+            tally = Tally.of(rows, [*LEVEL_GROUPINGS, "outlet_years", ("x5_x11", "inner_fold")])
+            bins_and_fills = fit_together(
+                spark,
+                partial(fit_quartiles, tally, MEDIAN_FILLED, scopes),
+                partial(state.fit_size_modes, tally, scopes),
+            )
+            bins_and_fills |= state.price_edges(bins_and_fills)
+            levels, by_type = together(
                 spark,
-                partial(fit_quartiles, labelled, MEDIAN_FILLED, scopes),
-                partial(state.fit_size_modes, rows, scopes),
+                partial(fit_levels, tally, bins_and_fills, scopes),
+                lambda: Lookup.of(evidence_table(tally.by("x5_x11"), "x5_x11", scopes), "x5_x11"),
             )
-            fitted = quartiles | state.price_edges(quartiles) | sizes
-            return fitted, fit_levels(labelled, fitted, scopes)
+            evidence = Statistics({"x5_x11_evidence": by_type})
+            return bins_and_fills | evidence | overall_evidence(tally.totals, scopes), levels
 
-        (bins_and_fills, levels), means_and_counts, evidence = together(
-            spark,
-            fit_up_to_levels,
-            partial(state.fit_numeric_state, rows, scopes),
-            partial(fit_evidence, labelled, scopes),
-        )
-        # The evidence is the widest table; joined last, it rides through no other shuffle.
-        return cls(means_and_counts | bins_and_fills | evidence, levels)
+        def fit_by_item_and_outlet() -> Statistics:
+            labelled = rows.where(is_labelled()).withColumn("inner_fold", inner_fold_of("row_id"))
+            evidence = evidence_table(evidence_cells(labelled, "x1"), "x1", scopes)
+            return state.fit_numeric_state(rows, scopes, by_item=evidence)
+
+        (tallied, levels), keyed = together(spark, fit_from_tally, fit_by_item_and_outlet)
+        return cls(keyed | tallied, levels, uuid4().hex)
 
     def prepare(
-        self, rows: DataFrame, smoothings: Iterable[Smoothing], scope: Column | None = None
+        self,
+        rows: DataFrame,
+        smoothings: Iterable[Smoothing],
+        scope: Column | None = None,
+        keep: Sequence[str] = (),
     ) -> DataFrame:
         """Reduce pooled, derived rows to the numbers from which either design matrix follows."""
         encoded = {
@@ -101,12 +123,16 @@ class Preprocessor:
         }
         joined = with_own_evidence(self.statistics.join_to(rows, scope))
         engineered = fill_numeric(state.engineer(joined)).withColumns(encoded)
-        numbers = (*ROW_KEY, "fold", "scope", "y", *NUMERIC, *encoded)
+        numbers = (*ROW_KEY, "fold", "scope", "y", *NUMERIC, *encoded, *keep)
         needed = compile_separately(engineered.select(*numbers, *CATEGORICAL))
         return compile_separately(locate_levels(needed, self.levels).select(*numbers, *POSITIONS))
 
-    def prepare_unlabelled(self, test: DataFrame, smoothing: Smoothing) -> DataFrame:
-        return self.prepare(derive(as_unlabelled(use_all_cores(test))), [smoothing])
+    def prepare_unlabelled(self, test: DataFrame, *smoothings: Smoothing) -> DataFrame:
+        return self.prepare(derive(as_unlabelled(use_all_cores(test))), smoothings)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.levels.tables["levels"].table.sparkSession
 
     def n_fitting_rows(self, scope: int) -> int:
         return label_totals(self.statistics, scope)[0]
@@ -129,40 +155,54 @@ class Preprocessor:
             partial(self.statistics.save, spark, f"{folder}/state"),
             partial(self.levels.save, spark, f"{folder}/levels"),
         )
+        files.write_text(spark, f"{folder}/fit_id.txt", self.fit_id)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
         return cls(
-            Statistics.load(spark, f"{folder}/state"), Statistics.load(spark, f"{folder}/levels")
+            Statistics.load(spark, f"{folder}/state"),
+            Statistics.load(spark, f"{folder}/levels"),
+            files.read_text(spark, f"{folder}/fit_id.txt"),
         )
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The labelled rows, prepared once per scope and stored, for any number of models."""
+    """The labelled rows, prepared once per scope, for any number of models."""
 
     preprocessor: Preprocessor
     rows: DataFrame
     scopes: Scopes
 
     @classmethod
-    def build(
+    def plan(
         cls,
         train: DataFrame,
         pool_with: DataFrame | None,
         smoothings: Iterable[Smoothing],
         scopes: Scopes = FULL_FIT,
+        optional_folds: bool = False,
     ) -> TrainingSet:
-        """Prepare the labelled rows with each target smoothing that a model will ask for.
+        """Fit the preprocessing but leave the rows unstored, for a model that reads them once.
 
-        ``pool_with`` are unlabelled rows, which enter the pooled statistics only.
+        ``pool_with`` are unlabelled rows, which enter the pooled statistics only. A fold that holds
+        all rows can't be predicted from the others; with ``optional_folds`` it is left out.
         """
         preprocessor = Preprocessor.fit(derive(pool(train, pool_with)), scopes)
-        if not all(preprocessor.n_fitting_rows(scope) for scope in scopes):
+        possible = [scope for scope in scopes if preprocessor.n_fitting_rows(scope)]
+        if len(possible) < len(scopes) and not (optional_folds and FULL in possible):
             raise ValueError("too few labelled rows: a fit would have none to learn from")
         labelled = derive(as_labelled(use_all_cores(train)))
-        prepared = preprocessor.prepare(labelled, smoothings, each_scope(scopes))
-        return cls(preprocessor, materialize(prepared.drop("split")), scopes)
+        prepared = preprocessor.prepare(labelled, smoothings, each_scope(possible))
+        return cls(preprocessor, prepared.drop("split"), possible)
+
+    @classmethod
+    def build(cls, *arguments, **options) -> TrainingSet:
+        """Like ``plan``, and store the rows, for models that read them many times."""
+        return cls.plan(*arguments, **options).stored()
+
+    def stored(self) -> TrainingSet:
+        return replace(self, rows=materialize(self.rows))
 
     def only(self, scopes: Scopes) -> TrainingSet:
         return TrainingSet(self.preprocessor, self.rows.where(F.col("scope").isin(*scopes)), scopes)

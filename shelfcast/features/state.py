@@ -16,22 +16,22 @@ from shelfcast.features.summaries import (
     Mean,
     fit_counts,
     fit_means,
-    fit_modes,
     fit_quartiles,
-    keyed,
     most_frequent,
     row_counts,
 )
+from shelfcast.features.tally import Tally
 from shelfcast.functions.binning import quartile_bin
 from shelfcast.functions.cleaning import ratio_or_one
-from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, slot_of
+from shelfcast.functions.folds import FULL, FULL_FIT, Scopes, slot_of, slots
 from shelfcast.functions.literals import constant
-from shelfcast.operators.lookup import attach
+from shelfcast.operators.lookup import Lookup, attach, table_bytes
 from shelfcast.settings import DEFAULT_OUTLET_SIZE
 from shelfcast.sources.schemas import DOUBLE, INT, TEXT, schema
-from shelfcast.workspace import small_table
+from shelfcast.workspace import materialize_measuring, small_table
 
 COUNTED_KEYS = {"x1_count": ("x1",), "x7_count": ("x7",), "x1_x7_count": ("x1", "x7")}
+SIZE_BY_TYPE = ("x11", "x9")
 
 # The outer price edges are moved outward by this much, so that the extremes fall inside.
 _EDGE_MARGIN = 0.000001
@@ -41,19 +41,23 @@ _LISTING = schema(
 )
 
 
-def fit_item_means(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
+def fit_item_means(
+    rows: DataFrame, scopes: Scopes = FULL_FIT, by_item: DataFrame | None = None
+) -> Statistics:
     """Mean weight and visibility, by item and overall, and the pooled rows of each item."""
     means = [
         Mean("x2_mean", "global_x2_mean", "IF(fold IS NULL, NULL, x2)"),
         Mean("x4_mean", "global_x4_mean", "IF(fold IS NULL, NULL, x4)"),
         Mean("pooled_x4_mean", "global_pooled_x4_mean", "x4"),
     ]
-    return fit_means(rows, "items", "x1", means, scopes)
+    return fit_means(rows, "items", "x1", means, scopes, beside=by_item)
 
 
-def fit_visibility(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
+def fit_visibility(
+    rows: DataFrame, scopes: Scopes = FULL_FIT, by_item: DataFrame | None = None
+) -> Statistics:
     """The item means, then the mean filled visibility and the pooled rows of each outlet."""
-    items = fit_item_means(rows, scopes)
+    items = fit_item_means(rows, scopes, by_item)
 
     # Only the few labelled rows without a visibility have to meet the large item table.
     needed = rows.select("split", "row_id", "fold", "x1", "x7", "x4")
@@ -68,15 +72,24 @@ def fit_visibility(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
     return items | fit_means(completed, "outlets", "x7", [mean], scopes)
 
 
-def fit_size_modes(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
+def fit_size_modes(tally: Tally, scopes: Scopes = FULL_FIT) -> Statistics:
     """The most frequent outlet size, by outlet type and overall."""
-    sized = rows.where(is_labelled() & F.col("x9").isNotNull())
-    sizes = sized.groupBy("x11", F.col("x9").alias("level")).agg(row_counts(scopes).alias("counts"))
-    return fit_together(
-        rows.sparkSession,
-        partial(keyed, sizes, "outlet_types", ["x11"], x9_mode=most_frequent(scopes)),
-        partial(fit_modes, sized, ["x9"], scopes, DEFAULT_OUTLET_SIZE),
+    modes = (
+        tally.by("x9")
+        .where("x9 IS NOT NULL")
+        .selectExpr("*", "explode(array(false, true)) AS overall")
+        .groupBy("overall", F.expr("IF(overall, NULL, x11) AS x11"), F.col("x9").alias("level"))
+        .agg(row_counts(scopes, "n").alias("counts"))
+        .groupBy("overall", "x11")
+        .agg(most_frequent(scopes).alias("x9_mode"))
     )
+    stored, (size_bytes, found) = materialize_measuring(
+        modes, table_bytes(modes), F.expr("max(IF(overall, x9_mode, NULL))")
+    )
+    found = found or [None] * len(slots(scopes))
+    overall = [DEFAULT_OUTLET_SIZE if mode is None else mode for mode in found]
+    by_type = Lookup(stored.dropna(subset="x11").drop("overall"), ("x11",), size_bytes)
+    return Statistics({"outlet_types": by_type}, {"global_x9_mode": Overall(overall, "string")})
 
 
 def price_edges(quartiles: Statistics) -> Statistics:
@@ -86,25 +99,27 @@ def price_edges(quartiles: Statistics) -> Statistics:
     return Statistics(overall={"price_edge": Overall(edges, "array<double>")})
 
 
-def fit_price_edges(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
-    return price_edges(fit_quartiles(rows.where(is_labelled()), ["x6"], scopes))
+def fit_price_edges(tally: Tally, scopes: Scopes = FULL_FIT) -> Statistics:
+    return price_edges(fit_quartiles(tally, ["x6"], scopes))
 
 
-def fit_numeric_state(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
-    """What ``numeric_features`` needs."""
+def fit_numeric_state(
+    rows: DataFrame, scopes: Scopes = FULL_FIT, by_item: DataFrame | None = None
+) -> Statistics:
+    """What ``numeric_features`` needs. ``by_item`` has further statistics for the item table."""
     return fit_together(
         rows.sparkSession,
         partial(fit_counts, rows, COUNTED_KEYS["x1_x7_count"], scopes),
-        partial(fit_visibility, rows, scopes),
+        partial(fit_visibility, rows, scopes, by_item),
     )
 
 
-def fit_categorical_state(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
-    """What ``categorical_features`` needs."""
+def fit_categorical_state(tally: Tally, scopes: Scopes = FULL_FIT) -> Statistics:
+    """What ``categorical_features`` needs, from a tally by price and by ``SIZE_BY_TYPE``."""
     return fit_together(
-        rows.sparkSession,
-        partial(fit_size_modes, rows, scopes),
-        partial(fit_price_edges, rows, scopes),
+        tally.cells.sparkSession,
+        partial(fit_size_modes, tally, scopes),
+        partial(fit_price_edges, tally, scopes),
     )
 
 
@@ -112,7 +127,7 @@ def fit_feature_state(rows: DataFrame, scopes: Scopes = FULL_FIT) -> Statistics:
     return fit_together(
         rows.sparkSession,
         partial(fit_numeric_state, rows, scopes),
-        partial(fit_categorical_state, rows, scopes),
+        lambda: fit_categorical_state(Tally.of(rows, ["x6", SIZE_BY_TYPE]), scopes),
     )
 
 

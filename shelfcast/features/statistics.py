@@ -47,7 +47,9 @@ class Statistics:
         values, data_type = self.overall[name]
         return at_scope(constant(values, f"array<{data_type}>"))
 
-    def join_to(self, rows: DataFrame, scope: Column | None = None) -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, scope: Column | None = None, identity: str = "row_id"
+    ) -> DataFrame:
         """Add ``scope`` and every statistic, as a plain column, as fitted for that scope.
 
         ``scope`` may repeat a row for several scopes. That happens after the joins, so a row is
@@ -55,7 +57,7 @@ class Statistics:
         """
         keyed = {name: at_scope(name) for table in self.tables.values() for name in table.values}
         return (
-            compile_separately(attach(rows, self.tables.values()))
+            compile_separately(attach(rows, self.tables.values(), identity))
             .withColumn("scope", F.lit(FULL) if scope is None else scope)
             .withColumns(keyed | {name: self.overall_column(name) for name in self.overall})
         )

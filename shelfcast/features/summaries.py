@@ -7,29 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.statistics import Overall, Statistics
+from shelfcast.features.tally import Tally
 from shelfcast.functions.folds import FULL_FIT, Scopes, inside, slots
 from shelfcast.functions.literals import sql_array
 from shelfcast.operators.lookup import Lookup, table_bytes
 from shelfcast.operators.quantiles import QUARTILES, exact_quantiles
 from shelfcast.operators.reshape import stacked
-from shelfcast.workspace import materialize, materialize_measuring
+from shelfcast.workspace import materialize_measuring
 
 
-def row_counts(scopes: Scopes) -> Column:
-    return F.expr(sql_array(f"count_if({inside(scope)})" for scope in slots(scopes)))
-
-
-def keyed(rows: DataFrame, table: str, keys: Sequence[str], **aggregates: Column) -> Statistics:
-    """Aggregate by key into a stored table. Rows with a null in the key form no group."""
-    grouped = rows.dropna(subset=list(keys)).groupBy(*keys)
-    values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return Statistics({table: Lookup.of(grouped.agg(*values), *keys)})
+def row_counts(scopes: Scopes, weight: str = "1L") -> Column:
+    """The rows in each scope, where each stands for ``weight`` of them."""
+    return F.expr(sql_array(f"sum(IF({inside(scope)}, {weight}, 0L))" for scope in slots(scopes)))
 
 
 def fit_counts(rows: DataFrame, keys: Sequence[str], scopes: Scopes = FULL_FIT) -> Statistics:
-    """Rows per key, as the statistic ``<keys>_count``."""
+    """Rows per key, as the statistic ``<keys>_count``. Rows with a null in the key don't count."""
     name = "_".join([*keys, "count"])
-    return keyed(rows, name, keys, **{name: row_counts(scopes)})
+    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(row_counts(scopes).alias(name))
+    return Statistics({name: Lookup.of(counts, *keys)})
 
 
 class Mean(NamedTuple):
@@ -41,9 +37,17 @@ class Mean(NamedTuple):
 
 
 def fit_means(
-    rows: DataFrame, table: str, key: str, means: Sequence[Mean], scopes: Scopes = FULL_FIT
+    rows: DataFrame,
+    table: str,
+    key: str,
+    means: Sequence[Mean],
+    scopes: Scopes = FULL_FIT,
+    beside: DataFrame | None = None,
 ) -> Statistics:
-    """Means by key and over all rows, null keys included, and the rows per key: all in one scan."""
+    """Means by key and over all rows, null keys included, and the rows per key: all in one scan.
+
+    ``beside`` has other statistics by the same key. Stored in one table, they share its joins.
+    """
     by_key, weights, overall = [row_counts(scopes).alias(f"{key}_count")], [], []
     for name, _, value in means:
         values = [
@@ -59,63 +63,64 @@ def fit_means(
             )
         )
     grouped = rows.groupBy(key).agg(*by_key, *weights)
-    joined = grouped.columns[: 1 + len(by_key)]
+    joined, needed = grouped.columns[: 1 + len(by_key)], [key]
+    if beside is not None:
+        # Null keys don't match here, so only the other statistics keep a row for the null key.
+        grouped = grouped.join(beside.hint("merge"), key, "full")
+        joined, needed = joined + beside.drop(key).columns, beside.columns
     stored, (size_bytes, *found) = materialize_measuring(
         grouped, table_bytes(grouped.select(joined)), *map(F.expr, overall)
     )
     return Statistics(
-        {table: Lookup(stored.dropna(subset=key).select(joined), (key,), size_bytes)},
+        {table: Lookup(stored.dropna("all", subset=needed).select(joined), (key,), size_bytes)},
         {mean.overall: Overall(found[at], "double") for at, mean in enumerate(means)},
     )
 
 
-def level_counts(rows: DataFrame, columns: Sequence[str], scopes: Scopes) -> DataFrame:
+def level_counts(tally: Tally, columns: Sequence[str], scopes: Scopes) -> DataFrame:
     """One row per ``column`` and non-null ``level``, with its ``counts`` by scope."""
     return (
-        rows.select("fold", stacked({name: F.col(name) for name in columns}, "column", "level"))
+        tally.by(*columns)
+        .select("fold", "n", stacked({name: F.col(name) for name in columns}, "column", "level"))
         .where("level IS NOT NULL")
         .groupBy("column", "level")
-        .agg(row_counts(scopes).alias("counts"))
+        .agg(row_counts(scopes, "n").alias("counts"))
     )
 
 
-def most_frequent(scopes: Scopes) -> Column:
+def most_frequent(scopes: Scopes, among: str = "true") -> Column:
     """Aggregate rows of ``level`` and ``counts`` into the mode by scope; ties to the smallest."""
     modes = [
-        f"(min(struct(-counts[{slot}], level)) FILTER (WHERE counts[{slot}] > 0)).level"
+        f"min(IF({among} AND counts[{slot}] > 0, struct(-counts[{slot}], level), NULL)).level"
         for slot in range(len(slots(scopes)))
     ]
     return F.expr(sql_array(modes))
 
 
-def fit_modes(
-    labelled: DataFrame,
-    columns: Sequence[str],
-    scopes: Scopes = FULL_FIT,
-    default: str | None = None,
-) -> Statistics:
+def fit_modes(tally: Tally, columns: Sequence[str], scopes: Scopes = FULL_FIT) -> Statistics:
     """The most frequent value of each column, as ``global_<column>_mode``."""
-    counts = level_counts(labelled, columns, scopes)
+    counts = level_counts(tally, columns, scopes)
     found = dict(counts.groupBy("column").agg(most_frequent(scopes)).collect())
-    overall = {}
-    for column in columns:
-        modes = found.get(column, [None] * len(slots(scopes)))
-        filled = [default if mode is None else mode for mode in modes]
-        overall[f"global_{column}_mode"] = Overall(filled, "string")
-    return Statistics(overall=overall)
-
+    no_modes = [None] * len(slots(scopes))
+    return Statistics(
+        overall={
+            f"global_{name}_mode": Overall(found.get(name, no_modes), "string") for name in columns
+        }
+    )
 
-def fit_quartiles(
-    labelled: DataFrame, columns: Sequence[str], scopes: Scopes = FULL_FIT
-) -> Statistics:
-    """Minimum, exact quartiles and maximum of each column, as the array ``<column>_quartiles``.
 
-    Equal values are counted first, so the rows are read once however many passes follow.
-    """
-    counted = materialize(level_counts(labelled, columns, scopes))
-    values = counted.selectExpr("column", "level AS value", "posexplode(counts) AS (slot, rows)")
+def fit_quartiles(tally: Tally, columns: Sequence[str], scopes: Scopes = FULL_FIT) -> Statistics:
+    """Minimum, exact quartiles and maximum of each column, as the array ``<column>_quartiles``."""
+    values = level_counts(tally, columns, scopes).selectExpr(
+        "column", "level AS value", "posexplode(counts) AS (slot, rows)"
+    )
     quartiles = exact_quantiles(
-        values.where("rows > 0"), ["column", "slot"], [0, *QUARTILES, 1], "rows", identity="value"
+        values.where("rows > 0"),
+        ["column", "slot"],
+        [0, *QUARTILES, 1],
+        weight="rows",
+        identity="value",
+        is_small=tally.is_small,
     )
     found = {(row.column, row.slot): row.quantiles for row in quartiles.collect()}
     every_slot = range(len(slots(scopes)))

@@ -9,8 +9,9 @@ not the encoding, so one fit serves every kind of smoothing.
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from math import fsum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.features.rows import TARGET_KEYS
@@ -49,41 +50,47 @@ def fit_evidence(
     inner = inner_fold_of("row_id") if crossfit else F.lit(0)
     fold = F.col("fold") if len(slots(scopes)) > 1 else F.lit(0)
     rows = labelled.select(*keys, "y", fold.alias("fold"), inner.alias("inner_fold"))
-    left_out = [_NO_INNER_FOLD, *range(N_FOLDS if crossfit else 0)]
-    return fit_together(
-        labelled.sparkSession,
-        *[partial(_fit_levels, rows, key, scopes, left_out) for key in keys],
-        partial(_fit_overall, rows, scopes, left_out),
-    )
+
+    def by_level(key: str) -> Statistics:
+        table = evidence_table(evidence_cells(rows, key), key, scopes, crossfit)
+        return Statistics({f"{key}_evidence": Lookup.of(table, key)})
+
+    def overall() -> Statistics:
+        cells = rows.groupBy("fold", "inner_fold").agg(*evidence_sums()).collect()
+        return overall_evidence(cells, scopes, crossfit)
+
+    return fit_together(labelled.sparkSession, *[partial(by_level, key) for key in keys], overall)
 
 
-def _fit_levels(rows: DataFrame, key: str, scopes: Scopes, left_out: list[int]) -> Statistics:
+def evidence_cells(rows: DataFrame, key: str) -> DataFrame:
+    """Label sums by level, ``fold`` and ``inner_fold``, with each level's cells together."""
+    return rows.groupBy(key, "fold", "inner_fold").agg(*evidence_sums()).repartition(key)
+
+
+def evidence_table(cells: DataFrame, key: str, scopes: Scopes, crossfit: bool = True) -> DataFrame:
+    """Add cells up to the statistic ``<key>_sums`` of each level."""
     sums = [
         f"sum(IF(inner_fold != {inner_fold}, {amount}, 0D))"
-        for inner_fold in left_out
+        for inner_fold in _left_out(crossfit)
         for amount in Evidence._fields
     ]
     by_scope = [f"any_value(IF(scope = {scope}, sums, NULL), true)" for scope in slots(scopes)]
-    table = (
-        rows.groupBy(key, "fold", "inner_fold")
-        .agg(*evidence_sums())
-        .repartition(key)
-        .withColumn("scope", each_scope(scopes))
+    return (
+        cells.withColumn("scope", each_scope(scopes))
         .where("fold != scope")
         .groupBy(key, "scope")
         .agg(F.expr(sql_array(sums)).alias("sums"))
         .groupBy(key)
         .agg(F.expr(sql_array(by_scope)).alias(f"{key}_sums"))
     )
-    return Statistics({f"{key}_evidence": Lookup.of(table, key)})
 
 
-def _fit_overall(rows: DataFrame, scopes: Scopes, left_out: list[int]) -> Statistics:
-    cells = sorted(rows.groupBy("fold", "inner_fold").agg(*evidence_sums()).collect())
+def overall_evidence(cells: Sequence[Row], scopes: Scopes, crossfit: bool = True) -> Statistics:
+    """The same statistic for all labels, from their cells by fold and inner fold."""
     sums = [
         [
-            sum(cell[amount] for cell in cells if cell.fold != scope and cell.inner_fold != inner)
-            for inner in left_out
+            fsum(c[amount] for c in cells if c["fold"] != scope and c["inner_fold"] != inner_fold)
+            for inner_fold in _left_out(crossfit)
             for amount in Evidence._fields
         ]
         for scope in slots(scopes)
@@ -91,6 +98,10 @@ def _fit_overall(rows: DataFrame, scopes: Scopes, left_out: list[int]) -> Statis
     return Statistics(overall={f"{OVERALL}_sums": Overall(sums, "array<double>")})
 
 
+def _left_out(crossfit: bool) -> list[int]:
+    return [_NO_INNER_FOLD, *range(N_FOLDS if crossfit else 0)]
+
+
 def label_totals(evidence: Statistics, scope: int) -> tuple[int, float]:
     """The number and the sum of the labels that a scope learns from."""
     n, total, *_ = evidence.overall[f"{OVERALL}_sums"].values[slot_of(scope)]

@@ -12,19 +12,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import constant
-from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.models.gram import ConvergenceError
+from shelfcast.operators.lookup import Lookup, attach, with_values_at
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources import files
-from shelfcast.workspace import collect_bounded, materialize, together, write_table
+from shelfcast.workspace import cached, collect_bounded, materialize, together, write_table
 
 # The unknowns of the small system are the intercept, the slope and then the outlets.
 _FIRST_OUTLET = 2
 _MOST_OUTLETS = 2_000_000
 _TOLERANCE = 1e-10
+_MOST_STEPS = 5000
 
 
 @dataclass(frozen=True)
@@ -87,29 +88,36 @@ def fit_effects(labelled: DataFrame, penalty: float) -> Effects:
         f"collect_list((int(outlet + {_FIRST_OUTLET}) AS at, n AS amount)))"
     )
     numbers = Lookup(outlets.table.select("x7", "outlet"), outlets.keys, outlets.size_bytes)
-    items = materialize(
+    items = (
         attach(cells, [numbers], identity="x1")
         .groupBy("x1")
         .agg(terms.alias("terms"), F.sum("y").alias("y"), (F.sum("n") + penalty).alias("stiffness"))
     )
 
-    by_outlet = np.array(sorted(outlet_sums))
-    solution = _solve(items, by_outlet, z_squares or 1.0, z_times_y, penalty)
-    item_effect = (F.col("y") - _load(solution)) / F.col("stiffness")
-    outlet_effect = constant(solution[_FIRST_OUTLET:].tolist(), "array<double>")[F.col("outlet")]
-    item_effects, outlet_effects = together(
-        labelled.sparkSession,
-        lambda: Lookup.of(items.select("x1", item_effect.alias("item_effect")), "x1"),
-        lambda: Lookup.of(outlets.table.select("x7", outlet_effect.alias("outlet_effect")), "x7"),
-    )
+    # Cached, the items stay partitioned by their id, and adding up their terms needs no shuffle.
+    with cached(items):
+        by_outlet = np.array(sorted(outlet_sums))
+        solution = _solve(items, by_outlet, z_squares or 1.0, z_times_y, penalty)
+        by_item = _with_load(items, solution).selectExpr("x1", "(y - load) / stiffness item_effect")
+        place = {"outlet_effect": f"outlet + {_FIRST_OUTLET}"}
+        by_outlet = with_values_at(outlets.table, solution, place, identity="x7")
+        item_effects, outlet_effects = together(
+            labelled.sparkSession,
+            lambda: Lookup.of(by_item, "x1"),
+            lambda: Lookup.of(by_outlet.select("x7", "outlet_effect"), "x7"),
+        )
     level, slope = solution[:_FIRST_OUTLET].tolist()
     return Effects(mean_y + level - slope * mean_z, slope, mean_z, item_effects, outlet_effects)
 
 
-def _load(unknowns: np.ndarray) -> Column:
-    """What the unknowns add up to over an item's rows."""
-    values = constant(unknowns.tolist(), "array<double>")
-    return F.aggregate("terms", F.lit(0.0), lambda load, term: load + term.amount * values[term.at])
+def _with_load(items: DataFrame, unknowns: np.ndarray) -> DataFrame:
+    """Add ``load``: what the unknowns add up to over an item's rows."""
+    terms = items.select("x1", "y", "stiffness", F.inline("terms"))
+    return (
+        with_values_at(terms, unknowns, {"value": "at"}, identity="x1")
+        .groupBy("x1", "y", "stiffness")
+        .agg(F.expr("sum(amount * value) AS load"), F.expr("collect_list((at, amount)) AS terms"))
+    )
 
 
 def _solve(
@@ -120,16 +128,16 @@ def _solve(
     size = _FIRST_OUTLET + len(n)
     corner, border, diagonal = np.diag([n.sum(), z_squares]), np.array([n, z]), n + penalty
 
-    def absorbed(by_item: Column) -> np.ndarray:
+    def absorbed(by_item: DataFrame, amount: str) -> np.ndarray:
         """How much of each unknown's equation the item effects take over."""
-        shares = items.select((by_item / F.col("stiffness")).alias("effect"), F.inline("terms"))
+        shares = by_item.selectExpr(f"{amount} / stiffness AS effect", "inline(terms)")
         summed = shares.groupBy("at").agg(F.expr("sum(amount * effect)")).toArrow()
         return np.bincount(*(column.to_numpy() for column in summed.columns), size)
 
     def multiply(unknowns: np.ndarray) -> np.ndarray:
         head, tail = np.split(unknowns, [_FIRST_OUTLET])
         without_items = np.append(corner @ head + border @ tail, head @ border + diagonal * tail)
-        return without_items - absorbed(_load(unknowns))
+        return without_items - absorbed(_with_load(items, unknowns), "load")
 
     def solve_without_items(right: np.ndarray) -> np.ndarray:
         head, tail = np.split(right, [_FIRST_OUTLET])
@@ -137,7 +145,7 @@ def _solve(
         head = np.linalg.solve(corner - scaled @ border.T, head - scaled @ tail)
         return np.append(head, (tail - head @ border) / diagonal)
 
-    right = np.append([y.sum(), z_times_y], y) - absorbed(F.col("y"))
+    right = np.append([y.sum(), z_times_y], y) - absorbed(items, "y")
     return _conjugate_gradients(multiply, solve_without_items, right)
 
 
@@ -149,11 +157,13 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(right), right
     direction = correction = precondition(residual)
     size = residual @ correction
-    while np.abs(correction).max() > _TOLERANCE * max(1.0, np.abs(solution).max()):
+    for _ in range(_MOST_STEPS):
+        if np.abs(correction).max() <= _TOLERANCE * max(1.0, np.abs(solution).max()):
+            return solution
         pushed = multiply(direction)
         step = size / (direction @ pushed)
         solution, residual = solution + step * direction, residual - step * pushed
         correction = precondition(residual)
         size, previous = residual @ correction, size
         direction = correction + size / previous * direction
-    return solution
+    raise ConvergenceError(f"the effects were still moving after {_MOST_STEPS:,} steps")

@@ -12,16 +12,51 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.features.design import DENSE
+from shelfcast.features.design import DENSE, ENCODED, with_encodings
 from shelfcast.features.levels import POSITIONS
+from shelfcast.features.preprocessor import Preprocessor, encoded_columns
+from shelfcast.features.rows import NUMERIC
 from shelfcast.functions.literals import sql_array
+from shelfcast.functions.shrinkage import Smoothing
 from shelfcast.models.arrays import as_matrix
 from shelfcast.session import ship_package
+from shelfcast.settings import SORTABLE_ROWS
+from shelfcast.workspace import materialize_measuring
 
 _SOLVER_STEPS = 100_000
 _SOLVER_TOLERANCE = 1e-10
 _COLUMN_PAIRS = np.triu_indices(len(POSITIONS))
+# A variance this far below a column's mean square is rounding noise: the column is constant.
+_NOISE = 1e-12
+
+# A task hands on its sums, as a cell and a total, and its held-out rows as they came.
+_TASK_OUTPUT = pa.schema(
+    {
+        "scope": pa.int32(),
+        "cell": pa.int32(),
+        "total": pa.float64(),
+        "row_id": pa.int64(),
+        "values": pa.list_(pa.float64()),
+    }
+)
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its steps before it settled."""
+
+
+class Layout(NamedTuple):
+    """A scope's indicators, and what to take off each dense feature so that sums stay exact."""
+
+    n_levels: int
+    origin: np.ndarray
+
+    @classmethod
+    def of(cls, preprocessor: Preprocessor, scope: int) -> "Layout":
+        origin = [0.0] * len(NUMERIC) + [preprocessor.mean_label(scope)] * len(ENCODED)
+        return cls(preprocessor.n_levels(scope), np.array(origin))
 
 
 class Reweighting(NamedTuple):
@@ -38,25 +73,81 @@ class Moments(NamedTuple):
     absolute_residual: float
 
 
+class Scaling(NamedTuple):
+    """The standardisation of the dense features. It is linear, so it can follow the summing."""
+
+    means: np.ndarray
+    spreads: np.ndarray
+    varies: np.ndarray
+
+    @classmethod
+    def of(cls, gram: np.ndarray) -> "Scaling":
+        means, squares = gram[-2, : len(DENSE)], np.diag(gram)[: len(DENSE)]
+        variances = squares - means**2
+        varies = variances > _NOISE * np.maximum(squares, _NOISE)
+        return cls(means, np.sqrt(np.where(varies, variances, 1)), varies)
+
+    def standardised(self, gram: np.ndarray) -> np.ndarray:
+        factors, gram = (self.varies / self.spreads)[:, None], gram.copy()
+        for side in (gram, gram.T):
+            side[: len(DENSE)] = (side[: len(DENSE)] - np.outer(self.means, side[-2])) * factors
+        return gram
+
+    def unscaled(self, coefficients: np.ndarray) -> np.ndarray:
+        """The coefficients that give the same predictions from the features as they are summed."""
+        dense = coefficients[: len(DENSE)] / self.spreads
+        return np.r_[dense, coefficients[len(DENSE) : -1], coefficients[-1] - dense @ self.means]
+
+
+def packed_rows(prepared: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Prepared rows in the form in which they are summed."""
+    ship_package(prepared.sparkSession)
+    values = [*DENSE, "1", "y", *[f"coalesce({name}, -1)" for name in POSITIONS]]
+    return with_encodings(prepared, smoothing).selectExpr(
+        "scope", "fold = scope AS held_out", "row_id", f"{sql_array(values)} AS values"
+    )
+
+
 def gram_matrices(
-    design: DataFrame, n_levels: dict[int, int], reweighting: dict[int, Reweighting] | None = None
+    packed: DataFrame, layouts: dict[int, Layout], reweighting: dict[int, Reweighting] | None = None
 ) -> dict[int, Moments]:
-    """One scan for all the scopes in ``n_levels``. Each task hands on only its non-zero sums."""
-    ship_package(design.sparkSession)
-    values = [*DENSE, "1", "y", *[f"coalesce({name}, -1)" for name in POSITIONS]]
-    task = partial(_task_sums, n_levels=n_levels, reweighting=reweighting or {})
-    sums = (
-        design.where(F.col("scope").isin(*n_levels))
-        .selectExpr("scope", f"{sql_array(values)} AS values")
-        .mapInArrow(task, "scope int, cell int, total double")
-        .groupBy("scope", "cell")
-        .agg(F.sum("total"))
-        .toArrow()
+    """One scan for all the scopes in ``layouts``. Each task hands on only its non-zero sums."""
+    fitting = packed.where(F.col("scope").isin(*layouts) & ~F.col("held_out"))
+    return _add_up(_summed_by_task(fitting, layouts, reweighting or {}), layouts)
+
+
+def gram_matrices_and_held_out(
+    packed: DataFrame, layouts: dict[int, Layout], smoothing: Smoothing
+) -> tuple[dict[int, Moments], DataFrame]:
+    """Sum the fitting rows and, in the same scan, store only the held-out ones as prepared rows."""
+    output = _summed_by_task(packed, layouts, {})
+    stored, (n_sums,) = materialize_measuring(output, F.count("cell"))
+    sums = stored.where("cell IS NOT NULL")
+    sums = sums.coalesce(1) if n_sums <= SORTABLE_ROWS.of(packed.sparkSession) else sums
+    numbers = [*NUMERIC, *encoded_columns(smoothing), "one", "y"]
+    held_out = stored.where("cell IS NULL").selectExpr(
+        "row_id",
+        "scope AS fold",
+        "scope",
+        *[f"values[{at}] AS {name}" for at, name in enumerate(numbers)],
+        *[f"nullif(int(values[{at}]), -1) AS {c}" for at, c in enumerate(POSITIONS, len(numbers))],
     )
-    scopes, cells, totals = (column.to_numpy() for column in sums.columns)
+    return _add_up(sums, layouts), held_out.drop("one")
+
+
+def _summed_by_task(
+    packed: DataFrame, layouts: dict[int, Layout], reweighting: dict[int, Reweighting]
+) -> DataFrame:
+    task = partial(_task_sums, layouts=layouts, reweighting=reweighting)
+    return packed.mapInArrow(task, from_arrow_schema(_TASK_OUTPUT))
+
+
+def _add_up(sums: DataFrame, layouts: dict[int, Layout]) -> dict[int, Moments]:
+    summed = sums.groupBy("scope", "cell").agg(F.sum("total")).toArrow()
+    scopes, cells, totals = (column.to_numpy() for column in summed.columns)
     moments = {}
-    for scope, levels in n_levels.items():
-        side = len(DENSE) + levels + 2
+    for scope, layout in layouts.items():
+        side = len(DENSE) + layout.n_levels + 2
         flat = np.bincount(cells[scopes == scope], totals[scopes == scope], side * side + 2)
         flat /= flat[-1]
         upper = flat[:-2].reshape(side, side)
@@ -65,19 +156,31 @@ def gram_matrices(
 
 
 def _task_sums(
-    batches: Iterator[pa.RecordBatch], n_levels: dict[int, int], reweighting: dict[int, Reweighting]
+    batches: Iterator[pa.RecordBatch],
+    layouts: dict[int, Layout],
+    reweighting: dict[int, Reweighting],
 ) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
         scopes, values = batch["scope"].to_numpy(), as_matrix(batch["values"])
-        for scope in np.unique(scopes).tolist():
-            dense, hot = np.split(values[scopes == scope].T.copy(), [-len(POSITIONS)])
-            part = _batch_sums(dense, hot.astype(np.intp), n_levels[scope], reweighting.get(scope))
+        held_out = np.asarray(batch["held_out"])
+        for scope in np.unique(scopes[~held_out]).tolist():
+            n_levels, origin = layouts[scope]
+            dense, hot = np.split(values[(scopes == scope) & ~held_out].T.copy(), [-len(POSITIONS)])
+            dense[: len(DENSE)] -= origin[:, None]
+            part = _batch_sums(dense, hot.astype(np.intp), n_levels, reweighting.get(scope))
             sums[scope] = sums.get(scope, 0) + part
+        if held_out.any():
+            kept = batch.filter(held_out)
+            yield _output(scope=kept["scope"], row_id=kept["row_id"], values=kept["values"])
     for scope, flat in sums.items():
         cells = np.flatnonzero(flat).astype(np.int32)
-        columns = {"scope": np.full_like(cells, scope), "cell": cells, "total": flat[cells]}
-        yield pa.record_batch(columns)
+        yield _output(scope=np.full_like(cells, scope), cell=cells, total=flat[cells])
+
+
+def _output(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(len(given["scope"]), field.type) for field in _TASK_OUTPUT}
+    return pa.record_batch(absent | given).cast(_TASK_OUTPUT)
 
 
 def _batch_sums(
@@ -127,10 +230,10 @@ def solve_lasso(gram: np.ndarray, penalty: float, start: np.ndarray | None = Non
         moved = ahead + step * (pull - curvature @ ahead)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
         if np.abs(moved - ahead).max() <= _SOLVER_TOLERANCE * np.abs(moved).max():
-            break
+            return np.append(moved, means[-1] - means[:-2] @ moved) + 0.0
         run = 0 if (ahead - moved) @ (moved - weights) > 0 else run + 1
         weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-    return np.append(moved, means[-1] - means[:-2] @ moved) + 0.0
+    raise ConvergenceError(f"the lasso was still moving after {_SOLVER_STEPS:,} steps")
 
 
 def half_squared_error(gram: np.ndarray, coefficients: np.ndarray) -> float:

@@ -1,18 +1,20 @@
 """The lasso and the penalised median regression.
 
-Both come down to weighted least squares with an L1 penalty. For a design of ordinary width one
-scan sums the Gram matrices of all scopes, and any number of penalties is solved from those. A
-wider design is left to MLlib's iterative solver, scope by scope.
+Both come down to weighted least squares with an L1 penalty. The solver "gram" sums the Gram
+matrices of all scopes in one scan and solves any number of penalties from those. The solver
+"iterative" is MLlib's, scope by scope; it is slower, but needs no square matrix. The choice is the
+caller's and never depends on the data, because the two may settle on different optima.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +23,24 @@ from shelfcast.features.design import DENSE, LinearDesign, Scaler, linear_featur
 from shelfcast.features.levels import POSITIONS
 from shelfcast.features.ml_vectors import with_linear_vector
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
-from shelfcast.features.rows import NUMERIC
+from shelfcast.features.rows import CATEGORICAL, NUMERIC
 from shelfcast.functions.folds import FULL, at_scope, slot_of, slots
 from shelfcast.functions.literals import constant
 from shelfcast.functions.metrics import mae, residual
 from shelfcast.functions.shrinkage import Smoothing
+from shelfcast.models import gram
 from shelfcast.models.base import Model
-from shelfcast.models.gram import Reweighting, gram_matrices, half_squared_error, solve_lasso
+from shelfcast.models.gram import ConvergenceError, Reweighting
 from shelfcast.operators.layout import compile_separately
-from shelfcast.settings import GRAM_WIDTH, LINEAR_SMOOTHING
+from shelfcast.operators.lookup import with_values_at
+from shelfcast.settings import LINEAR_SMOOTHING
+from shelfcast.workspace import cached
 
-_log = logging.getLogger(__name__)
+Solver = Literal["gram", "iterative"]
 
-# Every task gets a copy of the weights.
-_MOST_WEIGHTS = 2_000_000
+# Every task holds a matrix of this side for each scope, or else a copy of this many weights.
+_MOST_WEIGHTS = {"gram": 2048, "iterative": 2_000_000}
+_ITERATIVE_STEPS = 2000
 # Share of the last step by which the next reweighting looks ahead; it halves the number of scans.
 _MOMENTUM = 0.5
 # Residuals below a share of the objective weigh alike. The share halves with each scan. Its last
@@ -56,17 +62,21 @@ def _penalised(loss: float, coefficients: np.ndarray, penalty: float) -> Fit:
 
 
 def _with_prediction(design: DataFrame, coefficients: dict[int, np.ndarray]) -> DataFrame:
-    by_slot = [
-        coefficients[scope].tolist() if scope in coefficients else None
-        for scope in slots(list(coefficients))
-    ]
+    width = max(map(len, coefficients.values())) - len(DENSE)
+    dense = np.zeros((len(slots(list(coefficients))), len(DENSE) + 1))
+    indicators = np.zeros((len(dense), width))
+    for scope, weights in coefficients.items():
+        dense[slot_of(scope)] = np.append(weights[: len(DENSE)], weights[-1])
+        indicators[slot_of(scope), : len(weights) - len(DENSE) - 1] = weights[len(DENSE) : -1]
+
+    places = {f"{name}_weight": f"(scope - ({FULL})) * {width} + {name}" for name in POSITIONS}
     terms = [f"{name} * w[{at}]" for at, name in enumerate(DENSE)]
-    terms += [f"coalesce(w[{name} + {len(DENSE)}], 0)" for name in POSITIONS]
+    terms += [f"coalesce({name}, 0)" for name in places]
     return (
-        compile_separately(design)
-        .withColumn("w", at_scope(constant(by_slot, "array<array<double>>")))
+        with_values_at(compile_separately(design), indicators.ravel(), places)
+        .withColumn("w", at_scope(constant(dense.tolist(), "array<array<double>>")))
         .withColumn("prediction", F.expr(" + ".join([*terms, "element_at(w, -1)"])))
-        .drop("w")
+        .drop("w", *places)
     )
 
 
@@ -90,10 +100,10 @@ class LinearModel(Model):
         """``feature``, ``weight`` and the attained ``objective`` of the fit on all rows."""
         coefficients, objective = self.fits[FULL]
         numeric, encoded, indicators = np.split(coefficients[:-1], [len(NUMERIC), len(DENSE)])
-        by_position = constant([*numeric, *indicators, *encoded], "array<double>")
-        named = linear_feature_names(spark, self.preprocessor).select(
-            "feature", by_position[F.col("position")].alias("weight")
-        )
+        weights = np.concatenate([numeric, indicators, encoded])
+        listed = spark.createDataFrame(pa.table({"position": range(len(weights)), "weight": weights}))
+        names = linear_feature_names(spark, self.preprocessor)
+        named = names.join(listed, "position").select("feature", "weight")
         intercept = spark.range(1).select(F.lit("intercept"), F.lit(float(coefficients[-1])))
         return named.union(intercept).withColumn("objective", F.lit(objective))
 
@@ -114,41 +124,70 @@ class LinearModel(Model):
         return cls(preprocessor, LinearDesign(parameters["smoothing"], scaler), {FULL: fit})
 
 
-class _GramSolver:
-    """Solves all scopes from the Gram matrices of a single scan."""
+class GramSolver:
+    """Solves all scopes from Gram matrices, which also give the scale of the features.
 
-    def __init__(self, training: TrainingSet, design: LinearDesign):
-        self.rows = design.apply(training.fitting_rows)
-        self.n_levels = {scope: training.preprocessor.n_levels(scope) for scope in training.scopes}
-
-    def lassos(self, penalties: Sequence[float]) -> list[dict[int, Fit]]:
-        """For each penalty, the lasso of every scope."""
-
-        def solve(gram: np.ndarray, penalty: float) -> Fit:
-            coefficients = solve_lasso(gram, penalty)
-            return _penalised(half_squared_error(gram, coefficients), coefficients, penalty)
+    With ``keep_held_out`` its one scan also stores the ``held_out_rows``, so that a lasso is fitted
+    and validated without the training set ever being stored.
+    """
 
-        moments = gram_matrices(self.rows, self.n_levels)
-        return [
-            {scope: solve(gram, penalty) for scope, (gram, _) in moments.items()}
-            for penalty in penalties
-        ]
+    def __init__(self, training: TrainingSet, smoothing: Smoothing, keep_held_out: bool = False):
+        _require_width(training, "gram")
+        self.preprocessor = training.preprocessor
+        self._rows = gram.packed_rows(training.rows, smoothing)
+        self._layouts = {s: gram.Layout.of(training.preprocessor, s) for s in training.scopes}
+        if keep_held_out:
+            sums, kept = gram.gram_matrices_and_held_out(self._rows, self._layouts, smoothing)
+        else:
+            sums, kept = gram.gram_matrices(self._rows, self._layouts), training.held_out_rows
+        self.held_out_rows = kept
+
+        self._scalings = {scope: gram.Scaling.of(own.gram) for scope, own in sums.items()}
+        self._grams = {s: self._scalings[s].standardised(own.gram) for s, own in sums.items()}
+        moments = [None] * len(slots(training.scopes))
+        for scope, (means, spreads, _) in self._scalings.items():
+            centres = means + self._layouts[scope].origin
+            moments[slot_of(scope)] = np.column_stack([centres, spreads]).tolist()
+        self.design = LinearDesign(smoothing, Scaler(DENSE, moments))
+
+    def lasso(self, penalty: float, without: Collection[str] = ()) -> LinearModel:
+        """The lasso of every scope. The features named in ``without`` keep the weight 0."""
+        fits = {}
+        for scope, matrix in self._grams.items():
+            features = [*DENSE, *np.repeat(CATEGORICAL, self.preprocessor.level_sizes(scope))]
+            used = np.array([feature not in without for feature in features] + [True, True])
+            coefficients = gram.solve_lasso(matrix * np.outer(used, used), penalty)
+            loss = gram.half_squared_error(matrix, coefficients)
+            fits[scope] = _penalised(loss, coefficients, penalty)
+        return LinearModel(self.preprocessor, self.design, fits)
+
+    @contextmanager
+    def rows_cached(self) -> Iterator[None]:
+        with cached(self._rows):
+            yield
 
     def reweighted_lassos(
         self, penalty: float, reweighting: dict[int, Reweighting]
     ) -> dict[int, tuple[float, np.ndarray]]:
         """By scope, the reweighting's mean absolute residual and the lasso under its weights."""
-        n_levels = {scope: self.n_levels[scope] for scope in reweighting}
-        return {
-            scope: (error, solve_lasso(gram, penalty, reweighting[scope].coefficients))
-            for scope, (gram, error) in gram_matrices(self.rows, n_levels, reweighting).items()
+        unscaled = {
+            scope: Reweighting(self._scalings[scope].unscaled(coefficients), smallest_residual)
+            for scope, (coefficients, smallest_residual) in reweighting.items()
         }
+        layouts, solved = {scope: self._layouts[scope] for scope in reweighting}, {}
+        for scope, (matrix, error) in gram.gram_matrices(self._rows, layouts, unscaled).items():
+            standardised, start = self._scalings[scope].standardised(matrix), reweighting[scope]
+            solved[scope] = error, gram.solve_lasso(standardised, penalty, start.coefficients)
+        return solved
 
 
-class _WideSolver:
-    """The same fits as ``_GramSolver``, in memory that is linear in the design's width."""
+class IterativeSolver:
+    """Solves the problems of ``GramSolver`` in memory that is linear in the design's width."""
 
-    def __init__(self, training: TrainingSet, design: LinearDesign):
+    def __init__(self, training: TrainingSet, smoothing: Smoothing):
+        _require_width(training, "iterative")
+        self.preprocessor = training.preprocessor
+        self.design = design = LinearDesign.fit(training.fitting_rows, smoothing, training.scopes)
         self.rows = {
             scope: with_linear_vector(
                 design.apply(training.only([scope]).fitting_rows), training.preprocessor, scope
@@ -164,20 +203,25 @@ class _WideSolver:
             regParam=penalty,
             elasticNetParam=1.0,
             standardization=False,
-            maxIter=2000,
+            maxIter=_ITERATIVE_STEPS,
             tol=1e-10,
         ).fit(rows.withColumn("weight", weight))
+        if fitted.summary.totalIterations >= _ITERATIVE_STEPS:
+            raise ConvergenceError(f"the lasso was still moving after {_ITERATIVE_STEPS:,} steps")
         coefficients = np.append(fitted.coefficients.toArray(), fitted.intercept)
         return fitted.summary.meanSquaredError / 2, coefficients
 
-    def lassos(self, penalties: Sequence[float]) -> list[dict[int, Fit]]:
-        return [
-            {
-                scope: _penalised(*self._solve(rows, penalty, F.lit(1.0)), penalty)
-                for scope, rows in self.rows.items()
-            }
-            for penalty in penalties
-        ]
+    def lasso(self, penalty: float) -> LinearModel:
+        fits = {
+            scope: _penalised(*self._solve(rows, penalty, F.lit(1.0)), penalty)
+            for scope, rows in self.rows.items()
+        }
+        return LinearModel(self.preprocessor, self.design, fits)
+
+    @contextmanager
+    def rows_cached(self) -> Iterator[None]:
+        with cached(*self.rows.values()):
+            yield
 
     def reweighted_lassos(
         self, penalty: float, reweighting: dict[int, Reweighting]
@@ -193,21 +237,14 @@ class _WideSolver:
         return solved
 
 
-def _solver(training: TrainingSet, design: LinearDesign) -> _GramSolver | _WideSolver:
-    width = len(DENSE) + max(map(training.preprocessor.n_levels, training.scopes))
-    if width > _MOST_WEIGHTS:
-        raise ValueError(f"{width:,} weights are too many: a categorical column holds free text")
-    solver = _GramSolver if width <= GRAM_WIDTH.of(training.spark) else _WideSolver
-    return solver(training, design)
+SOLVERS = {"gram": GramSolver, "iterative": IterativeSolver}
 
 
-def fit_lassos(
-    training: TrainingSet, smoothing: Smoothing, penalties: Sequence[float]
-) -> list[LinearModel]:
-    """One lasso per penalty. They share the design and its scan."""
-    design = LinearDesign.fit(training.fitting_rows, smoothing, training.scopes)
-    solved = _solver(training, design).lassos(penalties)
-    return [LinearModel(training.preprocessor, design, fits) for fits in solved]
+def _require_width(training: TrainingSet, solver: Solver) -> None:
+    width = len(DENSE) + max(map(training.preprocessor.n_levels, training.scopes))
+    if width > _MOST_WEIGHTS[solver]:
+        limits = ", ".join(f"{name} {most:,}" for name, most in _MOST_WEIGHTS.items())
+        raise ValueError(f"{width:,} weights are too many for the solver {solver}; limits: {limits}")
 
 
 @dataclass(frozen=True)
@@ -216,9 +253,10 @@ class Lasso:
 
     penalty: float
     smoothing: Smoothing = LINEAR_SMOOTHING
+    solver: Solver = "gram"
 
     def fit(self, training: TrainingSet) -> LinearModel:
-        return fit_lassos(training, self.smoothing, [self.penalty])[0]
+        return SOLVERS[self.solver](training, self.smoothing).lasso(self.penalty)
 
 
 @dataclass(frozen=True)
@@ -232,28 +270,25 @@ class MedianRegression:
 
     penalty: float
     smoothing: Smoothing = LINEAR_SMOOTHING
+    solver: Solver = "gram"
     tolerance: float = 5e-5
     max_scans: int = 200
 
     def fit(self, training: TrainingSet) -> LinearModel:
-        design = LinearDesign.fit(training.fitting_rows, self.smoothing, training.scopes)
-        solver = _solver(training, design)
-        descents = {
-            scope: _Descent(lasso, self.tolerance)
-            for scope, lasso in solver.lassos([self.penalty])[0].items()
-        }
-        for scan in range(self.max_scans):
-            floor = max(_FIRST_FLOOR / 2**scan, _LAST_FLOOR)
-            going = {scope: d.reweighting(floor) for scope, d in descents.items() if not d.done}
-            if not going:
-                break
-            for scope, (error, solved) in solver.reweighted_lassos(self.penalty, going).items():
-                tried = _penalised(error / 2, going[scope].coefficients, self.penalty)
-                descents[scope].advance(tried, solved)
-        else:
-            _log.warning("the median regression was still moving after %d scans", self.max_scans)
-        fits = {scope: descent.best for scope, descent in descents.items()}
-        return LinearModel(training.preprocessor, design, fits)
+        solver = SOLVERS[self.solver](training, self.smoothing)
+        lassos = solver.lasso(self.penalty).fits
+        descents = {scope: _Descent(lasso, self.tolerance) for scope, lasso in lassos.items()}
+        with solver.rows_cached():
+            for scan in range(self.max_scans):
+                floor = max(_FIRST_FLOOR / 2**scan, _LAST_FLOOR)
+                going = {scope: d.reweighting(floor) for scope, d in descents.items() if not d.done}
+                for scope, (error, solved) in solver.reweighted_lassos(self.penalty, going).items():
+                    tried = _penalised(error / 2, going[scope].coefficients, self.penalty)
+                    descents[scope].advance(tried, solved)
+                if all(descent.done for descent in descents.values()):
+                    fits = {scope: descent.best for scope, descent in descents.items()}
+                    return LinearModel(training.preprocessor, solver.design, fits)
+        raise ConvergenceError(f"the median regression still moved after {self.max_scans} scans")
 
 
 class _Descent:

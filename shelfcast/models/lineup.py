@@ -1,16 +1,15 @@
 """The five models that are compared, by name, and the loader of saved models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from shelfcast.features.preprocessor import Preprocessor
 from shelfcast.models.base import MANIFEST, Learner, Model
-from shelfcast.models.linear import Lasso, LinearModel, MedianRegression
-from shelfcast.models.trees.boosting import Boosting
-from shelfcast.models.trees.ensemble import TreeModel
-from shelfcast.models.trees.forest import Forest
-from shelfcast.models.trees.histograms import TreeShape
+from shelfcast.models.ensemble import TreeModel
+from shelfcast.models.linear import Lasso, LinearModel, MedianRegression, Solver
+from shelfcast.models.trees import Boosting, Forest, PrunedBoosting
 from shelfcast.sources import files
 
 LASSO = "lasso_te200"
@@ -23,32 +22,37 @@ DEPTHWISE = "gbt_depthwise"
 LINEUP: dict[str, Learner] = {
     LASSO: Lasso(penalty=0.003),
     MEDIAN: MedianRegression(penalty=0.001),
-    FOREST: Forest(n_trees=500, shape=TreeShape(min_leaf_rows=5, max_depth=12)),
+    FOREST: Forest(n_trees=500, max_depth=12, min_leaf_rows=5),
+    # Four levels are the most that keep a tree within this model's 18 leaves.
     LEAFWISE: Boosting(
         n_trees=357,
         learning_rate=0.01546,
-        shape=TreeShape(min_leaf_rows=33, max_leaves=18),
+        max_depth=4,
+        min_leaf_rows=33,
         row_share=0.772,
         feature_share=0.848,
-        leaf_l1=3.7e-6,
-        leaf_l2=0.0148,
     ),
-    DEPTHWISE: Boosting(
+    DEPTHWISE: PrunedBoosting(
         n_trees=232,
         learning_rate=0.08286,
-        shape=TreeShape(min_leaf_rows=35, max_depth=10, min_gain=2.833),
+        max_depth=10,
+        min_leaf_rows=35,
+        min_gain=2.833,
         row_share=0.860,
         feature_share=0.690,
     ),
 }
 
 
-def choose_learners(names: Sequence[str] | None = None) -> dict[str, Learner]:
-    """The named models, or all five."""
+def choose_learners(
+    names: Sequence[str] | None = None, solver: Solver = "gram"
+) -> dict[str, Learner]:
+    """The named models, or all five, with the given solver for the linear ones."""
     unknown = [name for name in names or () if name not in LINEUP]
     if unknown:
         raise ValueError(f"unknown models: {', '.join(unknown)}; choose from {', '.join(LINEUP)}")
-    return {name: LINEUP[name] for name in names or LINEUP}
+    linear = {name: replace(LINEUP[name], solver=solver) for name in (LASSO, MEDIAN)}
+    return {name: (LINEUP | linear)[name] for name in names or LINEUP}
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:

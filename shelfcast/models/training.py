@@ -2,7 +2,6 @@
 
 import time
 from collections.abc import Mapping
-from functools import partial
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from shelfcast.features.rows import pool
 from shelfcast.functions.folds import FULL_FIT, VALIDATION_AND_FULL_FIT, Scopes
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.models.base import Learner, Model
+from shelfcast.models.linear import GramSolver, Lasso
 from shelfcast.models.lineup import is_saved
 from shelfcast.sources.leaderboard import (
     MOST_MODELS,
@@ -35,16 +35,20 @@ OUTCOMES = schema(
     reused=BOOLEAN,
 )
 
-# While one model waits between two of its scans, another can use the cluster.
-_MODELS_AT_ONCE = 3
-
 
 def fit_one(
     learner: Learner, train: DataFrame, pool_with: DataFrame | None, scopes: Scopes = FULL_FIT
-) -> tuple[Model, TrainingSet]:
-    """Preprocess for a single model and fit it."""
-    training = TrainingSet.build(train, pool_with, [learner.smoothing], scopes)
-    return learner.fit(training), training
+) -> tuple[Model, DataFrame]:
+    """Preprocess for a single model and fit it. Returns it with the prepared held-out rows.
+
+    Beside a fit on all rows the folds are optional: one that holds every row is not predicted.
+    """
+    training = TrainingSet.plan(train, pool_with, [learner.smoothing], scopes, optional_folds=True)
+    if isinstance(learner, Lasso) and learner.solver == "gram":
+        solver = GramSolver(training, learner.smoothing, keep_held_out=True)
+        return solver.lasso(learner.penalty), solver.held_out_rows
+    training = training.stored()
+    return learner.fit(training), training.held_out_rows
 
 
 def train_and_store(
@@ -58,7 +62,7 @@ def train_and_store(
 
     With ``resume``, a model is kept if its record shows that it was finished on these same rows
     with these same settings. ``fit_seconds`` is the wall time of the shared preprocessing plus
-    that of the model's six fits, during which other models may be using the cluster too.
+    that of the model's six fits. Models are trained one after another, so their times compare.
     """
     spark, fingerprint = train.sparkSession, _fingerprint(train, pool_with)
     origins = {name: f"{fingerprint} {learner!r}" for name, learner in learners.items()}
@@ -71,13 +75,14 @@ def train_and_store(
             smoothings = {learner.smoothing for learner in remaining.values()}
             training = TrainingSet.build(train, pool_with, smoothings, VALIDATION_AND_FULL_FIT)
             preparation = time.perf_counter() - started
-
-            def finish(name: str) -> None:
-                record = _train_one(name, remaining[name], training, results, preparation)
+            for name, learner in remaining.items():
+                started = time.perf_counter()
+                model = learner.fit(training)
+                seconds = preparation + time.perf_counter() - started
+                held_out = model.predict(training.held_out_rows)
+                record = store_results(name, model, held_out, seconds, results)
                 results.write_record(name, record | {"origin": origins[name]})
 
-            together(spark, *[partial(finish, name) for name in remaining], at_once=_MODELS_AT_ONCE)
-
     records = [results.read_record(name) | {"reused": name in kept} for name in learners]
     return small_table(spark, map(itemgetter(*OUTCOMES.names), records), OUTCOMES)
 
@@ -89,16 +94,13 @@ def _is_finished(results: Results, name: str, origin: str) -> bool:
     return results.has_held_out(name) and is_saved(results.spark, results.model_path(name))
 
 
-def _train_one(
-    name: str, learner: Learner, training: TrainingSet, results: Results, seconds_before: float
+def store_results(
+    name: str, model: Model, predictions: DataFrame, seconds: float, results: Results
 ) -> dict:
-    started = time.perf_counter()
-    model = learner.fit(training)
-    seconds = seconds_before + time.perf_counter() - started
-
+    """Store a model and its held-out predictions, and return its figures."""
     held_out, _ = together(
-        training.spark,
-        lambda: results.write_held_out(name, model.predict(training.held_out_rows)),
+        results.spark,
+        lambda: results.write_held_out(name, predictions),
         lambda: save_model(model, results, name),
     )
     errors = held_out.agg(

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,51 @@ _KERNEL_REACH = 9
 _FENCE_IQRS = 1.5
 
 
+class Spread(NamedTuple):
+    """The count, range and sample standard deviation of a column's non-null values."""
+
+    n: int
+    lo: float | None
+    hi: float | None
+    deviation: float | None
+
+    def bin_of(self, value: str, bins: int) -> Column:
+        return F.when(F.isnotnull(value), equal_width_bin(F.col(value), self.lo, self.hi, bins))
+
+    @property
+    def bandwidth(self) -> float:
+        """By Scott's rule."""
+        return self.deviation * self.n**-0.2
+
+    def density_cell(self, value: str) -> Column:
+        """The narrow cell in which a value is merged with its neighbours for a density curve."""
+        if self.lo == self.hi:
+            return F.when(F.isnotnull(value), 0)
+        return F.floor((F.col(value) - self.lo) / (self.bandwidth * _CELL_WIDTH))
+
+
+def spreads(rows: DataFrame, *values: str) -> list[Spread]:
+    """The spread of each SQL expression, all in one scan."""
+    figures = [f"(count({v}), min({v}), max({v}), stddev_samp({v}))" for v in values]
+    return [Spread(*found) for found in rows.selectExpr(*figures).collect()[0]]
+
+
 def histogram(values: DataFrame, column: str, bins: int, **also_count: Column) -> DataFrame:
     """Count the non-null values in equal-width bins over their range, empty bins included.
 
     Each keyword adds a count of the rows in the bin that meet its condition.
     """
-    present = values.where(F.isnotnull(column))
-    lo, hi = present.agg(F.min(column), F.max(column)).collect()[0]
-    counted = {"n": F.lit(True), **also_count}
-    binned = present.select(
-        equal_width_bin(F.col(column), lo, hi, bins).alias("bin"),
-        *[condition.alias(name) for name, condition in counted.items()],
-    )
-    every_bin = values.sparkSession.range(0, 0 if lo is None else bins, numPartitions=1)
+    (spread,) = spreads(values, column)
+    counts = [F.count_if(met).alias(name) for name, met in {"n": F.lit(True), **also_count}.items()]
+    counted = values.groupBy(spread.bin_of(column, bins).alias("bin")).agg(*counts)
+    return complete_histogram(counted, spread, bins)
+
+
+def complete_histogram(counted: DataFrame, spread: Spread, bins: int) -> DataFrame:
+    """Give counts by ``bin`` their edges, and add the empty bins."""
+    _, lo, hi, _ = spread
+    binned = counted.dropna(subset="bin")
+    every_bin = counted.sparkSession.range(0, 0 if lo is None else bins, numPartitions=1)
     start, width = lo or 0.0, (hi or 0.0) - (lo or 0.0)
     return (
         binned.unionByName(every_bin.selectExpr("int(id) AS bin"), allowMissingColumns=True)
@@ -41,7 +74,7 @@ def histogram(values: DataFrame, column: str, bins: int, **also_count: Column) -
         .agg(
             (start + F.col("bin") * width / bins).alias("bin_lo"),
             (start + (F.col("bin") + 1) * width / bins).alias("bin_hi"),
-            *[F.count_if(name).alias(name) for name in counted],
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted.columns[1:]],
         )
     )
 
@@ -52,24 +85,27 @@ def density_curve(values: DataFrame, column: str, points: int) -> DataFrame:
     Rows are first merged into narrow cells, and a cell reaches only the points near it, so the
     kernel work doesn't grow with the table. Fewer than two distinct values give no curve.
     """
-    present = values.select(F.col(column).alias("value")).dropna()
-    summary = present.selectExpr("count(*)", "min(value)", "max(value)", "stddev_samp(value)")
-    n, lo, hi, spread = summary.collect()[0]
+    (spread,) = spreads(values, column)
+    cells = values.dropna(subset=column).groupBy(spread.density_cell(column))
+    merged = cells.agg(F.count("*").alias("n"), F.avg(column).alias("value"))
+    return curve_through_cells(merged, spread, points)
+
+
+def curve_through_cells(cells: DataFrame, spread: Spread, points: int) -> DataFrame:
+    """The density curve of values that were merged into ``n`` at each cell's mean ``value``."""
+    n, lo, hi, _ = spread
     if lo == hi:
-        return small_table(values.sparkSession, [], _CURVE)
+        return small_table(cells.sparkSession, [], _CURVE)
 
-    bandwidth = spread * n**-0.2
+    bandwidth = spread.bandwidth
     step, reach = (hi - lo) / (points - 1), _KERNEL_REACH * bandwidth
     value, at = F.col("value"), lo + F.col("point_no") * (hi - lo) / (points - 1)
     first = F.greatest(F.floor((value - (lo + reach)) / step), F.lit(0))
     last = F.least(F.ceil((value - (lo - reach)) / step), F.lit(points - 1))
-    kernels = (
-        present.groupBy(F.floor((value - lo) / (bandwidth * _CELL_WIDTH)))
-        .agg(F.count("*").alias("n"), F.avg("value").alias("value"))
-        .withColumn("point_no", F.explode(F.sequence(first, last)))
-        .select("point_no", (F.col("n") * F.exp(-0.5 * ((at - value) / bandwidth) ** 2)).alias("k"))
+    kernels = cells.withColumn("point_no", F.explode(F.sequence(first, last))).select(
+        "point_no", (F.col("n") * F.exp(-0.5 * ((at - value) / bandwidth) ** 2)).alias("k")
     )
-    every_point = values.sparkSession.range(0, points, numPartitions=1).selectExpr("id", "0D")
+    every_point = cells.sparkSession.range(0, points, numPartitions=1).selectExpr("id", "0D")
     return (
         kernels.union(every_point)
         .groupBy(F.col("point_no").cast("int").alias("point_no"))
@@ -79,12 +115,12 @@ def density_curve(values: DataFrame, column: str, points: int) -> DataFrame:
     )
 
 
-def with_box_sides(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_box_sides(values: DataFrame, by: Sequence[str], is_small: bool | None = None) -> DataFrame:
     """Add the exact ``quantiles`` of each row's group, and the ``side`` on which it is an outlier.
 
     An outlier lies more than 1.5 interquartile ranges outside the quartiles of column ``value``.
     """
-    boxes = Lookup.of(exact_quantiles(values, by, QUARTILES).drop("n"), *by)
+    boxes = Lookup.of(exact_quantiles(values, by, QUARTILES, is_small=is_small).drop("n"), *by)
     lower, upper = F.col("quantiles")[0], F.col("quantiles")[2]
     margin = _FENCE_IQRS * (upper - lower)
     value = F.col("value")
@@ -92,15 +128,23 @@ def with_box_sides(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return attach(values, [boxes]).withColumn("side", side)
 
 
-def box_statistics(sided: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers, from the rows of ``with_box_sides``."""
+def box_marks(sided: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the outliers of ``with_box_sides`` by ``row_id``, and merge each group's other rows."""
+    outlier = F.expr("IF(side IS NULL, NULL, row_id) AS row_id")
+    quartiles = [f"min(quantiles[{at}]) AS q{at + 1}" for at in range(len(QUARTILES))]
+    figures = ["count(*) AS n", "min(value) AS lo", "max(value) AS hi", *quartiles]
+    return sided.groupBy(*by, "side", outlier).agg(*map(F.expr, figures))
+
+
+def box_statistics(marks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Quartiles, whiskers and the number of outliers, from the rows of ``box_marks``."""
     figures = [
-        "count(*) AS n",
-        "least(min(value) FILTER (WHERE side IS NULL), min(quantiles[0])) AS whisker_lo",
-        "min(quantiles[0]) AS q1",
-        "min(quantiles[1]) AS q2",
-        "min(quantiles[2]) AS q3",
-        "greatest(max(value) FILTER (WHERE side IS NULL), min(quantiles[2])) AS whisker_hi",
-        "count(side) AS n_outliers",
+        "sum(n) AS n",
+        "least(min(lo) FILTER (WHERE side IS NULL), min(q1)) AS whisker_lo",
+        "min(q1) AS q1",
+        "min(q2) AS q2",
+        "min(q3) AS q3",
+        "greatest(max(hi) FILTER (WHERE side IS NULL), min(q3)) AS whisker_hi",
+        "sum(IF(side IS NULL, 0, n)) AS n_outliers",
     ]
-    return sided.groupBy(*by).agg(*map(F.expr, figures))
+    return marks.groupBy(*by).agg(*map(F.expr, figures))

@@ -7,15 +7,18 @@ they need, and the table's one row for that key is copied to each of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from shelfcast.functions.literals import constant
 from shelfcast.operators.layout import estimated_bytes
-from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from shelfcast.settings import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_KEY
 from shelfcast.workspace import materialize_measuring
 
 # Bounds the broadcast list of heavy keys. A key beyond it holds under a millionth of the rows
@@ -105,6 +108,24 @@ def attach(rows: DataFrame, lookups: Iterable[Lookup], identity: str = "row_id")
     return joined
 
 
+def with_values_at(
+    rows: DataFrame, values: np.ndarray, places: Mapping[str, str], identity: str = "row_id"
+) -> DataFrame:
+    """Add, under each name, the entry of ``values`` at the place that its SQL gives.
+
+    A few values travel inside the plan. More are joined as a lookup table.
+    """
+    if len(values) <= INLINE_VALUES.of(rows.sparkSession):
+        picked = {name: F.expr(f"_values[{place}]") for name, place in places.items()}
+        inlined = rows.withColumn("_values", constant(values.tolist(), "array<double>"))
+        return inlined.withColumns(picked).drop("_values")
+    listed = pa.table({"place": np.arange(len(values)), "value": values})
+    table = Lookup.of(rows.sparkSession.createDataFrame(listed), "place")
+    keys = {f"_{name}_place": F.expr(place).cast("long") for name, place in places.items()}
+    lookups = [table.renamed({"place": key, "value": name}) for key, name in zip(keys, places)]
+    return attach(rows.withColumns(keys), lookups, identity).drop(*keys)
+
+
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     theirs = {key: f"_their_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{their}`" for key, their in theirs.items()))

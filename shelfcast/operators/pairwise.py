@@ -1,39 +1,31 @@
-"""Compare numeric columns pair by pair, each pair over the rows that have both."""
-
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
+"""Compare named series pair by pair, each pair over the rows that have both."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import sql_array
-
-# A pair keeps 18 running figures, and Spark compiles an aggregate only if it has at most 100.
-_PAIRS_PER_SCAN = 5
 
-
-def compare_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def compare_series(rows: DataFrame, with_itself: bool = False) -> DataFrame:
     """One row per pair ``a``, ``b``: ``n``, Pearson ``correlation`` and ``mean_abs_difference``.
 
-    The pairs are columns of one aggregate, so no row is repeated and only sums are shuffled.
-    The correlation is null where either column is constant.
+    Each row has ``entries``, an array of a ``name`` and a ``value``, in one order of the names. A
+    row's pairs are formed and summed up in the same task, so there is one scan however many series
+    there are, and only sums are shuffled. The correlation is null where a series is constant.
     """
-    scans = [
-        rows.selectExpr(f"{sql_array(_figures(*pair) for pair in some)} AS figures")
-        for some in batched(pairs, _PAIRS_PER_SCAN)
-    ]
-    return reduce(DataFrame.union, scans).selectExpr("inline(figures)")
-
-
-def _figures(a: str, b: str) -> str:
-    def beside(column: str, other: str) -> str:
-        return f"IF({other} IS NULL, NULL, {column})"
-
-    left, right = beside(a, b), beside(b, a)
-    varies = f"min({left}) < max({left}) AND min({right}) < max({right})"
-    ratio = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({left}) * var_pop({right})))"
-    return (
-        f"struct('{a}' AS a, '{b}' AS b, count({left}) AS n, "
-        f"IF({varies}, {'1D' if a == b else ratio}, NULL) AS correlation, "
-        f"avg(abs({a} - {b})) AS mean_abs_difference)"
+    partners = f"slice(entries, at + {1 if with_itself else 2}, size(entries))"
+    pairs = (
+        rows.selectExpr("entries", "posexplode(entries) AS (at, ours)")
+        .selectExpr("ours", f"explode({partners}) AS theirs")
+        .selectExpr(
+            "ours.name AS a",
+            "theirs.name AS b",
+            "IF(theirs.value IS NULL, NULL, ours.value) AS x",
+            "IF(ours.value IS NULL, NULL, theirs.value) AS y",
+        )
+    )
+    varies = "min(x) < max(x) AND min(y) < max(y)"
+    ratio = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
+    return pairs.groupBy("a", "b").agg(
+        F.expr("count(x) AS n"),
+        F.expr(f"IF({varies}, IF(a = b, 1D, {ratio}), NULL) AS correlation"),
+        F.expr("avg(abs(x - y)) AS mean_abs_difference"),
     )

@@ -31,12 +31,14 @@ def order_statistics(
     ranks: Sequence[str],
     weight: str | None = None,
     identity: str = "row_id",
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Find the entries of column ``value`` that lie at given positions of each sorted group.
 
     ``ranks`` are the positions, counted from 0, as SQL expressions of the group's size ``n``.
     ``weight`` names a column that says how many rows a row stands for. The result has the ``by``
-    columns, ``n`` and the array ``picked``. Null values are skipped.
+    columns, ``n`` and the array ``picked``. Null values are skipped. A caller that knows whether
+    the table ``is_small`` enough to sort spares the scan that would count it.
     """
     values = values.where("value IS NOT NULL")
     sums = [
@@ -44,7 +46,9 @@ def order_statistics(
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
     ]
-    if values.count() <= SORTABLE_ROWS.of(values.sparkSession):
+    if is_small is None:
+        is_small = values.count() <= SORTABLE_ROWS.of(values.sparkSession)
+    if is_small:
         found = _brackets(_first_cells(values, by, "value", ranks, sums), by)
     else:
         cells = _first_cells(values, by, _LOG_CELL, ranks, sums)
@@ -113,6 +117,7 @@ def exact_quantiles(
     probabilities: Sequence[float],
     weight: str | None = None,
     identity: str = "row_id",
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Per group, its size ``n`` and the array ``quantiles`` of column ``value``.
 
@@ -124,7 +129,7 @@ def exact_quantiles(
         lower, upper = f"picked[{len(ranks)}]", f"picked[{len(ranks) + 1}]"
         ranks += [f"floor({position})", f"ceil({position})"]
         quantiles.append(f"{lower} + ({upper} - {lower}) * ({position} % 1)")
-    found = order_statistics(values, by, ranks, weight, identity)
+    found = order_statistics(values, by, ranks, weight, identity, is_small)
     return found.selectExpr(*by, "n", f"{sql_array(quantiles)} AS quantiles")
 
 

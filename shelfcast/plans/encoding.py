@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features import design, state
-from shelfcast.features.levels import fit_levels, level_codes, list_levels, locate_levels
+from shelfcast.features.levels import (
+    LEVEL_GROUPINGS,
+    fit_levels,
+    level_codes,
+    list_levels,
+    locate_levels,
+)
 from shelfcast.features.preprocessor import MEDIAN_FILLED, Preprocessor, fill_numeric
 from shelfcast.features.rows import NUMERIC, ROW_KEY, is_labelled, read_labelled_pool, read_pool
 from shelfcast.features.statistics import Statistics, fit_together
 from shelfcast.features.summaries import fit_quartiles
+from shelfcast.features.tally import Tally
 from shelfcast.features.target_encoding import (
     encodings,
     fit_evidence,
@@ -40,7 +47,7 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = fit_together(
         spark,
         partial(state.fit_numeric_state, rows),
-        partial(fit_quartiles, rows.where(is_labelled()), MEDIAN_FILLED),
+        lambda: fit_quartiles(Tally.of(rows, MEDIAN_FILLED), MEDIAN_FILLED),
     )
     engineered = statistics.join_to(rows).withColumns(state.numeric_features())
     filled = materialize(fill_numeric(engineered).select(*ROW_KEY, "scope", *NUMERIC))
@@ -51,8 +58,9 @@ def _located_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None, number: str
 ) -> tuple[DataFrame, Statistics]:
     rows = read_pool(spark, data_dir)
-    statistics = state.fit_categorical_state(rows)
-    levels = fit_levels(rows.where(is_labelled()), statistics)
+    tally = Tally.of(rows, LEVEL_GROUPINGS)
+    statistics = state.fit_categorical_state(tally)
+    levels = fit_levels(tally, statistics)
     path = f"{output_folder(spark, output_dir)}/level_{number}s"
     write_table(list_levels(levels).select("column", "level", number), path)
     categories = statistics.join_to(rows).withColumns(state.categorical_features())

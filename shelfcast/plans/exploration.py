@@ -1,24 +1,23 @@
 """The data behind the exploration figures. Each job returns a table small enough to draw."""
 
+from collections.abc import Callable
 from functools import partial, reduce
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.rows import TEST, TRAIN, pool
 from shelfcast.functions import cleaning
-from shelfcast.functions.binning import equal_width_bin
 from shelfcast.functions.literals import sql_array
 from shelfcast.operators import distributions
-from shelfcast.operators.pairwise import compare_columns
+from shelfcast.operators.pairwise import compare_series
 from shelfcast.operators.quantiles import quartile_sketch, unpack_sketch
 from shelfcast.operators.ranking import number_rows, with_place
 from shelfcast.operators.reshape import stacked
-from shelfcast.settings import SEED
+from shelfcast.settings import SEED, SORTABLE_ROWS
 from shelfcast.sources.schemas import RAW_FEATURES
 from shelfcast.sources.tables import read_inputs, read_labelled
-from shelfcast.workspace import output_folder, scratch, together, write_table
+from shelfcast.workspace import materialize, output_folder, scratch, together, write_table
 
 TARGET_BINS = 40
 VISIBILITY_BINS = 60
@@ -26,6 +25,9 @@ GRID_BINS = 40
 CURVE_POINTS = 200
 
 _GROUP = ("group_column", "group_value")
+_GROUPINGS = 3
+_PRICED_TARGET = "IF(x6 IS NULL, NULL, y)"
+_GRID_FIGURES = ("count(*) AS n", "avg(x6) AS mean_price", "avg(y) AS mean_y")
 # 2^15 registers: a standard error of 0.6% for 32 KB per key.
 _LEVEL_SKETCH_BITS = 15
 
@@ -84,19 +86,22 @@ def missing_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the spellings of the fat-content label by frequency, to see what needs cleaning."""
-    counts = read_labelled(spark, data_dir).dropna(subset="x3").groupBy("x3").count()
-    ranked = number_rows(counts, [F.desc("count"), "x3"], "before")
-    return ranked.selectExpr("x3", "count AS n", "int(before + 1) AS place")
+    return _ranked_labels(read_labelled(spark, data_dir).groupBy("x3").agg(F.expr("count(*) AS n")))
+
+
+def _ranked_labels(counts: DataFrame) -> DataFrame:
+    ranked = number_rows(counts.dropna(subset="x3"), [F.desc("n"), "x3"], "before")
+    return ranked.selectExpr("x3", "n", "int(before + 1) AS place")
 
 
 def price_target_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of price against target as counts and means on a forty by forty grid."""
     priced = read_labelled(spark, data_dir).dropna(subset="x6")
-    prices, targets = priced.selectExpr("(min(x6), max(x6))", "(min(y), max(y))").collect()[0]
+    prices, targets = distributions.spreads(priced, "x6", "y")
     return priced.groupBy(
-        equal_width_bin(F.col("x6"), *prices, GRID_BINS).alias("price_bin"),
-        equal_width_bin(F.col("y"), *targets, GRID_BINS).alias("target_bin"),
-    ).agg(F.count("*").alias("n"), F.avg("x6").alias("mean_price"), F.avg("y").alias("mean_y"))
+        prices.bin_of("x6", GRID_BINS).alias("price_bin"),
+        targets.bin_of("y", GRID_BINS).alias("target_bin"),
+    ).agg(*map(F.expr, _GRID_FIGURES))
 
 
 def scatter_sample(
@@ -110,15 +115,15 @@ def scatter_sample(
     return priced.orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id").limit(size)
 
 
-def _outliers(sided: DataFrame) -> DataFrame:
+def _outliers(sided: DataFrame, target: str = "value") -> DataFrame:
     outliers = sided.dropna(subset="side")
-    return outliers.selectExpr("group_column", "row_id", "group_value", "value AS y", "side")
+    return outliers.selectExpr("group_column", "row_id", "group_value", f"{target} AS y", "side")
 
 
 def target_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of the target by item family, outlet type and outlet age."""
     sided = distributions.with_box_sides(_grouped_targets(spark, data_dir), _GROUP)
-    return distributions.box_statistics(sided, _GROUP)
+    return distributions.box_statistics(distributions.box_marks(sided, _GROUP), _GROUP)
 
 
 def target_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,48 +187,95 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the raw numbers and the target; nothing is filled in first."""
     columns = _numeric_columns()
-    numbers = read_labelled(spark, data_dir).withColumns(columns)
-    half = compare_columns(numbers, list(combinations_with_replacement(columns, 2)))
+    # A row without values makes every pair appear, also for an empty table.
+    numbers = read_labelled(spark, data_dir).select(*columns)
+    numbers = numbers.unionByName(spark.range(0, 1, numPartitions=1), allowMissingColumns=True)
+    entries = [F.struct(F.lit(name).alias("name"), v.alias("value")) for name, v in columns.items()]
+    half = compare_series(numbers.select(F.array(*entries).alias("entries")), with_itself=True)
     both_orders = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
     mirrored = half.withColumn("pair", F.explode(both_orders))
     return mirrored.selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "n", "correlation")
 
 
+def _binned_datasets(
+    train: DataFrame, spreads: list[distributions.Spread]
+) -> dict[str, Callable[[], DataFrame]]:
+    """The five datasets that count rows in bins, from one scan."""
+    targets, visibilities, prices, priced_targets = spreads
+    bins = {
+        "y_bin": targets.bin_of("y", TARGET_BINS),
+        "y_cell": targets.density_cell("y"),
+        "x4_bin": visibilities.bin_of("x4", VISIBILITY_BINS),
+        "price_bin": prices.bin_of("x6", GRID_BINS),
+        "target_bin": priced_targets.bin_of("priced_y", GRID_BINS),
+    }
+    groupings = [["y_bin"], ["y_cell"], ["x4_bin"], ["price_bin", "target_bin"], ["x3"]]
+    cells = materialize(
+        train.withColumn("priced_y", F.expr(_PRICED_TARGET))
+        .withColumns(bins)
+        .groupingSets(groupings, *bins, "x3")
+        .agg(*map(F.expr, _GRID_FIGURES), F.expr("count_if(x4 = 0) AS n_zero"))
+    )
+
+    def cells_by(key: str, *columns: str) -> DataFrame:
+        return cells.dropna(subset=key).selectExpr(*columns)
+
+    return {
+        "target_histogram": lambda: distributions.complete_histogram(
+            cells_by("y_bin", "y_bin AS bin", "n"), targets, TARGET_BINS
+        ),
+        "target_density_curve": lambda: distributions.curve_through_cells(
+            cells_by("y_cell", "n", "mean_y AS value"), targets, CURVE_POINTS
+        ).withColumnRenamed("at", "y_at"),
+        "visibility_histogram": lambda: distributions.complete_histogram(
+            cells_by("x4_bin", "x4_bin AS bin", "n", "n_zero"), visibilities, VISIBILITY_BINS
+        ),
+        "price_target_grid": lambda: cells_by(
+            "price_bin", "price_bin", "target_bin", "n", "mean_price", "mean_y"
+        ),
+        "raw_label_counts": lambda: _ranked_labels(cells.select("x3", "n")),
+    }
+
+
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the nine exploration datasets under ``exploration`` and return the size of each.
 
-    The datasets are computed side by side, and the two about box plots share their quartiles.
+    One scan finds all ranges and one fills all bins. Missing shares, correlations and the marks of
+    the box plots take one each, and exact quartiles one to three.
     """
     folder = f"{output_folder(spark, output_dir)}/exploration"
     train, _ = read_inputs(spark, data_dir)
-    # Reading every label fails on a missing one before any part of an earlier report is replaced.
-    train.agg(F.sum("y")).collect()
+    # This reads every label, and so fails on a missing one before an earlier report is replaced.
+    spreads = distributions.spreads(train, "y", "x4", "x6", _PRICED_TARGET)
 
-    def store(name: str, dataset: DataFrame) -> DataFrame:
+    def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        dataset = compute()
         total = "sum(n)" if "n" in dataset.columns else "bigint(NULL)"
         return write_table(dataset, f"{folder}/{name}").selectExpr(
             f"'{name}' AS dataset", "count(*) AS n_rows", f"{total} AS n_total"
         )
 
-    def store_job(job) -> DataFrame:
-        return store(job.__name__, job(spark, data_dir))
-
-    def store_boxes() -> DataFrame:
-        sided = distributions.with_box_sides(_grouped_targets(spark, data_dir), _GROUP)
-        boxes = store("target_box_stats", distributions.box_statistics(sided, _GROUP))
-        return boxes.union(store("target_box_outliers", _outliers(sided)))
-
-    jobs = (
-        target_histogram,
-        target_density_curve,
-        missing_value_shares,
-        raw_label_counts,
-        visibility_histogram,
-        price_target_grid,
-        correlation_matrix,
-    )
+    def store_all(datasets: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+        sizes = together(spark, *[partial(store, *entry) for entry in datasets.items()])
+        return reduce(DataFrame.union, sizes)
+
+    def box_datasets() -> dict[str, Callable[[], DataFrame]]:
+        is_small = _GROUPINGS * spreads[0].n <= SORTABLE_ROWS.of(spark)
+        sided = distributions.with_box_sides(_grouped_targets(spark, data_dir), _GROUP, is_small)
+        marks = materialize(distributions.box_marks(sided, _GROUP))
+        return {
+            "target_box_stats": partial(distributions.box_statistics, marks, _GROUP),
+            "target_box_outliers": partial(_outliers, marks, "lo"),
+        }
+
+    plain = (missing_value_shares, correlation_matrix)
     with scratch(spark):
-        sizes = together(spark, store_boxes, *[partial(store_job, job) for job in jobs])
+        sizes = together(
+            spark,
+            lambda: store_all(box_datasets()),
+            lambda: store_all(_binned_datasets(train, spreads)),
+            lambda: store_all({job.__name__: partial(job, spark, data_dir) for job in plain}),
+        )
     return reduce(DataFrame.union, sizes)

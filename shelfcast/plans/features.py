@@ -10,6 +10,7 @@ from shelfcast.features.preprocessor import MEDIAN_FILLED
 from shelfcast.features.rows import ENGINEERED, ROW_KEY, is_labelled, pool, read_pool
 from shelfcast.features.statistics import Statistics, fit_together
 from shelfcast.features.summaries import fit_counts, fit_modes, fit_quartiles, median_of
+from shelfcast.features.tally import Tally
 from shelfcast.functions.cleaning import first_present_name
 from shelfcast.functions.folds import VALIDATION
 from shelfcast.sources.schemas import RAW_FEATURES
@@ -62,7 +63,7 @@ def impute_outlet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill outlet size with the most frequent one of the outlet's type, or else of all rows."""
     rows = read_pool(spark, data_dir)
     source = first_present_name({"own": "x9", "type": "x9_mode"}, "global")
-    joined = state.fit_size_modes(rows).join_to(rows)
+    joined = state.fit_size_modes(Tally.of(rows, [state.SIZE_BY_TYPE])).join_to(rows)
     return joined.select(*ROW_KEY, state.filled_size().alias("x9"), source.alias("x9_source"))
 
 
@@ -112,14 +113,14 @@ def price_quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing price, or one outside the labelled range on either side, is labelled Q1.
     """
     rows = read_pool(spark, data_dir)
-    joined = state.fit_price_edges(rows).join_to(rows)
+    joined = state.fit_price_edges(Tally.of(rows, ["x6"])).join_to(rows)
     return joined.select(*ROW_KEY, "x6", state.price_bin().alias("x6_bin"))
 
 
 def impute_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill price, log price and outlet age, each with its own exact labelled median."""
     rows = read_pool(spark, data_dir)
-    joined = fit_quartiles(rows.where(is_labelled()), MEDIAN_FILLED).join_to(rows)
+    joined = fit_quartiles(Tally.of(rows, MEDIAN_FILLED), MEDIAN_FILLED).join_to(rows)
     was_filled = [(F.isnull(c) & median_of(c).isNotNull()).cast("int") for c in MEDIAN_FILLED]
     return joined.select(
         *ROW_KEY,
@@ -131,7 +132,7 @@ def impute_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the categories that the feature step leaves open with their labelled mode."""
     rows = read_pool(spark, data_dir)
-    joined = fit_modes(rows.where(is_labelled()), _MODE_FILLED).join_to(rows)
+    joined = fit_modes(Tally.of(rows, _MODE_FILLED), _MODE_FILLED).join_to(rows)
     filled = [F.coalesce(name, f"global_{name}_mode").alias(name) for name in _MODE_FILLED]
     return joined.select(*ROW_KEY, *filled)
 

@@ -1,14 +1,17 @@
 """From delivered CSV text to typed tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources import deliveries
-from shelfcast.sources.schemas import LONG, TEXT, schema
+from shelfcast.sources import deliveries, files
+from shelfcast.sources.csv_files import read_records
 from shelfcast.sources.tables import read_table, table_path
-from shelfcast.workspace import output_folder, scratch, small_table, write_table
+from shelfcast.workspace import materialize, output_folder, scratch, together, write_table
+
+# Marks a data folder whose input tables come from an import, and so may be replaced by the next.
+_IMPORT_MARKER = "_IMPORTED"
 
 
 def ingest_labelled_csv(
@@ -55,20 +58,31 @@ def import_csv_files(
 ) -> DataFrame:
     """Turn labelled and unlabelled CSV files into the two input tables of a data folder.
 
-    Each path may be a file, a folder or a pattern. Input tables that are already there are never
-    replaced. Returns the number of rows of each table.
+    Each path may be a file, a folder or a pattern. Columns are matched by header name, and a row's
+    id is its position among the records. Rejected records go to ``quarantine`` and shift no id. A
+    rerun replaces the tables of an earlier import, but never tables that came another way. Returns
+    the accepted rows with their ``split``, ``file`` and ``file_position``.
     """
-    sizes = []
-    with scratch(spark):
-        paths = {deliveries.LABELLED: train_csv, deliveries.UNLABELLED: test_csv}
-        delivered = {
-            kind: deliveries.read_delivered_files(spark, path, kind) for kind, path in paths.items()
-        }
-        for kind, lines in delivered.items():
-            deliveries.require_headers(lines, kind)
-        for kind, lines in delivered.items():
-            name = f"{kind.name}_rows"
-            records = deliveries.ingest(lines, kind, f"{data_dir}/quarantine")
-            deliveries.with_positions(records).write.parquet(table_path(data_dir, name))
-            sizes.append((name, read_table(spark, data_dir, name).count()))
-    return small_table(spark, sizes, schema(table=TEXT, n_rows=LONG))
+    paths = {deliveries.LABELLED: train_csv, deliveries.UNLABELLED: test_csv}
+    tables = {kind: table_path(data_dir, f"{kind.name}_rows") for kind in paths}
+    if not files.exists(spark, f"{data_dir}/{_IMPORT_MARKER}"):
+        if any(files.exists(spark, table) for table in tables.values()):
+            raise FileExistsError(f"{data_dir} has input tables that no import wrote")
+        files.write_text(spark, f"{data_dir}/{_IMPORT_MARKER}", "")
+
+    def judge(kind: deliveries.Kind) -> DataFrame:
+        return materialize(read_records(spark, paths[kind], kind))
+
+    def store(kind: deliveries.Kind, records: DataFrame) -> DataFrame:
+        is_accepted = F.col("verdict") == deliveries.ACCEPTED
+        rejected = records.where(~is_accepted).selectExpr(
+            "file", "file_position", "row_id", "text", "verdict AS reason"
+        )
+        write_table(rejected, f"{data_dir}/quarantine/{kind.name}")
+        accepted = records.where(is_accepted).drop("verdict", "text")
+        write_table(accepted.select("row_id", *kind.record.names), tables[kind])
+        return accepted.select(F.lit(kind.name).alias("split"), "*")
+
+    judged = together(spark, *[partial(judge, kind) for kind in paths])
+    train, test = together(spark, *[partial(store, *entry) for entry in zip(paths, judged)])
+    return train.unionByName(test, allowMissingColumns=True)

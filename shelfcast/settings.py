@@ -48,14 +48,12 @@ class Limit:
 
 # Largest measured lookup table that is broadcast; a larger one is joined with salted keys.
 BROADCAST_BYTES = Limit("spark.shelfcast.broadcastBytes", 64 * 2**20)
+# Most numbers that travel inside a query plan; more are joined as a lookup table.
+INLINE_VALUES = Limit("spark.shelfcast.inlineValues", 20_000)
 # Rows of one key that one task may receive in a shuffled lookup.
 ROWS_PER_KEY = Limit("spark.shelfcast.rowsPerKey", 500_000)
 # Values that one task may sort to find a quantile.
 SORTABLE_ROWS = Limit("spark.shelfcast.sortableRows", 1_000_000)
-# Widest design solved from its Gram matrix; a wider one goes to MLlib's iterative solver.
-GRAM_WIDTH = Limit("spark.shelfcast.gramWidth", 1024)
-# Rows in one block of binned tree inputs, at 32 bytes a row.
-BLOCK_ROWS = Limit("spark.shelfcast.blockRows", 4_000_000)
 # Largest running table that a stream rewrites after every batch; a larger one gets increments.
 REWRITE_BYTES = Limit("spark.shelfcast.rewriteBytes", 256 * 2**20)
 # Most files in one batch of a stream.

@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.operators.layout import compile_separately, use_all_cores
-from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.ranking import number_rows, sum_before, totals_before
+from shelfcast.operators.ranking import number_rows
 from shelfcast.sources import schemas
 from shelfcast.workspace import materialize, write_table
 
@@ -24,7 +23,7 @@ REJECTIONS = (MALFORMED, BAD_NUMBER, NO_LABEL)
 VERDICTS = (SKIPPED, *REJECTIONS, ACCEPTED)
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _NUMBER_PATTERNS = {
     schemas.DOUBLE: r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z",
     schemas.INT: r"\A *+[+-]?[0-9]++ *+\z",
@@ -55,7 +54,7 @@ def judge_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     ``Infinity`` as numbers, so the shape of the line and of each number is checked as well.
     """
     as_text = ", ".join(f"{name} STRING" for name in kind.record.names)
-    shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(kind.record) - 1}}}\z"
+    shape = rf"\A{FIELD}(?:,{FIELD}){{{len(kind.record) - 1}}}\z"
     numeric = [field for field in kind.record if field.dataType in _NUMBER_PATTERNS]
     missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
     present = {
@@ -119,44 +118,3 @@ def with_positions(records: DataFrame) -> DataFrame:
     """Put first a ``row_id`` that numbers the records from 0 by file, then line."""
     numbered = number_rows(records, ["file_id", "line_no"], "row_id")
     return numbered.select("row_id", *records.columns)
-
-
-def read_delivered_files(spark: SparkSession, path: str, kind: Kind) -> DataFrame:
-    """Read CSV files as delivered lines. Files are numbered in the order of their paths.
-
-    A large file is read in pieces. Spark's row counter rises by one from line to line within a
-    piece, so only the pieces' sizes have to be added up to place each line in its file.
-    """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    pieces = lines.groupBy("file", "piece").agg(
-        F.count("*").alias("n"), F.min("counter").alias("first")
-    )
-    lines_before = sum_before(F.col("n"), ["piece"], within=["file"])
-    ends_file = F.col("piece") == F.max("piece").over(Window.partitionBy("file"))
-    placed = totals_before(
-        pieces.withColumns({"lines_before": lines_before, "ends_file": ends_file}),
-        ["file", "piece"],
-        {"file_id": F.col("ends_file").cast("int")},
-    )
-    return attach(lines, [Lookup.of(placed, "file", "piece")], identity="counter").select(
-        "file_id",
-        F.expr("lines_before + counter - first").alias("line_no"),
-        F.lit(kind.name).alias("file_kind"),
-        "line_text",
-    )
-
-
-def require_headers(lines: DataFrame, kind: Kind) -> None:
-    """Fail unless every file's header names the declared fields in their order."""
-    header = F.lower(F.regexp_replace("line_text", '[" \ufeff]', ""))
-    wrong = lines.where((F.col("line_no") == 0) & (header != ",".join(kind.record.names))).take(1)
-    if wrong:
-        expected = ",".join(kind.record.names).upper()
-        raise ValueError(f"expected the columns {expected}, found {wrong[0].line_text}")

@@ -36,6 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's own checkpoints go to the shared folder, unless they already have a place."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -88,10 +95,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path that lasts as long as the current ``scratch`` block, if there is one."""
+    folder = _scratch_folder.get()
+    return f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table."""
-    folder = _scratch_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table")
+    path = intermediate_path(rows.sparkSession)
     # These tables hold mostly unique keys and doubles, on which dictionaries only cost time.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -106,6 +118,18 @@ def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame
     return stored, [found[str(index)] for index in range(len(measures))]
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep tables on the executors for a block that reads them many times."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small, and fail rather than truncate if it isn't."""
     collected = rows.take(limit + 1)

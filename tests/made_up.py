@@ -17,6 +17,7 @@ NAN = math.nan
 # Settings under which small tables take the paths that are meant for huge ones.
 AS_IF_HUGE = {
     settings.BROADCAST_BYTES.key: 0,
+    settings.INLINE_VALUES.key: 0,
     settings.ROWS_PER_KEY.key: 20,
     settings.SORTABLE_ROWS.key: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,

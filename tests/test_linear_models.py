@@ -1,11 +1,15 @@
 """The linear fits against dense, single-machine solutions of the same problems."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from shelfcast import settings
 from shelfcast.functions.folds import FULL, FULL_FIT
-from shelfcast.models.linear import Lasso, MedianRegression
+from shelfcast.models import gram
+from shelfcast.models.gram import ConvergenceError
+from shelfcast.models.linear import GramSolver, Lasso, MedianRegression
 from shelfcast.plans import fitting
 from shelfcast.plans.encoding_sql import LINEAR_DESIGN_MATRIX
 from shelfcast.plans.tables_sql import DERIVED
@@ -30,17 +34,17 @@ def _median_objective(design, y, weights, intercept, penalty=0.001) -> float:
     return np.mean(np.abs(y - intercept - design @ weights)) / 2 + penalty * np.abs(weights).sum()
 
 
-def _lowest_lasso_objective(design, y, penalty=0.003) -> float:
-    """By coordinate descent."""
+def _lowest_lasso_objective(design, y, penalty=0.003, ridge=0.0) -> float:
+    """By coordinate descent. ``ridge`` is a further penalty on half the squared weights."""
     centred, residual = design - design.mean(axis=0), y - y.mean()
     weights = np.zeros(design.shape[1])
     spread = centred.var(axis=0)
     for _ in range(500):
         for at in np.flatnonzero(spread > 1e-12):
             pull = centred[:, at] @ residual / len(y) + spread[at] * weights[at]
-            new = (pull - np.clip(pull, -penalty, penalty)) / spread[at]
+            new = (pull - np.clip(pull, -penalty, penalty)) / (spread[at] + ridge)
             residual, weights[at] = residual - centred[:, at] * (new - weights[at]), new
-    return _lasso_objective(centred, y, weights, y.mean(), penalty)
+    return _lasso_objective(centred, y, weights, y.mean(), penalty) + ridge * weights @ weights / 2
 
 
 def _lowest_median_objective(design, y, penalty=0.001) -> float:
@@ -89,16 +93,48 @@ def test_listed_weights_reach_the_minimum(spark, small_tables, problem):
 
 
 @pytest.mark.parametrize("problem", PROBLEMS)
-@pytest.mark.parametrize("gram_width", [1024, 0], ids=["gram", "wide"])
+@pytest.mark.parametrize("solver", ["gram", "iterative"])
 def test_both_solvers_reach_the_minimum_on_odd_rows(
-    spark, configure, odd_tables, odd_training, problem, gram_width
+    spark, odd_tables, odd_training, problem, solver
 ):
-    configure({settings.GRAM_WIDTH.key: gram_width})
-    model = PROBLEMS[problem][0].fit(odd_training.only(FULL_FIT))
+    model = replace(PROBLEMS[problem][0], solver=solver).fit(odd_training.only(FULL_FIT))
     assert list(model.fits) == [FULL]
     _assert_optimal(model.weights(spark), problem, odd_tables)
 
 
+def test_a_fit_that_does_not_settle_fails(odd_training, monkeypatch):
+    with pytest.raises(ConvergenceError):
+        MedianRegression(0.001, max_scans=1).fit(odd_training.only(FULL_FIT))
+    monkeypatch.setattr(gram, "_SOLVER_STEPS", 3)
+    with pytest.raises(ConvergenceError):
+        Lasso(0.003).fit(odd_training.only(FULL_FIT))
+
+
+def test_a_lasso_without_some_features_is_that_of_the_other_columns(
+    spark, odd_tables, odd_training
+):
+    model = GramSolver(odd_training.only(FULL_FIT), 200).lasso(0.003, without=["log_x6", "x7"])
+
+    listed = model.weights(spark)
+    weights, _, objective = _by_position(listed.collect())
+    is_used = listed.withColumn("weight", ~listed.feature.rlike("^log_x6|^x7="))
+    used = _by_position(is_used.collect())[0]
+    design, y = _dense_design(odd_tables)
+    assert not weights[~used].any() and (~used).sum() > 3
+    assert objective == pytest.approx(_lowest_lasso_objective(design[:, used], y), rel=1e-4)
+
+
+def test_the_elastic_net_mixes_both_penalties(spark, odd_tables, tmp_path):
+    fitting.elastic_net_scores(spark, odd_tables, tmp_path, penalty=0.1)
+
+    regression = PipelineModel.load(f"{tmp_path}/elastic_net").stages[-1]
+    numeric, encoded, indicators = np.split(regression.coefficients.toArray(), [10, 12])
+    weights, (design, y) = np.r_[numeric, indicators, encoded], _dense_design(odd_tables)
+    attained = _lasso_objective(design, y, weights, regression.intercept, 0.05)
+    lowest = _lowest_lasso_objective(design, y, 0.05, ridge=0.05)
+    assert attained + 0.05 * weights @ weights / 2 == pytest.approx(lowest, rel=1e-6)
+
+
 @pytest.mark.parametrize("tables", ["supplied", "odd", "nested", "bare"])
 def test_effects_match_a_dense_ridge_solution(spark, configure, small_tables, tmp_path, tables):
     if tables == "nested":

@@ -5,6 +5,7 @@ import sys
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast import cli
 from shelfcast.plans import features, ingestion, leaderboard
 from shelfcast.plans.exploration import exploration_report
 from shelfcast.session import write_archive
@@ -104,14 +105,53 @@ def test_csv_files_keep_their_row_order_when_read_in_pieces(spark, configure, tm
     (tmp_path / "test.csv").write_text(f"{header}\nFD0{',' * 10}\nnot a record\nFD1{',' * 10}\n")
     paths = [str(tmp_path / name) for name in ("labelled", "test.csv", "data")]
 
-    sizes = ingestion.import_csv_files(spark, *paths)
+    assert ingestion.import_csv_files(spark, *paths).count() == 412
 
-    assert sizes.collect() == [("train_rows", 410), ("test_rows", 2)]
     train, test = read_inputs(spark, paths[2])
     assert all(row.row_id == row.y and row.x5 == "a,b" for row in train.collect())
-    assert sorted(test.select("row_id", "x1").collect()) == [(0, "FD0"), (1, "FD1")]
-    with pytest.raises(ValueError, match="expected the columns"):
-        ingestion.import_csv_files(spark, paths[1], paths[1], paths[2])
+    assert sorted(test.select("row_id", "x1").collect()) == [(0, "FD0"), (2, "FD1")]
+
+
+def test_csv_columns_are_matched_by_name_and_a_rerun_adds_nothing(spark, tmp_path, capsys):
+    backwards = ",".join(f'"X{number}"' for number in range(11, 0, -1))
+    record = 'K,T,,1999,S,2.5,"a ""b""",0,reg,NA,FD1'
+    contents = {
+        "train/a.csv": f"{backwards},y\n{record},7\n",
+        "train/b.csv": "",
+        "train/c.csv": f" \t\r,Y,{backwards},X1\r\rz,7,{record},other\rz,,{record},other",
+        "test/a.csv": f'{backwards}\n{record},extra\n"{record}\n{record}',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    folders = [f"--{name}={tmp_path / name}" for name in ("train", "test", "data")]
+
+    for _ in range(2):
+        cli.main(["import-csv", *folders])
+
+    typed = ("FD1", None, "reg", 0.0, 'a "b"', 2.5, "S", 1999, None, "T", "K")
+    train, test = read_inputs(spark, tmp_path / "data")
+    assert train.collect() == [(1, *typed, 7.0)] and test.collect() == [(2, *typed)]
+    set_aside = pq.read_table(tmp_path / "data" / "quarantine" / "train").sort_by("row_id")
+    assert set_aside.select(["file_position", "text", "reason"]).to_pydict() == {
+        "file_position": [0, 1],
+        "text": [f"{record},7", f"z,,{record},other"],
+        "reason": ["bad_header", "no_label"],
+    }
+    assert "malformed" in capsys.readouterr().out
+
+
+def test_an_import_never_replaces_tables_from_elsewhere(spark, odd_tables):
+    with pytest.raises(FileExistsError):
+        ingestion.import_csv_files(spark, "train.csv", "test.csv", odd_tables)
+
+
+def test_a_run_prunes_only_the_leaderboard_versions_that_it_wrote(spark, odd_tables, tmp_path):
+    (tmp_path / "leaderboard" / "v00000001").mkdir(parents=True)
+    for _ in range(5):
+        write_leaderboard(read_table(spark, odd_tables, "model_board"), tmp_path)
+    kept = sorted(int(path.name[1:]) for path in (tmp_path / "leaderboard").iterdir())
+    assert kept == [1, 4, 5, 6]
 
 
 def test_leaderboard_csv_round_trip_is_exact(spark, odd_tables, tmp_path):
@@ -170,5 +210,5 @@ def test_bounded_collect_fails_rather_than_truncates(spark):
 
 def test_package_can_be_imported_from_its_archive(spark, tmp_path):
     archive = write_archive(spark).removeprefix("file:")
-    code = f"import sys; sys.path.insert(0, {archive!r}); import shelfcast.models.trees.tree"
+    code = f"import sys; sys.path.insert(0, {archive!r}); import shelfcast.models.ensemble"
     subprocess.run([sys.executable, "-c", code], cwd=tmp_path, check=True)

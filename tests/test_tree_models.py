@@ -1,17 +1,21 @@
-"""The tree ensembles against plain recursive and sequential computations on the same bins."""
+"""The tree ensembles against MLlib's own predictions and against boosting by brute force."""
 
 from dataclasses import replace
 from itertools import count
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
-from shelfcast import settings
+from shelfcast.features.design import TREE_FEATURES
 from shelfcast.functions.folds import FULL, FULL_FIT
-from shelfcast.models.trees.blocks import BinnedRows, binned_rows
-from shelfcast.models.trees.boosting import Boosting
-from shelfcast.models.trees.forest import Forest, resample_counts
-from shelfcast.models.trees.histograms import TreeShape
+from shelfcast.models import trees
+from shelfcast.models.ensemble import TreeModel, saved_nodes, tree_inputs
+from shelfcast.models.trees import Boosting, Forest, PrunedBoosting
+
+# More bins than there are rows, so that every split is open.
+EXACT = {"learning_rate": 0.3, "min_leaf_rows": 8, "max_bins": 1000}
 
 
 @pytest.fixture(scope="module")
@@ -20,156 +24,96 @@ def training(odd_training):
 
 
 @pytest.fixture(scope="module")
-def rows(training):
-    with binned_rows(training, max_bins=32) as binned:
-        yield binned
-
-
-@pytest.fixture(scope="module")
-def block(rows):
-    return rows.blocks.first()
-
-
-def _squared_error(target, weight, inside) -> float:
-    mean = np.average(target[inside], weights=weight[inside])
-    return weight[inside] @ (target[inside] - mean) ** 2
-
-
-def _best_split(bins, target, weight, inside, shape) -> tuple:
-    best, before = (0.0, None, None), _squared_error(target, weight, inside)
-    for line in bins:
-        for cut in np.unique(line[inside])[:-1]:
-            sides = inside & (line <= cut), inside & (line > cut)
-            if min(side.sum() for side in sides) >= shape.min_leaf_rows:
-                gain = before - sum(_squared_error(target, weight, side) for side in sides)
-                if gain > best[0] + 1e-9 and gain >= shape.min_gain:
-                    best = (gain, *sides)
-    return best
-
-
-def _fit_by_trying_every_split(bins, target, weight, shape) -> np.ndarray:
-    """The leaf mean of each row with a weight, growing the best leaf first."""
-
-    def leaf(inside, depth):
-        can_split = depth < shape.max_depth
-        split = _best_split(bins, target, weight, inside, shape) if can_split else (0.0, None, None)
-        return *split, inside, depth
-
-    leaves = [leaf(weight > 0, 0)]
-    while len(leaves) != shape.max_leaves and max(gain for gain, *_ in leaves) > 0:
-        leaves.sort(key=lambda entry: entry[0])
-        _, left, right, _, depth = leaves.pop()
-        leaves += [leaf(left, depth + 1), leaf(right, depth + 1)]
-    fitted = np.zeros(len(target))
-    for *_, inside, _ in leaves:
-        fitted[inside] = np.average(target[inside], weights=weight[inside])
-    return fitted
-
-
-def test_forest_trees_are_the_greedy_trees_of_their_resamples(training, rows, block):
-    forest = Forest(n_trees=2, shape=TreeShape(min_leaf_rows=2, max_depth=9))
-    trees = forest.grow(training, rows)[FULL].trees
-    for number, tree in enumerate(trees):
-        counts = resample_counts(block, np.array([len(block.target)]), [forest.seed, number])
-        expected = _fit_by_trying_every_split(block.bins, block.target, counts, forest.shape)
-        assert tree.n_leaves > 40
-        drawn = counts > 0
-        np.testing.assert_allclose(tree.predict(block.bins)[drawn], expected[drawn], atol=1e-6)
-
-
-def test_a_resample_has_full_size_across_blocks(block):
-    sizes = np.array([100, 0, 900])
-    blocks = [block._replace(number=at, target=np.zeros(n)) for at, n in enumerate(sizes) if n]
-    counts = np.concatenate([resample_counts(part, sizes, [42, 0]) for part in blocks])
-    assert counts.sum() == 1000
-    assert (counts == 0).mean() == pytest.approx(np.exp(-1), abs=0.05)
-
-
-SHAPES = {
-    "leafwise": TreeShape(min_leaf_rows=8, max_leaves=6),
-    "depthwise": TreeShape(min_leaf_rows=8, max_depth=4, min_gain=2.833),
-}
-
-
-@pytest.mark.parametrize("shape", SHAPES.values(), ids=SHAPES)
-def test_boosting_without_overlap_is_classic_boosting(training, rows, block, shape):
-    boosting = Boosting(n_trees=3, learning_rate=0.3, shape=shape, overlap=False)
-    residual = block.target.copy()
-    for tree in boosting.grow(training, rows)[FULL].trees:
-        expected = _fit_by_trying_every_split(block.bins, residual, np.ones(len(residual)), shape)
-        np.testing.assert_allclose(tree.predict(block.bins), expected, atol=1e-6)
-        residual -= 0.3 * expected
-
-
-@pytest.mark.parametrize("shape", SHAPES.values(), ids=SHAPES)
-def test_overlapping_trees_are_valued_on_the_true_residuals(training, rows, block, shape):
-    boosting = Boosting(200, 0.02, shape, row_share=0.8, feature_share=0.7, leaf_l2=0.5)
-    trees = boosting.grow(training, rows)[FULL].trees
-    assert len(trees) == 200
-
-    def check(tree, node: int, inside: np.ndarray, depth: int) -> int:
-        feature, cut, left, value, gain = tree.nodes[node].tolist()
-        if not tree.is_split[node]:
-            assert inside.sum() >= shape.min_leaf_rows and depth <= shape.max_depth
-            assert value == pytest.approx(residual[inside].sum() / (inside.sum() + 0.5), abs=1e-6)
-            return 1
-        sides = inside & (block.bins[feature] <= cut), inside & (block.bins[feature] > cut)
-        before, *after = (residual[part].var() * part.sum() for part in (inside, *sides))
-        drop = before - sum(after)
-        assert gain == pytest.approx(drop, rel=1e-5, abs=1e-9) and gain >= shape.min_gain
-        assert feature in boosting.features_of(number)
-        return sum(check(tree, left + at, side, depth + 1) for at, side in enumerate(sides))
-
-    residual, shares = block.target.copy(), []
-    for number, tree in enumerate(trees):
-        sampled = boosting.rows_of(number, block.row_hash)
-        assert check(tree, 0, sampled, 0) <= (shape.max_leaves or np.inf)
-        residual -= 0.02 * tree.predict(block.bins)
-        shares.append(sampled)
-    assert np.mean(shares) == pytest.approx(0.8, abs=0.01) and np.mean(shares, axis=0).min() > 0.65
-    assert residual.var() < 0.6 * block.target.var()
-
-
-def test_many_blocks_give_the_same_trees_as_one(configure, training, rows, block):
-    boosting = Boosting(2, 0.05, TreeShape(8, max_depth=2), row_share=0.8, max_bins=32)
-    from_one = boosting.grow(training, rows)[FULL]
-    configure({settings.BLOCK_ROWS.key: 9})
-    from_many = boosting.fit(training).ensembles[FULL]
-    for ours, theirs in zip(from_one.trees, from_many.trees, strict=True):
-        np.testing.assert_allclose(ours.predict(block.bins), theirs.predict(block.bins), atol=1e-6)
-
-
-def test_forest_learns_from_several_blocks(configure, training):
-    configure({settings.BLOCK_ROWS.key: 100})
-    forest = Forest(n_trees=12, shape=TreeShape(min_leaf_rows=5, max_depth=5))
-    fitted = forest.fit(training).predict(training.rows).toPandas()
-    assert fitted.prediction.between(fitted.y.min(), fitted.y.max()).all()
-    assert (fitted.y - fitted.prediction).var() < 0.6 * fitted.y.var()
-
-
-def test_another_seed_gives_other_trees(training, rows, block):
-    forest = Forest(n_trees=1, shape=TreeShape(min_leaf_rows=5, max_depth=3))
-    first, again, other = (
-        replace(forest, seed=seed).grow(training, rows)[FULL].trees[0].predict(block.bins).tolist()
-        for seed in (42, 42, 43)
-    )
-    assert first == again != other
-
-
-def test_losing_all_cached_blocks_changes_no_tree(spark, training, monkeypatch):
-    boosting = Boosting(16, 0.2, TreeShape(8, max_depth=2), row_share=0.8, max_bins=32)
-    undisturbed = boosting.fit(training).ensembles[FULL]
-    scan, scans = BinnedRows.sum_by_key, count()
-
-    def scan_after_a_loss(rows, *steps):
-        if next(scans) == 15:
+def examples(training) -> tuple[np.ndarray, np.ndarray]:
+    rows = tree_inputs(training.rows, training.preprocessor).toPandas().sort_values("row_id")
+    return np.stack(rows.features), rows.y.to_numpy()
+
+
+def _fitted(model: TreeModel, training) -> np.ndarray:
+    return model.predict(training.rows).toPandas().sort_values("row_id").prediction.to_numpy()
+
+
+def _greedy_tree(features, target, depth: int, min_gain: float) -> tuple[np.ndarray, float]:
+    """Each row's leaf mean, and the summed gain, of the tree found by trying every split."""
+
+    def gain(left: np.ndarray) -> float:
+        return target.var() * len(target) - sum(target[s].var() * s.sum() for s in (left, ~left))
+
+    sides = [line <= cut for line in features.T for cut in np.unique(line)] if depth else []
+    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= EXACT["min_leaf_rows"]]
+    best = max(allowed, key=gain, default=None)
+    fitted = np.full(len(target), target.mean())
+    if best is None or gain(best) < min_gain:
+        return fitted, 0.0
+    total = gain(best)
+    for side in (best, ~best):
+        fitted[side], below = _greedy_tree(features[side], target[side], depth - 1, min_gain)
+        total += below
+    return fitted, total
+
+
+def test_the_node_table_predicts_what_mllib_predicts(spark, training):
+    rows = tree_inputs(training.rows, training.preprocessor)
+    rows = rows.withColumn("features", array_to_vector(rows.features))
+    forest = RandomForestRegressor(labelCol="y", numTrees=3, maxDepth=7).fit(rows)
+
+    model = TreeModel(training.preprocessor, saved_nodes(spark, forest, FULL), averaged=3)
+
+    expected = forest.transform(rows).select("row_id", "prediction").toPandas()
+    np.testing.assert_allclose(_fitted(model, training), expected.sort_values("row_id").prediction)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        Boosting(n_trees=3, max_depth=2, **EXACT),
+        PrunedBoosting(n_trees=5, max_depth=7, min_gain=2.833, **EXACT),
+    ],
+    ids=["plain", "pruned"],
+)
+def test_each_round_fits_the_residuals_of_all_earlier_ones(training, examples, learner):
+    features, y = examples
+    min_gain = getattr(learner, "min_gain", 0.0)
+    expected, gains = _greedy_tree(features, y, 0 if min_gain else learner.max_depth, min_gain)
+    stages = []
+    for _ in range(learner.n_trees):
+        fitted, gain = _greedy_tree(features, y - expected, learner.max_depth, min_gain)
+        expected, gains = expected + learner.learning_rate * fitted, gains + gain
+        stages.append(expected)
+
+    model = learner.fit(training)
+
+    np.testing.assert_allclose(_fitted(model, training), expected)
+    np.testing.assert_allclose(_fitted(model.first_trees(2), training), stages[1])
+    assert tuple(model.gains()) == TREE_FEATURES
+    assert sum(model.gains().values()) == pytest.approx(gains)
+
+
+def test_a_forest_averages_different_trees_from_all_its_groves(training, examples):
+    forest = Forest(n_trees=27, max_depth=4, min_leaf_rows=5)
+    model = forest.fit(training)
+
+    fitted, y = _fitted(model, training), examples[1]
+    roots = dict(model.nodes.where("node = 0").select("tree", "value").collect())
+    assert sorted(roots) == list(range(1, 28)) and len(set(roots.values())) == 27
+    assert y.min() <= fitted.min() and fitted.max() <= y.max()
+    assert np.mean((y - fitted) ** 2) < 0.6 * y.var()
+    assert not np.allclose(_fitted(replace(forest, seed=43).fit(training), training), fitted)
+
+
+def test_checkpoints_and_the_loss_of_all_cached_rows_change_no_tree(spark, training, monkeypatch):
+    learner = PrunedBoosting(n_trees=5, max_depth=1, row_share=0.8, feature_share=0.5, **EXACT)
+    undisturbed = sorted(learner.fit(training).nodes.collect())
+    fit, rounds = DecisionTreeRegressor.fit, count(1)
+
+    def fit_after_a_loss(estimator, rows):
+        if next(rounds) == 3:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return scan(rows, *steps)
+        return fit(estimator, rows)
 
-    monkeypatch.setattr(BinnedRows, "sum_by_key", scan_after_a_loss)
-    disturbed = boosting.fit(training).ensembles[FULL]
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", fit_after_a_loss)
+    monkeypatch.setattr(trees, "_ROUNDS_PER_CHECKPOINT", 2)
 
-    assert next(scans) > 16
-    for ours, theirs in zip(disturbed.trees, undisturbed.trees, strict=True):
-        assert ours.nodes.tolist() == theirs.nodes.tolist()
+    assert sorted(learner.fit(training).nodes.collect()) == undisturbed
+    assert next(rounds) == 6

@@ -12,9 +12,7 @@ from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.functions.folds import fold_of
 from shelfcast.models.linear import Lasso, MedianRegression
 from shelfcast.models.lineup import load_model
-from shelfcast.models.trees.boosting import Boosting
-from shelfcast.models.trees.forest import Forest
-from shelfcast.models.trees.histograms import TreeShape
+from shelfcast.models.trees import Boosting, Forest, PrunedBoosting
 from shelfcast.plans import fitting
 from shelfcast.plans.encoding_sql import TREE_DESIGN_MATRIX
 from shelfcast.sources.tables import read_inputs, read_unlabelled
@@ -24,11 +22,20 @@ from tests.compare import assert_same_rows, run_sql
 
 FOLD = 2
 SMOOTHINGS = [200, "auto"]
+ROUNDS = {
+    "n_trees": 3,
+    "learning_rate": 0.2,
+    "max_depth": 3,
+    "min_leaf_rows": 5,
+    "row_share": 0.8,
+    "feature_share": 0.8,
+}
 LEARNERS = {
     "lasso": Lasso(0.003),
     "median": MedianRegression(0.001, tolerance=1e-3),
-    "forest": Forest(8, TreeShape(3, max_depth=7)),
-    "boosting": Boosting(20, 0.02, TreeShape(5, max_leaves=6), row_share=0.8, feature_share=0.8),
+    "forest": Forest(n_trees=3, max_depth=7, min_leaf_rows=3),
+    "boosting": Boosting(**ROUNDS),
+    "pruned": PrunedBoosting(**ROUNDS, min_gain=2.0),
 }
 
 
@@ -84,6 +91,19 @@ def test_loaded_model_scores_like_the_fitted_one(spark, odd_tables, models, tmp_
     assert predictions[:6].tolist() == predictions[-6:].tolist()
 
 
+def test_no_size_limit_changes_a_prediction(spark, configure, odd_tables, odd_training, models):
+    def predictions(fitted: dict, training: TrainingSet) -> list:
+        steps = [partial(model.predict, training.held_out_rows) for model in fitted.values()]
+        return [rows.toArrow() for rows in together(spark, *steps)]
+
+    expected = predictions(models, odd_training.only([FOLD]))
+    configure(made_up.AS_IF_HUGE)
+    training = TrainingSet.build(*read_inputs(spark, odd_tables), SMOOTHINGS, [FOLD])
+
+    for ours, theirs in zip(predictions(_fit_all(training), training), expected, strict=True):
+        assert_same_rows(ours, theirs, tolerance=1e-7)
+
+
 def test_rows_without_any_feature_predict_their_constant_label(spark, tmp_path):
     train, test = read_inputs(spark, made_up.write_tables(tmp_path, **made_up.bare_tables()))
     training = TrainingSet.build(train, test, SMOOTHINGS)
@@ -94,14 +114,15 @@ def test_rows_without_any_feature_predict_their_constant_label(spark, tmp_path):
 
 
 def test_saved_mllib_elastic_net_agrees_with_the_lasso(spark, odd_tables, models):
-    from_mllib = fitting.elastic_net_scores(spark, odd_tables).toPandas().set_index("row_id")
+    pure_l1 = fitting.elastic_net_scores(spark, odd_tables, l1_share=1.0)
+    from_mllib = pure_l1.toPandas().set_index("row_id")
     ours = models["lasso"].score(read_unlabelled(spark, odd_tables)).toPandas().set_index("row_id")
     # Overlapping columns leave some weights open, which shows only in rows with unseen levels.
     assert len(from_mllib) == len(ours)
     assert (from_mllib - ours).prediction.abs().median() < 1e-3
 
 
-def test_ml_stage_cross_fits_only_the_rows_it_was_fitted_on(spark, odd_tables):
+def test_ml_stage_cross_fits_labelled_rows_and_keeps_their_columns(spark, odd_tables):
     train, test = read_inputs(spark, odd_tables)
     stage = DesignEncoder(pool_with=test, forTrees=True).fit(train)
 
@@ -109,5 +130,9 @@ def test_ml_stage_cross_fits_only_the_rows_it_was_fitted_on(spark, odd_tables):
         return stage.transform(rows).select("row_id", vector_to_array("features").alias("features"))
 
     expected = f"SELECT row_id, features FROM ({TREE_DESIGN_MATRIX}) WHERE split = 'train'"
-    assert_same_rows(vectors(train).toArrow(), run_sql(expected, odd_tables))
-    assert_same_rows(vectors(train.select("*")).toArrow(), vectors(train.drop("y")).toArrow())
+    copy = train.withColumn("scope", F.lit("mine"))
+    assert_same_rows(vectors(copy).toArrow(), run_sql(expected, odd_tables))
+    assert_same_rows(stage.transform(copy).drop("features").toArrow(), copy.toArrow())
+    unlabelled = vectors(train.drop("y")).toArrow()
+    stage.set(stage.crossFit, False)
+    assert_same_rows(vectors(train).toArrow(), unlabelled)
