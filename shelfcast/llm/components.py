@@ -1,15 +1,22 @@
 """Connected components by randomised contraction, in DataFrame operations only.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every round
-merges each node into its first neighbour in a pseudo-random order, so the graph shrinks by a
-constant factor whatever its shape. Nothing gathers a component, or a node's links, in one place.
+leads each node to its first neighbour in a pseudo-random order, a few times over, and merges it
+into the node that it reaches. The graph shrinks by a constant factor whatever its shape. Nothing
+gathers a component, or a node's links, in one place.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import store, store_counting
 
+_HOPS = 3
+# The tables shrink with every round, and so does the number of tasks that write them.
+_LINKS_PER_TASK = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another its ``component``, named after one member.
@@ -18,17 +25,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     links of a node to itself are ignored.
     """
     links, remaining = store_counting(links.select("a", "b").where("a != b"))
-    rounds = []
+    rounds, tasks = [], []
     while remaining:
-        merges = store(_first_neighbours(links, seed=len(rounds)))
-        rounds.append(merges)
-        links, remaining = store_counting(_contract(links, merges))
+        tasks.append(ceil(remaining / _LINKS_PER_TASK))
+        merges = steps = store(_first_neighbours(links, seed=len(rounds)).coalesce(tasks[-1]))
+        for _ in range(_HOPS - 1):
+            merges = relabel(merges, "component", steps)
+        rounds.append(store(merges.coalesce(tasks[-1])))
+        links, remaining = store_counting(_contract(links, rounds[-1]).coalesce(tasks[-1]))
     if not rounds:
         return links.toDF("node", "component")
     components = rounds.pop()
     for merges in reversed(rounds):
         components = relabel(merges, "component", components)
-    return store(components) if rounds else components
+    return store(components.coalesce(tasks[0])) if rounds else components
 
 
 def relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:

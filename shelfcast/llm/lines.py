@@ -9,14 +9,14 @@ per line instead of one per pair. The first tries only neighbours in each pigeon
 second joins the buckets in full, but verifies only the pairs that are not yet connected.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, relabel
 from shelfcast.llm.frames import carried, document_key, let, store, unpack_carried
 from shelfcast.llm.hamming import BUCKET, bounded_buckets, segment_masks
+from shelfcast.operators.layout import compile_separately
+from shelfcast.operators.lookup import Lookup, attach
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # One long counts two bit positions, in its lower and its upper half.
@@ -77,8 +77,9 @@ def normalised_words(line: Column) -> Column:
 def are_similar(ours: Column, theirs: Column, min_similarity: float) -> Column:
     """Whether two normalised lines reach the edit similarity.
 
-    The edit distance takes quadratic time. Most similar lines are recognised sooner, by a long
-    common subsequence: deleting the rest of one and inserting the rest of the other is an edit.
+    The edit distance takes quadratic time. Most similar lines are recognised sooner, by one of two
+    edits that are quick to cost: replacing the words that differ place by place, or deleting and
+    inserting all but a long common subsequence.
     """
     longer = F.greatest(F.length(ours), F.length(theirs))
     budget = F.floor((1 - min_similarity) * longer + 1e-9).cast("int")
@@ -86,11 +87,21 @@ def are_similar(ours: Column, theirs: Column, min_similarity: float) -> Column:
     triples = F.array(*[let(F.split(line, " "), _word_triples) for line in (ours, theirs)])
     return (
         F.when(2 * longer - total > budget, False)
+        .when(_replacement_cost(ours, theirs) <= budget, True)
         .when(total - 2 * let(triples, _common_length) <= budget, True)
         .otherwise(F.call_function("levenshtein", ours, theirs, budget) >= 0)
     )
 
 
+def _replacement_cost(ours: Column, theirs: Column) -> Column:
+    def cost(old: Column, new: Column) -> Column:
+        longer = F.greatest(F.length(old), F.length(new))
+        return F.when(old == new, 0).when(old != new, longer).otherwise(longer + len(" "))
+
+    costs = F.zip_with(F.split(ours, " "), F.split(theirs, " "), cost)
+    return F.aggregate(costs, F.lit(0), lambda total, more: total + more)
+
+
 def _word_triples(words: Column) -> Column:
     return F.transform(words, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, 3)))
 
@@ -116,30 +127,32 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
         .select(*occurrence, F.xxhash64("words").alias("digest"), "words")
     )
     words = lines.select(*occurrence, "digest", F.explode(F.array_distinct("words")).alias("word"))
-    counters = [
-        F.expr(f"sum(shiftright(hash, {bit}) & {_TWO_COUNTERS}) AS ones_{bit}") for bit in range(32)
-    ]
+    counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_TWO_COUNTERS})") for bit in range(32)]
     votes = (
         words.withColumn("hash", F.xxhash64("word"))
         .groupBy(*occurrence, "digest")
-        .agg(F.count("*").alias("n"), F.xxhash64(F.min("hash")).alias("casting_vote"), *counters)
+        .agg(
+            F.count("*").alias("n"),
+            F.xxhash64(F.min("hash")).alias("casting_vote"),
+            F.array(*counters).alias("counters"),
+        )
     )
-    # Ties go to a vote that looks random. As zeros they would crowd short lines into few buckets.
-    fingerprint = _bits_where(">").bitwiseOR(_bits_where("=").bitwiseAND(F.col("casting_vote")))
-    line = F.struct(fingerprint.alias("fingerprint"), "digest").alias("line")
+    line = F.struct(_majorities().alias("fingerprint"), "digest").alias("line")
     first = F.struct(document_key(F.col("text_hash")).alias("document"), "place").alias("first")
-    return votes.select(line, first).groupBy("line").agg(F.min("first").alias("first"))
+    occurrences = compile_separately(votes).select(line, first)
+    return occurrences.groupBy("line").agg(F.min("first").alias("first"))
+
 
+def _majorities() -> Column:
+    """The bits that are set in more than half of a line's ``n`` words.
 
-def _bits_where(comparison: str) -> Column:
-    """The bits whose count of ones compares in this way to half the words."""
-    pairs = [
-        F.expr(f"""shiftleft(
-            if(shiftleft(ones_{bit} & {2**32 - 1}, 1) {comparison} n, 1L, 0L)
-            | if(shiftleft(shiftright(ones_{bit}, 32), 1) {comparison} n, {2**32}, 0L), {bit})""")
-        for bit in range(32)
-    ]
-    return reduce(lambda bits, pair: bits.bitwiseOR(pair), pairs)
+    Ties go to a vote that looks random; as zeros they would crowd short lines into few buckets.
+    Both counters of a long are compared at once: the sum below carries into bit 30 if it exceeds n.
+    """
+    votes = f"2 * counter + (shiftright(casting_vote, bit) & {_TWO_COUNTERS})"
+    wins = f"shiftright({votes} + ({2**30 - 1} - n) * {_TWO_COUNTERS}, 30) & {_TWO_COUNTERS}"
+    pairs = f"transform(counters, (counter, bit) -> shiftleft({wins}, bit))"
+    return F.expr(f"aggregate({pairs}, 0L, (bits, pair) -> bits | pair)")
 
 
 def _line_groups(
@@ -196,7 +209,7 @@ def _normalised_texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
     def pick(split: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("raw", split[one["place"]]))
 
-    found = sources.join(store(wanted), "document")
+    found = attach(sources, [Lookup.of(wanted, "document")], identity="document")
     picked = found.select(F.inline(let(F.split("text", "\n"), pick)))
     text = F.array_join(normalised_words(F.col("raw")), " ").alias("text")
     return picked.select("line", text).dropDuplicates(["line"])
