@@ -37,7 +37,8 @@ def with_word_replaced(text: str, place: int, word: str) -> str:
 
 
 def document(doc_id: int | None, text: str | None, lang="en", source="web") -> dict:
-    return dict(zip(SCHEMA.names, (doc_id, text, lang, source, None if text is None else len(text))))
+    n_chars = None if text is None else len(text)
+    return dict(zip(SCHEMA.names, (doc_id, text, lang, source, n_chars)))
 
 
 def numbered(texts: Iterable[str | None], first: int = 0) -> list[dict]:

@@ -62,7 +62,7 @@ def test_the_ring_connects_what_all_close_pairs_connect(spark, ring):
 
 
 def test_crowded_buckets_are_split_down_to_the_limit(spark):
-    table = spark.createDataFrame([(value,) for value in _clustered_fingerprints()], ["fingerprint"])
+    table = spark.createDataFrame([(one,) for one in _clustered_fingerprints()], ["fingerprint"])
     entries = bounded_buckets(table, segment_masks(4), max_distance=3, bucket_size=30)
     assert 15 < max(bag(entries, *BUCKET).values()) <= 30
 
@@ -89,7 +89,9 @@ def test_one_row_stays_of_odd_rows_copies_and_near_copies(spark, configure):
 
     assert Counter((one, own % 2**64, leader) for one, own, leader in grouped) == Counter(expected)
     assert kept.columns == frame(spark, rows).columns
-    assert bag(kept, "doc_id", "leader") == {(leader, "mine"): 1 for *_, leader in expected}
+    group_of = _groups(own for _, own, _ in expected)
+    leaders = {group_of[own]: leader for _, own, leader in expected}
+    assert bag(kept, "doc_id", "leader") == Counter((leader, "mine") for leader in leaders.values())
 
 
 def test_no_documents_give_no_rows(spark):

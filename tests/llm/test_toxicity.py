@@ -85,7 +85,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
-    texts = convnet.Texts(random.integers(0, 9, 30), random.random(30) * 4, bounds_of([9, 0, 1, 20]))
+    bounds = bounds_of([9, 0, 1, 20])
+    texts = convnet.Texts(random.integers(0, 9, 30), random.random(30) * 4, bounds)
     labels = np.array([1, 0, 1, 0])
     start = convnet.ConvNet.untrained(9, 0.3, random)
     net = convnet.ConvNet(**{k: v + random.normal(0, 0.1, v.shape) for k, v in vars(start).items()})
