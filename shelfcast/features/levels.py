@@ -62,7 +62,7 @@ def fit_levels(tally: Tally, state: Statistics, scopes: Scopes = FULL_FIT) -> St
 def _count_levels(tally: Tally, state: Statistics, scopes: Scopes) -> DataFrame:
     by_scope = sql_array(f"sum(IF(scope = {scope}, n, 0L))" for scope in slots(scopes))
     fitted_counts = (
-        state.join_to(tally.by("x6", "x9"), each_scope(scopes), identity="x6")
+        tally.gathered(state.join_to(tally.by("x6", "x9"), each_scope(scopes), identity="x6"))
         .where(is_fitting_row())
         .select("scope", "n", "by_x9", stacked(categorical_features(), "column", "level"))
         .where("by_x9 = (column = 'x9')")

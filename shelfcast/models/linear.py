@@ -101,9 +101,9 @@ class LinearModel(Model):
         coefficients, objective = self.fits[FULL]
         numeric, encoded, indicators = np.split(coefficients[:-1], [len(NUMERIC), len(DENSE)])
         weights = np.concatenate([numeric, indicators, encoded])
-        listed = spark.createDataFrame(pa.table({"position": range(len(weights)), "weight": weights}))
+        listed = pa.table({"position": range(len(weights)), "weight": weights})
         names = linear_feature_names(spark, self.preprocessor)
-        named = names.join(listed, "position").select("feature", "weight")
+        named = names.join(spark.createDataFrame(listed), "position").select("feature", "weight")
         intercept = spark.range(1).select(F.lit("intercept"), F.lit(float(coefficients[-1])))
         return named.union(intercept).withColumn("objective", F.lit(objective))
 
@@ -244,7 +244,7 @@ def _require_width(training: TrainingSet, solver: Solver) -> None:
     width = len(DENSE) + max(map(training.preprocessor.n_levels, training.scopes))
     if width > _MOST_WEIGHTS[solver]:
         limits = ", ".join(f"{name} {most:,}" for name, most in _MOST_WEIGHTS.items())
-        raise ValueError(f"{width:,} weights are too many for the solver {solver}; limits: {limits}")
+        raise ValueError(f"{width:,} weights are too many for the solver {solver} ({limits})")
 
 
 @dataclass(frozen=True)

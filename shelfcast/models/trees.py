@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -79,7 +78,7 @@ class Forest(_Trees):
 class Boosting(_Trees):
     """MLlib's gradient boosting, from a first tree at full weight in place of the mean.
 
-    A round sees ``row_share`` of the rows, and each of its splits ``feature_share`` of the features.
+    A round sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
     """
 
     learning_rate: float

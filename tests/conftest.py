@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from contextlib import ExitStack
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.functions.folds import VALIDATION_AND_FULL_FIT
 from shelfcast.session import build_session
+from shelfcast.sources.leaderboard import start_leaderboard
 from shelfcast.sources.tables import read_inputs
 from shelfcast.workspace import changed_settings
 from tests import made_up
@@ -34,6 +37,29 @@ def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def lineup_run(request, tmp_path_factory):
+    """The command ``train`` with the tuned settings, and its folder, if a selected test needs them.
+
+    Its thousands of small jobs take minutes, so it runs beside the tests that come earlier.
+    """
+    if not any("lineup" in test.fixturenames for test in request.session.items):
+        yield None
+        return
+    folder, data_dir = tmp_path_factory.mktemp("lineup"), request.getfixturevalue("small_tables")
+    start_leaderboard(request.getfixturevalue("spark"), data_dir, folder)
+    options = (
+        "--driver-memory 4g --conf spark.sql.shuffle.partitions=8 --conf spark.log.level=ERROR"
+        f" --conf spark.checkpoint.dir={tmp_path_factory.mktemp('shared')}"
+        " --conf spark.ui.showConsoleProgress=false pyspark-shell"
+    )
+    command = [sys.executable, "-m", "shelfcast", "train", "--data", data_dir, "--output", folder]
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": options}
+    with subprocess.Popen(command, cwd=request.config.rootpath, env=environment) as run:
+        yield run, folder
+        run.kill()
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())

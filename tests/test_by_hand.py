@@ -89,12 +89,12 @@ def test_level_tables_and_feature_names_are_saved(spark, tables, tmp_path):
     }
     coded = [(name, level, at) for name, own in levels.items() for at, level in enumerate(own)]
 
-    assert _columns(encoding.ordinal_encode(spark, tables, tmp_path).where("split = 'test'"))[
-        "x9"
-    ] == [0, 1, 1, -1]
-    for job in (encoding.one_hot_encode, encoding.linear_design_matrix, encoding.tree_design_matrix):
-        job(spark, tables, tmp_path)
+    codes = encoding.ordinal_encode(spark, tables, tmp_path).where("split = 'test'")
+    encoding.one_hot_encode(spark, tables, tmp_path)
+    encoding.linear_design_matrix(spark, tables, tmp_path)
+    encoding.tree_design_matrix(spark, tables, tmp_path)
 
+    assert _columns(codes)["x9"] == [0, 1, 1, -1]
     assert set(_saved(tmp_path / "level_codes", "column", "level", "code")) == set(coded)
     assert sorted(_saved(tmp_path / "level_positions", "position", "column", "level")) == [
         (position, name, level) for position, (name, level, _) in enumerate(coded)
