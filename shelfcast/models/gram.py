@@ -167,7 +167,8 @@ def _task_sums(
         for scope in np.unique(scopes[~held_out]).tolist():
             n_levels, origin = layouts[scope]
             dense, hot = np.split(values[(scopes == scope) & ~held_out].T.copy(), [-len(POSITIONS)])
-            dense[: len(DENSE)] -= origin[:, None]
+            # Encodings are null if all rows share an inner fold; they then count as constant.
+            dense[: len(DENSE)] = np.nan_to_num(dense[: len(DENSE)] - origin[:, None], copy=False)
             part = _batch_sums(dense, hot.astype(np.intp), n_levels, reweighting.get(scope))
             sums[scope] = sums.get(scope, 0) + part
         if held_out.any():

@@ -40,7 +40,7 @@ Solver = Literal["gram", "iterative"]
 
 # Every task holds a matrix of this side for each scope, or else a copy of this many weights.
 _MOST_WEIGHTS = {"gram": 2048, "iterative": 2_000_000}
-_ITERATIVE_STEPS = 2000
+_ITERATIVE_STEPS = 20_000
 # Share of the last step by which the next reweighting looks ahead; it halves the number of scans.
 _MOMENTUM = 0.5
 # Residuals below a share of the objective weigh alike. The share halves with each scan. Its last

@@ -31,7 +31,7 @@ from shelfcast.workspace import cached, materialize, together, use_shared_checkp
 # A forest is grown in groves, each saved before the next, so that few trees are ever in memory.
 _GROVE_TREES = 25
 _GROVE_MEMORY_MB = 128
-_ROUNDS_PER_CHECKPOINT = 25
+_ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -119,24 +119,32 @@ class PrunedBoosting(Boosting):
     min_gain: float = 0.0
 
     def _boost(self, rows: DataFrame, scope: int) -> DataFrame:
-        spark, mean = rows.sparkSession, rows.agg(F.avg("label")).first()[0]
+        n_rows, mean = rows.agg(F.count("*"), F.avg("label")).first()
+        # No node has more rows than all, so this minimum stops only splits that would be cut.
+        grower = DecisionTreeRegressor(
+            minInfoGain=self.min_gain / n_rows, seed=self.seed, **self._shape()
+        )
         every_feature = range(len(TREE_FEATURES))
         n_features = ceil(self.feature_share * len(every_feature))
         trees, applied, depth = [_node_table(scope, 0, [_leaf(0, mean)])], 0, self.max_depth
         for number in range(1, self.n_trees + 1):
-            residuals = _less_trees(rows, pa.concat_tables(trees[applied:]))
+            residuals = _less_trees(rows, pa.concat_tables(trees[applied:]).combine_chunks())
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 rows = residuals = residuals.checkpoint()
                 applied = number
             features = sorted(_random(self.seed, number).sample(every_feature, n_features))
             sample = _sample(residuals, f"{self.seed}/{number}", self.row_share, features)
             with cached(sample):
-                nodes, depth = self._pruned_tree(sample, features, likely_depth=depth + 1)
+                nodes, depth = self._pruned_tree(grower, sample, features, likely_depth=depth + 1)
             trees.append(_node_table(scope, number, nodes))
-        return spark.createDataFrame(pa.concat_tables(trees).combine_chunks(), NODES)
+        return rows.sparkSession.createDataFrame(pa.concat_tables(trees).combine_chunks(), NODES)
 
     def _pruned_tree(
-        self, sample: DataFrame, features: list[int], likely_depth: int
+        self,
+        grower: DecisionTreeRegressor,
+        sample: DataFrame,
+        features: list[int],
+        likely_depth: int,
     ) -> tuple[list[dict], int]:
         """The nodes and the depth of one round's tree.
 
@@ -144,8 +152,7 @@ class PrunedBoosting(Boosting):
         pruned tree reaches beyond the likely one. The tree is the same either way.
         """
         limit = min(likely_depth + 1, self.max_depth)
-        shape = self._shape() | {"maxDepth": limit}
-        tree = DecisionTreeRegressor(seed=self.seed, **shape).fit(sample)
+        tree = grower.setMaxDepth(limit).fit(sample)
         nodes, queue = [], [(tree._java_obj.rootNode(), 0)]
         for grown, depth in queue:
             node = _leaf(len(nodes), self.learning_rate * grown.prediction())
@@ -157,7 +164,7 @@ class PrunedBoosting(Boosting):
                 queue += [(grown.leftChild(), depth + 1), (grown.rightChild(), depth + 1)]
             nodes.append(node)
         if depth == limit < self.max_depth:
-            return self._pruned_tree(sample, features, self.max_depth)
+            return self._pruned_tree(grower, sample, features, self.max_depth)
         return nodes, depth
 
 
