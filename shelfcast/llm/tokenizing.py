@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,8 @@ END_ID = 2
 # How token ids are laid out in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-_SLOTS = 1_500_000
+# At 48 bytes each for a vocabulary of up to 65,535 ids.
+_SLOTS = 2_500_000
 _KEY_BYTES = 23
 _IDS_PER_SLOT = 11
 
@@ -38,15 +40,18 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """This Python worker's encoder, which keeps what it has learned from task to task."""
+    # Once it has freed a block this large, glibc stops returning each slice's arrays to the kernel.
+    np.empty(30 * 2**20, np.uint8)
     return Encoder(definition)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
-    A byte-level BPE never merges across the place where white space follows other text. Texts are
-    cut there, and the pieces looked up in a table of fixed size, keyed by their very bytes; only
-    the others go to the tokenizer. Any other kind of tokenizer gets the texts whole.
+    A byte-level BPE never merges across the place where white space follows other text, or a stop
+    or comma a letter. Texts are cut there, and the pieces looked up in a table of fixed size, keyed
+    by their very bytes; only the others go to the tokenizer. Any other kind of tokenizer gets the
+    texts whole.
     """
 
     def __init__(self, definition: str, slots: int = _SLOTS):
@@ -88,24 +93,30 @@ class Encoder:
         stored = self._keys.take(slots, axis=0)
         known = (stored[:, 0] == head) & (stored[:, 1] == middle) & (stored[:, 2] == tail)
 
-        new = np.flatnonzero(~known)
+        # Of the unknown pieces that compete for a slot, the first speaks for all that equal it.
+        unknown = np.flatnonzero(~known)
+        _, firsts, rivals = np.unique(slots[unknown], return_index=True, return_inverse=True)
+        keys = np.column_stack([head[unknown], middle[unknown], tail[unknown]])
+        is_alike = (keys == keys[firsts][rivals]).all(axis=1) & (lengths[unknown] <= _KEY_BYTES)
+        speakers = np.where(is_alike, unknown[firsts][rivals], unknown)
+        new = unknown[speakers == unknown]
         cuts = map(slice, starts[new].tolist(), (starts[new] + lengths[new]).tolist())
         new_ids, new_counts = self._tokenize(list(map(joined.__getitem__, cuts)))
+
         entries = self._entries.take(slots, axis=0)
         counts = entries[:, 0].astype(np.int64)
-        counts[new] = new_counts
-        new_bounds, bounds = bounds_of(new_counts), bounds_of(counts)
         sources = np.arange(len(slots)) * entries.shape[1] + 1
-        sources[new] = entries.size + new_bounds[:-1]
+        counts[new], sources[new] = new_counts, entries.size + bounds_of(new_counts)[:-1]
+        counts[unknown], sources[unknown] = counts[speakers], sources[speakers]
+        bounds = bounds_of(counts)
         pool = np.concatenate([entries.ravel(), new_ids.astype(entries.dtype)])
         ids = pool[np.repeat(sources - bounds[:-1], counts) + np.arange(bounds[-1])]
 
-        fitting = new[(lengths[new] <= _KEY_BYTES) & (new_counts <= _IDS_PER_SLOT)]
-        taken, chosen = np.unique(slots[fitting], return_index=True)
-        chosen = fitting[chosen]
-        places = sources[chosen, None] + np.arange(_IDS_PER_SLOT)
-        self._keys[taken] = np.column_stack([head[chosen], middle[chosen], tail[chosen]])
-        self._entries[taken] = np.column_stack([counts[chosen], pool.take(places, mode="clip")])
+        fitting = firsts[is_alike[firsts] & (counts[unknown[firsts]] <= _IDS_PER_SLOT)]
+        chosen = unknown[fitting]
+        chosen_ids = pool.take(sources[chosen, None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        self._keys[slots[chosen]] = keys[fitting]
+        self._entries[slots[chosen]] = np.column_stack([counts[chosen], chosen_ids])
         return ids.astype(ID_TYPE), counts
 
 
@@ -117,18 +128,20 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows no white space."""
+    """The ends of the texts, and the places in them that no token can span."""
     is_cut = np.zeros(len(data), bool)
     is_cut[1:] = ((data[1:] == SPACE) | (data[1:] == ord("\n"))) & (data[:-1] > SPACE)
     # In UTF-8, all other white space begins with the byte C2 or with one of E1 to E3.
     is_cut[2:] &= data[:-2] != 0xC2
     is_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[1:] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
