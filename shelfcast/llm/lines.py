@@ -9,6 +9,8 @@ per line instead of one per pair. The first tries only neighbours in each pigeon
 second joins the buckets in full, but verifies only the pairs that are not yet connected.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from shelfcast.operators.lookup import Lookup, attach
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # One long counts two bit positions, in its lower and its upper half.
 _TWO_COUNTERS = 1 + 2**32
+# Before that, the bits of a few words are added up in the nibbles of four longs.
+_NIBBLE_COUNTERS = 0x1111_1111_1111_1111
+_WORDS_PER_ROW = 7
 
 
 def deduplicate_lines(
@@ -43,8 +48,16 @@ def deduplicate_lines(
     """
     lines = store(_distinct_lines(documents))
     groups = _line_groups(documents, lines, max_distance, min_similarity, bucket_size)
-    firsts = relabel(lines, "line", groups).groupBy("line").agg(F.min("first").alias("first"))
-    kept = store(firsts.groupBy("first.document").agg(F.collect_list("first.place").alias("kept")))
+    grouped = attach(lines, [Lookup.of(groups.toDF("line", "group"), "line")], identity="line")
+    firsts = (
+        grouped.where("group IS NOT NULL")
+        .groupBy("group")
+        .agg(F.min("first").alias("first"))
+        .unionByName(grouped.where("group IS NULL").drop("line"))
+    )
+    # A plain number as the first key lets Spark sort by prefixes, which it can't for a struct.
+    by_document = firsts.groupBy("first.document.text_hash", "first.document")
+    kept = store(by_document.agg(F.collect_list("first.place").alias("kept")).drop("text_hash"))
 
     rows = documents.select(document_key().alias("document"), carried(documents))
     split = rows.join(kept, "document", "left").select(
@@ -71,7 +84,8 @@ def deduplicate_lines(
 
 
 def normalised_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
+    # Most characters are a to z, which the look-ahead rules out before any class is looked up.
+    return F.array_remove(F.split(F.lower(line), f"(?![a-z])[^{_WORD_CHARACTERS}]+"), "")
 
 
 def are_similar(ours: Column, theirs: Column, min_similarity: float) -> Column:
@@ -124,35 +138,62 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .select(*occurrence, normalised_words(F.col("line")).alias("words"))
-        .select(*occurrence, F.xxhash64("words").alias("digest"), "words")
+        .withColumn("digest", F.xxhash64("words"))
+        .withColumn("hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
     )
-    words = lines.select(*occurrence, "digest", F.explode(F.array_distinct("words")).alias("word"))
-    counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_TWO_COUNTERS})") for bit in range(32)]
-    votes = (
-        words.withColumn("hash", F.xxhash64("word"))
-        .groupBy(*occurrence, "digest")
+    votes = _count_bits(lines, [*occurrence, "digest"]).where("n > 0")
+    first = F.struct(document_key(F.col("text_hash")).alias("document"), "place").alias("first")
+    return (
+        compile_separately(votes)
+        .withColumn("headroom", F.expr(f"({2**30 - 1} - n) * {_TWO_COUNTERS}"))
+        .select(_majorities().alias("fingerprint"), "digest", first)
+        .groupBy("fingerprint", "digest")
+        .agg(F.min("first").alias("first"))
+        .select(F.struct("fingerprint", "digest").alias("line"), "first")
+    )
+
+
+def _count_bits(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """For each line, its ``n`` word hashes and how many of them have each bit set.
+
+    Spark compiles an aggregate but interprets a lambda, so the hashes become rows. The coalescing
+    tells it that nothing is null, which keeps the compiled code small.
+    """
+    few = {
+        f"hash_{step}": F.expr(f"coalesce(get(hashes, at + {step}), 0L)")
+        for step in range(_WORDS_PER_ROW)
+    }
+    nibbles = {
+        f"nibbles_{bit}": F.expr(" + ".join(f"({h} >> {bit} & {_NIBBLE_COUNTERS})" for h in few))
+        for bit in range(4)
+    }
+    counted = [f"nibbles_{bit % 4} >> {bit // 4 * 4} & {15 * _TWO_COUNTERS}" for bit in range(32)]
+    return (
+        lines.withColumn("lowest", F.array_min("hashes"))
+        .withColumn("at", F.expr(f"explode(sequence(0, size(hashes), {_WORDS_PER_ROW}))"))
+        .withColumns(few)
+        .withColumns(nibbles)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("n"),
-            F.xxhash64(F.min("hash")).alias("casting_vote"),
-            F.array(*counters).alias("counters"),
+            F.expr(f"coalesce(sum(least(size(hashes) - at, {_WORDS_PER_ROW})), 0) AS n"),
+            F.xxhash64(F.min("lowest")).alias("casting_vote"),
+            *[F.expr(f"coalesce(sum({c}), 0) AS counter_{bit}") for bit, c in enumerate(counted)],
         )
     )
-    line = F.struct(_majorities().alias("fingerprint"), "digest").alias("line")
-    first = F.struct(document_key(F.col("text_hash")).alias("document"), "place").alias("first")
-    occurrences = compile_separately(votes).select(line, first)
-    return occurrences.groupBy("line").agg(F.min("first").alias("first"))
 
 
 def _majorities() -> Column:
-    """The bits that are set in more than half of a line's ``n`` words.
+    """The bits that are set in more than half of a line's words.
 
     Ties go to a vote that looks random; as zeros they would crowd short lines into few buckets.
-    Both counters of a long are compared at once: the sum below carries into bit 30 if it exceeds n.
+    Both counters of a long are judged at once: with the headroom, a majority carries into bit 30.
     """
-    votes = f"2 * counter + (shiftright(casting_vote, bit) & {_TWO_COUNTERS})"
-    wins = f"shiftright({votes} + ({2**30 - 1} - n) * {_TWO_COUNTERS}, 30) & {_TWO_COUNTERS}"
-    pairs = f"transform(counters, (counter, bit) -> shiftleft({wins}, bit))"
-    return F.expr(f"aggregate({pairs}, 0L, (bits, pair) -> bits | pair)")
+
+    def winners(bit: int) -> Column:
+        votes = f"shiftleft(counter_{bit}, 1) | (shiftright(casting_vote, {bit}) & {_TWO_COUNTERS})"
+        return F.expr(f"shiftleft(shiftright(({votes}) + headroom, 30) & {_TWO_COUNTERS}, {bit})")
+
+    return reduce(lambda bits, more: bits.bitwiseOR(more), map(winners, range(32)))
 
 
 def _line_groups(
@@ -181,7 +222,8 @@ def _is_close(max_distance: int) -> Column:
 
 
 def _meet(max_distance: int) -> Column:
-    return F.expr("block = other_block AND bucket = other_bucket") & _is_close(max_distance)
+    # A bucket's number all but names its block, and a single key is sorted much faster.
+    return F.expr("bucket = other_bucket") & _is_close(max_distance)
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
