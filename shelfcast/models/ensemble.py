@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.design import TREE_FEATURES, with_tree_features
-from shelfcast.features.preprocessor import Preprocessor
+from shelfcast.features.preprocessor import Preprocessor, encoded_columns
 from shelfcast.functions.folds import FULL
 from shelfcast.functions.shrinkage import AUTO
 from shelfcast.models.arrays import as_matrix
@@ -43,8 +43,11 @@ _NODE_BYTES = 40
 
 
 def tree_inputs(prepared: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Add ``features`` in single precision, where the order of an earlier sum leaves no trace."""
-    rows = with_tree_features(prepared, preprocessor)
+    """Add ``features`` in single precision, where the order of an earlier sum leaves no trace.
+
+    Encodings are null if all rows share an inner fold; they then count as constant.
+    """
+    rows = with_tree_features(prepared.fillna(0.0, encoded_columns(AUTO)), preprocessor)
     return rows.withColumn("features", F.col("features").cast("array<float>"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast import settings
 from shelfcast.functions.binning import quartile_bin
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.pairwise import compare_columns
+from shelfcast.operators.pairwise import compare_series
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.ranking import number_rows
 from tests.compare import plan_of
@@ -82,12 +82,13 @@ def test_rows_are_numbered_across_tasks(spark, configure):
     assert sorted(numbered) == [(key, 999 - key) for key in range(1000)]
 
 
-def test_many_column_pairs_take_several_scans(spark):
+def test_many_series_are_correlated_pair_by_pair(spark):
     values = np.random.default_rng(1).normal(size=(13, 40))
     rows = spark.createDataFrame(pa.table({f"c{at}": line for at, line in enumerate(values)}))
     pairs = [(f"c{a}", f"c{b}") for a in range(13) for b in range(a)]
 
-    found = compare_columns(rows, pairs).collect()
+    entries = F.array(*[F.expr(f"('{name}' AS name, {name} AS value)") for name in rows.columns])
+    found = compare_series(rows.select(entries.alias("entries"))).collect()
 
     assert len(found) == len(pairs)
     for row in found:
