@@ -27,6 +27,8 @@ from shelfcast.operators.ranking import number_rows
 from shelfcast.workspace import small_table
 
 CAPACITY = 1024
+# Few, because packing shares its executors with the Python workers of the steps before it.
+_REMEMBERED_WORDS = 1_000_000
 
 
 class Run(NamedTuple):
@@ -65,9 +67,10 @@ def cut_pieces(
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(definition.value, _REMEMBERED_WORDS)
         for batch in batches:
             for rows in arrays.slices(batch["text"]):
-                ids, bounds = encoder_for(definition.value).encode(batch["text"][rows], end_id)
+                ids, bounds = encoder.encode(batch["text"][rows], end_id)
                 yield _pieces(batch["doc_id"][rows], ids, bounds, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")

@@ -29,6 +29,7 @@ from shelfcast.session import ship_package
 from shelfcast.sources import files
 
 SHARD_TOKENS = 2**18
+_REMEMBERED_WORDS = 2_500_000
 
 _SHARDS = pa.schema(
     {
@@ -113,11 +114,12 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame:
 def _compress(
     definition: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_for(definition.value, _REMEMBERED_WORDS)
     waiting, size, written = [], 0, 0
     for batch in batches:
         part = batch["part"][0].as_py()
         for rows in arrays.slices(batch["text"]):
-            ids, bounds = encoder_for(definition.value).encode(batch["text"][rows], end_id)
+            ids, bounds = encoder.encode(batch["text"][rows], end_id)
             for doc_id, own in zip(batch["doc_id"][rows].to_pylist(), np.split(ids, bounds[1:-1])):
                 waiting.append((doc_id, own))
                 size += len(own)

@@ -21,8 +21,6 @@ END_ID = 2
 # How token ids are laid out in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-# At 48 bytes each for a vocabulary of up to 65,535 ids.
-_SLOTS = 2_500_000
 _KEY_BYTES = 23
 _IDS_PER_SLOT = 11
 
@@ -38,11 +36,11 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "Encoder":
-    """This Python worker's encoder, which keeps what it has learned from task to task."""
+def encoder_for(definition: str, slots: int) -> "Encoder":
+    """This Python worker's encoder. It remembers ``slots`` words, at 48 bytes, between tasks."""
     # Once it has freed a block this large, glibc stops returning each slice's arrays to the kernel.
     np.empty(30 * 2**20, np.uint8)
-    return Encoder(definition)
+    return Encoder(definition, slots)
 
 
 class Encoder:
@@ -54,7 +52,7 @@ class Encoder:
     texts whole.
     """
 
-    def __init__(self, definition: str, slots: int = _SLOTS):
+    def __init__(self, definition: str, slots: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
