@@ -9,18 +9,22 @@
    bits, and those that agree with another are chained into maximal repeats.
 
 Documents travel in chunks. A chunk sends each distinct hash once, packed into one binary value per
-bucket, so even a passage in a third of all documents loads a bucket with one entry per chunk.
+bucket, so even a passage in a third of all documents loads a bucket with one entry per chunk. A row
+repeated so often that it would overfill a chunk sends one stand-in, and is cut where it is read.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
+from shelfcast.llm.frames import store, store_counting
 from shelfcast.llm.words import SECOND_BASE, WHITE_SPACE, Words, alphabet, cut_out, window_hashes
 from shelfcast.session import ship_package
 
@@ -32,6 +36,8 @@ _SEEN_AGAIN, _IS_BLOCK = 1, 2
 # The lowest bit of an extension's check is the flag _SEEN_AGAIN.
 _EXTENSION = np.dtype([("key", "<u8"), ("check", "<u4")])
 _CHUNKS_PER_BUCKET = 4
+# A crowd holds more than this share of all bytes, which bounds their broadcast list by a million.
+_CROWD_SHARE = 1e-6
 
 _PACKETS = "chunk long, bucket long, entries binary"
 _RESULT = (
@@ -60,12 +66,40 @@ def remove_repeated_passages(
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    total_bytes = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) + 64L)")).first()[0] or 0
+    sizes = store(
+        texts.groupBy(_row_hash().alias("row_hash")).agg(
+            F.count("*").alias("copies"),
+            F.expr("sum(coalesce(octet_length(text), 0) + 64L) AS bytes"),
+        )
+    )
+    total_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
     chunks = max(ceil(total_bytes / chunk_bytes), spark.sparkContext.defaultParallelism)
-    search = _Search(window, buckets=ceil(chunks / _CHUNKS_PER_BUCKET))
+    search = _Search(window, chunks)
+
+    overfills = F.col("bytes") > max(chunk_bytes, total_bytes * _CROWD_SHARE)
+    crowds, n_crowds = store_counting(sizes.where("copies > 1").where(overfills).select("row_hash"))
+    ordinary = texts.withColumn("stand_in", F.lit(False))
+    if not n_crowds:
+        return _cut_in_chunks(ordinary, search)
+    in_crowd = _row_hash() == F.col("row_hash")
+    crowded = texts.join(F.broadcast(crowds), in_crowd, "left_semi")
+    stand_ins = crowded.distinct().withColumn("stand_in", F.lit(True))
+    travelling = ordinary.join(F.broadcast(crowds), in_crowd, "left_anti").union(stand_ins)
+    copies = _with_string_text(crowded.mapInArrow(lambda rows: search.cut_copies(rows), _RESULT))
+    return _cut_in_chunks(travelling, search).union(copies)
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
 
+
+def _with_string_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.col("text").cast("string"))
+
+
+def _cut_in_chunks(texts: DataFrame, search: "_Search") -> DataFrame:
     # All three passes over the texts read the files of this one shuffle.
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))
+    chunk = F.pmod(_row_hash(), F.lit(search.chunks))
     by_chunk = texts.withColumn("chunk", chunk).repartition("chunk").groupBy("chunk")
     probes = by_chunk.applyInArrow(lambda rows: search.probe(rows), _PACKETS)
     hits = probes.groupBy("bucket").applyInArrow(_anchor_hits, _PACKETS)
@@ -76,7 +110,7 @@ def remove_repeated_passages(
     cut = by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(
         lambda rows, found: search.cut(rows, found), _RESULT
     )
-    return cut.withColumn("text", F.col("text").cast("string"))
+    return _with_string_text(cut)
 
 
 @dataclass(frozen=True)
@@ -84,7 +118,11 @@ class _Search:
     """The three steps that see a chunk's texts. None depends on the order of its rows."""
 
     window: int
-    buckets: int
+    chunks: int
+
+    @property
+    def buckets(self) -> int:
+        return ceil(self.chunks / _CHUNKS_PER_BUCKET)
 
     @property
     def block(self) -> int:
@@ -126,6 +164,18 @@ class _Search:
         starts = words.window_starts(self.window)
         repeated, _ = arrays.unpack_rows(repeats["entries"], np.uint64)
         starts = starts[arrays.is_in(window_hashes(words.hashes, self.window)[starts], repeated)]
+        return self._without(rows, words, starts).filter(pc.invert(rows["stand_in"]))
+
+    def cut_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut rows that are known to have a copy, so that each of their windows is a repeat."""
+        for batch in batches:
+            for part in arrays.slices(batch["text"]):
+                rows = batch[part]
+                words = Words(rows["text"], _ALPHABET)
+                yield from self._without(rows, words, words.window_starts(self.window)).to_batches()
+
+    def _without(self, rows: pa.Table | pa.RecordBatch, words: Words, starts: np.ndarray):
+        """The result for these rows, given the first words of their repeated windows."""
         firsts, ends = arrays.merge_overlaps(starts, starts + self.window)
 
         bounds = np.searchsorted(firsts, words.bounds)

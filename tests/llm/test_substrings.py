@@ -1,13 +1,22 @@
 import hashlib
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
-from shelfcast.llm import reports
+from shelfcast.llm import reports, substrings
 from shelfcast.llm.substrings import remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.corpus import bag, frame, numbered, odd_documents, prose, with_word_replaced
+from tests.llm.corpus import (
+    bag,
+    document,
+    frame,
+    numbered,
+    odd_documents,
+    prose,
+    with_word_replaced,
+)
 
 
 def _expected(texts: list, window: int) -> list[tuple[int, int, str]]:
@@ -61,6 +70,17 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     _assert_as_defined(spark, rows, 35, chunk_bytes=50_000)
 
 
+def test_a_row_that_would_overfill_a_chunk_travels_once(spark):
+    passage = prose("crowd", 60)
+    crowds = [document(7, passage), document(None, prose("short", 34)), document(8, None)]
+    others = numbered([f"{prose(1, 9)} {prose('crowd', 40)} end", prose(2, 50), prose(3, 2000)])
+
+    with patch.object(substrings, "_cut_in_chunks", wraps=substrings._cut_in_chunks) as chunked:
+        _assert_as_defined(spark, crowds * 100 + others, 35, chunk_bytes=5000)
+
+    assert chunked.call_args.args[0].count() == len(crowds) + len(others)
+
+
 def test_hits_grow_to_maximal_repeats_and_the_rest_keeps_its_layout(spark):
     passage = prose("long", 100)
     documents = frame(spark, numbered([f"Title\n\n{passage}\nThe end", f"a b c {passage}"]))
