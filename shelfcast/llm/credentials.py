@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import batch_function, carried, store, unpack_carried
+from shelfcast.llm.frames import batch_function, carried, prepare_workers, store, unpack_carried
 from shelfcast.llm.words import cut_out
-from shelfcast.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def find_secrets(
     """
     if reach < 0:
         raise ValueError("the reach can't be negative")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     fields = ", ".join(f"{name} int" for name in _FOUND)
     scan = batch_function(arrays.in_slices(partial(_scan, parts)), f"array<struct<{fields}>>")
     # The rows are stored at once, so their numbers stay the same however often they are read.

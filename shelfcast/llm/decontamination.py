@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import batch_function, carried, store, unpack_carried
+from shelfcast.llm.frames import batch_function, carried, prepare_workers, store, unpack_carried
 from shelfcast.llm.words import ASCII_NON_ALPHANUMERIC, Words, alphabet, cut_out, window_hashes
 from shelfcast.operators.lookup import Lookup
-from shelfcast.session import ship_package
 from shelfcast.settings import BROADCAST_BYTES
 
 WINDOW = 13
@@ -53,7 +52,7 @@ def find_contamination(
     and an empty benchmark no hits.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = documents.select(carried(documents))
     scans = []
     for windows in _window_sets(benchmark, window):

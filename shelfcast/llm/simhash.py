@@ -19,11 +19,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.components import connected_components, relabel
-from shelfcast.llm.frames import batch_function, carried, document_key, store, unpack_carried
+from shelfcast.llm.frames import (
+    batch_function,
+    carried,
+    document_key,
+    prepare_workers,
+    store,
+    unpack_carried,
+)
 from shelfcast.llm.hamming import BUCKET, bounded_buckets, segment_masks
 from shelfcast.llm.words import WHITE_SPACE, Words, alphabet
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.session import ship_package
 
 SHINGLE_SEED = 42
 
@@ -123,7 +129,7 @@ def fingerprint_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame
 
     Each bucket yields a spanning forest, so the links grow with the fingerprints, not their pairs.
     """
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     masks = [mask for _, mask in ring.keys()]
     entries = bounded_buckets(fingerprints, masks, ring.max_distance, ring.bucket_size)
     buckets = entries.groupBy(*BUCKET).agg(F.collect_list("fingerprint").alias("members"))
@@ -134,7 +140,7 @@ def fingerprint_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame
 
 
 def _fingerprint_table(documents: DataFrame, shingle_words: int) -> DataFrame:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     print_of_text = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     return store(documents.select("doc_id", document_key().alias("document"), print_of_text))
 

@@ -24,9 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import store, store_counting
+from shelfcast.llm.frames import prepare_workers, store, store_counting
 from shelfcast.llm.words import SECOND_BASE, WHITE_SPACE, Words, alphabet, cut_out, window_hashes
-from shelfcast.session import ship_package
 
 _ALPHABET = alphabet(WHITE_SPACE, fold_case=False)
 
@@ -64,7 +63,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window holds at least one word")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sizes = store(
         texts.groupBy(_row_hash().alias("row_hash")).agg(

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfcast.llm.frames import prepare_workers
 from shelfcast.llm import arrays
 from shelfcast.llm.grammar import Grammar
 from shelfcast.llm.tokenizing import END_ID, ID_TYPE, encoder_for, share_tokenizer
 from shelfcast.operators.ranking import sum_before
-from shelfcast.session import ship_package
 from shelfcast.sources import files
 
 SHARD_TOKENS = 2**18
@@ -94,7 +94,7 @@ def read_token_store(
     """
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"no complete token store at {path}")
-    ship_package(spark)
+    prepare_workers(spark)
     shards = _read_shards(spark, path)
     wanted = None if doc_ids is None else sorted(doc_ids)
     if wanted is not None:

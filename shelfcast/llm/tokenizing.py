@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import bounds_of, scramble
+from shelfcast.llm.frames import prepare_workers
 from shelfcast.llm.words import BASE, SECOND_BASE, SPACE, eight_bytes, utf8
-from shelfcast.session import ship_package
 from shelfcast.sources import files
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -30,7 +30,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
     By default it is ``DEFAULT_FILE`` in this machine's folder ``$TOKENIZER_DIR``.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_FILE}"
     return spark.sparkContext.broadcast(files.read_text(spark, path))
 

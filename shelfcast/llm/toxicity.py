@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, convnet
-from shelfcast.llm.frames import batch_function, carried, store, unpack_carried
+from shelfcast.llm.frames import batch_function, carried, prepare_workers, store, unpack_carried
 from shelfcast.llm.words import ASCII_NON_ALPHANUMERIC, Words, alphabet, window_hashes
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ranking import sum_before
-from shelfcast.session import ship_package
 from shelfcast.settings import SEED
 from shelfcast.sources import files
 
@@ -105,7 +104,7 @@ class ToxicityModel:
         Null ids and labels are skipped, and an id with both labels is toxic. Copies, and most near
         copies, count once. Without examples of both labels, all texts get about the same score.
         """
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         examples = _examples(documents, labels, training.seed)
         words = _count_words(examples, training.table_rows)
         sample = _sample(examples, training)
@@ -132,7 +131,7 @@ class ToxicityModel:
         Rows are scored one by one, so their ids may be null or repeated. Further columns pass
         through, unless named like a result. An empty table gives an empty result.
         """
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         shared = _share(documents.sparkSession, self.words, self.network)
         score = batch_function(arrays.in_slices(partial(_score_texts, shared)), "double")
         scored = documents.select(
