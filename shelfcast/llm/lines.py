@@ -1,12 +1,13 @@
 """Remove repeated and nearly repeated lines across a corpus, in DataFrame operations only.
 
 A line is normalised to its lower-cased runs of letters and digits. Two different lines are linked
-if the SimHashes of their sets of words are close and their edit similarity is high. Of each
-connected group of lines, the first occurrence in the corpus stays.
+if their edit similarity is high. It is tested if the SimHashes of their sets of words are close, or
+if they share an anchor (see ``anchors``), since one changed word can move a SimHash by many bits.
+Of each connected group of lines, the first occurrence in the corpus stays.
 
 Links are sought in two passes, so that a large group of variants costs about one edit distance
-per line instead of one per pair. The first tries only neighbours in each pigeonhole bucket. The
-second joins the buckets in full, but verifies only the pairs that are not yet connected.
+per line instead of one per pair. The first tries only neighbours in each bucket. The second
+joins the buckets in full, but verifies only the pairs that are not yet connected.
 """
 
 from functools import reduce
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.anchors import anchor_neighbours, shared_anchors, unconnected_anchor_pairs
 from shelfcast.llm.components import connected_components, relabel
 from shelfcast.llm.frames import carried, document_key, let, store, unpack_carried
 from shelfcast.llm.hamming import BUCKET, bounded_buckets, segment_masks
@@ -36,9 +38,9 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Return every row with ``text`` cleaned, and with ``n_lines`` and ``n_removed_lines``.
 
-    Lines end at LF. Their fingerprints may differ in ``max_distance`` of 64 bits, and their
-    similarity is 1 - edit distance / length of the longer, both normalised. ``bucket_size`` bounds
-    the fingerprints compared in one bucket and changes no result.
+    Lines end at LF. They are compared if they share an anchor or their fingerprints differ in at
+    most ``max_distance`` of 64 bits. Their similarity is 1 - edit distance / length of the longer,
+    both normalised. ``bucket_size`` bounds the fingerprints in one bucket and changes no result.
 
     The first occurrence is the one with the smallest ``doc_id`` (null last, ties by a hash of the
     text), then the earliest in its text. Lines without a letter or digit always stay and are not
@@ -153,6 +155,16 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def _line_texts(documents: DataFrame) -> DataFrame:
+    """The normalised ``text`` and the ``digest`` of every occurrence of a line with words."""
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    # A generator's output is computed once; a projection's would be again for the filter.
+    split = lines.select(F.explode(F.array(normalised_words(F.col("line")))).alias("words"))
+    return split.where("size(words) > 0").select(
+        F.xxhash64("words").alias("digest"), F.array_join("words", " ").alias("text")
+    )
+
+
 def _count_bits(lines: DataFrame, keys: list[str]) -> DataFrame:
     """For each line, its ``n`` word hashes and how many of them have each bit set.
 
@@ -206,15 +218,27 @@ def _line_groups(
     """The ``component`` of each line (``node``) that has a candidate."""
     prints = store(lines.groupBy("line.fingerprint").agg(F.count("*").alias("variants")))
     entries = store(_entries_with_partners(prints, max_distance, bucket_size))
-    wanted = lines.join(entries, F.col("line.fingerprint") == F.col("fingerprint"), "left_semi")
+    anchors = store(shared_anchors(_line_texts(documents), min_similarity).distinct())
+    has_anchor = F.col("line.digest") == F.col("digest")
+    close = lines.join(entries, F.col("line.fingerprint") == F.col("fingerprint"), "left_semi")
+    wanted = store(close.union(lines.join(anchors, has_anchor, "left_semi")).distinct())
+    anchored = store(anchors.join(wanted, has_anchor).select("anchor", "line", "length"))
     texts = store(_normalised_texts(documents, wanted))
 
-    def connect(candidates: DataFrame) -> DataFrame:
+    def connect(by_fingerprint: DataFrame, by_anchor: DataFrame) -> DataFrame:
+        candidates = by_fingerprint.unionByName(by_anchor).distinct()
         return connected_components(_verified(candidates, texts, min_similarity))
 
     alone = texts.select(F.col("line").alias("node"), F.col("line").alias("component"))
-    rough = store(relabel(alone, "component", connect(_neighbours(texts, entries, max_distance))))
-    return relabel(rough, "component", connect(_unconnected_pairs(rough, entries, max_distance)))
+    nearby = connect(
+        _neighbours(texts, entries, max_distance), anchor_neighbours(anchored, min_similarity)
+    )
+    rough = store(relabel(alone, "component", nearby))
+    remaining = connect(
+        _unconnected_pairs(rough, entries, max_distance),
+        unconnected_anchor_pairs(rough, anchored, min_similarity),
+    )
+    return relabel(rough, "component", remaining)
 
 
 def _is_close(max_distance: int) -> Column:
@@ -269,7 +293,7 @@ def _neighbours(texts: DataFrame, entries: DataFrame, max_distance: int) -> Data
         .select("fingerprint", "ours")
     )
     pairs = lines.unionByName(adjacent).join(heads, "fingerprint").where("ours != theirs")
-    return pairs.selectExpr("ours", "theirs", "ours AS a", "theirs AS b").distinct()
+    return pairs.selectExpr("ours", "theirs", "ours AS a", "theirs AS b")
 
 
 def _unconnected_pairs(groups: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:

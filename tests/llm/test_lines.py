@@ -1,10 +1,9 @@
 import random
 import re
 from collections import Counter
+from functools import cache
 
-import numpy as np
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from shelfcast.llm import reports
@@ -18,25 +17,38 @@ def _normalised(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def _fingerprint(line: str) -> int:
-    hashes, ones = brute_force.bit_votes(set(line.split(" ")))
-    casting_vote = xxhash.xxh64_intdigest(hashes.view(np.int64).min().tobytes(), 42)
-    votes = [2 * int(ones[bit]) + (casting_vote >> bit & 1) for bit in range(64)]
-    return sum(1 << bit for bit in range(64) if votes[bit] > len(hashes))
-
-
 def _are_similar(ours: str, theirs: str) -> bool:
     return 5 * brute_force.edit_distance(ours, theirs) <= max(len(ours), len(theirs))
 
 
-def _expected(rows: list[dict], max_distance: int = 3) -> Counter:
-    """Compare all pairs of lines, then keep each group's first in order of id."""
+@cache
+def _places(line: str) -> Counter:
+    """For each character, a bit at each of its places."""
+    places = Counter()
+    for at, character in enumerate(line):
+        places[character] |= 1 << at
+    return places
+
+
+def _may_be_similar(ours: str, theirs: str) -> bool:
+    """Similar lines have a common subsequence of four fifths, which is far quicker to measure."""
+    needed = 4 * max(len(ours), len(theirs))
+    if 5 * min(len(ours), len(theirs)) < needed:
+        return False
+    places = _places(ours)
+    unmatched = everything = 2 ** len(ours) - 1
+    for character in theirs:
+        matches = unmatched & places[character]
+        unmatched = (unmatched + matches) | (unmatched ^ matches)
+    return 5 * (len(ours) - (unmatched & everything).bit_count()) >= needed
+
+
+def _expected(rows: list[dict]) -> Counter:
+    """Compare all pairs of lines by edit similarity alone, and keep each group's first by id."""
     documents = {(row["doc_id"], row["text"]): (row["text"] or "").split("\n") for row in rows}
     distinct = {_normalised(line) for lines in documents.values() for line in lines} - {""}
-    prints = {line: _fingerprint(line) for line in distinct}
     group_of = brute_force.groups(
-        prints,
-        lambda a, b: (prints[a] ^ prints[b]).bit_count() <= max_distance and _are_similar(a, b),
+        distinct, lambda a, b: _may_be_similar(a, b) and _are_similar(a, b)
     )
     seen, results = set(), {}
     for doc_id, text in sorted(documents, key=lambda key: (key[0] is None, key[0] or 0)):
@@ -80,6 +92,37 @@ def test_variants_in_crowded_buckets_and_odd_rows(spark):
     assert bag(cleaned, "lines", "kept", "`odd.name`") == {("mine",) * 3: len(rows)}
 
 
+def _planted_pairs_left(spark, pairs: list[tuple[str, str]]) -> tuple[int, int]:
+    """Of the pairs that reach the edit similarity, how many keep both lines and how many exist."""
+    texts = ["\n".join(pair) for pair in pairs if _are_similar(*pair)]
+    cleaned = deduplicate_lines(frame(spark, numbered(texts), clashing=False))
+    return cleaned.where("n_removed_lines = 0").count(), len(texts)
+
+
+def test_one_changed_word_is_found_at_every_length(spark):
+    draw, pairs = random.Random(1), []
+    for number in range(600):
+        n_words = 2 + number % 100
+        line, word = prose(number, n_words), draw.choice(["q", "other", "two more"])
+        pairs.append((line, with_word_replaced(line, draw.randrange(n_words), word)))
+    missed, similar = _planted_pairs_left(spark, pairs)
+    assert missed == 0 and similar > 550
+
+
+def test_recall_of_lines_changed_in_many_places(spark):
+    # The changed words and the typing errors are made up for the test.
+    draw, pairs = random.Random(2), []
+    for number in range(300):
+        line = prose(number, 8 + number % 90)
+        words = ["other" if draw.random() < 0.15 else word for word in line.split(" ")]
+        pairs.append((line, " ".join(words)))
+        line = prose(f"typed {number}", 8 + number % 90)
+        letters = ["q" if one != " " and draw.random() < 0.05 else one for one in line]
+        pairs.append((line, "".join(letters)))
+    missed, similar = _planted_pairs_left(spark, pairs)
+    assert missed <= 0.01 * similar and similar > 500
+
+
 def test_the_shortcuts_agree_with_the_edit_distance(spark):
     draw, pairs = random.Random(3), [("abcde", "abcdx"), ("abcd", "abcx"), ("a", "a b c")]
     for number in range(300):
