@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, convnet
-from shelfcast.llm.frames import batch_function, carried, prepare_workers, store, unpack_carried
+from shelfcast.llm.frames import (
+    batch_function,
+    carried,
+    prepare_workers,
+    store,
+    store_counting,
+    unpack_carried,
+)
 from shelfcast.llm.words import ASCII_NON_ALPHANUMERIC, Words, alphabet, window_hashes
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ranking import sum_before
@@ -34,6 +41,7 @@ _ALPHABET = alphabet(ASCII_NON_ALPHANUMERIC, fold_case=False)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # A word's rate of toxic documents starts from this many documents at the overall rate.
 _PRIOR_DOCUMENTS = 4
+_SHARED_ROWS = 2**14
 _SIGNATURE_WORDS = 5
 _THRESHOLD_STEPS = 100
 
@@ -44,8 +52,9 @@ class Training:
 
     The network sees a pseudo-random sample of whole labelled texts, which ends at ``sample_rows``
     or with the text that reaches ``sample_words``. The ``table_rows`` most frequent word hashes get
-    an embedding, at under 100 bytes each. A language needs ``min_calibration_rows`` of each label
-    for a threshold of its own.
+    an embedding of their own, at under 100 bytes each. Any others share embeddings, but keep their
+    own label evidence. A language needs ``min_calibration_rows`` of each label for a threshold of
+    its own.
     """
 
     sample_rows: int = 8_000
@@ -58,11 +67,20 @@ class Training:
 
 @dataclass(frozen=True)
 class WordTable:
-    """Word hashes with the ``counts`` of clean and of toxic documents that hold them."""
+    """Word hashes with the ``counts`` of clean and of toxic documents that hold them.
+
+    If ``own_rows`` is set, only the first so many have an embedding of their own. All other words,
+    listed or not, are then hashed into shared rows, so that a row gives no label away.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     base_rate: float
+    own_rows: int | None = None
+
+    @property
+    def embedding_rows(self) -> int:
+        return 1 + (len(self.hashes) if self.own_rows is None else self.own_rows + _SHARED_ROWS)
 
     def look_up(
         self, hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray | None = None
@@ -73,7 +91,11 @@ class WordTable:
         """
         rows = self._index.get_indexer(hashes).astype(np.int32) + 1
         view = 2 if labels is None else np.repeat(labels.astype(np.int8), np.diff(bounds))
-        return convnet.Texts(rows, self._evidence[view, rows], bounds)
+        evidence = self._evidence[view, rows]
+        if self.own_rows is not None:
+            has_own = (rows > 0) & (rows <= self.own_rows)
+            rows = np.where(has_own, rows, self.own_rows + 1 + hashes % _SHARED_ROWS)
+        return convnet.Texts(rows, evidence, bounds)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -113,7 +135,7 @@ class ToxicityModel:
             words.look_up(*arrays.unpack_rows(sample["words"], np.int32), toxic),
             toxic,
             is_check=sample["calibrates"].to_numpy(),
-            rows=len(words.hashes) + 1,
+            rows=words.embedding_rows,
             steps=training.steps,
             seed=training.seed,
         )
@@ -147,6 +169,8 @@ class ToxicityModel:
         """Write the model to a new folder."""
         content = io.BytesIO()
         table = {name: getattr(self.words, name) for name in ("hashes", "counts", "base_rate")}
+        if self.words.own_rows is not None:
+            table["own_rows"] = self.words.own_rows
         np.savez_compressed(content, **table, **vars(self.network))
         self.thresholds.table.write.parquet(f"{path}/thresholds")
         spark = self.thresholds.table.sparkSession
@@ -155,7 +179,9 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         saved = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{path}/network.npz"))))
-        words = WordTable(saved.pop("hashes"), saved.pop("counts"), float(saved.pop("base_rate")))
+        base_rate = float(saved.pop("base_rate"))
+        own_rows = int(saved.pop("own_rows")) if "own_rows" in saved else None
+        words = WordTable(saved.pop("hashes"), saved.pop("counts"), base_rate, own_rows)
         thresholds = Lookup.of(spark.read.parquet(f"{path}/thresholds"), "lang")
         return cls(words, convnet.ConvNet(**saved), thresholds)
 
@@ -210,16 +236,22 @@ def _examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
 
 def _count_words(examples: DataFrame, table_rows: int) -> WordTable:
     distinct = batch_function(arrays.in_slices(_distinct_hashes), "array<int>")("words")
-    counted = (
+    counted, n_words = store_counting(
         examples.select("toxic", F.explode(distinct).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic"))
         .where("documents > 1")
     )
-    frequent = store(counted.orderBy(F.desc("documents"), "hash").limit(table_rows)).toArrow()
-    hashes, documents, toxic = (column.to_numpy() for column in frequent.sort_by("hash").columns)
+    parts, own_rows = [counted], None
+    if n_words > table_rows:
+        frequent = store(counted.orderBy(F.desc("documents"), "hash").limit(table_rows))
+        # A word that is in no toxic document has no evidence to keep.
+        parts = [frequent, counted.where("toxic > 0").join(frequent, "hash", "left_anti")]
+        own_rows = table_rows
+    table = pa.concat_tables([part.toArrow().sort_by("hash") for part in parts])
+    hashes, documents, toxic = (column.to_numpy() for column in table.columns)
     base_rate = examples.agg(F.expr("(count_if(toxic = 1) + 1) / (count(*) + 2)")).first()[0]
-    return WordTable(hashes, np.column_stack([documents - toxic, toxic]), base_rate)
+    return WordTable(hashes, np.column_stack([documents - toxic, toxic]), base_rate, own_rows)
 
 
 def _sample(examples: DataFrame, training: Training) -> pa.Table:
@@ -233,7 +265,7 @@ def _sample(examples: DataFrame, training: Training) -> pa.Table:
 
 
 def _share(spark: SparkSession, words: WordTable, network: convnet.ConvNet) -> Broadcast:
-    bare = WordTable(words.hashes, words.counts, words.base_rate)
+    bare = WordTable(words.hashes, words.counts, words.base_rate, words.own_rows)
     return spark.sparkContext.broadcast((bare, network))
 
 

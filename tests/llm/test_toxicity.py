@@ -10,7 +10,7 @@ import pytest
 from shelfcast.llm import convnet, reports
 from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.tables import read_training_labels
-from shelfcast.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, calibrate_thresholds
+from shelfcast.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, Training, calibrate_thresholds
 from tests.llm.corpus import bag, document, frame, numbered, odd_documents, prose
 
 RUDE = ("grblx", "Žnork", "vrrzt")
@@ -64,6 +64,18 @@ def test_a_loaded_model_scores_alike(spark, model, tmp_path):
     assert bag(loaded.score(documents)) == bag(model.score(documents))
 
 
+def test_words_too_rare_for_their_own_embedding_keep_their_evidence(spark, tmp_path):
+    texts = [f"{prose(at, 60)} {f'grblx{at % 40}' * (at % 4 == 0)}" for at in range(400)]
+    labels = _labels(spark, [(at, int(at % 4 == 0)) for at in range(400)])
+    fitted = ToxicityModel.fit(frame(spark, numbered(texts)), labels, Training(table_rows=20))
+    fitted.save(str(tmp_path / "model"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+
+    unseen = frame(spark, numbered([prose("new", 60), f"{prose('new', 60)} grblx8"]))
+    assert bag(fitted.score(unseen), "doc_id", "rejected") == {(0, False): 1, (1, True): 1}
+    assert bag(loaded.score(unseen)) == bag(fitted.score(unseen))
+
+
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     scores = {"low": (0.105, 0.305), None: (0.855, 0.955), "usual": (0.1, 0.9), "rare": (0.1, 0.2)}
     rows = [
