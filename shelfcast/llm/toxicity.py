@@ -1,16 +1,16 @@
 """Score texts for toxicity with a convolutional network, and reject them by language.
 
 Spark counts the hashed words of all labelled documents, and the network is trained on a bounded
-sample of them. A fifth of the labelled texts is kept from its training. All of those are scored to
-calibrate a threshold for each language, since the same score doesn't mean the same in each. A score
-depends on the text alone.
+sample of them. The labelled texts form five folds, and each fold is scored by a network that was
+fitted on the others. All of those scores calibrate a threshold for each language, since the same
+score doesn't mean the same in each. The first network scores new texts, by the text alone.
 """
 
 from __future__ import annotations
 
 import io
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,7 @@ _ALPHABET = alphabet(ASCII_NON_ALPHANUMERIC, fold_case=False)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # A word's rate of toxic documents starts from this many documents at the overall rate.
 _PRIOR_DOCUMENTS = 4
+_FOLDS = 5
 _SHARED_ROWS = 2**14
 _SIGNATURE_WORDS = 5
 _THRESHOLD_STEPS = 100
@@ -131,19 +132,22 @@ class ToxicityModel:
         words = _count_words(examples, training.table_rows)
         sample = _sample(examples, training)
         toxic = sample["toxic"].to_numpy()
-        network = convnet.train(
-            words.look_up(*arrays.unpack_rows(sample["words"], np.int32), toxic),
-            toxic,
-            is_check=sample["calibrates"].to_numpy(),
-            rows=words.embedding_rows,
-            steps=training.steps,
-            seed=training.seed,
-        )
-        shared = _share(documents.sparkSession, words, network)
-        score = batch_function(partial(_score_examples, shared), "double")("words", "toxic")
-        scored = examples.where("calibrates").select("lang", "toxic", score.alias("score"))
+        texts = words.look_up(*arrays.unpack_rows(sample["words"], np.int32), toxic)
+        networks = [
+            convnet.train(
+                texts,
+                toxic,
+                is_check=sample["fold"].to_numpy() == fold,
+                rows=words.embedding_rows,
+                steps=training.steps,
+                seed=training.seed,
+            )
+            for fold in range(_FOLDS)
+        ]
+        folds = [_score_fold(examples, words, *numbered) for numbered in enumerate(networks)]
+        scored = reduce(DataFrame.union, folds)
         thresholds = calibrate_thresholds(scored, training.min_calibration_rows)
-        return cls(words, network, Lookup.of(thresholds, "lang"))
+        return cls(words, networks[0], Lookup.of(thresholds, "lang"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score`` (0 to 1), the ``threshold`` of the row's ``lang`` and ``rejected``.
@@ -229,7 +233,7 @@ def _examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     draw = F.xxhash64("signature", F.lit(seed))
     return store(
         distinct.select(
-            "example.*", "toxic", draw.alias("draw"), (F.pmod(draw, 5) == 0).alias("calibrates")
+            "example.*", "toxic", draw.alias("draw"), F.pmod(draw, _FOLDS).alias("fold")
         )
     )
 
@@ -264,6 +268,14 @@ def _sample(examples: DataFrame, training: Training) -> pa.Table:
     return sample.sort_by([(name, "ascending") for name in key])
 
 
+def _score_fold(
+    examples: DataFrame, words: WordTable, fold: int, network: convnet.ConvNet
+) -> DataFrame:
+    shared = _share(examples.sparkSession, words, network)
+    score = batch_function(partial(_score_examples, shared), "double")("words", "toxic")
+    return examples.where(F.col("fold") == fold).select("lang", "toxic", score.alias("score"))
+
+
 def _share(spark: SparkSession, words: WordTable, network: convnet.ConvNet) -> Broadcast:
     bare = WordTable(words.hashes, words.counts, words.base_rate, words.own_rows)
     return spark.sparkContext.broadcast((bare, network))

@@ -89,6 +89,18 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     assert thresholds == {"low": 0.3, None: 0.86, "usual": DEFAULT_THRESHOLD}
 
 
+def test_every_labelled_text_counts_towards_a_threshold(spark):
+    n_toxic = {"de": 10, "fr": 25, "es": 9}
+    cases = [(lang, int(at < count)) for lang, count in n_toxic.items() for at in range(60)]
+    rows = [
+        document(at, f"{prose(at, 30)} {RUDE[0] * toxic}", lang)
+        for at, (lang, toxic) in enumerate(cases)
+    ]
+    labels = _labels(spark, [(at, toxic) for at, (_, toxic) in enumerate(cases)])
+    fitted = ToxicityModel.fit(frame(spark, rows), labels)
+    assert {row.lang for row in fitted.thresholds.table.collect()} == {"de", "fr"}
+
+
 def test_without_labels_nothing_is_rejected(spark):
     unlabelled = ToxicityModel.fit(frame(spark, []), _labels(spark, []))
     assert unlabelled.score(frame(spark, [])).count() == 0
