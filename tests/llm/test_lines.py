@@ -123,6 +123,19 @@ def test_recall_of_lines_changed_in_many_places(spark):
     assert missed <= 0.01 * similar and similar > 500
 
 
+def test_lines_that_share_only_a_stock_phrase_are_compared(spark):
+    # The typing errors are made up for the test. They leave no stretch whole but the phrase.
+    def mistyped(text: str) -> str:
+        return "".join("q" if at % 10 == 0 else one for at, one in enumerate(text))
+
+    phrase, pairs = prose("stock", 14), []
+    for number in range(50):
+        before, after = prose(f"before {number}", 15), prose(f"after {number}", 15)
+        typed = f"{mistyped(before)} {phrase} {mistyped(after)}"
+        pairs.append((f"{before} {phrase} {after}", typed))
+    assert _planted_pairs_left(spark, pairs) == (0, 50)
+
+
 def test_the_shortcuts_agree_with_the_edit_distance(spark):
     draw, pairs = random.Random(3), [("abcde", "abcdx"), ("abcd", "abcx"), ("a", "a b c")]
     for number in range(300):
