@@ -98,7 +98,7 @@ def quality_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def strong_secrets(text: str | None, with_names: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = {
         "assign": (re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
@@ -106,7 +106,7 @@ def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
         "hex": (re.compile("[0-9a-f]+"), 0, 24),
     }
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, shortest) in patterns.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

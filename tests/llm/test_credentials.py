@@ -23,13 +23,23 @@ def test_supplied_documents_have_the_strong_findings(spark, corpus_folder, suppl
 
     assert [row.doc_id for row in rows] == list(supplied_texts) and any(row.spans for row in rows)
     for row, text in zip(rows, supplied_texts.values()):
-        expected = brute_force.strong_secrets(text)
+        expected = brute_force.strong_secrets(text, with_names=True)
         listed = [":".join(map(str, span)) for span in expected]
         assert row[1:4] == tuple(Counter(kind for kind, *_ in expected)[kind] for kind in STRONG)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.startswith(STRONG)] == listed
 
 
+def test_a_reported_assignment_spans_its_whole_match(spark, tmp_path):
+    text = f"é token = '{'ab' * 12}' user=alice secret=short"
+    frame(spark, numbered([text]), clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
+
+    (row,) = reports.secret_spans(spark, tmp_path).collect()
+
+    assert row.spans == "assign:2:35,hex:11:35,account:42:47"
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest())
+
+
 def test_strong_findings_at_their_edges_and_in_odd_rows(spark):
     texts = [
         f"🙂é ApiKey\" : '{'ab' * 12}' {'c' * 23} TOKEN={ACCESS} {ACCESS[:-1]}",
