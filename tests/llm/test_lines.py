@@ -2,12 +2,14 @@ import random
 import re
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import regex
 from pyspark.sql import functions as F
 
 from shelfcast.llm import reports
 from shelfcast.llm.lines import are_similar, deduplicate_lines
+from shelfcast.workspace import intermediate_path, scratch
 from tests.compare import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import bag, frame, numbered, odd_documents, prose, with_word_replaced
@@ -151,5 +153,14 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert bag(judged) == Counter((*pair, _are_similar(*pair)) for pair in pairs)
 
 
+def test_the_search_leaves_only_its_result_on_disk(spark):
+    line = prose("notice", 30)
+    texts = [line, with_word_replaced(line, 7, "other")]
+    with scratch(spark):
+        cleaned = deduplicate_lines(frame(spark, numbered(texts), clashing=False))
+        assert len(list(Path(intermediate_path(spark)).parent.iterdir())) == 1
+        assert bag(cleaned, "doc_id", "n_removed_lines") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(frame(spark, [])).count() == 0
