@@ -1,15 +1,18 @@
 """Scans, jobs and stored rows: what a job costs must not grow where it needn't."""
 
 import random
+import re
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 
 from shelfcast.features.preprocessor import Preprocessor
 from shelfcast.features.rows import read_pool
+from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, fitting
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
+from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, run_sql
 
@@ -69,3 +72,23 @@ def test_the_lasso_is_validated_in_few_jobs(spark, small_tables):
 def test_rows_meet_one_table_per_key(spark, odd_tables):
     tables = Preprocessor.fit(read_pool(spark, odd_tables)).statistics.tables.values()
     assert len({table.keys for table in tables}) == len(tables)
+
+
+def test_large_item_and_pair_tables_share_one_shuffle_of_the_rows(spark, configure):
+    rows = spark.range(400).selectExpr(
+        "id AS row_id", "nullif(least(id % 40, 9), 3) AS item", "nullif(id % 7, 2) AS outlet"
+    )
+    keyed = {"n_pair": ("item", "outlet"), "n_item": ("item",)}
+    lookups = [
+        Lookup.of(rows.where("row_id % 40 != 5").groupBy(*keys).count().toDF(*keys, name), *keys)
+        for name, keys in keyed.items()
+    ]
+    broadcast = attach(rows, lookups).toArrow()
+
+    # With too many outlets per item for one task, each table gets a shuffle of its own.
+    for rows_per_key, n_shuffles in ((20, 3), (5, 4)):
+        configure({BROADCAST_BYTES.key: 0, ROWS_PER_KEY.key: rows_per_key})
+        joined = attach(rows, lookups)
+        shuffles = re.findall(r"Exchange hashpartitioning.*(?:_route|_salt)", plan_of(joined))
+        assert len(shuffles) == n_shuffles
+        assert_same_rows(joined.toArrow(), broadcast)
