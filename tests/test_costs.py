@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from shelfcast.features.preprocessor import Preprocessor
 from shelfcast.features.rows import read_pool
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.plans import calibration, diagnostics, exploration, fitting
+from shelfcast.plans import calibration, diagnostics, exploration, features, fitting
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
 from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
@@ -92,3 +92,14 @@ def test_large_item_and_pair_tables_share_one_shuffle_of_the_rows(spark, configu
         shuffles = re.findall(r"Exchange hashpartitioning.*(?:_route|_salt)", plan_of(joined))
         assert len(shuffles) == n_shuffles
         assert_same_rows(joined.toArrow(), broadcast)
+
+
+def test_the_states_are_written_by_fold_without_a_sort(spark, odd_tables, tmp_path, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": 0})
+    with _executions(spark) as ran:
+        features.fold_feature_state(spark, odd_tables, tmp_path)
+
+    plans = [one.physicalPlanDescription() for one in ran]
+    (write,) = [plan for plan in plans if "/fold_feature_state" in plan]
+    assert "Sort" not in write
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
