@@ -120,19 +120,21 @@ def gram_matrices_and_held_out(
     packed: DataFrame, layouts: dict[int, Layout], smoothing: Smoothing
 ) -> tuple[dict[int, Moments], DataFrame]:
     """Sum the fitting rows and, in the same scan, store only the held-out ones as prepared rows."""
-    output = _summed_by_task(packed, layouts, {})
-    stored, (n_sums,) = materialize_measuring(output, F.count("cell"))
-    sums = stored.where("cell IS NOT NULL")
-    sums = sums.coalesce(1) if n_sums <= SORTABLE_ROWS.of(packed.sparkSession) else sums
     numbers = [*NUMERIC, *encoded_columns(smoothing), "one", "y"]
-    held_out = stored.where("cell IS NULL").selectExpr(
+    # As columns, the values compress far better than as one array.
+    output = _summed_by_task(packed, layouts, {}).selectExpr(
+        "cell",
+        "total",
         "row_id",
         "scope AS fold",
         "scope",
         *[f"values[{at}] AS {name}" for at, name in enumerate(numbers)],
         *[f"nullif(int(values[{at}]), -1) AS {c}" for at, c in enumerate(POSITIONS, len(numbers))],
     )
-    return _add_up(sums, layouts), held_out.drop("one")
+    stored, (n_sums,) = materialize_measuring(output.drop("one"), F.count("cell"), repetitive=True)
+    sums = stored.where("cell IS NOT NULL")
+    sums = sums.coalesce(1) if n_sums <= SORTABLE_ROWS.of(packed.sparkSession) else sums
+    return _add_up(sums, layouts), stored.where("cell IS NULL").drop("cell", "total")
 
 
 def _summed_by_task(

@@ -8,11 +8,15 @@ import pyarrow.parquet as pq
 
 from shelfcast.features.preprocessor import Preprocessor
 from shelfcast.features.rows import read_pool
+from shelfcast.functions.folds import VALIDATION
+from shelfcast.models.lineup import LASSO, LINEUP
+from shelfcast.models.training import fit_one
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, features, fitting
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
 from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from shelfcast.sources.tables import read_inputs
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, run_sql
 
@@ -103,3 +107,9 @@ def test_the_states_are_written_by_fold_without_a_sort(spark, odd_tables, tmp_pa
     (write,) = [plan for plan in plans if "/fold_feature_state" in plan]
     assert "Sort" not in write
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_held_out_rows_are_stored_as_plain_columns(spark, odd_tables):
+    _, held_out = fit_one(LINEUP[LASSO], *read_inputs(spark, odd_tables), VALIDATION)
+    stored = spark.read.parquet(*held_out.inputFiles())
+    assert set(held_out.columns) <= set(stored.columns)
