@@ -44,10 +44,21 @@ def fit_one(
     Beside a fit on all rows the folds are optional: one that holds every row is not predicted.
     """
     training = TrainingSet.plan(train, pool_with, [learner.smoothing], scopes, optional_folds=True)
-    if isinstance(learner, Lasso) and learner.solver == "gram":
-        solver = GramSolver(training, learner.smoothing, keep_held_out=True)
-        return solver.lasso(learner.penalty), solver.held_out_rows
-    training = training.stored()
+    if _needs_one_scan(learner):
+        return _fit_in_one_scan(learner, training)
+    return _fit_on_stored(learner, training.stored())
+
+
+def _needs_one_scan(learner: Learner) -> bool:
+    return isinstance(learner, Lasso) and learner.solver == "gram"
+
+
+def _fit_in_one_scan(lasso: Lasso, training: TrainingSet) -> tuple[Model, DataFrame]:
+    solver = GramSolver(training, lasso.smoothing, keep_held_out=True)
+    return solver.lasso(lasso.penalty), solver.held_out_rows
+
+
+def _fit_on_stored(learner: Learner, training: TrainingSet) -> tuple[Model, DataFrame]:
     return learner.fit(training), training.held_out_rows
 
 
@@ -73,13 +84,17 @@ def train_and_store(
         with scratch(spark):
             started = time.perf_counter()
             smoothings = {learner.smoothing for learner in remaining.values()}
-            training = TrainingSet.build(train, pool_with, smoothings, VALIDATION_AND_FULL_FIT)
+            training = TrainingSet.plan(train, pool_with, smoothings, VALIDATION_AND_FULL_FIT)
+            if len(remaining) == 1 and _needs_one_scan(*remaining.values()):
+                fit = _fit_in_one_scan
+            else:
+                fit, training = _fit_on_stored, training.stored()
             preparation = time.perf_counter() - started
             for name, learner in remaining.items():
                 started = time.perf_counter()
-                model = learner.fit(training)
+                model, held_out_rows = fit(learner, training)
                 seconds = preparation + time.perf_counter() - started
-                held_out = model.predict(training.held_out_rows)
+                held_out = model.predict(held_out_rows)
                 record = store_results(name, model, held_out, seconds, results)
                 results.write_record(name, record | {"origin": origins[name]})
 

@@ -3,16 +3,17 @@
 import random
 import re
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 
-from shelfcast.features.preprocessor import Preprocessor
+from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import read_pool
 from shelfcast.functions.folds import VALIDATION
 from shelfcast.models.lineup import LASSO, LINEUP
 from shelfcast.models.training import fit_one
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.plans import calibration, diagnostics, exploration, features, fitting
+from shelfcast.plans import calibration, diagnostics, exploration, features, fitting, training
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
 from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
@@ -113,3 +114,11 @@ def test_held_out_rows_are_stored_as_plain_columns(spark, odd_tables):
     _, held_out = fit_one(LINEUP[LASSO], *read_inputs(spark, odd_tables), VALIDATION)
     stored = spark.read.parquet(*held_out.inputFiles())
     assert set(held_out.columns) <= set(stored.columns)
+
+
+def test_a_lasso_is_retrained_without_storing_its_rows_per_scope(spark, odd_tables, tmp_path):
+    with patch.object(TrainingSet, "stored", side_effect=AssertionError("rows were stored")):
+        training.retrain_named_models(spark, odd_tables, tmp_path)
+
+    stored = pq.read_table(tmp_path / "held_out" / f"model={LASSO}")
+    assert_same_rows(stored, fitting.lasso_oof(spark, odd_tables).toArrow(), tolerance=1e-6)
