@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+from pyspark.ml.regression import LinearRegression
 
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import read_pool
@@ -122,3 +123,10 @@ def test_a_lasso_is_retrained_without_storing_its_rows_per_scope(spark, odd_tabl
 
     stored = pq.read_table(tmp_path / "held_out" / f"model={LASSO}")
     assert_same_rows(stored, fitting.lasso_oof(spark, odd_tables).toArrow(), tolerance=1e-6)
+
+
+def test_the_elastic_net_is_fitted_on_rows_that_are_joined_already(spark, odd_tables, tmp_path):
+    with patch.object(LinearRegression, "fit", autospec=True, side_effect=LinearRegression.fit):
+        fitting.elastic_net_scores(spark, odd_tables, tmp_path)
+        _, rows = LinearRegression.fit.call_args.args
+    assert "Join" not in plan_of(rows)
