@@ -9,15 +9,15 @@ import pyarrow.parquet as pq
 from pyspark.ml.regression import LinearRegression
 
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
-from shelfcast.features.rows import read_pool
-from shelfcast.functions.folds import VALIDATION
+from shelfcast.features.rows import is_labelled, read_pool
+from shelfcast.functions.folds import VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
 from shelfcast.models.lineup import LASSO, LINEUP
 from shelfcast.models.training import fit_one
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, features, fitting, training
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
-from shelfcast.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from shelfcast.settings import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_KEY
 from shelfcast.sources.tables import read_inputs
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, run_sql
@@ -130,3 +130,35 @@ def test_the_elastic_net_is_fitted_on_rows_that_are_joined_already(spark, odd_ta
         fitting.elastic_net_scores(spark, odd_tables, tmp_path)
         _, rows = LinearRegression.fit.call_args.args
     assert "Join" not in plan_of(rows)
+
+
+def test_few_levels_are_located_without_a_join(spark, odd_tables, configure):
+    def prepared():
+        return TrainingSet.plan(*read_inputs(spark, odd_tables), [200], VALIDATION).rows
+
+    compared = prepared()
+    configure({INLINE_VALUES.key: 0})
+    joined = prepared()
+
+    assert "_their_x3_key" in plan_of(joined) and "_their_x3_key" not in plan_of(compared)
+    assert_same_rows(compared.toArrow(), joined.toArrow())
+
+
+def test_fitted_rows_are_shuffled_without_lone_pairs_and_redundant_columns(
+    spark, odd_tables, odd_training, configure
+):
+    configure({BROADCAST_BYTES.key: 0})
+    rows, scope = read_pool(spark, odd_tables), each_scope(VALIDATION_AND_FULL_FIT)
+    prepared = odd_training.preprocessor.prepare(
+        rows.where(is_labelled()), [200], scope, were_fitted=True
+    )
+    with _executions(spark) as ran:
+        found = prepared.toArrow()
+
+    plan = ran[-1].physicalPlanDescription()
+    first_shuffle = re.search(r"\) Exchange\nInput.*row_id.*", plan)[0]
+    assert "log_x6" not in first_shuffle and "x5_x11" not in first_shuffle
+    assert re.search(r"x1_x7_count#\d+\[0\] > 1", plan)
+    configure({BROADCAST_BYTES.key: BROADCAST_BYTES.default})
+    expected = odd_training.preprocessor.prepare(rows.where(is_labelled()), [200], scope)
+    assert_same_rows(found, expected.toArrow())
