@@ -10,7 +10,7 @@ from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.models import gram
 from shelfcast.models.lineup import LASSO, LINEUP, MEDIAN
 from shelfcast.models.search import cross_validate
-from shelfcast.plans import search
+from shelfcast.plans import search, training
 
 
 @contextmanager
@@ -55,3 +55,15 @@ def test_all_candidates_of_a_search_share_one_pass(
     errors = dict(board.select("model", "cv_maes").collect())
     scores = cross_validate(list(from_stored_rows.values()), odd_training.held_out_rows)
     assert [errors[name][0] for name in grids] == pytest.approx([one.cv_mae for one in scores])
+
+
+def test_a_stopped_and_restarted_run_takes_one_pass_per_start(
+    spark, odd_tables, odd_training, from_stored_rows, tmp_path
+):
+    with _passes(2):
+        rows = training.resume_stopped_training(spark, odd_tables, tmp_path).collect()
+
+    assert sorted(row[:2] for row in rows) == [(LASSO, True), (MEDIAN, False)]
+    for row in rows:
+        expected = from_stored_rows[row.model].predict(odd_training.held_out_rows).toPandas()
+        assert row.oof_mae == round((expected.y - expected.prediction).abs().mean(), 5)
