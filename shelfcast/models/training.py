@@ -14,7 +14,7 @@ from shelfcast.functions.folds import FULL_FIT, VALIDATION_AND_FULL_FIT, Scopes
 from shelfcast.functions.metrics import mae, reported, rmse
 from shelfcast.models.base import Learner, Model
 from shelfcast.models.gram import SummedSet
-from shelfcast.models.linear import GramSolver, Lasso, require_width
+from shelfcast.models.linear import require_width
 from shelfcast.models.lineup import is_saved
 from shelfcast.sources.leaderboard import (
     MOST_MODELS,
@@ -71,23 +71,8 @@ def fit_one(
 
     Beside a fit on all rows the folds are optional: one that holds every row is not predicted.
     """
-    training = TrainingSet.plan(train, pool_with, [learner.smoothing], scopes, optional_folds=True)
-    if _needs_one_scan(learner):
-        return _fit_in_one_scan(learner, training)
-    return _fit_on_stored(learner, training.stored())
-
-
-def _needs_one_scan(learner: Learner) -> bool:
-    return isinstance(learner, Lasso) and learner.solver == "gram"
-
-
-def _fit_in_one_scan(lasso: Lasso, training: TrainingSet) -> tuple[Model, DataFrame]:
-    solver = GramSolver(training, lasso.smoothing, keep_held_out=True)
-    return solver.lasso(lasso.penalty), solver.held_out_rows
-
-
-def _fit_on_stored(learner: Learner, training: TrainingSet) -> tuple[Model, DataFrame]:
-    return learner.fit(training), training.held_out_rows
+    with prepared_for([learner], train, pool_with, scopes, optional_folds=True) as training:
+        return learner.fit(training), training.held_out_rows
 
 
 def train_and_store(

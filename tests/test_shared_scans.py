@@ -10,7 +10,8 @@ from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.models import gram
 from shelfcast.models.lineup import LASSO, LINEUP, MEDIAN
 from shelfcast.models.search import cross_validate
-from shelfcast.plans import search, training
+from shelfcast.plans import fitting, search, training
+from tests.compare import assert_same_rows
 
 
 @contextmanager
@@ -67,3 +68,15 @@ def test_a_stopped_and_restarted_run_takes_one_pass_per_start(
     for row in rows:
         expected = from_stored_rows[row.model].predict(odd_training.held_out_rows).toPandas()
         assert row.oof_mae == round((expected.y - expected.prediction).abs().mean(), 5)
+
+
+def test_the_median_regression_is_validated_in_one_pass_and_frees_its_blocks(
+    spark, odd_tables, odd_training, from_stored_rows
+):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with _passes(1):
+        found = fitting.median_regression_oof(spark, odd_tables).toArrow()
+
+    expected = from_stored_rows[MEDIAN].predict(odd_training.held_out_rows).toArrow()
+    assert_same_rows(found, expected, tolerance=1e-6)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
