@@ -10,7 +10,8 @@ from shelfcast.features.preprocessor import TrainingSet
 from shelfcast.models import gram
 from shelfcast.models.lineup import LASSO, LINEUP, MEDIAN
 from shelfcast.models.search import cross_validate
-from shelfcast.plans import fitting, search, training
+from shelfcast.plans import fitting, search, submission, training
+from shelfcast.sources.tables import read_unlabelled
 from tests.compare import assert_same_rows
 
 
@@ -80,3 +81,12 @@ def test_the_median_regression_is_validated_in_one_pass_and_frees_its_blocks(
     expected = from_stored_rows[MEDIAN].predict(odd_training.held_out_rows).toArrow()
     assert_same_rows(found, expected, tolerance=1e-6)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_selection_and_the_refit_share_one_pass(spark, odd_tables, from_stored_rows, tmp_path):
+    with _passes(1):
+        chosen = submission.select_and_submit(spark, odd_tables, tmp_path, fold_plan=None)
+
+    expected = from_stored_rows[chosen.first().model].score(read_unlabelled(spark, odd_tables))
+    found = chosen.selectExpr("row_id", "base_prediction AS prediction")
+    assert_same_rows(found.toArrow(), expected.toArrow(), tolerance=1e-6)
