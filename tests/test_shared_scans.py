@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from shelfcast.features.preprocessor import TrainingSet
+from shelfcast.functions.folds import VALIDATION
 from shelfcast.models import gram
+from shelfcast.models.linear import Lasso
 from shelfcast.models.lineup import LASSO, LINEUP, MEDIAN
 from shelfcast.models.search import cross_validate
 from shelfcast.plans import fitting, search, submission, training
-from shelfcast.sources.tables import read_unlabelled
+from shelfcast.sources.tables import read_inputs, read_unlabelled
 from tests.compare import assert_same_rows
 
 
@@ -90,3 +92,13 @@ def test_selection_and_the_refit_share_one_pass(spark, odd_tables, from_stored_r
     expected = from_stored_rows[chosen.first().model].score(read_unlabelled(spark, odd_tables))
     found = chosen.selectExpr("row_id", "base_prediction AS prediction")
     assert_same_rows(found.toArrow(), expected.toArrow(), tolerance=1e-6)
+
+
+def test_all_smoothings_are_summed_in_one_pass(spark, odd_tables, tmp_path):
+    with _passes(1):
+        rows = search.lasso_parameter_search(spark, odd_tables, tmp_path, [0.003]).collect()
+
+    stored = TrainingSet.build(*read_inputs(spark, odd_tables), [20, 200], VALIDATION)
+    alone = [Lasso(row.penalty, row.smoothing).fit(stored) for row in rows]
+    expected = [score.cv_mae for score in cross_validate(alone, stored.held_out_rows)]
+    assert len(set(expected)) == 2 and [row.cv_mae for row in rows] == pytest.approx(expected)
