@@ -14,10 +14,10 @@ from shelfcast.functions.shrinkage import AUTO, Evidence, evidence_sums, shrunk_
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranking import with_place
 from shelfcast.settings import LINEAR_SMOOTHING
-from shelfcast.sources import schemas
+from shelfcast.sources import files, schemas
 from shelfcast.sources.leaderboard import NO_PARAMETERS, read_leaderboard, upsert, write_leaderboard
 from shelfcast.sources.predictions import pair_with
-from shelfcast.sources.tables import read_labelled, require_labels
+from shelfcast.sources.tables import read_labelled, require_labels, table_path
 from shelfcast.streaming.sinks import RunningTotals
 from shelfcast.streaming.sources import run_stream, stream_requests, stream_table
 from shelfcast.workspace import output_folder, scratch, small_table
@@ -59,7 +59,8 @@ def stream_pooled_counts(
     """Rows and mean visibility per item, outlet and pair, over labelled rows and all requests."""
     folder = f"{output_folder(spark, output_dir)}/streams/pooled_counts"
     start = _pooled_sums(read_labelled(spark, data_dir), from_feed=False)
-    totals = RunningTotals(f"{folder}/table", ["key_kind", "key1", "key2"], start)
+    start_bytes = files.stored_bytes(spark, table_path(data_dir, "train_rows"))
+    totals = RunningTotals(f"{folder}/table", ["key_kind", "key1", "key2"], start, start_bytes)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals.merge(_pooled_sums(batch, from_feed=True), batch_id)

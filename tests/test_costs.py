@@ -17,8 +17,10 @@ from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, features, fitting, training
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
-from shelfcast.settings import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_KEY
+from shelfcast.settings import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_KEY, SUMMED_BYTES
 from shelfcast.sources.tables import read_inputs
+from shelfcast.streaming.monitoring import stream_pooled_counts
+from shelfcast.streaming.monitoring_sql import STREAM_POOLED_COUNTS
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, run_sql
 
@@ -162,3 +164,17 @@ def test_fitted_rows_are_shuffled_without_lone_pairs_and_redundant_columns(
     configure({BROADCAST_BYTES.key: BROADCAST_BYTES.default})
     expected = odd_training.preprocessor.prepare(rows.where(is_labelled()), [200], scope)
     assert_same_rows(found, expected.toArrow())
+
+
+def test_pooled_counts_are_summed_by_more_tasks_as_they_grow(spark, odd_tables, configure):
+    configure({SUMMED_BYTES.key: 500, "spark.sql.shuffle.partitions": 2})
+    with _executions(spark) as ran:
+        counts = stream_pooled_counts(spark, odd_tables)
+
+    plans = [one.physicalPlanDescription() for one in ran]
+    writes = [plan for plan in plans if "-totals" in plan]
+    assert len(writes) >= 2
+    for plan in writes:
+        assert max(map(int, re.findall(r"hashpartitioning\(key_kind[^)]*, (\d+)\)", plan))) > 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert_same_rows(counts.toArrow(), run_sql(STREAM_POOLED_COUNTS, odd_tables))
