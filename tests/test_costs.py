@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 from pyspark.ml.regression import LinearRegression
 
+from shelfcast.features import statistics
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import is_labelled, read_pool
 from shelfcast.functions.folds import VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
@@ -178,3 +179,12 @@ def test_pooled_counts_are_summed_by_more_tasks_as_they_grow(spark, odd_tables,
         assert max(map(int, re.findall(r"hashpartitioning\(key_kind[^)]*, (\d+)\)", plan))) > 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert_same_rows(counts.toArrow(), run_sql(STREAM_POOLED_COUNTS, odd_tables))
+
+
+def test_scoring_joins_no_statistics_of_the_validation_folds(spark, odd_tables, odd_training):
+    with patch.object(statistics, "attach", wraps=attach) as joins:
+        odd_training.preprocessor.prepare_unlabelled(read_inputs(spark, odd_tables)[1], 200)
+
+    for lookup in joins.call_args.args[1]:
+        rows = lookup.table.select(*lookup.values).collect()
+        assert {len(slots) for row in rows for slots in row if slots is not None} == {1}
