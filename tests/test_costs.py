@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.ml.regression import LinearRegression
 
 from shelfcast.features import statistics
+from shelfcast.features.levels import LEVEL_GROUPINGS
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import is_labelled, read_pool
-from shelfcast.functions.folds import VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
+from shelfcast.features.summaries import level_counts
+from shelfcast.features.tally import Tally
+from shelfcast.functions.folds import FULL_FIT, VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
 from shelfcast.models.lineup import LASSO, LINEUP
 from shelfcast.models.training import fit_one
 from shelfcast.operators.lookup import Lookup, attach
@@ -188,3 +191,15 @@ def test_scoring_joins_no_statistics_of_the_validation_folds(spark, odd_tables,
     for lookup in joins.call_args.args[1]:
         rows = lookup.table.select(*lookup.values).collect()
         assert {len(slots) for row in rows for slots in row if slots is not None} == {1}
+
+
+def test_all_levels_are_tallied_from_four_copies_of_a_row(spark, odd_tables):
+    rows = read_pool(spark, odd_tables).where(is_labelled())
+    tally, listed = Tally.of(rows, LEVEL_GROUPINGS), rows.toPandas()
+
+    assert tally.cells.groupBy().sum("n").first()[0] == 4 * len(listed)
+    columns = ["x1_prefix", "x3", "x5", "x7", "x9", "x10", "x11"]
+    found = level_counts(tally, columns, FULL_FIT).collect()
+    assert {(row.column, row.level): row.counts[0] for row in found} == {
+        (name, level): n for name in columns for level, n in listed[name].value_counts().items()
+    }
