@@ -17,6 +17,7 @@ from shelfcast.features.tally import Tally
 from shelfcast.functions.folds import FULL_FIT, VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
 from shelfcast.models.lineup import LASSO, LINEUP
 from shelfcast.models.training import fit_one
+from shelfcast.operators.fold_plans import SHUFFLED, shuffled_folds, with_fold_plan, with_folds
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, features, fitting, training
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
@@ -203,3 +204,13 @@ def test_all_levels_are_tallied_from_four_copies_of_a_row(spark, odd_tables):
     assert {(row.column, row.level): row.counts[0] for row in found} == {
         (name, level): n for name in columns for level, n in listed[name].value_counts().items()
     }
+
+
+def test_rows_get_shuffled_folds_without_a_join_by_id(spark, odd_tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    train, _ = read_inputs(spark, odd_tables)
+    with _executions(spark) as ran:
+        dealt = with_folds(train, SHUFFLED)
+
+    assert not any("hashpartitioning(row_id" in one.physicalPlanDescription() for one in ran)
+    assert_same_rows(dealt.toArrow(), with_fold_plan(train, shuffled_folds(train)).toArrow())
