@@ -157,7 +157,8 @@ def linear_design_matrix(
     preprocessor = Preprocessor.fit(rows)
     names = design.linear_feature_names(spark, preprocessor)
     write_table(names, f"{output_folder(spark, output_dir)}/linear_feature_names")
-    prepared = materialize(preprocessor.prepare(rows, [LINEAR_SMOOTHING]))
+    prepared = preprocessor.prepare(rows, [LINEAR_SMOOTHING], were_fitted=True)
+    prepared = materialize(prepared.drop("y"), repetitive=True)
     linear = design.LinearDesign.fit(prepared.where(is_labelled()), LINEAR_SMOOTHING)
     scaled = linear.apply(prepared)
     return scaled.select(*ROW_KEY, *design.sparse_vector(preprocessor.n_levels(FULL)))
@@ -171,5 +172,5 @@ def tree_design_matrix(
     preprocessor = Preprocessor.fit(rows)
     names = design.tree_feature_names(spark)
     write_table(names, f"{output_folder(spark, output_dir)}/tree_feature_names")
-    prepared = preprocessor.prepare(rows, [AUTO])
+    prepared = preprocessor.prepare(rows, [AUTO], were_fitted=True)
     return design.with_tree_features(prepared, preprocessor).select(*ROW_KEY, "features")

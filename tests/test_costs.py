@@ -22,6 +22,7 @@ from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.plans import calibration, diagnostics, exploration, features, fitting, training
 from shelfcast.plans.calibration_sql import CALIBRATION_SWEEP
 from shelfcast.plans.diagnostics_sql import MODEL_AGREEMENT
+from shelfcast.plans.encoding import linear_design_matrix
 from shelfcast.settings import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_KEY, SUMMED_BYTES
 from shelfcast.sources.tables import read_inputs
 from shelfcast.streaming.monitoring import stream_pooled_counts
@@ -214,3 +215,11 @@ def test_rows_get_shuffled_folds_without_a_join_by_id(spark, odd_tables, configu
 
     assert not any("hashpartitioning(row_id" in one.physicalPlanDescription() for one in ran)
     assert_same_rows(dealt.toArrow(), with_fold_plan(train, shuffled_folds(train)).toArrow())
+
+
+def test_the_linear_design_is_stored_tightly_and_without_labels(spark, odd_tables):
+    for path in linear_design_matrix(spark, odd_tables).inputFiles():
+        stored = pq.read_metadata(path.removeprefix("file:").replace("///", "/"))
+        assert "y" not in stored.schema.names
+        for group in map(stored.row_group, range(stored.num_row_groups)):
+            assert group.column(0).has_dictionary_page and group.column(0).compression == "ZSTD"
