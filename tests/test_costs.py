@@ -8,12 +8,13 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 from pyspark.ml.regression import LinearRegression
 
-from shelfcast.features import statistics
+from shelfcast.features import preprocessor, statistics
 from shelfcast.features.levels import LEVEL_GROUPINGS
 from shelfcast.features.preprocessor import Preprocessor, TrainingSet
 from shelfcast.features.rows import is_labelled, read_pool
 from shelfcast.features.summaries import level_counts
 from shelfcast.features.tally import Tally
+from shelfcast.features.target_encoding import evidence_cells
 from shelfcast.functions.folds import FULL_FIT, VALIDATION, VALIDATION_AND_FULL_FIT, each_scope
 from shelfcast.models.lineup import LASSO, LINEUP
 from shelfcast.models.training import fit_one
@@ -223,3 +224,11 @@ def test_the_linear_design_is_stored_tightly_and_without_labels(spark, odd_table
         assert "y" not in stored.schema.names
         for group in map(stored.row_group, range(stored.num_row_groups)):
             assert group.column(0).has_dictionary_page and group.column(0).compression == "ZSTD"
+
+
+def test_a_fit_on_all_rows_sums_five_cells_per_item(spark, small_tables):
+    with patch.object(preprocessor, "evidence_cells", wraps=evidence_cells) as summed:
+        Preprocessor.fit(read_pool(spark, small_tables))
+
+    by_item = evidence_cells(*summed.call_args.args).groupBy("x1").count()
+    assert by_item.groupBy().max("count").first()[0] == 5
