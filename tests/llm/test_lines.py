@@ -7,9 +7,9 @@ from pathlib import Path
 import regex
 from pyspark.sql import functions as F
 
-from shelfcast.llm import reports
+from shelfcast.llm import frames, reports
 from shelfcast.llm.lines import are_similar, deduplicate_lines
-from shelfcast.workspace import intermediate_path, scratch
+from shelfcast.workspace import intermediate_path, materialize, scratch
 from tests.compare import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import bag, frame, numbered, odd_documents, prose, with_word_replaced
@@ -138,6 +138,30 @@ def test_lines_that_share_only_a_stock_phrase_are_compared(spark):
     assert _planted_pairs_left(spark, pairs) == (0, 50)
 
 
+def test_unlike_lines_with_a_common_phrase_are_not_stored_in_pairs(spark, monkeypatch):
+    # The typing errors are made up for the test. They leave no stretch whole but the phrase.
+    def mistyped(text: str) -> str:
+        return "".join("q" if at % 6 == 0 else one for at, one in enumerate(text))
+
+    def counted(rows):
+        stored = materialize(rows)
+        if {"a", "b"} <= set(stored.columns):
+            pair_counts.append(stored.count())
+        return stored
+
+    phrase, pair_counts = prose("stock", 14), []
+    sides = [(prose(f"before {number}", 15), prose(f"after {number}", 15)) for number in range(300)]
+    sides += [(mistyped(before), mistyped(after)) for before, after in sides[:40]]
+    texts = [f"{before} {phrase} {after}" for before, after in sides]
+    monkeypatch.setattr(frames, "materialize", counted)
+
+    cleaned = deduplicate_lines(frame(spark, numbered(texts), clashing=False), bucket_size=256)
+
+    removed = bag(cleaned.where("n_removed_lines = 1"), "doc_id")
+    assert removed == {(doc_id,): 1 for doc_id in range(300, 340)}
+    assert max(pair_counts) <= 4 * len(texts)
+
+
 def test_the_ends_reject_no_pair_within_the_edit_budget(spark):
     # The runs of changed letters are made up for the test. They take the budget, or one edit more.
     pairs = []
