@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -7,8 +8,9 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import reports
 from shelfcast.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_runs
+from shelfcast.workspace import intermediate_path, materialize, scratch
 from tests.llm import brute_force
-from tests.llm.corpus import bag, frame, numbered, odd_documents
+from tests.llm.corpus import bag, frame, numbered, odd_documents, prose
 
 
 def _pieces(doc_id: int | None, text: str | None, capacity: int) -> list[tuple]:
@@ -91,3 +93,14 @@ def test_no_documents_give_no_pieces_and_a_long_piece_is_refused(spark):
     assert place_pieces(cut_pieces(frame(spark, []))).count() == 0
     with pytest.raises(ValueError, match="longer than 8"):
         place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), capacity=8)
+
+
+def test_pieces_wait_for_their_places_in_less_room_than_a_plain_table(spark):
+    def bytes_left_by(step) -> int:
+        with scratch(spark):
+            step(pieces)
+            files = Path(intermediate_path(spark)).parent.rglob("*.parquet")
+            return sum(file.stat().st_size for file in files)
+
+    pieces = cut_pieces(frame(spark, numbered(prose(number, 500) for number in range(200))))
+    assert bytes_left_by(place_pieces) < 0.8 * bytes_left_by(materialize)

@@ -13,6 +13,7 @@ from shelfcast.llm.simhash import (
     near_duplicate_groups,
 )
 from tests import made_up
+from tests.compare import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import bag, frame, numbered, odd_documents, prose, with_word_replaced
 
@@ -96,3 +97,14 @@ def test_one_row_stays_of_odd_rows_copies_and_near_copies(spark, configure):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(frame(spark, [])).count() == 0
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [prose("copied", 40), prose("single", 40), prose("copied", 40)]
+
+    kept = drop_near_duplicates(frame(spark, numbered(texts)))
+
+    # One shuffle is of the leaders' keys.
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    assert bag(kept, "doc_id") == {(0,): 1, (1,): 1}
