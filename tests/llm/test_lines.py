@@ -7,7 +7,7 @@ from pathlib import Path
 import regex
 from pyspark.sql import functions as F
 
-from shelfcast.llm import frames, reports
+from shelfcast.llm import anchors, frames, reports
 from shelfcast.llm.lines import are_similar, deduplicate_lines
 from shelfcast.workspace import intermediate_path, materialize, scratch
 from tests.compare import plan_of
@@ -162,6 +162,38 @@ def test_unlike_lines_with_a_common_phrase_are_not_stored_in_pairs(spark, monkey
     assert max(pair_counts) <= 4 * len(texts)
 
 
+def test_the_texts_are_joined_once_for_all_rounds_of_comparison(spark, monkeypatch):
+    def watched(rows):
+        reads.append(bool(set(rows.inputFiles()) & set(texts.inputFiles())))
+        return materialize(rows)
+
+    lines, reads = [prose(number, 40) for number in range(30)], []
+    lines += [with_word_replaced(line, 20, "other") for line in lines]
+    texts = materialize(spark.createDataFrame(list(enumerate(lines)), "line long, text string"))
+    entries = materialize(anchors.shared_anchors(texts, 0.8))
+    no_groups = spark.createDataFrame([], "node long, component long")
+    monkeypatch.setattr(frames, "materialize", watched)
+
+    links = anchors.unconnected_anchor_links(no_groups, entries, texts, 0.8, 64, per_round=100)
+
+    assert bag(links) == {(number, number + 30): 1 for number in range(30)}
+    assert sum(reads) == 1 and len(reads) > 3
+
+
+def test_flanks_name_the_nearest_smaller_anchor_in_compiled_code(spark):
+    places = {0: {1: 5, 2: 9, 4: 20}, 1: {1: 1, 2: 14, 4: 25}, 2: {1: 40, 2: 9, 4: 21}}
+    rows = [(anchor, line, at, at) for line, own in places.items() for anchor, at in own.items()]
+    entries = spark.createDataFrame(rows, "anchor long, line long, first_place int, last_place int")
+
+    flanked = anchors._with_flanks(entries)
+
+    found = {(row.anchor, row.line): (row.left_flank, row.right_flank) for row in flanked.collect()}
+    assert len(found) == len(rows) and {found[1, line] for line in places} == {(None, None)}
+    assert found[4, 0] == found[4, 1] and found[2, 0] != found[2, 1]
+    assert None not in found[4, 2] and found[4, 2][0] != found[4, 0][0]
+    assert "lambdafunction" not in plan_of(flanked)
+
+
 def test_the_ends_reject_no_pair_within_the_edit_budget(spark):
     # The runs of changed letters are made up for the test. They take the budget, or one edit more.
     pairs = []
