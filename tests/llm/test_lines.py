@@ -180,6 +180,25 @@ def test_the_texts_are_joined_once_for_all_rounds_of_comparison(spark, monkeypat
     assert sum(reads) == 1 and len(reads) > 3
 
 
+def test_the_entries_seek_their_partners_a_part_at_a_time(spark, monkeypatch):
+    def watched(members, condition, how):
+        if how == "left_semi":
+            shuffled.append(members.count())
+        return meet(members, condition, how)
+
+    lines, shuffled, meet = [prose(number, 40) for number in range(30)], [], anchors._meet
+    lines += [with_word_replaced(line, 20, "other") for line in lines]
+    texts = materialize(spark.createDataFrame(list(enumerate(lines)), "line long, text string"))
+    entries = materialize(anchors.shared_anchors(texts, 0.8))
+    no_groups = spark.createDataFrame([], "node long, component long")
+    monkeypatch.setattr(anchors, "_meet", watched)
+
+    links = anchors.unconnected_anchor_links(no_groups, entries, texts, 0.8, 64, per_round=100)
+
+    assert bag(links) == {(number, number + 30): 1 for number in range(30)}
+    assert sum(shuffled) == entries.count() and max(shuffled) < 0.6 * sum(shuffled)
+
+
 def test_flanks_name_the_nearest_smaller_anchor_in_compiled_code(spark):
     places = {0: {1: 5, 2: 9, 4: 20}, 1: {1: 1, 2: 14, 4: 25}, 2: {1: 40, 2: 9, 4: 21}}
     rows = [(anchor, line, at, at) for line, own in places.items() for anchor, at in own.items()]
